@@ -1,0 +1,161 @@
+"""Iterative graph algorithms. Each pass is written to scratch space, so a lost executor costs one pass."""
+
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewlake.operators.joins import lookup_join
+from viewlake.session import union_all
+from viewlake.sources.scratch import materialize, scratch_folder
+
+_HUB, _NODE_PREFIX = "hub", "node:"
+_STEPS_PER_PASS = 20
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their labels; a node without a label stays."""
+    names = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
+    return lookup_join(rows, names, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return edges.filter(F.col("source") != F.col("target")).select(*ends).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for each node linked to another; equal labels mean the same component.
+
+    ``edges`` has (source, target). In each pass every node joins the neighbour that comes first in
+    a hashed order, and the graph contracts accordingly. Hashing makes even a long chain shrink by a
+    constant factor per pass, and no step gathers a component or a neighbourhood in one task.
+    """
+    remaining = materialize(_simple(edges), "edges")
+    passes = []
+    while not remaining.isEmpty():
+        ranked = [F.struct(F.xxhash64(F.lit(len(passes)), end).alias("rank"), F.col(end).alias("node")) for end in remaining.columns]
+        ends = remaining.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("first"))
+        choices = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("label")), "choices")
+        # Following the choices two steps further collapses most of each tree in the same pass.
+        labels = materialize(_relabel(_relabel(choices, "label", choices), "label", choices), "labels")
+        passes.append(labels)
+        remaining = materialize(_simple(_relabel(_relabel(remaining, "source", labels), "target", labels)), "edges")
+
+    components = passes.pop() if passes else remaining.toDF("node", "label")
+    for labels in reversed(passes):
+        components = _relabel(labels, "label", components)
+    return components.select("node", "label")
+
+
+def communities(links: DataFrame, passes: int = 3) -> DataFrame:
+    """(node, label) for each linked node, grouping nodes that are linked more than their sizes explain.
+
+    ``links`` has (source, target, weight); direction is ignored. This is label propagation with a
+    modularity score, which stops the busiest node from swallowing the graph.
+    """
+    reverse = links.select("target", "source", "weight")
+    ties = materialize(links.union(reverse).toDF("node", "neighbour", "weight"), "ties")
+    degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
+    all_weight = float(ties.agg(F.sum("weight")).first()[0] or 1)
+    labels = degrees.withColumn("label", F.col("node"))
+    for number in range(passes):
+        offers = lookup_join(ties, labels.select(F.col("node").alias("neighbour"), "label"), "neighbour")
+        staying = labels.select("node", "label", F.lit(0).alias("weight"), F.col("degree").alias("own_degree"))
+        options = union_all([offers, staying]).groupBy("node", "label").agg(
+            F.sum("weight").alias("pull"), F.max("own_degree").alias("own_degree")
+        )
+        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+        weighed = lookup_join(options, volumes, "label").withColumn(
+            "degree", F.max("own_degree").over(Window.partitionBy("node"))
+        )
+        if number == 0:
+            # Moving only towards busier nodes keeps pairs from simply swapping their labels.
+            weighed = weighed.filter(F.col("volume") >= F.col("degree"))
+        expected = F.col("degree") / all_weight * (F.col("volume") - F.coalesce("own_degree", F.lit(0)))
+        best = F.max_by("label", F.struct(F.col("pull") - expected, "label")).alias("label")
+        labels = materialize(weighed.groupBy("node", "degree").agg(best), "communities")
+    return labels.select("node", "label")
+
+
+def _walker_moves(nodes: DataFrame, links: DataFrame, damping: float, moves_per_task: int) -> DataFrame:
+    """The walker's moves as (source, lane, target, share), a source's shares adding up to 1.
+
+    Random jumps are routed through an extra hub node. That turns "spread the leftover score over
+    all nodes" into ordinary moves, so a step needs no global total. The hub keeps half of what it
+    holds, which stops scores from swinging between it and the rest. A source with very many moves
+    has them dealt into several lanes.
+    """
+    def named(column: str):
+        return F.concat(F.lit(_NODE_PREFIX), column)
+
+    size = nodes.count()
+    leaving = links.groupBy("source").agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
+    followed = lookup_join(links, leaving, "source").select(
+        named("source"), named("target"), damping * F.col("weight") / F.col("outflow"), "degree"
+    )
+    jump_share = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    to_hub = nodes.toDF("source").join(leaving, "source", "left").select(named("source"), F.lit(_HUB), jump_share, F.lit(1))
+    from_hub = nodes.select(F.lit(_HUB), named("node"), F.lit(0.5 / max(size, 1)), F.lit(size))
+    stay = nodes.sparkSession.range(1).select(F.lit(_HUB), F.lit(_HUB), F.lit(0.5), F.lit(1))
+    moves = union_all([part.toDF("source", "target", "share", "degree") for part in (followed, to_hub, from_hub, stay)])
+    lane = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / moves_per_task))
+    return moves.select("source", lane.alias("lane"), "target", "share")
+
+
+def _stepping_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session for long chains of equal steps, whose sizes are known and need no re-planning."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if session.conf.get(setting, None) != value:
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    return session
+
+
+def page_rank(
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, moves_per_task: int = 250_000
+) -> DataFrame:
+    """Weighted PageRank as (node, score), iterated until the summed error is under ``tolerance``.
+
+    ``nodes`` has one text column ``node``, and ``links`` has (source, target, weight) between them.
+    The links are partitioned once; each step moves only scores.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    spark = nodes.sparkSession
+    folder = scratch_folder(spark, "page-rank")
+    planned = _walker_moves(nodes, links, damping, moves_per_task)
+    planned.write.parquet(f"{folder}/moves")
+    size, last_lane = spark.read.schema(planned.schema).parquet(f"{folder}/moves").agg(F.count("*"), F.max("lane")).first()
+
+    session = _stepping_session(spark, math.ceil(size / moves_per_task))
+    keys = ["source", "lane"] if last_lane else ["source"]
+    moves = session.read.schema(planned.schema).parquet(f"{folder}/moves").repartition(*keys).persist()
+    lanes = moves.select(*keys).distinct()
+    # Every step shrinks the error by at least this factor, because every node may go to the hub.
+    shrink = max(damping, 0.5) ** _STEPS_PER_PASS
+    scores = session.range(1).select(F.lit(_HUB).alias("source"), F.lit(1.0).alias("score"))
+    try:
+        for number in count():
+            stepped = scores
+            for _ in range(_STEPS_PER_PASS):
+                dealt = lanes.join(stepped.hint("shuffle_hash"), "source") if last_lane else stepped
+                flows = moves.join(dealt.hint("shuffle_hash"), keys).selectExpr("target AS source", "share * score AS score")
+                stepped = flows.groupBy("source").agg(F.sum("score").alias("score"))
+            path = f"{folder}/scores-{number}"
+            stepped.write.parquet(path)
+            earlier, scores = scores, session.read.schema(stepped.schema).parquet(path)
+            differences = scores.union(earlier.withColumn("score", -F.col("score"))).groupBy("source").sum("score")
+            change = differences.agg(F.sum(F.abs("sum(score)"))).first()[0]
+            if change * shrink / (1 - shrink) < tolerance:
+                break
+    finally:
+        moves.unpersist()
+
+    final = spark.read.schema(scores.schema).parquet(path).filter(F.col("source") != _HUB)
+    node = F.substr("source", F.lit(len(_NODE_PREFIX) + 1)).alias("node")
+    return final.select(node, (F.col("score") / final.agg(F.sum("score")).scalar()).alias("score"))
