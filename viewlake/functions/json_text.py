@@ -4,8 +4,6 @@ Syntax is strict: a body is one well-formed JSON value or it holds nothing. Type
 quoted number is a number, and a field of the wrong type is null without harming its record.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +19,6 @@ _TEXT = T.StringType()
 _LEAF_PARSERS = {T.LongType(): parse_count, T.DoubleType(): parse_number, T.BooleanType(): parse_flag}
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed a single time, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _parse(body: Column, shape: T.DataType) -> Column:
     """The body as ``shape``; null on any syntax error or mismatch.
 
@@ -34,10 +27,13 @@ def _parse(body: Column, shape: T.DataType) -> Column:
     """
     wrapper = T.StructType().add("value", shape).add("closed", "boolean").add("problem", _TEXT)
     wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}'))
-    return _once(
-        F.from_json(wrapped, wrapper, _STRICT),
+    # The one-element list names the parsed value, so that it is computed once and not per mention.
+    checked = F.transform(
+        F.array(F.from_json(wrapped, wrapper, _STRICT)),
         lambda parsed: F.when(parsed["closed"] & parsed["problem"].isNull(), parsed["value"]),
     )
+    # A mismatch costs the parser an exception, so the plainly wrong shape is turned away first.
+    return F.when(body.rlike(r"^\s*\[" if isinstance(shape, T.ArrayType) else r"^\s*\{"), checked[0])
 
 
 def _with_text_leaves(declared: T.DataType) -> T.DataType:
@@ -57,14 +53,14 @@ def _mark_strings(body: Column) -> Column:
     return F.replace(body, F.lit('"'), F.lit('" '))
 
 
-def _kind(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
+def _kind(initial: Column) -> Column:
+    """The kind of a marked value, from its first character."""
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        F.when(initial == " ", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial == "n", "null")
+        .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
 
@@ -81,7 +77,7 @@ def is_object(body: Column) -> Column:
     return _parse(body, T.StructType()).isNotNull()
 
 
-def object_texts(body: Column) -> Column:
+def _object_texts(body: Column) -> Column:
     """The JSON text of each element of an array, null for an element that is not an object."""
     return F.zip_with(
         _parse(body, T.ArrayType(_TEXT)),
@@ -99,7 +95,7 @@ def array_records(body: Column, declared: T.StructType) -> Column:
     record = _with_text_leaves(declared)
     return F.coalesce(
         _parse(body, T.ArrayType(record)),
-        F.transform(object_texts(body), lambda text: F.from_json(text, record)),
+        F.transform(_object_texts(body), lambda text: F.from_json(text, record)),
     )
 
 
@@ -124,13 +120,35 @@ def typed_fields(record: Column, declared: T.StructType) -> list[Column]:
     return [typed(record[field.name], field.dataType).alias(field.name) for field in declared]
 
 
-def field_kinds(object_text: Column) -> Column:
-    """A JSON object's top-level fields as (field, kind) structs. Of a repeated name, the last counts."""
+def record_layouts(body: Column) -> Column:
+    """The layout of a lone object, or of each object in an array, for ``layout_fields`` to spell out.
+
+    A layout is an object's field names with the first character of each value. A feed has few
+    distinct ones, so counting layouts first leaves almost nothing to do per field.
+    """
     members = T.MapType(_TEXT, _TEXT)
-    kinds = F.transform(F.map_values(F.from_json(_mark_strings(object_text), members)), _kind)
+    marked = _mark_strings(body)
+    objects = F.coalesce(
+        _parse(marked, T.ArrayType(members)),
+        F.transform(_object_texts(body), lambda text: F.from_json(_mark_strings(text), members)),
+        F.array(_parse(marked, members)),
+    )
+    return F.transform(F.array_compact(objects), _layout)
+
+
+def _layout(members: Column) -> Column:
+    initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
+    return F.struct(F.map_keys(members).alias("names"), F.array_join(initials, "", "n").alias("initials"))
+
+
+def layout_fields(layout: Column) -> Column:
+    """A layout as (field, kind) structs. Of a name that is given twice, the last counts."""
+    names = layout["names"]
 
-    def last_of_each(names_backwards: Column) -> Column:
-        pairs = F.arrays_zip(names_backwards, F.reverse(kinds)).cast("array<struct<field:string,kind:string>>")
-        return F.filter(pairs, lambda pair, index: F.array_position(names_backwards, pair["field"]) == index + 1)
+    def field(marked_name: Column, index: Column) -> Column:
+        name = F.replace(F.substr(marked_name, F.lit(2)), F.lit('" '), F.lit('"'))
+        comes_again = F.array_contains(F.slice(names, index + 2, F.size(names)), marked_name)
+        kind = _kind(F.substr(layout["initials"], index + 1, F.lit(1)))
+        return F.when(~comes_again, F.struct(name.alias("field"), kind.alias("kind")))
 
-    return _once(F.reverse(F.map_keys(F.from_json(object_text, members))), last_of_each)
+    return F.array_compact(F.transform(names, field))

@@ -9,8 +9,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ ENDPOINT_PATHS = {
     "visitor_lookup": "stats/visitors/{resource}.json",
 }
 
+_CALLS_PER_BATCH = 100
+
 Transport = Callable[[urllib.request.Request, float], tuple[int | None, str | None]]
 
 
@@ -77,13 +80,23 @@ class HttpWorker:
     _last_sent: float = field(default=0.0, init=False)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self.as_batches(self.calls(request for batch in batches for request in batch.to_pylist()))
+
+    def calls(self, requests: Iterable[dict]) -> Iterator[dict]:
+        """One call per request or, with a ``page_size``, one per page of its list."""
         secret = self.token()
         # The first request waits too, as the task that had this slot before may have just sent one.
         self._last_sent = self.clock.now()
-        for batch in batches:
-            for request in batch.to_pylist():
-                for call in self._pages(request, secret):
-                    yield pa.RecordBatch.from_pylist([call], self.call_schema)
+        for request in requests:
+            call = self._call(request, secret)
+            yield call
+            while self._has_next_page(call):
+                call = self._call(request | {"page": call["page"] + 1}, secret)
+                yield call
+
+    def as_batches(self, calls: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(calls, _CALLS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, self.call_schema)
 
     def url(self, request: dict) -> str:
         path = ENDPOINT_PATHS[request["feed"]].format(resource=urllib.parse.quote(request["resource"], safe=""))
@@ -93,13 +106,6 @@ class HttpWorker:
         separator = "&" if "?" in path else "?"
         return f"{self.base_url.rstrip('/')}/{path}{separator if query else ''}{urllib.parse.urlencode(query)}"
 
-    def _pages(self, request: dict, secret: str) -> Iterator[dict]:
-        call = self._call(request, secret)
-        yield call
-        while self._has_next_page(call):
-            call = self._call(request | {"page": call["page"] + 1}, secret)
-            yield call
-
     def _has_next_page(self, call: dict) -> bool:
         if not self.page_size or call["status"] != http.client.OK or call["page"] == self.max_pages:
             return False

@@ -40,13 +40,14 @@ class LiveService:
     clock: http_worker.Clock = http_worker.Clock()
 
     def fetch(self, requests: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-        return self._run(requests)
+        return self._run(requests, self.worker())
 
     def walk(self, requests: DataFrame, feeds: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
-        return self._run(requests, PAGE_SIZE, max_pages)
+        return self._run(requests, self.worker(PAGE_SIZE, max_pages))
 
-    def _run(self, requests: DataFrame, page_size: int | None = None, max_pages: int = 0) -> DataFrame:
-        worker = http_worker.HttpWorker(
+    def worker(self, page_size: int | None = None, max_pages: int = 0) -> http_worker.HttpWorker:
+        """What each task runs."""
+        return http_worker.HttpWorker(
             base_url=self.base_url,
             token=self.token,
             transport=self.transport,
@@ -59,5 +60,7 @@ class LiveService:
             page_size=page_size,
             max_pages=max_pages,
         )
+
+    def _run(self, requests: DataFrame, worker: http_worker.HttpWorker) -> DataFrame:
         dealt = requests.select(*REQUEST_SCHEMA.names).repartition(self.connections, "feed", "resource", "page")
         return dealt.mapInArrow(worker.answer, CALL_SCHEMA)

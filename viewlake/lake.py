@@ -41,3 +41,8 @@ class Lake:
 
     def log(self, stage: str, run_date: date) -> RunLog:
         return RunLog(self.spark, f"{self.root}/logs", stage, run_date)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of superseded data. The jobs never delete, so clearing these is left to the operator."""
+        stores = [TableStore(self.spark, f"{self.root}/{part}") for part in ("bronze", "silver", "gold", "cursors")]
+        return [folder for store in stores for folder in store.unused_folders(keep_versions)]

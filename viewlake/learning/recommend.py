@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import utc_date
-from viewlake.operators.graphs import communities
+from viewlake.operators.communities import communities
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.sequences import number_rows, top_per_group
 from viewlake.reports.behaviour import transitions

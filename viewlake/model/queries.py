@@ -4,7 +4,6 @@ Silver and gold tables are stored in a temporary lake and read back, exactly as
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewlake.lake import Lake
 from viewlake.layers import Layers
@@ -36,6 +35,16 @@ def _stored_gold(spark: SparkSession, folder: str, table: Table, through: Silver
     return store.read(table)
 
 
+def typed_media(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed metadata snapshot, typed and flattened, without storing it."""
+    return _typed(spark, folder, silver.MEDIA)
+
+
+def explode_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed engagement curve as one row per position, without storing it."""
+    return _typed(spark, folder, silver.CURVES)
+
+
 def typed_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed statement of a media's day that has a valid date, restatements included."""
     return _typed(spark, folder, silver.DAILY_STATS)

@@ -139,7 +139,7 @@ class SilverTable(Table):
     conform: Callable[[DataFrame], DataFrame]
     nullable_keys: tuple[str, ...] = ()
     recency: tuple[str, ...] = ("ingest_date",)
-    partition_by: tuple[str, ...] = ("ingest_date",)
+    partition_by: str = "ingest_date"
 
     @property
     def is_snapshot(self) -> bool:

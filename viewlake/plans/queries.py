@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.ingest.recorded import RecordedService
-from viewlake.ingest.watermarks import Cursors, parse_cursors
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
 from viewlake.plans import gold_stage, incremental, ingest_stage
-from viewlake.plans.landing import land_archive
+from viewlake.plans.landing import land_archive, restore_cursors
 from viewlake.plans.refresh import refresh
 from viewlake.plans.silver_stage import import_silver, run_silver
 from viewlake.quality.inventory import describe_tables, merge_effects
@@ -31,10 +30,6 @@ def recorded_run(archive: Archive) -> tuple[RecordedService, DataFrame]:
     return service, service.resources(feeds.MEDIA.name)
 
 
-def restore_cursors(lake: Lake, archive: Archive) -> None:
-    Cursors(lake.cursors()).restore(parse_cursors(archive.watermarks()))
-
-
 def restore_lake(lake: Lake, archive: Archive) -> None:
     """Put the lake's silver tables and cursors into the state that preceded the recorded run."""
     steps = {"silver": lambda: import_silver(lake, archive.records), "cursors": lambda: restore_cursors(lake, archive)}

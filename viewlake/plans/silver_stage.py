@@ -52,8 +52,8 @@ def _load_table(store: TableStore, bronze: LandingZone, table: SilverTable, inge
     rows = _reduced(table, raw, seen)
     if replace:
         store.write(table, rows)
-    elif table.is_snapshot and not store.has_partition(table, (ingest_date,)):
-        store.write(table, rows, replacing=[(ingest_date,)])
+    elif table.is_snapshot and not store.has_data(table, [ingest_date]):
+        store.write(table, rows, replacing=[ingest_date])
     else:
         store.merge(table, materialize(rows, table.name))
     return seen.get

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions import json_text
 from viewlake.functions.labels import has_text
 from viewlake.functions.numbers import total
-from viewlake.functions.times import parse_instant, utc_date
+from viewlake.functions.times import parse_date, parse_instant, utc_date, utc_midnight
 from viewlake.model import silver
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import latest_per_key
 from viewlake.session import union_all
-from viewlake.sources.feeds import Feed
+from viewlake.sources.feeds import DAILY_STATS, EVENTS, Feed
 
 
 def feed_presence(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -41,14 +41,16 @@ def schema_drift(bodies: DataFrame) -> DataFrame:
 
     ``bodies`` has (feed, body). A share below 1 is a field that comes and goes or changes type.
     """
-    body = F.col("body")
-    objects = F.coalesce(json_text.object_texts(body), F.when(json_text.is_object(body), F.array(body)))
-    records = bodies.select("feed", F.explode(objects).alias("record")).filter(F.col("record").isNotNull())
-    fields = records.select("feed", F.posexplode_outer(json_text.field_kinds(F.col("record"))).alias("place", "pair"))
-    # Each record has exactly one row without a place or with place 0, which counts the records too.
-    opens_record = F.coalesce("place", F.lit(0)) == 0
+    layouts = (
+        bodies.select("feed", F.explode(json_text.record_layouts(F.col("body"))).alias("layout"))
+        .groupBy("feed", "layout")
+        .agg(F.count("*").alias("records"))
+    )
+    fields = layouts.select("*", F.posexplode_outer(json_text.layout_fields(F.col("layout"))).alias("place", "pair"))
+    # Each layout has exactly one row with place 0 or without a place, which counts the feed's records.
+    opens_layout = F.coalesce("place", F.lit(0)) == 0
     counts = fields.groupBy("feed", "pair.field", "pair.kind").agg(
-        F.count("*").alias("records"), F.count_if(opens_record).alias("opened")
+        F.sum("records").alias("records"), F.sum(F.when(opens_layout, F.col("records"))).alias("opened")
     )
     share = F.col("records") / F.sum("opened").over(Window.partitionBy("feed"))
     return counts.select("feed", "field", "kind", "records", share.alias("share")).filter(F.col("field").isNotNull())
@@ -106,6 +108,59 @@ def restatements(raw_daily_stats: DataFrame) -> DataFrame:
     )
 
 
+def corrections(raw_events: DataFrame) -> DataFrame:
+    """Per field: in how many events a later run changed it, and whether it was filled in or blanked.
+
+    Each event's copy from its first run is compared with that from its last.
+    """
+    landings = latest_per_key(silver.EVENTS.copies(raw_events), ["event_key", "ingest_date"])
+    fields = [name for name in landings.columns if name not in ("event_key", "ingest_date")]
+    copy = F.struct("ingest_date", *fields)
+    repulled = (
+        landings.groupBy("event_key")
+        .agg(F.min(copy).alias("first"), F.max(copy).alias("last"))
+        .filter(F.col("first.ingest_date") < F.col("last.ingest_date"))
+    )
+
+    def figures(name: str) -> Column:
+        first, last = F.col("first")[name], F.col("last")[name]
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("compared"),
+            F.count_if(first != last).alias("changed"),
+            F.count_if(first.isNull() & last.isNotNull()).alias("filled"),
+            F.count_if(first.isNotNull() & last.isNull()).alias("blanked"),
+        )
+
+    return repulled.agg(F.array(*map(figures, fields)).alias("fields")).select(F.inline("fields")).filter("compared > 0")
+
+
+def cursor_health(cursors: DataFrame, raw_daily_stats: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Each per-media cursor against the newest value that actually landed for that media.
+
+    A cursor that is ``ahead`` of the data makes later runs skip days, and is the one to act on. One
+    that is ``behind`` or ``missing`` only pulls too much, and ``no_data`` has nothing to compare with.
+    """
+    days = raw_daily_stats.select(
+        F.lit(DAILY_STATS.name).alias("feed"), "media_id", utc_midnight(parse_date(F.col("date"))).alias("landed")
+    )
+    events = raw_events.select(F.lit(EVENTS.name), "path_media_id", parse_instant(F.col("received_at")))
+    watermark, newest = F.col("watermark"), F.col("newest_landed")
+    status = (
+        F.when(watermark.isNull(), "missing")
+        .when(newest.isNull(), "no_data")
+        .when(watermark > newest, "ahead")
+        .when(watermark < newest, "behind")
+        .otherwise("current")
+    )
+    return (
+        union_all([cursors.filter(F.col("feed").isin(DAILY_STATS.name, EVENTS.name)), days.union(events)])
+        .groupBy("feed", "media_id")
+        .agg(F.max("watermark").alias("watermark"), F.max("landed").alias("newest_landed"))
+        .withColumns({"days_ahead": F.datediff(utc_date(watermark), utc_date(newest)), "status": status})
+    )
+
+
 def arrival_delays(raw_events: DataFrame) -> DataFrame:
     """How many days pass before events first land. The backfill says nothing on that and is left out."""
     timed = silver.EVENTS.copies(raw_events).filter(F.col("received_at").isNotNull())

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.ingest.service import OK
+from viewlake.ingest.watermarks import Cursors, parse_cursors
+from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
 from viewlake.quality import agreement, reconcile
@@ -13,7 +15,7 @@ from viewlake.sources.archive import Archive
 from viewlake.sources.scratch import scratch_folder
 from viewlake.sources.tables import Table, TableStore
 
-RECONCILIATION_LOG = Table("bronze_vs_silver", partition_by=("run_date",), file_format="json")
+RECONCILIATION_LOG = Table("bronze_vs_silver", partition_by="run_date", file_format="json")
 
 
 def scan_optional_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +39,18 @@ def daily_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.restatements(Layers.open(spark, folder).raw(feeds.DAILY_STATS))
 
 
+def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields of an event the service changes when the event is pulled again."""
+    return feed_checks.corrections(Layers.open(spark, folder).raw(feeds.EVENTS))
+
+
+def cursor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved cursors against the data that landed, to find those that would make a run skip days."""
+    layers, lake = Layers.open(spark, folder), Lake(spark, folder)
+    cursors = Cursors(lake.cursors()).read() if lake.exists() else parse_cursors(Archive(spark, folder).watermarks())
+    return feed_checks.cursor_health(cursors, layers.raw(feeds.DAILY_STATS), layers.raw(feeds.EVENTS))
+
+
 def late_event_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How many days pass before events first land."""
     return feed_checks.arrival_delays(Layers.open(spark, folder).raw(feeds.EVENTS))

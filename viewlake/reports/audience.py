@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.labels import embed_site, has_text, mail_address, or_unknown
-from viewlake.operators.graphs import connected_components
+from viewlake.operators.components import connected_components
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.overlap import top_overlaps
 from viewlake.sources.scratch import materialize

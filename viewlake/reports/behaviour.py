@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.functions.labels import has_text
 from viewlake.functions.numbers import total
 from viewlake.functions.times import time_slot, utc_date
-from viewlake.operators.graphs import page_rank
 from viewlake.operators.joins import lookup_join
-from viewlake.operators.sequences import consecutive_pairs
+from viewlake.operators.page_rank import page_rank
+from viewlake.operators.sequences import consecutive_pairs, top_per_group
 from viewlake.session import union_all
 from viewlake.sources.scratch import materialize
 
@@ -96,6 +97,32 @@ def visits(plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+def conversion_credit(plays: DataFrame) -> DataFrame:
+    """Per media: the credit it earns for viewers' first conversions, by three common rules.
+
+    A viewer's path is their plays up to and including their first converting one. ``first_touch``
+    credits the media that opened the path, ``last_touch`` the one that closed it, and ``shared``
+    splits one conversion evenly among the path's distinct media, whose number of paths is ``paths``.
+    """
+    moment = F.struct("received_at", "event_key")
+    touches = plays.groupBy("visitor_key", "media_id").agg(
+        F.min(moment).alias("met"), F.min(F.when(has_text("conversion_type"), moment)).alias("converted")
+    )
+    viewers = touches.groupBy("visitor_key").agg(F.min("met").alias("opened"), F.min("converted").alias("closed"))
+    on_path = materialize(lookup_join(touches, viewers, "visitor_key").filter(F.col("met") <= F.col("closed")), "paths")
+    lengths = on_path.groupBy("visitor_key").agg(F.count("*").alias("length"))
+    return (
+        lookup_join(on_path, lengths, "visitor_key")
+        .groupBy("media_id")
+        .agg(
+            F.count("*").alias("paths"),
+            F.count_if(F.col("met") == F.col("opened")).alias("first_touch"),
+            F.count_if(F.col("converted") == F.col("closed")).alias("last_touch"),
+            F.sum(1 / F.col("length")).alias("shared"),
+        )
+    )
+
+
 def transitions(plays: DataFrame) -> DataFrame:
     """(source, target, weight): how often a play of one media is followed by a play of another."""
     segment = time_slot("received_at", _JOURNEY_SEGMENT_SECONDS)
@@ -107,6 +134,18 @@ def transitions(plays: DataFrame) -> DataFrame:
     )
 
 
+def next_media(plays: DataFrame, limit: int = 3) -> DataFrame:
+    """For each media, the others that viewers most often play next, and their share of its departures."""
+    links = transitions(plays)
+    departures = links.groupBy("source").agg(F.sum("weight").alias("departures"))
+    return (
+        top_per_group(links, ["source"], [F.desc("weight"), "target"], limit)
+        .join(departures, "source")
+        .select("source", "target", "rank", "weight", F.col("weight") / F.col("departures"))
+        .toDF("media_id", "next_media_id", "rank", "transitions", "share")
+    )
+
+
 def journey_rank(plays: DataFrame, media: DataFrame) -> DataFrame:
     """Per media: the transitions into and out of it, and its PageRank in the graph of transitions."""
     links = materialize(transitions(plays), "transitions")

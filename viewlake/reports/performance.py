@@ -94,6 +94,28 @@ def rolling_trend(media_days: DataFrame, rows: int = 7) -> DataFrame:
     )
 
 
+def load_anomalies(media_days: DataFrame, weeks: int = 6, threshold: float = 4.0) -> DataFrame:
+    """The media-days whose loads are far from what that weekday usually brings: a campaign, or a broken embed.
+
+    ``expected_loads`` is the median of the same weekday in the ``weeks`` before, given three of them.
+    ``score`` is the distance in standard deviations of a count, after a square-root transform that
+    makes it comparable between small and large media. A day must also be at least twice or at most
+    half the expected figure. The newest day of the table is still incomplete and is not judged.
+    """
+    same_weekday = Window.partitionBy("media_id", F.weekday("date")).orderBy(F.unix_date("date"))
+    earlier = F.sort_array(F.collect_list("load_count").over(same_weekday.rangeBetween(-7 * weeks, -1)))
+    middle = [F.get("earlier", F.shiftright(F.size("earlier") - offset, 1)) for offset in (0, 1)]
+    loads, expected = F.col("load_count"), F.col("expected_loads")
+    return (
+        media_days.filter((loads >= 0) & (F.col("date") < media_days.agg(F.max("date")).scalar()))
+        .withColumn("earlier", earlier)
+        .filter(F.size("earlier") >= 3)
+        .select("media_id", "date", loads, ((middle[0] + middle[1]) / 2).alias("expected_loads"))
+        .withColumn("score", 2 * (F.sqrt(loads + 0.375) - F.sqrt(expected + 0.375)))
+        .filter((F.abs("score") >= threshold) & ((loads >= 2 * expected) | (loads <= expected / 2)))
+    )
+
+
 def comparison(fact_media_daily: DataFrame, media: DataFrame) -> DataFrame:
     """Media side by side. ``visitor_days`` adds up daily uniques, so a returning visitor counts again."""
     totals = fact_media_daily.groupBy("media_id").agg(*_totals(), total("unique_visitors").alias("visitor_days"))

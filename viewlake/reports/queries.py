@@ -53,6 +53,11 @@ def media_comparison(spark: SparkSession, folder: str, start: date | None = None
     return performance.comparison(report_date_window(spark, folder, start, end), media)
 
 
+def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a media's loads surged or collapsed against the same weekday in earlier weeks."""
+    return performance.load_anomalies(Layers.open(spark, folder).media_days())
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each media's lifetime totals as of the newest run."""
     return periods.latest_snapshot(Layers.open(spark, folder).gold(gold.FACT_MEDIA_CUMULATIVE))
@@ -95,6 +100,11 @@ def top_platforms(spark: SparkSession, folder: str, limit: int = 8) -> DataFrame
     return audience.top_labels(Layers.open(spark, folder).viewers("platform"), "platform", limit)
 
 
+def top_browsers(spark: SparkSession, folder: str, limit: int = 8) -> DataFrame:
+    """The browsers with the most visitors, each visitor counted on the one they last used."""
+    return audience.top_labels(Layers.open(spark, folder).viewers("browser"), "browser", limit)
+
+
 def audience_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors and plays by every combination of country, platform and browser."""
     attributes = ("country", "platform", "browser")
@@ -145,6 +155,16 @@ def viewing_visits(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.visits(Layers.open(spark, folder).traceable_plays("event_key"))
 
 
+def conversion_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The credit that each media earns for leading viewers to their first conversion."""
+    return behaviour.conversion_credit(Layers.open(spark, folder).traceable_plays("event_key", "conversion_type"))
+
+
+def next_media(spark: SparkSession, folder: str, limit: int = 3) -> DataFrame:
+    """For each media, the videos that viewers most often go on to."""
+    return behaviour.next_media(Layers.open(spark, folder).traceable_plays("event_key"), limit)
+
+
 def media_journey_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Media ranked by how strongly viewers' paths from one video to the next lead to them."""
     layers = Layers.open(spark, folder)

@@ -31,7 +31,7 @@ _NUMBERING_SEGMENTS = 4096
 
 
 def _page_table(feed: Feed) -> Table:
-    return Table(feed.name, partition_by=("ingest_date",), file_format="json")
+    return Table(feed.name, partition_by="ingest_date", file_format="json")
 
 
 class LandingZone:
@@ -43,21 +43,21 @@ class LandingZone:
     def land(self, feed: Feed, pages: DataFrame, replacing: Iterable[date] = ()) -> None:
         """Store pages in place of all earlier ones of their dates and of the ``replacing`` dates."""
         addressed = pages.select(*[F.col(field.name).cast(field.dataType) for field in PAGE_SCHEMA])
-        self._store.write(_page_table(feed), addressed, [(day,) for day in replacing])
+        self._store.write(_page_table(feed), addressed, replacing)
 
     def publish(self) -> None:
         self._store.publish()
 
     def has_pages(self, feed: Feed, ingest_date: date | None = None) -> bool:
         """Whether the feed landed anything on that date, or at all."""
-        return self._store.has_partition(_page_table(feed), None if ingest_date is None else (ingest_date,))
+        return self._store.has_data(_page_table(feed), None if ingest_date is None else [ingest_date])
 
     def pages(self, feed: Feed, ingest_date: date | None = None) -> DataFrame:
         """The feed's pages of one date or of all. A feed that never landed has none."""
         table = _page_table(feed)
         if table not in self._store:
             return small_frame(self._store.spark, [], PAGE_SCHEMA)
-        return self._store.read(table, None if ingest_date is None else [(ingest_date,)])
+        return self._store.read(table, None if ingest_date is None else [ingest_date])
 
     def records(self, feed: Feed, ingest_date: date | None = None) -> DataFrame:
         """The records on those pages, in the feed's raw schema."""

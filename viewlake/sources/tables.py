@@ -13,20 +13,22 @@ is ever overwritten or deleted. A store expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewlake.operators.latest import changed_rows, upsert
+from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.session import small_frame
 from viewlake.sources import files
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Partitions = Iterable[date | None]
+
 
 class MissingTableError(LookupError):
     """The table has never been written to this store."""
@@ -40,37 +42,39 @@ class Table:
         name: Its folder.
         keys: The columns that identify a row in a merge.
         recency: The columns that say which copy of a key is newer.
-        partition_by: Columns with few, plain values (dates, feed names) that become folders.
-        monthly: Whether the one date in ``partition_by`` gets a folder per month, not per day.
+        partition_by: A date column by which rows are filed in folders.
+        monthly: Whether there is a folder per month, named by its first day, rather than per day.
         file_format: Any of Spark's file formats.
-        options: Options for Spark's writer.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     recency: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     monthly: bool = False
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def folder_columns(self) -> list[str]:
-        return [f"{column}_month" if self.monthly else column for column in self.partition_by]
+    def _folder_column(self) -> str:
+        return f"{self.partition_by}_month" if self.monthly else self.partition_by
+
+    def _partition(self) -> Column:
+        return F.trunc(self.partition_by, "month") if self.monthly else F.col(self.partition_by)
 
-    def partition_values(self) -> list[Column]:
-        """The expressions that place a row in its partition."""
-        return [F.trunc(column, "month") if self.monthly else F.col(column) for column in self.partition_by]
+    def folders(self, partitions: Partitions) -> set[str]:
+        """The folder names of partitions. An unpartitioned table is one partition with an empty name."""
+        return {f"{self._folder_column}={day or _NULL_FOLDER}" if self.partition_by else "" for day in partitions}
 
-    def partition_folder(self, values: Iterable) -> str:
-        named = zip(self.folder_columns, values, strict=True)
-        return "/".join(f"{column}={_NULL_FOLDER if value is None else value}" for column, value in named)
+    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+        """The partitions that the rows fall into."""
+        return [day for (day,) in rows.select(self._partition()).distinct().collect()] if self.partition_by else [None]
 
-    def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The partitions that the rows fall into: at most one small tuple per folder."""
-        if not self.partition_by:
-            return [()]
-        return [tuple(row) for row in rows.select(*self.partition_values()).distinct().collect()]
+    def save(self, rows: DataFrame, path: str) -> None:
+        """Write rows in this layout to a folder that does not exist yet."""
+        if self.monthly:
+            # Every task holds rows of every month; gathering them first avoids a flood of small files.
+            rows = rows.withColumn(self._folder_column, self._partition()).hint("rebalance", self._folder_column)
+        rows.write.save(path, self.file_format, partitionBy=self._folder_column)
 
 
 class TableStore:
@@ -84,7 +88,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = self._last_version() if version is None else version
-        self.clear()
+        self.notes: dict = {}
+        self._tables: dict[str, dict] = {}
         if self.version:
             content = json.loads(files.read_text(spark, self._version_file(self.version)))
             self._tables, self.notes = content["tables"], content["notes"]
@@ -92,40 +97,41 @@ class TableStore:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def has_partition(self, table: Table, values: tuple | None = None) -> bool:
-        """Whether the table has that partition or, with none named, any at all."""
-        stored = self._partitions(table)
-        return bool(stored) if values is None else table.partition_folder(values) in stored
+    def as_of(self, version: int) -> "TableStore":
+        """The store as it was published under that number; 0 is the empty store."""
+        return TableStore(self.spark, self.root, version)
+
+    def has_data(self, table: Table, partitions: Partitions | None = None) -> bool:
+        """Whether any of the named partitions, or any partition at all, has been written."""
+        stored = self._writes(table).keys()
+        return bool(stored if partitions is None else stored & table.folders(partitions))
 
-    def read(self, table: Table, partitions: Iterable[tuple] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or only the named partitions, with the column order and types it was written with."""
-        folders = self._partitions(table) if partitions is None else map(table.partition_folder, partitions)
-        return self._scan(table, set(folders))
+        return self._scan(table, set(self._writes(table)) if partitions is None else table.folders(partitions))
 
     def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that came or went since an earlier version.
 
         Only the partitions that were rewritten in between are read.
         """
-        rewritten = {folder for folder, _ in self._partitions(table).items() ^ earlier._partitions(table).items()}
+        rewritten = {folder for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()}
         after = self._scan(table, rewritten).select(*columns)
         return changed_rows(earlier._scan(table, rewritten).select(*columns), after) if table in earlier else after
 
-    def write(self, table: Table, rows: DataFrame, replacing: Iterable[tuple] | None = None) -> None:
+    def write(self, table: Table, rows: DataFrame, replacing: Partitions | None = None) -> None:
         """Replace the whole table, or only the partitions in ``replacing`` and those that get rows.
 
         A partition named in ``replacing`` that gets no rows ends up empty.
         """
         write = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{write}"
-        placed = rows.withColumns(dict(zip(table.folder_columns, table.partition_values()))) if table.monthly else rows
-        placed.write.save(path, table.file_format, partitionBy=table.folder_columns, **table.options)
-
-        kept = {}
-        if replacing is not None:
-            dropped = set(map(table.partition_folder, replacing))
-            kept = {folder: earlier for folder, earlier in self._partitions(table).items() if folder not in dropped}
-        written = dict.fromkeys(self._leaf_folders(path, len(table.partition_by)), write)
+        table.save(rows, path)
+        written = dict.fromkeys(self._subfolders(path) if table.partition_by else [""], write)
+
+        stored = self._writes(table)
+        dropped = stored if replacing is None else table.folders(replacing)
+        kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
 
     def merge(self, table: Table, incoming: DataFrame, prefer_incoming: bool = True) -> None:
@@ -135,26 +141,47 @@ class TableStore:
         """
         if table in self:
             touched = self._touched_partitions(table, incoming)
-            stored = self.read(table, touched)
+            merged = upsert(self.read(table, touched), incoming, table.keys, table.recency, prefer_incoming)
+            self.write(table, merged, touched)
         else:
-            touched, stored = [], incoming.limit(0)
-        self.write(table, upsert(stored, incoming, table.keys, table.recency, prefer_incoming), touched)
+            self.write(table, latest_per_key(incoming, table.keys, table.recency))
 
     def clear(self) -> None:
         """Start the next version without any of the earlier tables or notes."""
-        self._tables: dict[str, dict] = {}
-        self.notes: dict = {}
+        self._tables, self.notes = {}, {}
 
     def publish(self, **notes) -> None:
-        """Make everything written so far visible at once, along with some JSON-friendly notes."""
+        """Make everything written so far visible at once, along with some JSON-friendly notes.
+
+        Raises ``FileExistsError`` if someone else has published since this object was opened.
+        """
         self.notes |= notes
-        content = json.dumps({"notes": self.notes, "tables": self._tables}, indent=1, default=str)
         draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
-        files.create_text(self.spark, draft, content)
+        files.create_text(self.spark, draft, json.dumps({"notes": self.notes, "tables": self._tables}, indent=1))
         files.rename(self.spark, draft, self._version_file(self.version + 1))
         self.version += 1
 
-    def _partitions(self, table: Table) -> dict[str, str]:
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the last versions needs, for an operator to clear away.
+
+        A write that is under way counts as unused too, so ask while no job is running.
+        """
+        kept = range(self.version, max(self.version - max(keep_versions, 1), 0), -1)
+        needed = {
+            (name, write, folder)
+            for version in kept
+            for name, entry in self.as_of(version)._tables.items()
+            for folder, write in entry["partitions"].items()
+        }
+        present = {
+            (name, write, folder)
+            for name in files.list_names(self.spark, self.root)
+            for write in self._subfolders(f"{self.root}/{name}")
+            for folder in self._subfolders(f"{self.root}/{name}/{write}") or [""]
+        }
+        return sorted("/".join([self.root, *place]).rstrip("/") for place in present - needed)
+
+    def _writes(self, table: Table) -> dict[str, str]:
         """Each partition's folder name and the write that holds it."""
         return self._tables[table.name]["partitions"] if table in self else {}
 
@@ -163,28 +190,23 @@ class TableStore:
             raise MissingTableError(f"{self.root} has no table {table.name}")
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         base = f"{self.root}/{table.name}"
-        paths = [f"{base}/{write}/{folder}" for folder, write in self._partitions(table).items() if folder in folders]
+        paths = [f"{base}/{write}/{folder}" for folder, write in self._writes(table).items() if folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load(paths, table.file_format, schema, basePath=base).select(*schema.names)
 
-    def _touched_partitions(self, table: Table, incoming: DataFrame) -> list[tuple]:
+    def _touched_partitions(self, table: Table, incoming: DataFrame) -> list[date | None]:
         """Where the incoming rows go and where the stored copies of their keys are."""
-        places = incoming.select(*table.partition_by)
-        if not set(table.partition_by) <= set(table.keys):
-            displaced = self.read(table).join(incoming.select(*table.keys).distinct(), list(table.keys), "left_semi")
-            places = places.unionByName(displaced.select(*table.partition_by))
-        return table.partitions_of(places)
-
-    def _leaf_folders(self, path: str, depth: int) -> list[str]:
-        if depth == 0:
-            return [""]
-        return [
-            f"{name}/{rest}".rstrip("/")
-            for name in files.list_names(self.spark, path)
-            if "=" in name
-            for rest in self._leaf_folders(f"{path}/{name}", depth - 1)
-        ]
+        if table.partition_by in (None, *table.keys):
+            return table.partitions_of(incoming)
+        # Hashes keep this search narrow. A collision only rewrites one more partition.
+        key = F.xxhash64(*table.keys).alias("key")
+        stored = self.read(table).select(key, table.partition_by)
+        displaced = stored.join(incoming.select(key).distinct(), "key", "left_semi").drop("key")
+        return table.partitions_of(displaced.union(incoming.select(table.partition_by)))
+
+    def _subfolders(self, path: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, path) if "=" in name]
 
     def _last_version(self) -> int:
         names = files.list_names(self.spark, f"{self.root}/_versions")

@@ -2,6 +2,8 @@
 
 Each package keeps its definitions in ``sql/``, one SELECT per file, written for clarity rather than
 speed over an archive's tables. A file's ``-- uses:`` line names the definitions that it builds on.
+The entry ``X over Y`` provides ``X_over_Y``: definition X, reading the definitions ``Y_events``,
+``Y_media`` and so on in place of the raw tables.
 """
 
 import re
@@ -25,16 +27,27 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _dependencies(text: str) -> list[str]:
-    """All definitions that the text builds on, each after its own."""
-    direct = [name for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for name in line.split(", ")]
-    return list(dict.fromkeys(needed for name in direct for needed in (*_dependencies(_texts()[name]), name)))
+def _steps(entries: list[str]) -> dict[str, str]:
+    """The SQL of the named definitions and of all that they build on, each after what it needs."""
+    steps = {}
+    for entry in entries:
+        name, _, inputs = entry.partition(" over ")
+        if inputs:
+            text = definition(name).replace("raw_", f"{inputs}_")
+            steps |= _steps(re.findall(rf"\b{inputs}_\w+", text)) | {f"{name}_over_{inputs}": text}
+        else:
+            steps |= _steps(_uses(_texts()[name])) | {name: _texts()[name]}
+    return steps
+
+
+def _uses(text: str) -> list[str]:
+    return [entry for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for entry in line.split(", ")]
 
 
 def standalone(text: str) -> str:
     """A SELECT together with the definitions that it uses, as one statement."""
-    steps = [f"{name} AS (\n{_texts()[name]})" for name in _dependencies(text)] + [f"result AS (\n{text})"]
-    statement = "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"
+    steps = _steps(_uses(text)) | {"result": text}
+    statement = "WITH " + ",\n".join(f"{name} AS (\n{sql})" for name, sql in steps.items()) + "\nSELECT * FROM result\n"
     return re.sub(r"(parse_\w+)\(([\w.]+)\)", lambda call: _PARSERS[call[1]].format(call[2]), statement)
 
 

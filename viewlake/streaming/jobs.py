@@ -91,7 +91,8 @@ class MergeJob:
 
     def apply(self, copies: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of typed copies and publish the outcome."""
-        before, store = TableStore(self.spark, self.folder), TableStore(self.spark, self.folder)
+        store = TableStore(self.spark, self.folder)
+        before = store.as_of(store.version)
         store.merge(self.table, copies, prefer_incoming=False)
         if self.summary and self.summary.table in store:
             self.summary.refresh(store, self.table, store.changes_since(before, self.table, self.summary.columns))
@@ -123,7 +124,7 @@ class DefectCountJob:
     folder: str
 
     feed = feeds.EVENTS
-    table = Table("event_defects", ("ingest_date", "path_media_id"), partition_by=("ingest_date",))
+    table = Table("event_defects", ("ingest_date", "path_media_id"), partition_by="ingest_date")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         stream = event_defects(records).writeStream.outputMode("update")

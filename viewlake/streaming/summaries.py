@@ -17,7 +17,7 @@ from viewlake.streaming.jobs import Summary
 def media_months() -> Summary:
     """Monthly totals per media, in which a restated day replaces its earlier figures."""
     return Summary(
-        Table("monthly_totals", partition_by=("month_start",)),
+        Table("monthly_totals", partition_by="month_start"),
         columns=("media_id", "date", "load_count", "play_count", "hours_watched"),
         scope={"media_id": F.col("media_id"), "month_start": F.trunc("date", "month")},
         compute=monthly_totals,
@@ -27,7 +27,7 @@ def media_months() -> Summary:
 def media_day_audience(media: DataFrame) -> Summary:
     """Exact plays and unique visitors per media and day."""
     return Summary(
-        Table("media_day_audience", partition_by=("date",), monthly=True),
+        Table("media_day_audience", partition_by="date", monthly=True),
         columns=("media_id", "visitor_key", "received_at"),
         scope={"media_id": F.col("media_id"), "date": utc_date("received_at")},
         compute=lambda events: gold.media_day_audience(gold.tracked_plays(events, media.select("media_id"))),
