@@ -6,7 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from viewlake.schemas import COUNT, DATE, INTEGER, NUMBER, TEXT, struct
 
 OK = 200
 
@@ -14,24 +15,9 @@ OK = 200
 VISITOR_LIST, VISITOR_LOOKUP = "visitor_list", "visitor_lookup"
 ACCOUNT = "account"
 
-REQUEST_SCHEMA = (
-    T.StructType()
-    .add("feed", T.StringType())
-    .add("resource", T.StringType())
-    .add("page", T.LongType())
-    .add("start_date", T.DateType())
-    .add("end_date", T.DateType())
-)
-
+REQUEST_SCHEMA = struct(feed=TEXT, resource=TEXT, page=COUNT, start_date=DATE, end_date=DATE)
 # A call is a request with its outcome. The status is null if there was no final answer.
-CALL_SCHEMA = (
-    T.StructType(list(REQUEST_SCHEMA))
-    .add("attempts", T.IntegerType())
-    .add("status", T.IntegerType())
-    .add("seconds", T.DoubleType())
-    .add("wait_seconds", T.IntegerType())
-    .add("body", T.StringType())
-)
+CALL_SCHEMA = struct(*REQUEST_SCHEMA, attempts=INTEGER, status=INTEGER, seconds=NUMBER, wait_seconds=INTEGER, body=TEXT)
 
 
 @dataclass(frozen=True)

@@ -4,23 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlake.functions.times import parse_date, parse_instant, utc_midnight
 from viewlake.ingest.calls import array_elements
 from viewlake.ingest.service import VISITOR_LIST
+from viewlake.schemas import INSTANT, TEXT, struct
 from viewlake.session import small_frame, union_all
 from viewlake.sources import feeds
 from viewlake.sources.tables import Table, TableStore
 
 _TABLE = Table("watermarks", ("feed", "media_id"))
-_SCHEMA = (
-    T.StructType()
-    .add("feed", T.StringType())
-    .add("media_id", T.StringType())
-    .add("previous", T.TimestampType())
-    .add("watermark", T.TimestampType())
-)
+_SCHEMA = struct(feed=TEXT, media_id=TEXT, previous=INSTANT, watermark=INSTANT)
 
 
 def parse_cursors(saved: DataFrame) -> DataFrame:
@@ -38,7 +32,7 @@ def fetched_marks(calls: DataFrame) -> DataFrame:
     """
     feed = F.col("feed")
     daily, events = feeds.DAILY_STATS, feeds.EVENTS
-    fields = T.StructType([*daily.fields("date"), *events.fields("received_at"), *feeds.VISITORS.fields("last_active_at")])
+    fields = struct(date=TEXT, received_at=TEXT, last_active_at=TEXT)
     records = array_elements(calls.filter(feed.isin(daily.name, events.name, VISITOR_LIST)), fields, "feed", "resource")
     mark = (
         F.when(feed == daily.name, utc_midnight(parse_date(F.col("date"))))

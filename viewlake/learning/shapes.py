@@ -35,7 +35,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 4) -> D
     K-means can settle on a poor grouping, so the best of several seeded runs is kept.
     """
     shapes = materialize(shapes, "shapes")
-    if shapes.isEmpty():
+    if shapes.select("shape").distinct().count() < 2:
         return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = shapes.withColumn("features", array_to_vector("shape"))

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlake.functions.numbers import total
 from viewlake.model.silver import SilverTable
+from viewlake.schemas import COUNT, FLAG, TEXT, struct
 from viewlake.session import union_all
 
 # The four equalities between silver and gold, under the names that the run log uses.
@@ -16,13 +16,7 @@ DAILY_PLAYS = "daily_play_count_silver_vs_gold"
 VISITORS = "tracked_visitors_silver_vs_dim_visitor"
 MEDIA_DAYS = "media_days_silver_vs_gold"
 
-CHECK_SCHEMA = (
-    T.StructType()
-    .add("check_name", T.StringType())
-    .add("silver", T.LongType())
-    .add("gold", T.LongType())
-    .add("matches", T.BooleanType())
-)
+CHECK_SCHEMA = struct(check_name=TEXT, silver=COUNT, gold=COUNT, matches=FLAG)
 
 
 def _figures(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

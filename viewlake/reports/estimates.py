@@ -53,7 +53,8 @@ def frequent_pages(plays: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.count("*").alias("plays"), F.expr(f"approx_top_k_accumulate(embed_url, {tracked})").alias("sketch"))
     )
-    merged = groups.agg(
+    # Grouping by a constant keeps tasks without rows from sending empty sketches, which Spark cannot merge.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     pages = merged.select("total_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewlake.schemas import COUNT, INTEGER, NUMBER, TEXT, struct
 from viewlake.sources.feeds import Feed
 
 # A recording does not carry its own date; jobs that replay one assume this day unless told otherwise.
 DEFAULT_RECORDING_DATE = date(2026, 6, 4)
 
-RESPONSES_SCHEMA = "feed string, resource string, page bigint, attempt bigint, status int, seconds double, body string"
-WATERMARKS_SCHEMA = "feed string, media_id string, watermark string"
+RESPONSES_SCHEMA = struct(feed=TEXT, resource=TEXT, page=COUNT, attempt=COUNT, status=INTEGER, seconds=NUMBER, body=TEXT)
+WATERMARKS_SCHEMA = struct(feed=TEXT, media_id=TEXT, watermark=TEXT)
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Archive:
         """The most recent run that landed records of the feed."""
         return self.records(feed).agg(F.max("ingest_date")).first()[0]
 
-    def _read(self, table: str, schema: StructType | str) -> DataFrame:
+    def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
 

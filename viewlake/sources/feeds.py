@@ -2,15 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, StructType
 
-PAGE_SIZE = 100
-
-_TEXT, _COUNT, _NUMBER, _FLAG = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
+from viewlake.schemas import COUNT, DATE, FLAG, NUMBER, TEXT, struct
 
-
-def _record(**fields: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+PAGE_SIZE = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,92 +24,92 @@ class Feed:
 
     name: str
     archive_table: str
-    record: T.StructType
+    record: StructType
     media_column: str | None = None
     is_list: bool = False
     required: bool = True
 
     @property
-    def raw_schema(self) -> T.StructType:
+    def raw_schema(self) -> StructType:
         """A record together with where it landed."""
-        origin = {self.media_column: _TEXT} if self.media_column else {}
-        return T.StructType([*self.record, *_record(**origin, ingest_date=T.DateType())])
+        origin = {self.media_column: TEXT} if self.media_column else {}
+        return struct(*self.record, **origin, ingest_date=DATE)
 
-    def fields(self, *names: str) -> T.StructType:
+    def fields(self, *names: str) -> StructType:
         """Part of the record, for readers that need only a few fields."""
-        return T.StructType([self.record[name] for name in names])
+        return struct(*(self.record[name] for name in names))
 
 
 # Field names are those of the service's JSON.
-_USER_AGENT = _record(browser=_TEXT, platform=_TEXT, mobile=_FLAG)
+_USER_AGENT = struct(browser=TEXT, platform=TEXT, mobile=FLAG)
 
 MEDIA = Feed(
     "media",
     "raw_media",
-    _record(
-        hashed_id=_TEXT,
-        id=_COUNT,
-        name=_TEXT,
-        description=_TEXT,
-        duration=_NUMBER,
-        created=_TEXT,
-        updated=_TEXT,
-        project=_record(id=_COUNT, name=_TEXT),
-        share_link=_TEXT,
-        status=_TEXT,
-        type=_TEXT,
-        archived=_FLAG,
-        tags=T.ArrayType(_TEXT),
+    struct(
+        hashed_id=TEXT,
+        id=COUNT,
+        name=TEXT,
+        description=TEXT,
+        duration=NUMBER,
+        created=TEXT,
+        updated=TEXT,
+        project=struct(id=COUNT, name=TEXT),
+        share_link=TEXT,
+        status=TEXT,
+        type=TEXT,
+        archived=FLAG,
+        tags=ArrayType(TEXT),
     ),
 )
 MEDIA_STATS = Feed(
     "media_stats",
     "raw_media_stats",
-    _record(
-        load_count=_COUNT,
-        play_count=_COUNT,
-        play_rate=_NUMBER,
-        hours_watched=_NUMBER,
-        engagement=_NUMBER,
-        visitors=_COUNT,
+    struct(
+        load_count=COUNT,
+        play_count=COUNT,
+        play_rate=NUMBER,
+        hours_watched=NUMBER,
+        engagement=NUMBER,
+        visitors=COUNT,
     ),
     media_column="media_id",
 )
 DAILY_STATS = Feed(
     "media_stats_daily",
     "raw_daily_stats",
-    _record(date=_TEXT, load_count=_COUNT, play_count=_COUNT, hours_watched=_NUMBER),
+    struct(date=TEXT, load_count=COUNT, play_count=COUNT, hours_watched=NUMBER),
     media_column="media_id",
     is_list=True,
 )
 ENGAGEMENT = Feed(
     "media_engagement",
     "raw_engagement",
-    _record(engagement=_NUMBER, engagement_data=T.ArrayType(_NUMBER), rewatch_data=T.ArrayType(_NUMBER)),
+    struct(engagement=NUMBER, engagement_data=ArrayType(NUMBER), rewatch_data=ArrayType(NUMBER)),
     media_column="media_id",
 )
 EVENTS = Feed(
     "events",
     "raw_events",
-    _record(
-        event_key=_TEXT,
-        media_id=_TEXT,
-        visitor_key=_TEXT,
-        received_at=_TEXT,
-        percent_viewed=_NUMBER,
-        ip=_TEXT,
-        country=_TEXT,
-        region=_TEXT,
-        city=_TEXT,
+    struct(
+        event_key=TEXT,
+        media_id=TEXT,
+        visitor_key=TEXT,
+        received_at=TEXT,
+        percent_viewed=NUMBER,
+        ip=TEXT,
+        country=TEXT,
+        region=TEXT,
+        city=TEXT,
         user_agent_details=_USER_AGENT,
-        conversion_type=_TEXT,
-        embed_url=_TEXT,
-        lat=_NUMBER,
-        lon=_NUMBER,
-        org=_TEXT,
-        email=_TEXT,
-        media_url=_TEXT,
-        media_name=_TEXT,
+        conversion_type=TEXT,
+        embed_url=TEXT,
+        lat=NUMBER,
+        lon=NUMBER,
+        org=TEXT,
+        email=TEXT,
+        media_url=TEXT,
+        media_name=TEXT,
     ),
     media_column="path_media_id",
     is_list=True,
@@ -122,15 +118,15 @@ EVENTS = Feed(
 VISITORS = Feed(
     "visitors",
     "raw_visitors",
-    _record(
-        visitor_key=_TEXT,
-        created_at=_TEXT,
-        last_active_at=_TEXT,
-        load_count=_COUNT,
-        play_count=_COUNT,
-        identifying_event_key=_TEXT,
-        last_event_key=_TEXT,
-        visitor_identity=_record(name=_TEXT, email=_TEXT, org=_TEXT),
+    struct(
+        visitor_key=TEXT,
+        created_at=TEXT,
+        last_active_at=TEXT,
+        load_count=COUNT,
+        play_count=COUNT,
+        identifying_event_key=TEXT,
+        last_event_key=TEXT,
+        visitor_identity=struct(name=TEXT, email=TEXT, org=TEXT),
         user_agent_details=_USER_AGENT,
     ),
     is_list=True,

@@ -10,21 +10,15 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlake.functions import json_text
 from viewlake.operators.sequences import number_rows
+from viewlake.schemas import DATE, INTEGER, TEXT, struct
 from viewlake.session import small_frame, union_all
 from viewlake.sources.feeds import PAGE_SIZE, Feed
 from viewlake.sources.tables import Table, TableStore
 
-PAGE_SCHEMA = (
-    T.StructType()
-    .add("ingest_date", T.DateType())
-    .add("media_id", T.StringType())
-    .add("page", T.IntegerType())
-    .add("body", T.StringType())
-)
+PAGE_SCHEMA = struct(ingest_date=DATE, media_id=TEXT, page=INTEGER, body=TEXT)
 
 # How many ways one media's records of one date are split while they are being numbered.
 _NUMBERING_SEGMENTS = 4096
