@@ -14,7 +14,7 @@ from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
-from viewlake.plans.gold_stage import ReconciliationError, publish_gold
+from viewlake.plans.gold_stage import ReconciliationError, run_gold
 from viewlake.plans.incremental import catch_up_media_daily
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
@@ -121,6 +121,13 @@ def test_restated_and_repeated_records_count_once(spark, after_overlap):
     ]
 
 
+def test_gold_keeps_every_snapshot_but_copies_only_the_new_ones(after_overlap):
+    model = after_overlap.gold()
+    for fact, source in gold.SNAPSHOT_SOURCES.items():
+        assert_same_rows(model.read(fact), gold.snapshot_fact(after_overlap.silver().read(source)))
+        assert set(model.as_of(1).read(fact).inputFiles()) < set(model.read(fact).inputFiles())
+
+
 def test_reports_take_a_period_with_both_ends_included(spark, after_overlap):
     period = date(2026, 3, 9), date(2026, 3, 11)
     assert rows_of(reports.overview_kpis(spark, after_overlap.root, *period)) == [(*period, OVERLAP.run_date, 22, 3, 3 / 22, 0.75)]
@@ -232,11 +239,11 @@ def test_a_build_that_disagrees_with_silver_is_logged_and_not_published(after_ov
     lake = copy_of(after_overlap, tmp_path)
     sound = lake.gold()
 
-    def damaged(table):
-        return sound.read(table).filter("visitor_id <> 'v1'") if table is gold.DIM_VISITOR else sound.read(table)
+    def damaged(layers):
+        layers.gold_store.write(gold.DIM_VISITOR, sound.read(gold.DIM_VISITOR).filter("visitor_id <> 'v1'"))
 
     with pytest.raises(ReconciliationError, match="tracked_visitors_silver_vs_dim_visitor"):
-        publish_gold(lake, Layers(lake.bronze(), lake.silver()), damaged, OVERLAP.run_date)
+        run_gold(lake, OVERLAP.run_date, build=damaged)
     checks = lake.log("gold", OVERLAP.run_date).summary["checks"]
     assert [(check["silver"], check["gold"]) for check in checks if not check["matches"]] == [(3, 2)]
     assert lake.gold().version == sound.version

@@ -53,11 +53,11 @@ class RecordedService:
         outcomes = self._outcomes(feeds).filter(F.col("page") >= 1)
         walks = requests.drop("page").join(self._last_pages(outcomes, max_pages), _WALK, "left")
         walks = walks.fillna({"last_page": 1, "recorded": False})
-        answered = lookup_join(outcomes, walks, _WALK).filter(F.col("page") <= F.col("last_page"))
-        past_the_end = walks.filter(~F.col("recorded")).withColumns(
-            {"page": F.col("last_page"), "status": F.lit(OK), "body": F.lit("[]")}
-        )
-        return union_all([answered, past_the_end]).fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
+        # Each walk brings one spare empty page, which is used if its last page was not recorded.
+        spares = requests.select(*_WALK, F.lit(OK).alias("status"), F.lit("[]").alias("body"))
+        is_asked_for = F.coalesce(F.col("page") <= F.col("last_page"), ~F.col("recorded"))
+        calls = lookup_join(union_all([outcomes, spares]), walks, _WALK).filter(is_asked_for)
+        return calls.withColumn("page", F.coalesce("page", "last_page")).fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
 
     def _rows(self, feeds: Sequence[str] | None) -> DataFrame:
         return self.responses if feeds is None else self.responses.filter(F.col("feed").isin(*feeds))

@@ -25,7 +25,7 @@ class RecordSource(Protocol):
 
 @dataclass(frozen=True)
 class Layers:
-    """Reads a layer from its store if it has one, and otherwise derives it lazily from the layer below."""
+    """Reads a table from its layer's store if it is there, and otherwise derives it from the layer below."""
 
     bronze: RecordSource
     silver_store: TableStore | None = None
@@ -45,7 +45,7 @@ class Layers:
         if self.silver_store is not None:
             rows = self.silver_store.read(table)
         elif table is silver.CALENDAR:
-            rows = self.derive_calendar()
+            rows = calendar(self.silver(silver.DAILY_STATS, "date"), self.silver(silver.EVENTS, "received_at"))
         elif table.is_snapshot:
             # A run lands one snapshot per media, so there are no copies to choose between.
             rows = table.copies(self.raw(table.feed))
@@ -55,7 +55,7 @@ class Layers:
 
     def gold(self, table: Table) -> DataFrame:
         """A gold table."""
-        return self._derive_gold(table) if self.gold_store is None else self.gold_store.read(table)
+        return self.gold_store.read(table) if self._has_gold(table) else self._derive_gold(table)
 
     def media(self, *columns: str) -> DataFrame:
         """The tracked media, with some of their newest metadata."""
@@ -76,30 +76,31 @@ class Layers:
 
     def media_days(self) -> DataFrame:
         """The reported counters of ``fact_media_daily``."""
-        return self.silver(silver.DAILY_STATS) if self.gold_store is None else self.gold(gold.FACT_MEDIA_DAILY)
+        if self._has_gold(gold.FACT_MEDIA_DAILY):
+            return self.gold(gold.FACT_MEDIA_DAILY)
+        return self.silver(silver.DAILY_STATS)
 
     def visitor_days(self) -> DataFrame:
         """The event-based columns of ``fact_media_engagement``."""
-        if self.gold_store is not None:
+        if self._has_gold(gold.FACT_MEDIA_ENGAGEMENT):
             return self.gold(gold.FACT_MEDIA_ENGAGEMENT).drop("date_key", "play_rate")
         return gold.visitor_days(self.plays("received_at", "percent_viewed", "duration_seconds"))
 
     def viewers(self, *attributes: str) -> DataFrame:
         """The play count and some location or device columns of ``dim_visitor``."""
-        if self.gold_store is not None:
+        if self._has_gold(gold.DIM_VISITOR):
             return self.gold(gold.DIM_VISITOR).select("visitor_id", *attributes, "tracked_event_count")
         return gold.visitor_whereabouts(self.plays("event_key", "received_at", *attributes), attributes)
 
-    def derive_calendar(self) -> DataFrame:
-        """A calendar that covers the silver media-days and events."""
-        return calendar(self.silver(silver.DAILY_STATS, "date"), self.silver(silver.EVENTS, "received_at"))
-
     def create_views(self) -> list[str]:
         """Offer each gold table to SQL as a view of the same name, replacing any earlier one."""
         for table in gold.TABLES:
             self.gold(table).createOrReplaceTempView(table.name)
         return [table.name for table in gold.TABLES]
 
+    def _has_gold(self, table: Table) -> bool:
+        return self.gold_store is not None and table in self.gold_store
+
     def _derive_gold(self, table: Table) -> DataFrame:
         match table:
             case gold.DIM_MEDIA:
@@ -113,8 +114,5 @@ class Layers:
                 return gold.fact_media_daily(self.media_days(), gold.media_day_audience(self.plays("received_at")))
             case gold.FACT_MEDIA_ENGAGEMENT:
                 return gold.fact_media_engagement(self.visitor_days(), self.media_days())
-            case gold.FACT_MEDIA_CUMULATIVE:
-                return gold.snapshot_fact(self.silver(silver.STATS_SNAPSHOTS))
-            case gold.FACT_ENGAGEMENT_CURVE:
-                return gold.snapshot_fact(self.silver(silver.CURVES))
-        raise ValueError(f"{table.name} is not a gold table")
+            case _:
+                return gold.snapshot_fact(self.silver(gold.SNAPSHOT_SOURCES[table]))

@@ -28,7 +28,8 @@ INPUT_COLUMNS = (
 def _features() -> dict[str, Column]:
     depth = F.least(F.greatest("percent_viewed", F.lit(0.0)), F.lit(1.0))
     return {
-        "depth": depth,
+        # Centred and stretched, so that the penalty meant for rare values leaves the main signal alone.
+        "depth": 4 * (depth - 0.5),
         "depth_unknown": F.col("percent_viewed").isNull(),
         "has_organization": has_text("organization"),
         "is_mobile": F.col("is_mobile"),

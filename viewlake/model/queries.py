@@ -19,7 +19,7 @@ def _typed(spark: SparkSession, folder: str, table: SilverTable) -> DataFrame:
 def _merged(spark: SparkSession, folder: str, table: SilverTable) -> TableStore:
     """A new silver store into which all of one feed's records have been merged."""
     store = Lake.temporary(spark).silver()
-    store.merge(table, _typed(spark, folder, table))
+    store.merge(table, table.latest(Layers.open(spark, folder).raw(table.feed)), reduced=True)
     store.publish()
     return store
 

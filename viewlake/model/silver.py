@@ -6,14 +6,13 @@ and the columns follow the order of the service's fields.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.labels import CHANNEL_RULES, channel
 from viewlake.functions.times import parse_date, parse_instant
-from viewlake.operators.latest import latest_per_key
+from viewlake.operators.latest import all_present, latest_per_key
 from viewlake.sources import feeds
 from viewlake.sources.tables import Table
 
@@ -59,7 +58,7 @@ def typed_daily_stats(raw: DataFrame) -> DataFrame:
     return raw.select("media_id", day, "load_count", "play_count", "hours_watched", "ingest_date")
 
 
-def typed_curves(raw: DataFrame) -> DataFrame:
+def curve_positions(raw: DataFrame) -> DataFrame:
     """One row per position of each engagement curve.
 
     The engagement list decides the rows: a short rewatch list gives nulls and a long one is cut.
@@ -122,6 +121,10 @@ def typed_visitors(raw: DataFrame) -> DataFrame:
     )
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class SilverTable(Table):
     """A stored table together with the feed that fills it.
@@ -131,13 +134,13 @@ class SilverTable(Table):
 
     Attributes:
         feed: Where its records come from.
-        conform: Types and flattens raw records.
-        nullable_keys: Key columns that may be null. A null in any other key disqualifies a record.
+        conform: Types and flattens raw records, one row each.
+        unfold: Turns a conformed record into several rows, for a table that has more keys than the record.
     """
 
     feed: feeds.Feed
-    conform: Callable[[DataFrame], DataFrame]
-    nullable_keys: tuple[str, ...] = ()
+    conform: Callable[[DataFrame], DataFrame] = _unchanged
+    unfold: Callable[[DataFrame], DataFrame] = _unchanged
     recency: tuple[str, ...] = ("ingest_date",)
     partition_by: str = "ingest_date"
 
@@ -146,13 +149,14 @@ class SilverTable(Table):
         """Whether every run adds its own rows, rather than restating those of earlier runs."""
         return "ingest_date" in self.keys
 
-    def has_key(self) -> Column:
-        present = [F.col(key).isNotNull() for key in self.keys if key not in self.nullable_keys]
-        return reduce(lambda left, right: left & right, present)
+    def record_keys(self, typed: DataFrame) -> list[str]:
+        """The keys that identify a conformed record."""
+        return [key for key in self.keys if key in typed.columns]
 
     def copies(self, raw: DataFrame) -> DataFrame:
-        """The typed records that have a key, repeats included."""
-        return self.conform(raw).filter(self.has_key())
+        """The rows of all records that have a key, repeats included."""
+        typed = self.conform(raw)
+        return self.unfold(typed.filter(all_present(self.record_keys(typed))))
 
     def deciding_columns(self, typed: DataFrame, wanted: Sequence[str]) -> list[str]:
         """The fewest columns from which the winning values of ``wanted`` can be told.
@@ -166,10 +170,11 @@ class SilverTable(Table):
 
     def latest(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The table that these raw records make, or only some of its columns."""
-        copies = self.copies(raw)
-        wanted = list(columns or copies.columns)
-        narrow = copies.select(*self.deciding_columns(copies, wanted))
-        return latest_per_key(narrow, self.keys, self.recency).select(*wanted)
+        typed = self.conform(raw)
+        keys = self.record_keys(typed)
+        narrow = typed.filter(all_present(keys)).select(*self.deciding_columns(typed, columns or typed.columns))
+        rows = self.unfold(latest_per_key(narrow, keys, self.recency))
+        return rows.select(*columns) if columns else rows
 
 
 MEDIA = SilverTable("media", ("media_id", "ingest_date"), feed=feeds.MEDIA, conform=typed_media)
@@ -178,11 +183,7 @@ STATS_SNAPSHOTS = SilverTable(
 )
 DAILY_STATS = SilverTable("media_stats_daily", ("media_id", "date"), feed=feeds.DAILY_STATS, conform=typed_daily_stats)
 CURVES = SilverTable(
-    "media_engagement",
-    ("media_id", "ingest_date", "position"),
-    feed=feeds.ENGAGEMENT,
-    conform=typed_curves,
-    nullable_keys=("position",),
+    "media_engagement", ("media_id", "ingest_date", "position"), feed=feeds.ENGAGEMENT, unfold=curve_positions
 )
 EVENTS = SilverTable("events", ("event_key",), feed=feeds.EVENTS, conform=typed_events)
 VISITORS = SilverTable(

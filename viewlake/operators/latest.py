@@ -1,11 +1,18 @@
 """Choosing one whole row per key."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_present(keys: Sequence[str]) -> Column:
+    """Whether none of the key columns is null."""
+    return reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:

@@ -53,6 +53,7 @@ def _stepping_session(spark: SparkSession, partitions: int) -> SparkSession:
         session.conf.set(setting, value)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
     # Lets all steps share one piece of generated code.
     session.conf.set("spark.sql.codegen.useIdInClassName", False)
     return session

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from viewlake.lake import Lake
 from viewlake.layers import Layers
-from viewlake.model import gold, silver
+from viewlake.model import gold
 from viewlake.quality import reconcile
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
@@ -21,41 +21,74 @@ class ReconciliationError(RuntimeError):
     """A gold build disagrees with silver and was not published."""
 
 
+def silver_version_of(store: TableStore, table: Table) -> int:
+    """The version of silver that a published gold table was built from; 0 if there is none."""
+    return store.notes.get("built_from", {}).get(table.name, 0)
+
+
+def publish_built(store: TableStore, tables: tuple[Table, ...], silver_version: int) -> None:
+    """Publish, noting the version of silver that these tables now reflect."""
+    versions = {table.name: silver_version for table in tables}
+    store.publish(built_from=store.notes.get("built_from", {}) | versions)
+
+
 def gold_figures(store: TableStore) -> DataFrame:
     """The gold side of each reconciliation check, measured on the store's files."""
-    return reconcile.gold_figures(*map(store.read, (gold.FACT_MEDIA_ENGAGEMENT, gold.FACT_MEDIA_DAILY, gold.DIM_VISITOR)))
+    checked = gold.FACT_MEDIA_ENGAGEMENT, gold.FACT_MEDIA_DAILY, gold.DIM_VISITOR
+    return reconcile.gold_figures(*map(store.read, checked))
+
+
+def write_model(layers: Layers) -> None:
+    """Bring all seven tables of the gold store up to the silver store, without publishing them.
+
+    Whatever depends on plays is rebuilt, because one changed duration or newly tracked media alters
+    all of history; each of these tables builds on those written before it. Old snapshots do not
+    change, so of the two snapshot facts only the dates that silver has rewritten are copied.
+    """
+    source, store = layers.silver_store, layers.gold_store
+    copied_from = {fact: source.as_of(silver_version_of(store, fact)) for fact in gold.SNAPSHOT_SOURCES}
+    store.clear(keep=gold.SNAPSHOT_SOURCES)
 
+    def rebuild(table: Table) -> None:
+        store.write(table, layers.gold(table))
 
-def publish_gold(
-    lake: Lake, source: Layers, build: Callable[[Table], DataFrame], run_date: date, run_id: str | None = None
+    def copy_snapshots(fact: Table) -> None:
+        days = source.rewritten_since(copied_from[fact], gold.SNAPSHOT_SOURCES[fact])
+        store.write(fact, gold.snapshot_fact(source.read(gold.SNAPSHOT_SOURCES[fact], days)), days)
+
+    def daily_facts() -> None:
+        rebuild(gold.FACT_MEDIA_ENGAGEMENT)
+        audience = gold.audience_of_visitor_days(layers.visitor_days())
+        store.write(gold.FACT_MEDIA_DAILY, gold.fact_media_daily(layers.media_days(), audience))
+
+    def tables_of_plays() -> None:
+        rebuild(gold.DIM_MEDIA)
+        concurrently(store.spark, {"facts": daily_facts, "visitors": partial(rebuild, gold.DIM_VISITOR)})
+
+    snapshots = {fact.name: partial(copy_snapshots, fact) for fact in gold.SNAPSHOT_SOURCES}
+    concurrently(store.spark, {"plays": tables_of_plays, "calendar": partial(rebuild, gold.DIM_DATE), **snapshots})
+
+
+def run_gold(
+    lake: Lake, run_date: date, run_id: str | None = None, build: Callable[[Layers], None] = write_model
 ) -> dict[str, int]:
-    """Write the tables that ``build`` gives and publish them if they agree with the silver of ``source``.
+    """Build the model from the lake's silver, publish it if the two agree, and return its row counts.
 
     Counts and checks are logged either way. On a mismatch readers keep the previous model and this
-    raises ``ReconciliationError``. Returns the tables' row counts.
+    raises ``ReconciliationError``.
     """
-    store = lake.gold()
-
-    def write(table: Table) -> None:
-        store.write(table, build(table))
+    source, store = Layers(lake.bronze(), lake.silver()), lake.gold()
 
     def check() -> list[dict]:
-        expected = reconcile.silver_figures(source.plays(), source.silver(silver.DAILY_STATS, "play_count"))
+        expected = reconcile.silver_figures(source.plays(), source.media_days())
         return [row.asDict() for row in reconcile.compare(expected, gold_figures(store)).collect()]
 
     with lake.log(STAGE, run_date).recording(run_id=run_id) as log:
-        concurrently(lake.spark, {table: partial(write, table) for table in gold.TABLES})
+        build(Layers(source.bronze, source.silver_store, store))
         found = concurrently(lake.spark, {"checks": check, "row_counts": partial(row_counts, store, gold.TABLES)})
         log.note(**found)
-        failed = sorted(check["check_name"] for check in found["checks"] if not check["matches"])
+        failed = sorted(outcome["check_name"] for outcome in found["checks"] if not outcome["matches"])
         if failed:
             raise ReconciliationError(f"gold disagrees with silver: {', '.join(failed)}")
-        silver_version = 0 if source.silver_store is None else source.silver_store.version
-        store.publish(run_date=str(run_date), silver_version=silver_version)
+        publish_built(store, gold.TABLES, source.silver_store.version)
     return found["row_counts"]
-
-
-def run_gold(lake: Lake, run_date: date, run_id: str | None = None) -> dict[str, int]:
-    """Rebuild and publish the whole model from the lake's stored silver."""
-    source = Layers(lake.bronze(), lake.silver())
-    return publish_gold(lake, source, source.gold, run_date, run_id)

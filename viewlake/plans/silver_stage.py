@@ -12,7 +12,7 @@ from viewlake.lake import Lake
 from viewlake.model import silver
 from viewlake.model.calendar import calendar
 from viewlake.model.silver import SilverTable
-from viewlake.operators.latest import latest_per_key
+from viewlake.operators.latest import all_present, latest_per_key
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
 from viewlake.sources.feeds import FEEDS, Feed
@@ -32,11 +32,14 @@ class MissingFeedError(FileNotFoundError):
 def _reduced(table: SilverTable, raw: DataFrame, seen: Observation) -> DataFrame:
     """One row per key, counting the raw records on the way so that the pages are parsed only once.
 
-    Records without a key are counted too, as one key. A curve counts once per position.
+    Records without a key are counted too, as one key.
     """
-    counted = latest_per_key(table.conform(raw), table.keys, table.recency, count_as="copies")
-    observed = counted.observe(seen, total("copies").alias("bronze_records"), F.count("*").alias("bronze_distinct_keys"))
-    return observed.filter(table.has_key()).drop("copies")
+    typed = table.conform(raw)
+    keys = table.record_keys(typed)
+    counted = latest_per_key(typed, keys, table.recency, count_as="copies").observe(
+        seen, total("copies").alias("bronze_records"), F.count("*").alias("bronze_distinct_keys")
+    )
+    return table.unfold(counted.filter(all_present(keys)).drop("copies"))
 
 
 def _load_table(store: TableStore, bronze: LandingZone, table: SilverTable, ingest_date: date | None) -> dict:

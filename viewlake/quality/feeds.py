@@ -14,6 +14,7 @@ from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import latest_per_key
 from viewlake.session import union_all
 from viewlake.sources.feeds import DAILY_STATS, EVENTS, Feed
+from viewlake.sources.scratch import materialize
 
 
 def feed_presence(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -77,7 +78,7 @@ def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
     address = ["ingest_date", key]
     landings = raw.filter(F.col(key).isNotNull()).groupBy(*address).agg(F.count("*").alias("copies"))
     superseded = F.col("ingest_date") < F.max("ingest_date").over(Window.partitionBy(key))
-    repeated = landings.withColumn("superseded", superseded).filter(F.col("copies") > 1)
+    repeated = materialize(landings.withColumn("superseded", superseded).filter(F.col("copies") > 1), "repeated")
     return (
         lookup_join(raw, repeated, address)
         .distinct()

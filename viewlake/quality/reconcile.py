@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
 from viewlake.model.silver import SilverTable
+from viewlake.operators.latest import all_present
 from viewlake.schemas import COUNT, FLAG, TEXT, struct
 from viewlake.session import union_all
 
@@ -76,7 +77,7 @@ def _run_figures(table: SilverTable, raw: DataFrame) -> DataFrame:
     per_key = table.conform(raw).groupBy(*table.keys, F.col("ingest_date").alias("run_date")).count()
     is_first = F.col("run_date") == F.min("run_date").over(Window.partitionBy(*table.keys))
     return (
-        per_key.withColumn("is_new", is_first & table.has_key())
+        per_key.withColumn("is_new", is_first & all_present(table.keys))
         .groupBy("run_date", F.lit(table.feed.name).alias("feed"))
         .agg(F.sum("count").alias("records"), F.count("*").alias("keys"), F.count_if("is_new").alias("new_keys"))
     )

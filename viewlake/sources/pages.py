@@ -25,7 +25,7 @@ _NUMBERING_SEGMENTS = 4096
 
 
 def _page_table(feed: Feed) -> Table:
-    return Table(feed.name, partition_by="ingest_date", file_format="json")
+    return Table(feed.name, partition_by="ingest_date", file_format="json", compression="gzip")
 
 
 class LandingZone:

@@ -45,6 +45,7 @@ class Table:
         partition_by: A date column by which rows are filed in folders.
         monthly: Whether there is a folder per month, named by its first day, rather than per day.
         file_format: Any of Spark's file formats.
+        compression: A codec to use in place of the format's default.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     partition_by: str | None = None
     monthly: bool = False
     file_format: str = "parquet"
+    compression: str | None = None
 
     @property
     def _folder_column(self) -> str:
@@ -74,7 +76,8 @@ class Table:
         if self.monthly:
             # Every task holds rows of every month; gathering them first avoids a flood of small files.
             rows = rows.withColumn(self._folder_column, self._partition()).hint("rebalance", self._folder_column)
-        rows.write.save(path, self.file_format, partitionBy=self._folder_column)
+        writer = rows.write.option("compression", self.compression) if self.compression else rows.write
+        writer.save(path, self.file_format, partitionBy=self._folder_column)
 
 
 class TableStore:
@@ -108,16 +111,30 @@ class TableStore:
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or only the named partitions, with the column order and types it was written with."""
-        return self._scan(table, set(self._writes(table)) if partitions is None else table.folders(partitions))
+        if table not in self:
+            raise MissingTableError(f"{self.root} has no table {table.name}")
+        schema, writes = StructType.fromJson(self._tables[table.name]["schema"]), self._writes(table)
+        wanted = writes if partitions is None else table.folders(partitions)
+        base = f"{self.root}/{table.name}"
+        paths = [f"{base}/{write}/{folder}" for folder, write in writes.items() if folder in wanted]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.load(paths, table.file_format, schema, basePath=base).select(*schema.names)
+
+    def rewritten_since(self, earlier: "TableStore", table: Table) -> list[date | None]:
+        """The partitions that were added, replaced or emptied since an earlier version."""
+        folders = {folder for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()}
+        names = [folder.partition("=")[2] for folder in folders]
+        return [None if name in ("", _NULL_FOLDER) else date.fromisoformat(name) for name in names]
 
     def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that came or went since an earlier version.
 
         Only the partitions that were rewritten in between are read.
         """
-        rewritten = {folder for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()}
-        after = self._scan(table, rewritten).select(*columns)
-        return changed_rows(earlier._scan(table, rewritten).select(*columns), after) if table in earlier else after
+        rewritten = self.rewritten_since(earlier, table)
+        after = self.read(table, rewritten).select(*columns)
+        return changed_rows(earlier.read(table, rewritten).select(*columns), after) if table in earlier else after
 
     def write(self, table: Table, rows: DataFrame, replacing: Partitions | None = None) -> None:
         """Replace the whole table, or only the partitions in ``replacing`` and those that get rows.
@@ -134,21 +151,23 @@ class TableStore:
         kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
 
-    def merge(self, table: Table, incoming: DataFrame, prefer_incoming: bool = True) -> None:
+    def merge(self, table: Table, incoming: DataFrame, prefer_incoming: bool = True, reduced: bool = False) -> None:
         """Upsert rows by the table's keys, rewriting only the partitions that they touch.
 
-        ``incoming`` is read more than once, so it should be cheap to compute.
+        ``incoming`` is read more than once, so it should be cheap to compute. If it is ``reduced`` to
+        one row per key already, it starts a new table without a shuffle.
         """
         if table in self:
             touched = self._touched_partitions(table, incoming)
             merged = upsert(self.read(table, touched), incoming, table.keys, table.recency, prefer_incoming)
             self.write(table, merged, touched)
         else:
-            self.write(table, latest_per_key(incoming, table.keys, table.recency))
+            self.write(table, incoming if reduced else latest_per_key(incoming, table.keys, table.recency))
 
-    def clear(self) -> None:
-        """Start the next version without any of the earlier tables or notes."""
-        self._tables, self.notes = {}, {}
+    def clear(self, keep: Iterable[Table] = ()) -> None:
+        """Start the next version without the earlier notes, and without all tables but those to ``keep``."""
+        self._tables = {table.name: self._tables[table.name] for table in keep if table in self}
+        self.notes = {}
 
     def publish(self, **notes) -> None:
         """Make everything written so far visible at once, along with some JSON-friendly notes.
@@ -185,16 +204,6 @@ class TableStore:
         """Each partition's folder name and the write that holds it."""
         return self._tables[table.name]["partitions"] if table in self else {}
 
-    def _scan(self, table: Table, folders: set[str]) -> DataFrame:
-        if table not in self:
-            raise MissingTableError(f"{self.root} has no table {table.name}")
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        base = f"{self.root}/{table.name}"
-        paths = [f"{base}/{write}/{folder}" for folder, write in self._writes(table).items() if folder in folders]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, table.file_format, schema, basePath=base).select(*schema.names)
-
     def _touched_partitions(self, table: Table, incoming: DataFrame) -> list[date | None]:
         """Where the incoming rows go and where the stored copies of their keys are."""
         if table.partition_by in (None, *table.keys):
