@@ -21,6 +21,7 @@ from viewlake.plans.refresh import refresh
 from viewlake.plans.silver_stage import MissingFeedError, run_silver
 from viewlake.reports import queries as reports
 from viewlake.sources import feeds
+from viewlake.sources.merge import merge_into
 from viewlake.sources.tables import TableStore
 
 BACKFILL = PullOptions(date(2026, 3, 10), backfill=True)
@@ -176,7 +177,7 @@ def test_a_rebuild_ignores_stored_rows_and_equals_merging_in_any_order(after_ove
     assert_same_tables(lake.silver(), after_overlap.silver(), silver.TABLES)
 
     store = lake.silver()
-    store.merge(silver.EVENTS, store.read(silver.EVENTS).withColumn("event_key", F.lit("stray")))
+    merge_into(store, silver.EVENTS, store.read(silver.EVENTS).withColumn("event_key", F.lit("stray")))
     store.publish()
     run_silver(lake, QUIET.run_date, full_rebuild=True)
     assert_same_tables(lake.silver(), after_overlap.silver(), silver.TABLES)

@@ -19,7 +19,6 @@ LAZY_QUERIES = [
     reports.rolling_active_visitors,
     reports.next_media,
     quality.missing_stat_days,
-    quality.referential_checks,
     quality.duplicate_event_keys,
     quality.feed_schema_drift,
     model.watch_time_as_of,

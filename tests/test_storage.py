@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, rows_of
+from viewlake.model import queries as model
 from viewlake.plans.landing import land_archive, land_page_files
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
+from viewlake.sources.merge import merge_into
 from viewlake.sources.pages import inspect_pages, pack_pages
 from viewlake.sources.scratch import materialize, scratch_folder
 from viewlake.sources.tables import MissingTableError, Table, TableStore
@@ -34,8 +36,14 @@ def things(spark):
     return lambda *rows: frame(spark, "key string, run date, value int", rows)
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_merge_path(request, monkeypatch):
+    if request.param == "shuffle":
+        monkeypatch.setattr("viewlake.sources.merge.BROADCAST_ROW_LIMIT", -1)
+
+
 def published(store: TableStore, rows, table: Table = THINGS) -> None:
-    store.merge(table, rows)
+    merge_into(store, table, rows)
     store.publish()
 
 
@@ -51,7 +59,7 @@ def test_tables_appear_together_and_only_when_published(opened, things):
     assert opened().notes == {"reason": "test"}
 
 
-def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things):
+def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things, either_merge_path):
     published(opened(), things(("old", MONDAY, 1), ("again", TUESDAY, 1)))
     untouched = opened().read(THINGS, [MONDAY]).inputFiles()
     published(opened(), things(("again", WEDNESDAY, 2), ("new", WEDNESDAY, 2)))
@@ -63,19 +71,41 @@ def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things)
     assert not set(changes.inputFiles()) & set(untouched)
 
 
-def test_a_merge_widens_the_table_also_where_it_rewrites_nothing(spark, opened, things):
+def test_a_merge_widens_the_table_also_where_it_rewrites_nothing(spark, opened, things, either_merge_path):
     published(opened(), things(("old", MONDAY, 1)))
     published(opened(), frame(spark, "note string, key string, run date", [("hi", "new", TUESDAY)]))
     assert rows_of(opened().read(THINGS)) == [("new", TUESDAY, None, "hi"), ("old", MONDAY, 1, None)]
 
 
-def test_monthly_partitions_keep_rows_without_a_date(opened, things):
+@pytest.mark.parametrize("table", [THINGS, Table("flat", ("key",), ("run",))], ids=["partitioned", "flat"])
+def test_a_merge_keeps_bystanders_and_newer_rows_even_when_the_batch_is_empty(opened, things, either_merge_path, table):
+    published(opened(), things(("bystander", TUESDAY, 1), ("newer", TUESDAY, 1), ("tied", TUESDAY, 9)), table)
+    published(opened(), things(("newer", MONDAY, 2), ("tied", TUESDAY, 2), ("tied", TUESDAY, 3)), table)
+    published(opened(), things(), table)
+    assert rows_of(opened().read(table)) == [("bystander", TUESDAY, 1), ("newer", TUESDAY, 1), ("tied", TUESDAY, 3)]
+
+
+def test_keys_match_across_integer_widths(spark, opened, either_merge_path):
+    published(opened(), frame(spark, "key int, run date", [(7, MONDAY)]))
+    published(opened(), frame(spark, "key bigint, run date", [(7, TUESDAY)]))
+    assert rows_of(opened().read(THINGS)) == [(7, TUESDAY)]
+
+
+def test_monthly_partitions_keep_rows_without_a_date(opened, things, either_merge_path):
     table = Table("monthly", ("key", "run"), partition_by="run", monthly=True)
     published(opened(), things(("a", None, 1), ("a", MONDAY, 1), ("a", date(2026, 5, 31), 1)), table)
     published(opened(), things(("a", None, 0), ("a", TUESDAY, 2)), table)
     assert [value for _, _, value in rows_of(opened().read(table))] == [0, 1, 1, 2]
 
 
+def test_single_tables_are_merged_into_or_replace_what_a_folder_holds(spark, awkward_archive, empty_archive, tmp_path):
+    for query in (model.silver_daily_stats, model.dim_media):
+        assert not query(spark, awkward_archive, into=str(tmp_path)).isEmpty()
+    kept = model.silver_daily_stats(spark, empty_archive, into=str(tmp_path))
+    assert_same_rows(kept, model.silver_daily_stats(spark, awkward_archive))
+    assert model.dim_media(spark, empty_archive, into=str(tmp_path)).isEmpty()
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(opened, things):
     published(opened(), things(("a", MONDAY, 1)))
     with pytest.raises(Exception, match="staged failure"):
@@ -89,7 +119,7 @@ def test_an_unreadable_table_is_never_taken_for_an_absent_one(opened, things, tm
     # Damage made up for the test: first a folder that does not exist, then a cut-off file.
     version.write_text(version.with_name("00000001.json").read_text().replace("write=", "write=lost"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        opened().merge(THINGS, things(("b", TUESDAY, 1)))
+        merge_into(opened(), THINGS, things(("b", TUESDAY, 1)))
     version.write_text('{"tables": {')
     with pytest.raises(json.JSONDecodeError):
         opened()
@@ -110,7 +140,7 @@ def test_unused_folders_are_those_that_no_kept_version_reads(opened, things):
     assert [Path(folder).name for folder in opened().unused_folders(keep_versions=1)] == [f"run={TUESDAY}"]
 
 
-def test_every_feed_survives_the_round_trip_through_pages(spark, lake, awkward_archive):
+def test_every_feed_comes_back_unchanged_from_its_pages(spark, lake, awkward_archive):
     archive = Archive(spark, awkward_archive)
     land_archive(lake, archive)
     for feed in feeds.FEEDS:

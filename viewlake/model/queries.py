@@ -1,14 +1,16 @@
 """Single tables of the model, and the steps that lead to them, built from an archive or a lake.
 
-Silver and gold tables are stored in a temporary lake and read back, exactly as the stages keep them.
+A silver table is merged into, and a gold table replaces, the one stored in the folder ``into``, which
+by default is new scratch space. Either is then read back from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, history, silver
 from viewlake.model.silver import SilverTable
+from viewlake.sources.merge import merge_into
+from viewlake.sources.scratch import scratch_folder
 from viewlake.sources.tables import Table, TableStore
 
 
@@ -16,25 +18,34 @@ def _typed(spark: SparkSession, folder: str, table: SilverTable) -> DataFrame:
     return table.copies(Layers.open(spark, folder).raw(table.feed))
 
 
-def _merged(spark: SparkSession, folder: str, table: SilverTable) -> TableStore:
-    """A new silver store into which all of one feed's records have been merged."""
-    store = Lake.temporary(spark).silver()
-    store.merge(table, table.latest(Layers.open(spark, folder).raw(table.feed)), reduced=True)
+def _store(spark: SparkSession, into: str | None) -> TableStore:
+    return TableStore(spark, into or scratch_folder(spark, "tables"))
+
+
+def _merged(spark: SparkSession, folder: str, table: SilverTable, into: str | None) -> DataFrame:
+    """Merge all of one feed's records into its stored silver table, and read that back."""
+    store = _store(spark, into)
+    merge_into(store, table, table.latest(Layers.open(spark, folder).raw(table.feed)), reduced=True)
     store.publish()
-    return store
+    return store.read(table)
 
 
-def _stored_gold(spark: SparkSession, folder: str, table: Table, through: SilverTable | None = None) -> DataFrame:
-    """Write one gold table, if asked by way of its stored silver table, and read it back."""
-    layers = Layers.open(spark, folder)
-    if through is not None:
-        layers = Layers(layers.bronze, _merged(spark, folder, through))
-    store = Lake.temporary(spark).gold()
-    store.write(table, layers.gold(table))
+def _replaced(table: Table, rows: DataFrame, into: str | None) -> DataFrame:
+    """Store a gold table in place of the previous one, and read it back."""
+    store = _store(rows.sparkSession, into)
+    store.write(table, rows)
     store.publish()
     return store.read(table)
 
 
+def _built(spark: SparkSession, folder: str, table: Table, into: str | None) -> DataFrame:
+    return _replaced(table, Layers.open(spark, folder).gold(table), into)
+
+
+def _built_through_silver(spark: SparkSession, folder: str, fact: Table, into: str | None) -> DataFrame:
+    return _replaced(fact, gold.snapshot_fact(_merged(spark, folder, gold.SNAPSHOT_SOURCES[fact], into)), into)
+
+
 def typed_media(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed metadata snapshot, typed and flattened, without storing it."""
     return _typed(spark, folder, silver.MEDIA)
@@ -65,24 +76,24 @@ def typed_stats_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, silver.STATS_SNAPSHOTS)
 
 
-def silver_media(spark: SparkSession, folder: str) -> DataFrame:
+def silver_media(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The metadata snapshots, typed and flattened, each with the channel that its title names."""
-    return _merged(spark, folder, silver.MEDIA).read(silver.MEDIA)
+    return _merged(spark, folder, silver.MEDIA, into)
 
 
-def silver_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+def silver_daily_stats(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The latest statement of each media's daily counters."""
-    return _merged(spark, folder, silver.DAILY_STATS).read(silver.DAILY_STATS)
+    return _merged(spark, folder, silver.DAILY_STATS, into)
 
 
-def silver_events(spark: SparkSession, folder: str) -> DataFrame:
+def silver_events(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The most recently landed copy of each viewing event."""
-    return _merged(spark, folder, silver.EVENTS).read(silver.EVENTS)
+    return _merged(spark, folder, silver.EVENTS, into)
 
 
-def silver_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def silver_visitors(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """Each visitor's latest profile."""
-    return _merged(spark, folder, silver.VISITORS).read(silver.VISITORS)
+    return _merged(spark, folder, silver.VISITORS, into)
 
 
 def drop_personal_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,39 +128,39 @@ def visitor_day_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return Layers.open(spark, folder).visitor_days()
 
 
-def dim_media(spark: SparkSession, folder: str) -> DataFrame:
+def dim_media(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The media dimension: each media's newest metadata."""
-    return _stored_gold(spark, folder, gold.DIM_MEDIA)
+    return _built(spark, folder, gold.DIM_MEDIA, into)
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def dim_date(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The calendar dimension, wide enough that no fact falls outside it."""
-    return _stored_gold(spark, folder, gold.DIM_DATE)
+    return _built(spark, folder, gold.DIM_DATE, into)
 
 
-def dim_visitor(spark: SparkSession, folder: str) -> DataFrame:
+def dim_visitor(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The visitor dimension: each viewer's plays, newest location and device, and profile totals."""
-    return _stored_gold(spark, folder, gold.DIM_VISITOR)
+    return _built(spark, folder, gold.DIM_VISITOR, into)
 
 
-def fact_media_daily(spark: SparkSession, folder: str) -> DataFrame:
+def fact_media_daily(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The media-day fact: reported counters, play rate and the audience seen in events."""
-    return _stored_gold(spark, folder, gold.FACT_MEDIA_DAILY)
+    return _built(spark, folder, gold.FACT_MEDIA_DAILY, into)
 
 
-def fact_media_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def fact_media_engagement(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """The visitor-day fact: plays, watch depth and estimated watch time."""
-    return _stored_gold(spark, folder, gold.FACT_MEDIA_ENGAGEMENT)
+    return _built(spark, folder, gold.FACT_MEDIA_ENGAGEMENT, into)
 
 
-def fact_media_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+def fact_media_cumulative(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """Every snapshot of each media's lifetime totals."""
-    return _stored_gold(spark, folder, gold.FACT_MEDIA_CUMULATIVE, through=silver.STATS_SNAPSHOTS)
+    return _built_through_silver(spark, folder, gold.FACT_MEDIA_CUMULATIVE, into)
 
 
-def fact_engagement_curve(spark: SparkSession, folder: str) -> DataFrame:
+def fact_engagement_curve(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """Every snapshot of each engagement and rewatch curve, one row per position in the video."""
-    return _stored_gold(spark, folder, gold.FACT_ENGAGEMENT_CURVE, through=silver.CURVES)
+    return _built_through_silver(spark, folder, gold.FACT_ENGAGEMENT_CURVE, into)
 
 
 def media_history(spark: SparkSession, folder: str) -> DataFrame:

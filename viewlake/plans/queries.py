@@ -21,6 +21,7 @@ from viewlake.quality.reconcile import CHECK_SCHEMA
 from viewlake.session import concurrently, small_frame, union_all
 from viewlake.sources import feeds
 from viewlake.sources.archive import DEFAULT_RECORDING_DATE, Archive
+from viewlake.sources.merge import merge_into
 from viewlake.sources.run_log import SUCCEEDED
 
 
@@ -139,7 +140,7 @@ def _merge_fact_inputs(lake: Lake, archive: Archive, runs: Column) -> None:
     def merge(table: silver.SilverTable) -> None:
         copies = table.copies(archive.records(table.feed).filter(runs))
         needed = table.deciding_columns(copies, incremental.INPUTS.get(table, copies.columns))
-        store.merge(table, copies.select(*needed))
+        merge_into(store, table, copies.select(*needed))
 
     concurrently(lake.spark, {table: partial(merge, table) for table in (silver.MEDIA, *incremental.INPUTS)})
     store.publish()

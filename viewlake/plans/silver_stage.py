@@ -15,7 +15,8 @@ from viewlake.model.silver import SilverTable
 from viewlake.operators.latest import all_present, latest_per_key
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
-from viewlake.sources.feeds import FEEDS, Feed
+from viewlake.sources.feeds import Feed
+from viewlake.sources.merge import merge_into
 from viewlake.sources.pages import LandingZone
 from viewlake.sources.scratch import materialize
 from viewlake.sources.tables import TableStore
@@ -58,10 +59,18 @@ def _load_table(store: TableStore, bronze: LandingZone, table: SilverTable, inge
     elif table.is_snapshot and not store.has_data(table, [ingest_date]):
         store.write(table, rows, replacing=[ingest_date])
     else:
-        store.merge(table, materialize(rows, table.name))
+        merge_into(store, table, materialize(rows, table.name))
     return seen.get
 
 
+def _require_feeds(store: TableStore, bronze: LandingZone, ingest_date: date | None) -> None:
+    """A run must have landed every required feed, and a rebuild must not wipe one for lack of pages."""
+    needed = [table for table in silver.FEED_TABLES if table.feed.required and (ingest_date or store.has_data(table))]
+    missing = [table.feed.name for table in needed if not bronze.has_pages(table.feed, ingest_date)]
+    if missing:
+        raise MissingFeedError(f"nothing landed for {', '.join(missing)} on {ingest_date or 'any date'}")
+
+
 def _write_calendar(store: TableStore) -> None:
     store.write(silver.CALENDAR, calendar(store.read(silver.DAILY_STATS), store.read(silver.EVENTS)))
 
@@ -76,9 +85,7 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False, run_id: s
     store, bronze = lake.silver(), lake.bronze()
     ingest_date = None if full_rebuild else run_date
     with lake.log(STAGE, run_date).recording(run_id=run_id, full_rebuild=full_rebuild) as log:
-        missing = [feed.name for feed in FEEDS if feed.required and not bronze.has_pages(feed, ingest_date)]
-        if missing:
-            raise MissingFeedError(f"nothing landed for {', '.join(missing)} on {ingest_date or 'any date'}")
+        _require_feeds(store, bronze, ingest_date)
         loads = {table.feed.name: partial(_load_table, store, bronze, table, ingest_date) for table in silver.FEED_TABLES}
         log.note(raw_counts=concurrently(lake.spark, loads))
         _write_calendar(store)

@@ -8,6 +8,7 @@ from viewlake.ingest.watermarks import Cursors, parse_cursors
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
+from viewlake.plans.queries import modelled_lake
 from viewlake.quality import agreement, reconcile
 from viewlake.quality import feeds as feed_checks
 from viewlake.sources import feeds
@@ -67,8 +68,11 @@ def reconcile_bronze_silver(spark: SparkSession, folder: str, log_folder: str |
 
 
 def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the facts' media are in the media dimension, and fact visitors match the visitor dimension."""
-    layers = Layers.open(spark, folder)
+    """Whether the stored facts' media are in the media dimension and their visitors match the visitor one.
+
+    A lake's published model is checked as it stands. For an archive, one is built first.
+    """
+    layers = Layers.open(spark, folder if Lake(spark, folder).exists() else modelled_lake(spark, folder).root)
     facts = {table.name: layers.gold(table) for table in gold.FACTS}
     visitor_facts = facts[gold.FACT_MEDIA_ENGAGEMENT.name]
     return reconcile.referential_checks(facts, layers.media(), visitor_facts, layers.gold(gold.DIM_VISITOR))

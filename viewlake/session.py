@@ -19,8 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Enough for the columns that plays need of a few million media.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Enough for the columns that plays need of a few million media. Measured sizes get more trust.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
     # A daily run compiles several hundred pieces of code, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.

@@ -20,12 +20,11 @@ from viewlake.sources.tables import Table, TableStore
 
 PAGE_SCHEMA = struct(ingest_date=DATE, media_id=TEXT, page=INTEGER, body=TEXT)
 
-# How many ways one media's records of one date are split while they are being numbered.
-_NUMBERING_SEGMENTS = 4096
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _page_table(feed: Feed) -> Table:
-    return Table(feed.name, partition_by="ingest_date", file_format="json", compression="gzip")
+    return Table(feed.name, partition_by="ingest_date", file_format="json", write_options=_FAST_GZIP)
 
 
 class LandingZone:
@@ -106,7 +105,8 @@ def pack_pages(texts: DataFrame, spread: Column, page_size: int = PAGE_SIZE) ->
     """
     address = ["ingest_date", "media_id"]
     spread_out = texts.select(*address, "text", spread.alias("spread"))
-    numbered = number_rows(spread_out, address, F.pmod("spread", F.lit(_NUMBERING_SEGMENTS)), ["spread"], "index")
+    segments = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = number_rows(spread_out, address, F.pmod("spread", F.lit(segments)), ["spread"], "index")
     page = (F.floor(F.col("index") / page_size) + 1).alias("page")
     body = F.concat(F.lit("["), F.array_join(F.collect_list("text"), ","), F.lit("]"))
     return numbered.groupBy(*address, page).agg(body.alias("body"))

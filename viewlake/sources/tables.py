@@ -13,15 +13,15 @@ is ever overwritten or deleted. A store expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewlake.operators.latest import changed_rows, latest_per_key, upsert
+from viewlake.operators.latest import changed_rows
 from viewlake.session import small_frame
 from viewlake.sources import files
 
@@ -45,7 +45,7 @@ class Table:
         partition_by: A date column by which rows are filed in folders.
         monthly: Whether there is a folder per month, named by its first day, rather than per day.
         file_format: Any of Spark's file formats.
-        compression: A codec to use in place of the format's default.
+        write_options: Options for Spark's writer, such as compression.
     """
 
     name: str
@@ -54,30 +54,31 @@ class Table:
     partition_by: str | None = None
     monthly: bool = False
     file_format: str = "parquet"
-    compression: str | None = None
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def _folder_column(self) -> str:
         return f"{self.partition_by}_month" if self.monthly else self.partition_by
 
     def _partition(self) -> Column:
+        if not self.partition_by:
+            return F.lit(None).cast("date")
         return F.trunc(self.partition_by, "month") if self.monthly else F.col(self.partition_by)
 
     def folders(self, partitions: Partitions) -> set[str]:
         """The folder names of partitions. An unpartitioned table is one partition with an empty name."""
         return {f"{self._folder_column}={day or _NULL_FOLDER}" if self.partition_by else "" for day in partitions}
 
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions that the rows fall into."""
-        return [day for (day,) in rows.select(self._partition()).distinct().collect()] if self.partition_by else [None]
+    def partition_sizes(self, rows: DataFrame) -> dict[date | None, int]:
+        """The partitions that the rows fall into, and how many fall into each."""
+        return dict(rows.groupBy(self._partition()).count().collect())
 
     def save(self, rows: DataFrame, path: str) -> None:
         """Write rows in this layout to a folder that does not exist yet."""
         if self.monthly:
             # Every task holds rows of every month; gathering them first avoids a flood of small files.
             rows = rows.withColumn(self._folder_column, self._partition()).hint("rebalance", self._folder_column)
-        writer = rows.write.option("compression", self.compression) if self.compression else rows.write
-        writer.save(path, self.file_format, partitionBy=self._folder_column)
+        rows.write.save(path, self.file_format, partitionBy=self._folder_column, **self.write_options)
 
 
 class TableStore:
@@ -151,19 +152,6 @@ class TableStore:
         kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
 
-    def merge(self, table: Table, incoming: DataFrame, prefer_incoming: bool = True, reduced: bool = False) -> None:
-        """Upsert rows by the table's keys, rewriting only the partitions that they touch.
-
-        ``incoming`` is read more than once, so it should be cheap to compute. If it is ``reduced`` to
-        one row per key already, it starts a new table without a shuffle.
-        """
-        if table in self:
-            touched = self._touched_partitions(table, incoming)
-            merged = upsert(self.read(table, touched), incoming, table.keys, table.recency, prefer_incoming)
-            self.write(table, merged, touched)
-        else:
-            self.write(table, incoming if reduced else latest_per_key(incoming, table.keys, table.recency))
-
     def clear(self, keep: Iterable[Table] = ()) -> None:
         """Start the next version without the earlier notes, and without all tables but those to ``keep``."""
         self._tables = {table.name: self._tables[table.name] for table in keep if table in self}
@@ -204,16 +192,6 @@ class TableStore:
         """Each partition's folder name and the write that holds it."""
         return self._tables[table.name]["partitions"] if table in self else {}
 
-    def _touched_partitions(self, table: Table, incoming: DataFrame) -> list[date | None]:
-        """Where the incoming rows go and where the stored copies of their keys are."""
-        if table.partition_by in (None, *table.keys):
-            return table.partitions_of(incoming)
-        # Hashes keep this search narrow. A collision only rewrites one more partition.
-        key = F.xxhash64(*table.keys).alias("key")
-        stored = self.read(table).select(key, table.partition_by)
-        displaced = stored.join(incoming.select(key).distinct(), "key", "left_semi").drop("key")
-        return table.partitions_of(displaced.union(incoming.select(table.partition_by)))
-
     def _subfolders(self, path: str) -> list[str]:
         return [name for name in files.list_names(self.spark, path) if "=" in name]
 

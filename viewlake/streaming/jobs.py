@@ -3,7 +3,7 @@
 The service corrects and restates records for as long as it likes, so no row is too late and no
 watermark is set. A streaming aggregation cannot take back what a replaced copy contributed, and
 streaming deduplication keeps the first copy rather than the latest. So each micro-batch is merged
-into a keyed table, and only the parts of a summary that the merge changed are computed again.
+into a keyed table, and only the parts of a summary that the batch touches are computed again.
 
 Table and summary are published together, and merging a batch twice changes nothing. A batch that
 Spark repeats after a stop is therefore harmless.
@@ -23,6 +23,7 @@ from viewlake.quality.feeds import event_defects
 from viewlake.session import small_frame
 from viewlake.sources import feeds
 from viewlake.sources.feeds import Feed
+from viewlake.sources.merge import merge_into
 from viewlake.sources.scratch import materialize
 from viewlake.sources.tables import Table, TableStore
 
@@ -56,14 +57,14 @@ class Summary:
     compute: Callable[[DataFrame], DataFrame]
 
     def refresh(self, store: TableStore, source: Table, changes: DataFrame) -> None:
-        """Recompute the pieces that the changed rows entered or left. One left empty disappears."""
+        """Recompute the pieces that the given old and new rows lie in. One left empty disappears."""
         pieces = materialize(changes.select(*self.scope.values()).toDF(*self.scope).distinct(), "pieces")
         # Hashes match null scope values too. A collision only recomputes one more piece.
         wanted = pieces.select(F.xxhash64(*self.scope).alias("piece"))
         rows = store.read(source).withColumn("piece", F.xxhash64(*self.scope.values()))
         fresh = self.compute(lookup_join(rows, wanted, "piece", "left_semi").drop("piece"))
 
-        touched = self.table.partitions_of(pieces)
+        touched = self.table.partition_sizes(pieces)
         stored = store.read(self.table, touched).withColumn("piece", F.xxhash64(*self.scope))
         unchanged = stored.join(wanted, "piece", "left_anti").drop("piece")
         store.write(self.table, fresh.unionByName(unchanged), touched)
@@ -92,10 +93,9 @@ class MergeJob:
     def apply(self, copies: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of typed copies and publish the outcome."""
         store = TableStore(self.spark, self.folder)
-        before = store.as_of(store.version)
-        store.merge(self.table, copies, prefer_incoming=False)
+        rivals = merge_into(store, self.table, copies, prefer_incoming=False)
         if self.summary and self.summary.table in store:
-            self.summary.refresh(store, self.table, store.changes_since(before, self.table, self.summary.columns))
+            self.summary.refresh(store, self.table, rivals.unionByName(copies))
         elif self.summary:
             store.write(self.summary.table, self.summary.compute(store.read(self.table)))
         store.publish(batch_id=batch_id)
@@ -135,7 +135,7 @@ class DefectCountJob:
         store = TableStore(self.spark, self.folder)
         updated_counts.persist()
         try:
-            store.merge(self.table, updated_counts)
+            merge_into(store, self.table, updated_counts)
         finally:
             updated_counts.unpersist()
         store.publish(batch_id=batch_id)
