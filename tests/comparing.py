@@ -21,13 +21,14 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _without_zones(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows ordered by their exact columns first, so that rounding noise cannot reorder them."""
+    """Rows ordered by their exact columns first, so that floating-point noise cannot reorder them."""
     rows = list(zip(*(column.to_pylist() for column in table.columns)))
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
@@ -41,7 +42,7 @@ def _agree(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order and up to floating-point noise."""
-    got, wanted = (_without_zones(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    got, wanted = _without_zones(actual), _without_zones(expected)
     assert got.schema == wanted.schema, f"{got.schema} is not {wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for row, expected_row in zip(_sorted_rows(got), _sorted_rows(wanted)):

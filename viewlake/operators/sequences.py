@@ -21,7 +21,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], segment: Column, order: S
     so_far = Window.partitionBy(*[f"_place.{column}" for column in group]).orderBy("_place._segment")
     offsets = sizes.select("_place", (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_place").orderBy(*order))
-    return placed.join(offsets, "_place").select(*rows.columns, (F.col("_offset") + within - 1).alias(name))
+    # The window reuses the join's shuffle and sort, so a broadcast would save nothing.
+    joined = placed.join(offsets.hint("merge"), "_place")
+    return joined.select(*rows.columns, (F.col("_offset") + within - 1).alias(name))
 
 
 def consecutive_pairs(rows: DataFrame, group: str, segment: Column, order: Sequence[str], value: str) -> DataFrame:
