@@ -63,6 +63,7 @@ class Awkward:
     MEDIA = (*TRACKED, "untracked")
     VISITORS = (None, "", " v1", "V1", *(f"v{number}" for number in range(12)))
     RUNS = tuple(date(2026, 5, day) for day in (26, 27, 29, 31))
+    PAGE_SIZES = ({}, {1: 0}, {1: 3, 2: 2}, {1: 100}, {1: 100, 2: 101, 3: 1}, {1: 100, 3: 5}, {2: 4})
     BAD_TIMES = ("", "n/a", "0000-00-00T00:00:00Z", "2026-02-30T10:00:00Z", "2026-05-20T10:00:00", "2026-05-20", "2026")
 
     def __init__(self, seed: int):
@@ -111,7 +112,8 @@ class Awkward:
 
     def curve(self) -> dict:
         lists = [[self.pick(0.0, 1.0, 2.0, 4.0, 8.0) for _ in range(self.random.randrange(6))] for _ in range(2)]
-        return {"engagement": self.pick(0.5), "engagement_data": self.pick(lists[0]), "rewatch_data": self.pick(lists[1])}
+        overall = {"engagement": self.pick(0.5)}
+        return overall | {"engagement_data": self.pick(lists[0]), "rewatch_data": self.pick(lists[1])}
 
     def event(self) -> dict:
         key = self.pick(*map(str, range(250)))
@@ -149,7 +151,8 @@ class Awkward:
         text = json.dumps(content)
         loose = text.replace('"load_count": 90', '"load_count": "90.7", "Extra": [1]').replace(": 0.25", ': "0.25"')
         mixed = json.dumps([1, None, "{}", *content]) if isinstance(content, list) else f"[{text}]"
-        damaged = [text[:-1], text + " x", "<html>", "", " ", "null", '{"notice": 1, "notice": "a \\"b\\""}', "{}", mixed]
+        notice = '{"notice": 1, "notice": "a \\"b\\""}'
+        damaged = [text[:-1], text + " x", "<html>", "", " ", "null", notice, "{}", mixed]
         return self.pick(*damaged, *[text, loose, json.dumps(content, indent=1)] * 10)
 
     def request(self, feed: str, resource: str, content, must_succeed: bool, page: int = 1) -> list[dict]:
@@ -168,7 +171,7 @@ class Awkward:
             singles = {"media_stats": self.totals(), "media_engagement": self.curve(), "media_stats_daily": days}
             for feed, content in (singles | ({"media": self.media(media_id)} if is_pulled else {})).items():
                 rows += self.request(feed, media_id, content, is_pulled)
-            walk = self.random.choice([{}, {1: 0}, {1: 3, 2: 2}, {1: 100}, {1: 100, 2: 101, 3: 1}, {1: 100, 3: 5}, {2: 4}])
+            walk = self.random.choice(self.PAGE_SIZES)
             for page, size in walk.items():
                 rows += self.request("events", media_id, [self.event() for _ in range(size)], is_pulled, page)
         for page, size in {1: 100, 2: 7}.items():
@@ -194,7 +197,7 @@ class Awkward:
         cursors += [("media_stats_daily", media_id, self.day()) for media_id in self.MEDIA[:-2]]
         return {
             "raw_media": [self.media(m) | {"ingest_date": run} for m, run in metadata],
-            "raw_media_stats": [self.totals() | {"media_id": m, "ingest_date": run} for m, run in snapshots(self.MEDIA)],
+            "raw_media_stats": [self.totals() | {"media_id": m, "ingest_date": d} for m, d in snapshots(self.MEDIA)],
             "raw_engagement": [self.curve() | {"media_id": m, "ingest_date": run} for m, run in snapshots(self.MEDIA)],
             "raw_daily_stats": [landed(self.totals(), media_id=any_media(), date=self.day()) for _ in range(600)],
             "raw_events": events + events[:40],

@@ -27,12 +27,14 @@ from viewlake.sources.tables import TableStore
 BACKFILL = PullOptions(date(2026, 3, 10), backfill=True)
 OVERLAP = PullOptions(date(2026, 3, 11))
 QUIET = PullOptions(date(2026, 3, 12))
+NOON, LATER = "2026-03-09T12:00:00Z", "2026-03-11T09:00:00Z"
 TITLES = {"007": "Tour", "m2": "Teaser for YouTube"}
 
 
 def event(key: str, visitor: str, time: str, viewed: float) -> dict:
     personal = {"email": "someone@example.com", "org": "Example", "lat": 1.5, "ip": "192.0.2.1"}
-    return {"event_key": key, "media_id": "007", "visitor_key": visitor, "received_at": time, "percent_viewed": viewed} | personal
+    keys = {"event_key": key, "media_id": "007", "visitor_key": visitor}
+    return keys | {"received_at": time, "percent_viewed": viewed} | personal
 
 
 def day(text: str, loads: int, plays: int) -> dict:
@@ -54,22 +56,22 @@ def service(spark, days: list[dict], *others: list[dict]):
 
 
 def backfill_service(spark):
-    events = [event("e1", "v1", "2026-03-09T12:00:00Z", 0.5), event("e2", "v2", "2026-03-09T01:00:00+05:30", 0.25)]
+    events = [event("e1", "v1", NOON, 0.5), event("e2", "v2", "2026-03-09T01:00:00+05:30", 0.25)]
     return service(
         spark,
         [day("2023-12-30", 0, 0), day("2026-03-08", 10, 1), day("2026-03-09", 12, 0)],
         answers("events", "007", events),
-        answers("visitor_list", "account", [{"visitor_key": key, "last_active_at": "2026-03-09T12:00:00Z"} for key in "ab"]),
+        answers("visitor_list", "account", [{"visitor_key": key, "last_active_at": NOON} for key in "ab"]),
     )
 
 
 def overlap_service(spark, event_statuses=(429, 200)):
-    events = [event("e1", "v1", "2026-03-09T12:00:00Z", 0.75), event("e3", "v3", "2026-03-11T09:00:00Z", 1.0)]
+    events = [event("e1", "v1", NOON, 0.75), event("e3", "v3", LATER, 1.0)]
     return service(
         spark,
         [day("2026-03-09", 16, 1), day("2026-03-11", 6, 2)],
         answers("events", "007", events, event_statuses),
-        answers("visitor_lookup", "v1", {"visitor_key": "v1", "play_count": "7", "last_active_at": "2026-03-11T00:00:00Z"}),
+        answers("visitor_lookup", "v1", {"visitor_key": "v1", "play_count": "7", "last_active_at": LATER}),
         answers("visitor_lookup", "v3", {"error": "unknown"}, [404]),
     )
 
@@ -115,7 +117,8 @@ def test_restated_and_repeated_records_count_once(spark, after_overlap):
     ]
     watched = model.read(gold.FACT_MEDIA_ENGAGEMENT).select("visitor_id", "watched_percent", "total_watch_time_seconds")
     assert rows_of(watched) == [("v1", 75, 150), ("v2", 25, 50), ("v3", 100, 200)]
-    assert rows_of(model.read(gold.DIM_VISITOR).select("visitor_id", "total_plays")) == [("v1", 7), ("v2", None), ("v3", None)]
+    totals = model.read(gold.DIM_VISITOR).select("visitor_id", "total_plays")
+    assert rows_of(totals) == [("v1", 7), ("v2", None), ("v3", None)]
     assert rows_of(reports.monthly_media_performance(spark, after_overlap.root)) == [
         ("Tour", "Unknown", 2023, 12, 0, 0, None, 0),
         ("Tour", "Unknown", 2026, 3, 32, 4, 0.125, 1),
@@ -131,15 +134,17 @@ def test_gold_keeps_every_snapshot_but_copies_only_the_new_ones(after_overlap):
 
 def test_reports_take_a_period_with_both_ends_included(spark, after_overlap):
     period = date(2026, 3, 9), date(2026, 3, 11)
-    assert rows_of(reports.overview_kpis(spark, after_overlap.root, *period)) == [(*period, OVERLAP.run_date, 22, 3, 3 / 22, 0.75)]
-    assert rows_of(reports.rolling_daily_trend(spark, after_overlap.root, *period).select("loads_mean")) == [(11,), (16,)]
+    overview = reports.overview_kpis(spark, after_overlap.root, *period)
+    assert rows_of(overview) == [(*period, OVERLAP.run_date, 22, 3, 3 / 22, 0.75)]
+    trend = reports.rolling_daily_trend(spark, after_overlap.root, *period)
+    assert rows_of(trend.select("loads_mean")) == [(11,), (16,)]
     assert reports.media_comparison(spark, after_overlap.root, end=date(2026, 3, 8)).first().loads == 10
 
 
 def test_the_views_join_up_and_hold_no_identity_fields(spark, after_overlap):
     views = Layers.open(spark, after_overlap.root).create_views()
-    star = spark.sql("SELECT media_id FROM fact_media_daily JOIN dim_media USING (media_id) JOIN dim_date USING (date_key)")
-    assert rows_of(star) == [("007",)] * 4
+    star = "fact_media_daily JOIN dim_media USING (media_id) JOIN dim_date USING (date_key)"
+    assert rows_of(spark.sql(f"SELECT media_id FROM {star}")) == [("007",)] * 4
     columns = {column for view in views for column in spark.table(view).columns}
     assert not columns & {"email", "name", "organization", "latitude", "longitude"}
 
@@ -216,7 +221,9 @@ def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_o
 
 
 @pytest.mark.parametrize("stopping_at", [silver.VISITORS, gold.DIM_VISITOR], ids=["silver", "gold"])
-def test_an_interrupted_run_resumes_without_fetching(spark, after_backfill, after_overlap, tmp_path, monkeypatch, stopping_at):
+def test_an_interrupted_run_resumes_without_fetching(
+    spark, after_backfill, after_overlap, tmp_path, monkeypatch, stopping_at
+):
     lake, write = copy_of(after_backfill, tmp_path), TableStore.write
 
     def write_or_stop(store, table, *arguments, **options):

@@ -41,7 +41,8 @@ def test_only_real_days_parse(check):
 def test_days_and_hours_are_utc_on_both_sides_of_the_epoch(check):
     days = {"2026-06-01T23:59:59.999Z": date(2026, 6, 1), "1969-12-31T23:59:59.5Z": date(1969, 12, 31)}
     check(lambda text: times.utc_date(times.parse_instant(text)), days)
-    check(lambda text: times.utc_hour(times.parse_instant(text)), {"2026-06-01T05:29:00+05:30": instant("2026-05-31T23")})
+    hours = {"2026-06-01T05:29:00+05:30": instant("2026-05-31T23:00")}
+    check(lambda text: times.utc_hour(times.parse_instant(text)), hours)
     check(lambda text: times.utc_midnight(times.parse_date(text)), {"2040-01-01": instant("2040-01-01")})
     check(lambda text: times.date_key(times.parse_date(text)), {"2026-06-04": 20260604})
 
@@ -68,8 +69,10 @@ def test_sites_and_addresses(check):
 
 def test_a_body_is_one_well_formed_value_or_nothing(check):
     malformed = [None, "", "[1", '[{"a":1}', "[1] x", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "<html>", '{"a":1}}']
-    check(json_text.array_length, {"[]": 0, ' [{"a":[1]},\n{}] ': 2, '[1,null,"x"]': 3, "{}": None} | dict.fromkeys(malformed))
-    check(json_text.is_object, {"{}": True, ' {"a":1}': True} | dict.fromkeys(["[{}]", "null", '"{}"', *malformed], False))
+    check(json_text.array_length, {"[]": 0, ' [{"a":[1]},\n{}] ': 2, '[1,null,"x"]': 3})
+    check(json_text.array_length, dict.fromkeys(["{}", *malformed]))
+    check(json_text.is_object, {"{}": True, ' {"a":1}': True})
+    check(json_text.is_object, dict.fromkeys(["[{}]", "null", '"{}"', *malformed], False))
 
 
 def test_a_badly_typed_field_or_element_harms_nothing_else(check):

@@ -14,7 +14,12 @@ from viewlake.learning import conversion, forecast, queries, recommend, shapes
 from viewlake.sql_definitions import definition
 
 CUTOFF, FORECAST_START = queries.DEFAULT_CUTOFF, queries.DEFAULT_FORECAST_START
-MODELS = [queries.conversion_propensity, queries.daily_loads_forecast, queries.media_recommendations, queries.curve_shape_clusters]
+MODELS = [
+    queries.conversion_propensity,
+    queries.daily_loads_forecast,
+    queries.media_recommendations,
+    queries.curve_shape_clusters,
+]
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -43,7 +48,8 @@ def test_conversion_scores_beat_watch_depth_alone_and_are_calibrated(spark, medi
 def test_later_conversions_do_not_affect_scores(spark, awkward_archive):
     plays = Layers.open(spark, awkward_archive).plays(*conversion.INPUT_COLUMNS)
     relabelled = plays.withColumn("conversion_type", F.when(~is_held_out(), F.col("conversion_type")))
-    real, blind = (dict(rows_of(conversion.conversion_scores(p, CUTOFF).drop("converted"))) for p in (plays, relabelled))
+    scores = [conversion.conversion_scores(rows, CUTOFF).drop("converted") for rows in (plays, relabelled)]
+    real, blind = (dict(rows_of(scored)) for scored in scores)
     assert real and all(0 <= probability <= 1 for probability in real.values())
     assert blind == pytest.approx(real, rel=1e-6)
 
@@ -51,8 +57,8 @@ def test_later_conversions_do_not_affect_scores(spark, awkward_archive):
 def test_the_forecast_beats_the_plain_mean(spark, medium_archive):
     week = queries.daily_loads_forecast(spark, medium_archive).toPandas()
     assert set(week.groupby("media_id").size()) == {7}
-    error, baseline_error = ((week[name] - week.actual_loads).abs().sum() for name in ("forecast_loads", "baseline_loads"))
-    assert error <= 0.9 * baseline_error
+    errors = week[["forecast_loads", "baseline_loads"]].sub(week.actual_loads, axis=0).abs().sum()
+    assert errors.forecast_loads <= 0.9 * errors.baseline_loads
 
 
 def test_the_forecast_reports_exact_baselines_and_ignores_later_counters(spark, awkward_archive):

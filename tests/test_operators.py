@@ -68,12 +68,11 @@ def test_numbering_has_no_gaps_across_segments(spark):
 @pytest.mark.parametrize("segment_length", [1, 7, 1000])
 def test_neighbours_are_paired_across_segment_borders(spark, segment_length):
     chance = random.Random(3)
-    rows = [(chance.choice("aab"), time, chance.choice(["x", "y", "z", None])) for time in chance.sample(range(300), 120)]
-    expected = [
-        (group, earlier[2], later[2]) for group in "ab" for earlier, later in pairwise(sorted(r for r in rows if r[0] == group))
-    ]
+    rows = [(chance.choice("aab"), time, chance.choice([*"xyz", None])) for time in chance.sample(range(300), 120)]
+    expected = [(group, a, b) for (group, _, a), (next_group, _, b) in pairwise(sorted(rows)) if group == next_group]
     steps = frame(spark, "g string, t int, v string", rows)
-    assert Counter(rows_of(consecutive_pairs(steps, "g", F.floor(F.col("t") / segment_length), ["t"], "v"))) == Counter(expected)
+    pairs = consecutive_pairs(steps, "g", F.floor(F.col("t") / segment_length), ["t"], "v")
+    assert Counter(rows_of(pairs)) == Counter(expected)
 
 
 def test_top_per_group_is_limited_before_the_shuffle(spark):

@@ -42,5 +42,6 @@ def test_copies_are_reduced_before_the_shuffle_and_only_deciding_columns_are_rea
 
 
 def test_a_title_lookup_reads_no_other_metadata(spark, small_archive):
-    (scanned,) = re.findall(r"FileScan parquet \[(hashed_id[^\]]*)\]", plan_of(reports.overall_engagement(spark, small_archive)))
+    plan = plan_of(reports.overall_engagement(spark, small_archive))
+    (scanned,) = re.findall(r"FileScan parquet \[(hashed_id[^\]]*)\]", plan)
     assert re.sub(r"#\d+", "", scanned) == "hashed_id,name,ingest_date"

@@ -133,5 +133,6 @@ def test_pulls_start_a_lookback_before_the_cursor_but_never_before_a_backfill(sp
         planned = pull_windows(media, cursors, PullOptions(END, **options)).select("feed", "media_id", "start_date")
         return [str(start) for _, _, start in rows_of(planned)]
 
-    assert starts(lookback_days=2) == ["2024-06-04", "2026-06-04", "2026-06-02", "2026-06-01", "2026-06-04", "2026-06-02"]
+    of_events, of_daily_stats = ["2024-06-04", "2026-06-04", "2026-06-02"], ["2026-06-01", "2026-06-04", "2026-06-02"]
+    assert starts(lookback_days=2) == of_events + of_daily_stats
     assert starts(backfill=True)[3] == "2020-01-01"

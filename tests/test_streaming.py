@@ -57,9 +57,14 @@ def test_a_visitor_who_loses_an_event_has_their_extremes_recomputed(spark, tmp_p
 
 @pytest.mark.parametrize("stops_after_publishing", [False, True])
 @pytest.mark.parametrize("kind", ["merge", "count"])
-def test_a_batch_that_is_cut_short_counts_exactly_once(spark, tmp_path, media, deliver, monkeypatch, kind, stops_after_publishing):
+def test_a_batch_that_is_cut_short_counts_exactly_once(
+    spark, tmp_path, media, deliver, monkeypatch, kind, stops_after_publishing
+):
     folder, publish = str(tmp_path / "job"), TableStore.publish
-    jobs = {"merge": MergeJob(spark, folder, silver.EVENTS, summaries.channel_hours(media)), "count": DefectCountJob(spark, folder)}
+    jobs = {
+        "merge": MergeJob(spark, folder, silver.EVENTS, summaries.channel_hours(media)),
+        "count": DefectCountJob(spark, folder),
+    }
 
     def stop(store, **notes):
         if stops_after_publishing:

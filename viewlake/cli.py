@@ -119,7 +119,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check or model by name."""
     report = REPORTS[args.name]
-    options = {name: value for name in ("start", "end", "cutoff", "limit") if (value := getattr(args, name)) is not None}
+    given = {"start": args.start, "end": args.end, "cutoff": args.cutoff, "limit": args.limit}
+    options = {name: value for name, value in given.items() if value is not None}
     unknown = options.keys() - inspect.signature(report).parameters.keys()
     if unknown:
         raise UsageError(f"{args.name} does not take --{', --'.join(sorted(unknown))}")

@@ -52,8 +52,9 @@ def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_date_range(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Each media's daily counters, asked for over its planned date range, as day records."""
     service = _recording(spark, folder)
-    metadata = service.fetch(requests_for(service.resources(feeds.DAILY_STATS.name), feeds.MEDIA.name), [feeds.MEDIA.name])
-    planned = windows.pull_windows(calls.creation_times(metadata), _cursors(spark, folder), windows.PullOptions(run_date))
+    asked = requests_for(service.resources(feeds.DAILY_STATS.name), feeds.MEDIA.name)
+    media = calls.creation_times(service.fetch(asked, [feeds.MEDIA.name]))
+    planned = windows.pull_windows(media, _cursors(spark, folder), windows.PullOptions(run_date))
     return calls.day_records(ingest_stage.pull_daily_stats(service, planned))
 
 

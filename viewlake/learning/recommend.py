@@ -33,7 +33,8 @@ def _catalogue(history: DataFrame, seen: DataFrame, today: date) -> DataFrame:
     popularity = F.sum(freshness.cast("decimal(18,9)")).cast("double").alias("popularity")
     tastes = communities(transitions(history)).withColumnRenamed("node", "media_id")
     taste = F.concat(F.lit(_TASTE_PREFIX), F.coalesce("label", "media_id")).alias("taste")
-    return seen.groupBy("media_id").agg(popularity).join(tastes, "media_id", "left").select("media_id", "popularity", taste)
+    media = seen.groupBy("media_id").agg(popularity)
+    return media.join(tastes, "media_id", "left").select("media_id", "popularity", taste)
 
 
 def _ranked_lists(catalogue: DataFrame) -> DataFrame:
@@ -93,9 +94,9 @@ def backtest(plays: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
     """Recommend from the plays before ``cutoff``, and mark as ``hit`` what was played from then on."""
     plays = materialize(plays, "plays")
     is_past = utc_date("received_at") < cutoff
-    later = plays.filter(~is_past).select(F.col("visitor_key").alias("visitor_id"), "media_id", F.lit(True).alias("hit"))
+    later = plays.filter(~is_past).select(F.col("visitor_key").alias("visitor_id"), "media_id").distinct()
     return (
         recommend(plays.filter(is_past), cutoff, limit)
-        .join(later.distinct(), ["visitor_id", "media_id"], "left")
+        .join(later.withColumn("hit", F.lit(True)), ["visitor_id", "media_id"], "left")
         .select("visitor_id", "rank", "media_id", "score", F.col("hit").isNotNull().alias("hit"))
     )

@@ -19,7 +19,8 @@ def curve_shapes(curves: DataFrame) -> DataFrame:
     Curves with fewer than two positions, with a hole or without any viewer have no shape.
     """
     points = curves.withColumn("last", F.max("position").over(Window.partitionBy("media_id")).cast("long"))
-    readings = [F.max(F.when(F.col("position") == F.floor(tenth * F.col("last") / 10), F.col("engagement"))) for tenth in _TENTHS]
+    spots = [F.floor(tenth * F.col("last") / 10) for tenth in _TENTHS]
+    readings = [F.max(F.when(F.col("position") == spot, F.col("engagement"))) for spot in spots]
     is_usable = (F.count("engagement") == F.count("*")) & (F.count("*") > 1) & (F.max("engagement") > 0)
     return (
         points.groupBy("media_id")
@@ -50,4 +51,5 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 4) -> D
     squares = F.zip_with("shape", "mean", lambda value, mean: F.pow(value - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There is one mean per cluster.
-    return assigned.join(F.broadcast(means), "cluster").select("media_id", "shape", "cluster", distance.alias("distance"))
+    measured = assigned.join(F.broadcast(means), "cluster")
+    return measured.select("media_id", "shape", "cluster", distance.alias("distance"))

@@ -20,7 +20,8 @@ def calendar(
     Weeks are ISO weeks, while month, quarter and year are those of the calendar.
     """
     used = media_days.select("date").unionByName(events.select(utc_date("received_at").alias("date")))
-    span = used.agg(F.sequence(F.least(F.min("date"), F.lit(start)), F.greatest(F.max("date"), F.lit(end))).alias("days"))
+    first, last = F.least(F.min("date"), F.lit(start)), F.greatest(F.max("date"), F.lit(end))
+    span = used.agg(F.sequence(first, last).alias("days"))
     return span.select(F.explode("days").alias("date")).select(
         date_key("date").alias("date_key"),
         "date",

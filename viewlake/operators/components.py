@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
     """(node, label) for each node that is linked to another; equal labels mean the same component.
 
     ``edges`` has the text columns (source, target). In each pass the tasks join up their own edges,
-    ``edges_at_once`` at a time, and the graph contracts to the leaders that they find. Picking
+    ``edges_at_once`` at a time, and the graph collapses to the leaders that they find. Picking
     leaders by hash makes even a long chain shrink by a constant factor per pass. No step gathers a
     component in one task, and each pass is written out, so a lost executor costs at most that pass.
     """

@@ -86,7 +86,8 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False, run_id: s
     ingest_date = None if full_rebuild else run_date
     with lake.log(STAGE, run_date).recording(run_id=run_id, full_rebuild=full_rebuild) as log:
         _require_feeds(store, bronze, ingest_date)
-        loads = {table.feed.name: partial(_load_table, store, bronze, table, ingest_date) for table in silver.FEED_TABLES}
+        load = partial(_load_table, store, bronze, ingest_date=ingest_date)
+        loads = {table.feed.name: partial(load, table) for table in silver.FEED_TABLES}
         log.note(raw_counts=concurrently(lake.spark, loads))
         _write_calendar(store)
         counts = row_counts(store, silver.TABLES)

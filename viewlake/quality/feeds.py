@@ -133,7 +133,8 @@ def corrections(raw_events: DataFrame) -> DataFrame:
             F.count_if(first.isNotNull() & last.isNull()).alias("blanked"),
         )
 
-    return repulled.agg(F.array(*map(figures, fields)).alias("fields")).select(F.inline("fields")).filter("compared > 0")
+    per_field = repulled.agg(F.array(*map(figures, fields)).alias("fields")).select(F.inline("fields"))
+    return per_field.filter(F.col("compared") > 0)
 
 
 def cursor_health(cursors: DataFrame, raw_daily_stats: DataFrame, raw_events: DataFrame) -> DataFrame:

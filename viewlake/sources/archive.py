@@ -17,7 +17,9 @@ from viewlake.sources.feeds import Feed
 # A recording does not carry its own date; jobs that replay one assume this day unless told otherwise.
 DEFAULT_RECORDING_DATE = date(2026, 6, 4)
 
-RESPONSES_SCHEMA = struct(feed=TEXT, resource=TEXT, page=COUNT, attempt=COUNT, status=INTEGER, seconds=NUMBER, body=TEXT)
+RESPONSES_SCHEMA = struct(
+    feed=TEXT, resource=TEXT, page=COUNT, attempt=COUNT, status=INTEGER, seconds=NUMBER, body=TEXT
+)
 WATERMARKS_SCHEMA = struct(feed=TEXT, media_id=TEXT, watermark=TEXT)
 
 

@@ -142,4 +142,6 @@ class DefectCountJob:
 
     def result(self) -> DataFrame:
         store = TableStore(self.spark, self.folder)
-        return store.read(self.table) if store.version else event_defects(small_frame(self.spark, [], self.feed.raw_schema))
+        if store.version:
+            return store.read(self.table)
+        return event_defects(small_frame(self.spark, [], self.feed.raw_schema))
