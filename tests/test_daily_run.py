@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import answers, frame, instant, recording, rows_of
-from viewlake.ingest.watermarks import Cursors
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
@@ -81,7 +80,7 @@ def media(spark):
 
 
 def cursors_of(lake: Lake) -> dict:
-    return {(feed, media_id): mark for feed, media_id, _, mark in rows_of(Cursors(lake.cursors()).read())}
+    return {(feed, media_id): mark for feed, media_id, mark in rows_of(lake.cursors().read())}
 
 
 def assert_same_tables(store: TableStore, other: TableStore, tables) -> None:
@@ -213,6 +212,22 @@ def test_an_outage_moves_no_cursor_and_starts_no_later_stage(spark, after_backfi
     assert (lake.silver().version, lake.gold().version) == (1, 1)
 
 
+def test_a_run_that_stopped_after_landing_is_merged_by_the_next_day(spark, after_backfill, after_overlap, tmp_path):
+    lake = copy_of(after_backfill, tmp_path)
+    run_ingest(lake, overlap_service(spark), media(spark), OVERLAP)
+    refresh(lake, service(spark, []), media(spark), QUIET)
+    assert_same_tables(lake.gold(), after_overlap.gold(), [gold.FACT_MEDIA_DAILY, gold.FACT_MEDIA_ENGAGEMENT])
+
+
+def test_rerunning_an_old_date_for_one_media_repeats_its_days_and_keeps_the_others(spark, after_overlap, tmp_path):
+    lake = copy_of(after_overlap, tmp_path)
+    run_ingest(lake, backfill_service(spark), media(spark).filter("media_id = '007'"), PullOptions(BACKFILL.run_date))
+    asked = lake.log("ingest", BACKFILL.run_date).details("counts").filter("feed = 'media_stats_daily'")
+    assert rows_of(asked.select("media_id", "start_date")) == [("007", date(2023, 12, 1))]
+    assert_same_rows(lake.bronze().pages(feeds.MEDIA), after_overlap.bronze().pages(feeds.MEDIA))
+    assert cursors_of(lake) == cursors_of(after_overlap)
+
+
 def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(IngestError):

@@ -117,7 +117,8 @@ def test_live_requests_run_on_executors_with_the_token_read_there(spark, tmp_pat
     def echo(request, timeout):
         return 200, f"{request.full_url} {request.get_header('Authorization')}"
 
-    service = LiveService(URL, http_worker.TokenFile(str(tmp_path / "token")), 60_000, connections=2, transport=echo)
+    token = http_worker.TokenFile(str(tmp_path / "token"))
+    service = LiveService(URL, token, requests_per_minute=60_000, connections=2, requests_per_wave=1, transport=echo)
     made = service.fetch(requests_for(frame(spark, "key string", [("a/b",), ("c",)]), "visitor_lookup"))
     expected = [(f"{URL}stats/visitors/{key}.json Bearer {TOKEN}",) for key in ("a%2Fb", "c")]
     assert rows_of(made.select("body")) == expected

@@ -1,6 +1,7 @@
 """Every result that SQL can state must equal its SQL definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,32 +15,40 @@ from viewlake.reports import queries as reports
 from viewlake.streaming import queries as streaming
 
 
-def defined_queries(*modules) -> list:
-    return [
-        pytest.param(function, id=name)
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and sql_definitions.is_defined(name)
-    ]
-
-
-def assert_matches_definition(query, spark, folder):
-    assert_same_rows(query(spark, folder), run_sql(sql_definitions.definition(query.__name__), folder))
-
-
-@pytest.mark.parametrize("query", defined_queries(reports, quality, model, ingest, plans, streaming))
-def test_on_awkward_rows(query, spark, awkward_archive):
-    assert_matches_definition(query, spark, awkward_archive)
-
-
-@pytest.mark.parametrize("query", [*defined_queries(reports, quality, model, ingest), plans.daily_refresh])
-def test_on_sample_tables(query, spark, small_archive):
-    assert_matches_definition(query, spark, small_archive)
-
-
-@pytest.mark.parametrize("query", [*defined_queries(reports, quality, model, ingest, streaming), plans.gold_build])
-def test_on_empty_tables(query, spark, empty_archive):
-    assert_matches_definition(query, spark, empty_archive)
+QUERIES = [
+    function
+    for module in (reports, quality, model, ingest, plans, streaming)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and sql_definitions.is_defined(name)
+]
+# A day without any media has not landed its required feeds, so these rightly fail on empty tables.
+NEED_A_RUN = (plans.first_load, plans.daily_refresh, plans.silver_daily_merge)
+CASES = [
+    (query, archive)
+    for archive in ("awkward_archive", "small_archive", "empty_archive")
+    for query in QUERIES
+    if archive != "empty_archive" or query not in NEED_A_RUN
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started side by side: on tiny tables one query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    folders = {case["archive"]: request.getfixturevalue(case["archive"]) for case in selected}
+
+    def run(query, archive):
+        return query(spark.newSession(), folders[archive]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["query"], case["archive"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "archive"), CASES)
+def test_query_matches_its_definition(query, archive, results, request):
+    expected = run_sql(sql_definitions.definition(query.__name__), request.getfixturevalue(archive))
+    assert_same_rows(results[query, archive].result(), expected)
 
 
 @pytest.mark.parametrize(

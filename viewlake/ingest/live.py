@@ -1,15 +1,18 @@
 """Calling the real service from the executors, within its rate limit."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewlake.ingest import http_worker
 from viewlake.ingest.service import CALL_SCHEMA, REQUEST_SCHEMA, RetryPolicy
 from viewlake.sources.feeds import PAGE_SIZE
+from viewlake.sources.scratch import materialize, scratch_folder
 
 cloudpickle.register_pickle_by_value(http_worker)
 
@@ -22,7 +25,8 @@ class LiveService:
     each task keeps to an equal share of the limit, retries included, so the tasks need not talk to
     each other. Keep speculative execution off, as it would add tasks.
 
-    Every evaluation of a returned frame calls the service again; write it out before using it.
+    Requests are made right away, in waves whose answers are written to scratch space. A lost
+    executor therefore repeats minutes of calls rather than hours, and reading the result none.
 
     Attributes:
         base_url: The address below which the endpoints lie.
@@ -35,6 +39,7 @@ class LiveService:
     requests_per_minute: int = 600
     timeout_seconds: float = 60
     connections: int = 8
+    requests_per_wave: int = 6_000
     retry: RetryPolicy = RetryPolicy()
     transport: http_worker.Transport = http_worker.send
     clock: http_worker.Clock = http_worker.Clock()
@@ -62,5 +67,11 @@ class LiveService:
         )
 
     def _run(self, requests: DataFrame, worker: http_worker.HttpWorker) -> DataFrame:
-        dealt = requests.select(*REQUEST_SCHEMA.names).repartition(self.connections, "feed", "resource", "page")
-        return dealt.mapInArrow(worker.answer, CALL_SCHEMA)
+        spark, waiting = requests.sparkSession, materialize(requests.select(*REQUEST_SCHEMA.names), "requests")
+        folder = scratch_folder(spark, "answers")
+        waves = max(math.ceil(waiting.count() / self.requests_per_wave), 1)
+        for wave in range(waves):
+            due = waiting.filter(F.pmod(F.xxhash64("resource"), F.lit(waves)) == wave)
+            dealt = due.repartition(self.connections, "feed", "resource", "page")
+            dealt.mapInArrow(worker.answer, CALL_SCHEMA).write.parquet(f"{folder}/{wave}")
+        return spark.read.schema(CALL_SCHEMA).parquet(folder, recursiveFileLookup=True)

@@ -128,10 +128,10 @@ def retention_bounded_events(spark: SparkSession, folder: str, run_date: date =
 
 def advance_watermarks(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Move each saved cursor to the newest value in the recorded answers, and show which ones moved."""
-    service, cursors = _recording(spark, folder), watermarks.Cursors(Lake.temporary(spark).cursors())
+    service, cursors = _recording(spark, folder), Lake.temporary(spark).cursors()
     cursors.restore(_cursors(spark, folder))
     daily, lists = [feeds.DAILY_STATS.name], [feeds.EVENTS.name, VISITOR_LIST]
     made = service.fetch(service.first_pages(daily), daily).union(service.walk(service.first_pages(lists), lists))
-    cursors.prepare(run_date, watermarks.fetched_marks(made))
-    cursors.commit(run_date)
-    return cursors.read().withColumn("advanced", ~F.col("watermark").eqNullSafe(F.col("previous")))
+    cursors.prepare(watermarks.fetched_marks(made))
+    cursors.commit(run_date, run_id="recorded")
+    return watermarks.advance(cursors.before(run_date), cursors.read())

@@ -14,7 +14,7 @@ from viewlake.sources import feeds
 from viewlake.sources.tables import Table, TableStore
 
 _TABLE = Table("watermarks", ("feed", "media_id"))
-_SCHEMA = struct(feed=TEXT, media_id=TEXT, previous=INSTANT, watermark=INSTANT)
+_SCHEMA = struct(feed=TEXT, media_id=TEXT, watermark=INSTANT)
 
 
 def parse_cursors(saved: DataFrame) -> DataFrame:
@@ -48,52 +48,58 @@ def fetched_marks(calls: DataFrame) -> DataFrame:
 
 
 def advance(cursors: DataFrame, marks: DataFrame) -> DataFrame:
-    """Move each cursor to its newest mark, never backwards, carrying ``previous`` along."""
+    """Each cursor's ``previous`` value, and its ``watermark`` after the marks: the newest, never an older one."""
     return (
-        union_all([cursors, marks])
+        union_all([cursors.withColumn("previous", F.col("watermark")), marks])
         .groupBy(*_TABLE.keys)
         .agg(F.max("previous").alias("previous"), F.max("watermark").alias("watermark"))
+        .withColumn("advanced", ~F.col("watermark").eqNullSafe(F.col("previous")))
     )
 
 
 class Cursors:
-    """The saved cursors of a lake. Without any, every pull starts from the beginning.
+    """The saved cursors of a lake, and the runs that saved them. Without any, pulls start from the beginning.
 
-    Next to each watermark, ``previous`` keeps where it stood before the latest run date. A rerun of
-    that date replaces the date's pages, so it must ask for the same days again, not for fewer.
+    A rerun replaces its date's pages, so it must ask for the same days again and not for fewer.
+    Each run date therefore remembers which version of the cursors it was first planned from.
     """
 
     def __init__(self, store: TableStore):
         self._store = store
 
     @property
-    def run_id(self) -> str | None:
-        """The run that saved them."""
-        return self._store.notes.get("run_id")
+    def _runs(self) -> dict[str, dict]:
+        return self._store.notes.get("runs", {})
 
-    def saved_on(self, run_date: date) -> bool:
-        return self._store.notes.get("run_date") == str(run_date)
+    def run_dates(self) -> list[date]:
+        """The dates that have a committed run, oldest first."""
+        return sorted(map(date.fromisoformat, self._runs))
+
+    def run_id(self, run_date: date) -> str | None:
+        """The id of the date's latest committed run, if it has one."""
+        return self._runs.get(str(run_date), {}).get("run_id")
 
     def read(self) -> DataFrame:
+        """(feed, media_id, watermark) as last saved."""
         return self._store.read(_TABLE) if _TABLE in self._store else small_frame(self._store.spark, [], _SCHEMA)
 
     def before(self, run_date: date) -> DataFrame:
-        """The watermarks that a run of this date plans from."""
-        return self._as_of(run_date).select(*_TABLE.keys, F.col("previous").alias("watermark"))
+        """The cursors that a run of this date plans from."""
+        return Cursors(self._store.as_of(self._planned_from(run_date))).read()
 
-    def prepare(self, run_date: date, marks: DataFrame) -> None:
+    def prepare(self, marks: DataFrame) -> None:
         """Write the advanced cursors beside the saved ones, to take effect on ``commit``."""
-        self._store.write(_TABLE, advance(self._as_of(run_date), marks))
+        self._store.write(_TABLE, advance(self.read(), marks).select(*_SCHEMA.names))
 
-    def commit(self, run_date: date, run_id: str | None = None) -> None:
-        self._store.publish(run_date=str(run_date), run_id=run_id)
+    def commit(self, run_date: date, run_id: str) -> None:
+        """Put the prepared cursors into effect, as the work of that run."""
+        run = {"run_id": run_id, "planned_from": self._planned_from(run_date)}
+        self._store.publish(runs=self._runs | {str(run_date): run})
 
     def restore(self, watermarks: DataFrame) -> None:
         """Replace all cursors by the given (feed, media_id, watermark) rows."""
-        self._store.clear()
-        self._store.write(_TABLE, watermarks.withColumn("previous", F.col("watermark")).select(*_SCHEMA.names))
+        self._store.write(_TABLE, watermarks.select(*_SCHEMA.names))
         self._store.publish()
 
-    def _as_of(self, run_date: date) -> DataFrame:
-        saved = self.read()
-        return saved if self.saved_on(run_date) else saved.withColumn("previous", F.col("watermark"))
+    def _planned_from(self, run_date: date) -> int:
+        return self._runs.get(str(run_date), {}).get("planned_from", self._store.version)

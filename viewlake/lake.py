@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from viewlake.ingest.watermarks import Cursors
 from viewlake.sources import files
 from viewlake.sources.pages import LandingZone
 from viewlake.sources.run_log import RunLog
@@ -36,13 +37,13 @@ class Lake:
     def gold(self) -> TableStore:
         return TableStore(self.spark, f"{self.root}/gold")
 
-    def cursors(self) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/cursors")
+    def cursors(self) -> Cursors:
+        return Cursors(TableStore(self.spark, f"{self.root}/cursors"))
 
     def log(self, stage: str, run_date: date) -> RunLog:
         return RunLog(self.spark, f"{self.root}/logs", stage, run_date)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders of superseded data. The jobs never delete, so clearing these is left to the operator."""
-        stores = [TableStore(self.spark, f"{self.root}/{part}") for part in ("bronze", "silver", "gold", "cursors")]
+        stores = [TableStore(self.spark, f"{self.root}/{part}") for part in ("bronze", "silver", "gold")]
         return [folder for store in stores for folder in store.unused_folders(keep_versions)]

@@ -69,9 +69,7 @@ def write_model(layers: Layers) -> None:
     concurrently(store.spark, {"plays": tables_of_plays, "calendar": partial(rebuild, gold.DIM_DATE), **snapshots})
 
 
-def run_gold(
-    lake: Lake, run_date: date, run_id: str | None = None, build: Callable[[Layers], None] = write_model
-) -> dict[str, int]:
+def run_gold(lake: Lake, run_date: date, build: Callable[[Layers], None] = write_model) -> dict[str, int]:
     """Build the model from the lake's silver, publish it if the two agree, and return its row counts.
 
     Counts and checks are logged either way. On a mismatch readers keep the previous model and this
@@ -83,7 +81,7 @@ def run_gold(
         expected = reconcile.silver_figures(source.plays(), source.media_days())
         return [row.asDict() for row in reconcile.compare(expected, gold_figures(store)).collect()]
 
-    with lake.log(STAGE, run_date).recording(run_id=run_id) as log:
+    with lake.log(STAGE, run_date).recording(run_id=lake.cursors().run_id(run_date)) as log:
         build(Layers(source.bronze, source.silver_store, store))
         found = concurrently(lake.spark, {"checks": check, "row_counts": partial(row_counts, store, gold.TABLES)})
         log.note(**found)

@@ -75,7 +75,7 @@ def _write_calendar(store: TableStore) -> None:
     store.write(silver.CALENDAR, calendar(store.read(silver.DAILY_STATS), store.read(silver.EVENTS)))
 
 
-def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False, run_id: str | None = None) -> dict[str, int]:
+def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[str, int]:
     """Merge the run date's pages into silver and return the tables' row counts.
 
     With ``full_rebuild``, every table is made anew from all landed pages instead. Events and
@@ -84,7 +84,7 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False, run_id: s
     """
     store, bronze = lake.silver(), lake.bronze()
     ingest_date = None if full_rebuild else run_date
-    with lake.log(STAGE, run_date).recording(run_id=run_id, full_rebuild=full_rebuild) as log:
+    with lake.log(STAGE, run_date).recording(run_id=lake.cursors().run_id(run_date), full_rebuild=full_rebuild) as log:
         _require_feeds(store, bronze, ingest_date)
         load = partial(_load_table, store, bronze, ingest_date=ingest_date)
         loads = {table.feed.name: partial(load, table) for table in silver.FEED_TABLES}

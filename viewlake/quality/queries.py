@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.ingest.service import OK
-from viewlake.ingest.watermarks import Cursors, parse_cursors
+from viewlake.ingest.watermarks import parse_cursors
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
@@ -48,7 +48,7 @@ def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def cursor_health(spark: SparkSession, folder: str) -> DataFrame:
     """The saved cursors against the data that landed, to find those that would make a run skip days."""
     layers, lake = Layers.open(spark, folder), Lake(spark, folder)
-    cursors = Cursors(lake.cursors()).read() if lake.exists() else parse_cursors(Archive(spark, folder).watermarks())
+    cursors = lake.cursors().read() if lake.exists() else parse_cursors(Archive(spark, folder).watermarks())
     return feed_checks.cursor_health(cursors, layers.raw(feeds.DAILY_STATS), layers.raw(feeds.EVENTS))
 
 

@@ -22,6 +22,10 @@ DEFAULT_SETTINGS = {
     # Enough for the columns that plays need of a few million media. Measured sizes get more trust.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # Streaming state has no end of life here, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A daily run compiles several hundred pieces of code, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
