@@ -50,6 +50,9 @@ EVENT_SUMMARIES = {
 }
 STREAMS = ("events", "event-defects", "monthly-totals", *EVENT_SUMMARIES)
 
+# CSV as spreadsheets read it, with text left as it is. The other formats ignore these.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class UsageError(ValueError):
     """The arguments are well-formed but do not fit together."""
@@ -77,7 +80,7 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> tuple[Service, DataF
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        rows.write.save(args.output, args.format, header=True)
+        rows.write.save(args.output, args.format, **_CSV_OPTIONS)
     else:
         rows.show(args.rows, truncate=60)
 

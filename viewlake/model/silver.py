@@ -54,7 +54,8 @@ def typed_stats_snapshots(raw: DataFrame) -> DataFrame:
 
 def typed_daily_stats(raw: DataFrame) -> DataFrame:
     """Statements of a media's counters for one day."""
-    day = parse_date(F.col("date")).alias("date")
+    # Unpacking a one-element list parses each date once; a plain column is re-parsed by every filter on it.
+    day = F.explode(F.array(parse_date(F.col("date")))).alias("date")
     return raw.select("media_id", day, "load_count", "play_count", "hours_watched", "ingest_date")
 
 

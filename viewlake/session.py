@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     # Enough for the columns that plays need of a few million media. Measured sizes get more trust.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # The default encoding of timestamps has no statistics, so filters on time could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has no end of life here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -66,8 +66,9 @@ class Table:
         return F.trunc(self.partition_by, "month") if self.monthly else F.col(self.partition_by)
 
     def folders(self, partitions: Partitions) -> set[str]:
-        """The folder names of partitions. An unpartitioned table is one partition with an empty name."""
-        return {f"{self._folder_column}={day or _NULL_FOLDER}" if self.partition_by else "" for day in partitions}
+        """The folders that hold these days. An unpartitioned table is one folder with an empty name."""
+        firsts = (day.replace(day=1) if day and self.monthly else day for day in partitions)
+        return {f"{self._folder_column}={day or _NULL_FOLDER}" if self.partition_by else "" for day in firsts}
 
     def partition_sizes(self, rows: DataFrame) -> dict[date | None, int]:
         """The partitions that the rows fall into, and how many fall into each."""

@@ -9,7 +9,7 @@ Table and summary are published together, and merging a batch twice changes noth
 Spark repeats after a stop is therefore harmless.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -53,28 +53,32 @@ class Summary:
 
     table: Table
     columns: Sequence[str]
-    scope: Mapping[str, Column]
+    scope: dict[str, Column]
     compute: Callable[[DataFrame], DataFrame]
 
     def refresh(self, store: TableStore, source: Table, changes: DataFrame) -> None:
         """Recompute the pieces that the given old and new rows lie in. One left empty disappears."""
-        pieces = materialize(changes.select(*self.scope.values()).toDF(*self.scope).distinct(), "pieces")
-        # Hashes match null scope values too. A collision only recomputes one more piece.
-        wanted = pieces.select(F.xxhash64(*self.scope).alias("piece"))
-        rows = store.read(source).withColumn("piece", F.xxhash64(*self.scope.values()))
-        fresh = self.compute(lookup_join(rows, wanted, "piece", "left_semi").drop("piece"))
-
-        touched = self.table.partition_sizes(pieces)
-        stored = store.read(self.table, touched).withColumn("piece", F.xxhash64(*self.scope))
-        unchanged = stored.join(wanted, "piece", "left_anti").drop("piece")
-        store.write(self.table, fresh.unionByName(unchanged), touched)
+        pieces = materialize(changes.select(*self.scope).distinct(), "pieces")
+        rows, days = store.read(source), None
+        if self.table.partition_by:
+            # Naming the days lets the scan skip, by their statistics, the files of all other history.
+            day = F.col(self.table.partition_by)
+            days = [value for (value,) in pieces.select(day).distinct().collect()]
+            rows = rows.filter(day.isin([value for value in days if value]) | (day.isNull() & F.lit(None in days)))
+
+        # As a struct, a piece matches itself even where a scope value is null.
+        piece = F.struct(*self.scope).alias("piece")
+        wanted = pieces.select(piece)
+        fresh = self.compute(lookup_join(rows.select("*", piece), wanted, "piece", "left_semi").select(*self.columns))
+        unchanged = store.read(self.table, days).select("*", piece).join(wanted, "piece", "left_anti").drop("piece")
+        store.write(self.table, fresh.unionByName(unchanged), replacing=days)
 
 
 @dataclass(frozen=True)
 class MergeJob:
     """Keeps the latest copy of every key and, if given one, a summary of those copies.
 
-    With a summary, the keyed table holds only the columns that are needed for it.
+    With a summary, the keyed table holds only the columns that are needed for it, and its scope.
     """
 
     spark: SparkSession
@@ -109,7 +113,9 @@ class MergeJob:
 
     def _copies(self, records: DataFrame) -> DataFrame:
         copies = self.table.copies(records)
-        return copies.select(*self.table.deciding_columns(copies, self.summary.columns)) if self.summary else copies
+        if self.summary is None:
+            return copies
+        return copies.select(*self.table.deciding_columns(copies, self.summary.columns)).withColumns(self.summary.scope)
 
 
 @dataclass(frozen=True)

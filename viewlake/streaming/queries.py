@@ -44,7 +44,8 @@ def stream_hourly_watch_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly plays and estimated watch time per channel, kept current as events arrive."""
     archive = Archive(spark, folder)
     summary = summaries.channel_hours(Layers(archive).media("channel", "duration_seconds"))
-    return replay(archive, MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS, summary), _PLAY_FIELDS)
+    job = MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS, summary)
+    return replay(archive, job, _PLAY_FIELDS).drop("date")
 
 
 def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:

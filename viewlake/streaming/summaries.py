@@ -35,13 +35,17 @@ def media_day_audience(media: DataFrame) -> Summary:
 
 
 def channel_hours(media: DataFrame) -> Summary:
-    """Plays and estimated watch time per channel and hour."""
-    described = media.select("media_id", "channel", "duration_seconds")
+    """Plays and estimated watch time per channel and hour, each hour with its UTC ``date``."""
+
+    def compute(events: DataFrame) -> DataFrame:
+        plays = gold.tracked_plays(events, media.select("media_id", "channel", "duration_seconds"))
+        return hourly_watch_time(plays).withColumn("date", utc_date("hour_start"))
+
     return Summary(
-        Table("hourly_watch_time"),
+        Table("hourly_watch_time", partition_by="date", monthly=True),
         columns=("media_id", "visitor_key", "received_at", "percent_viewed"),
-        scope={"hour_start": utc_hour("received_at")},
-        compute=lambda events: hourly_watch_time(gold.tracked_plays(events, described)),
+        scope={"date": utc_date("received_at"), "hour_start": utc_hour("received_at")},
+        compute=compute,
     )
 
 
