@@ -21,7 +21,7 @@ from viewlake.plans.silver_stage import MissingFeedError, run_silver
 from viewlake.reports import queries as reports
 from viewlake.sources import feeds
 from viewlake.sources.merge import merge_into
-from viewlake.sources.tables import TableStore
+from viewlake.sources.tables import MissingTableError, TableStore
 
 BACKFILL = PullOptions(date(2026, 3, 10), backfill=True)
 OVERLAP = PullOptions(date(2026, 3, 11))
@@ -179,6 +179,8 @@ def test_a_rebuild_ignores_stored_rows_and_equals_merging_in_any_order(after_ove
     for options in (OVERLAP, BACKFILL):
         run_silver(lake, options.run_date)
     assert_same_tables(lake.silver(), after_overlap.silver(), silver.TABLES)
+    with pytest.raises(MissingTableError):
+        reports.overview_kpis(lake.spark, lake.root)
 
     store = lake.silver()
     merge_into(store, silver.EVENTS, store.read(silver.EVENTS).withColumn("event_key", F.lit("stray")))

@@ -1,0 +1,40 @@
+"""Exporting everything that a dashboard shows, so that its host needs neither Spark nor the lake."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from viewlake.layers import Layers
+from viewlake.model import gold
+from viewlake.quality import agreement
+from viewlake.reports import audience, curves, performance, periods
+from viewlake.session import concurrently
+
+
+def dashboard_tables(layers: Layers, start: date | None = None, end: date | None = None) -> dict[str, DataFrame]:
+    """The tables behind five pages, named ``page/table``. None has a row per visitor."""
+    media, viewers = layers.media("title", "duration_seconds"), layers.gold(gold.DIM_VISITOR)
+    daily, cumulative = layers.gold(gold.FACT_MEDIA_DAILY), layers.gold(gold.FACT_MEDIA_CUMULATIVE)
+    period, visitor_days = periods.in_period(daily, start, end), layers.visitor_days()
+    latest_curves = periods.latest_snapshot(layers.gold(gold.FACT_ENGAGEMENT_CURVE))
+    return {
+        "overview/totals": performance.overview(daily, cumulative, start, end),
+        "overview/trend": performance.rolling_trend(period),
+        "comparison/media": performance.comparison(period, media),
+        "comparison/lifetime_plays": performance.lifetime_plays(cumulative, media),
+        "audience/totals": audience.headline(viewers),
+        "audience/countries": audience.top_labels(viewers, "country", 10),
+        "audience/platforms": audience.top_labels(viewers, "platform", 8),
+        "audience/watch_depth": audience.watch_depth_histogram(visitor_days, media),
+        "engagement/curves": curves.normalized(latest_curves),
+        "engagement/overall": curves.overall_engagement(latest_curves, media),
+        "quality/daily_vs_lifetime": agreement.daily_vs_cumulative(media, daily, cumulative, visitor_days),
+    }
+
+
+def export_dashboard(layers: Layers, into: str, start: date | None = None, end: date | None = None) -> list[str]:
+    """Write the tables, all from one version of gold, as plain Parquet below a new folder; return their names."""
+    tables = dashboard_tables(layers, start, end)
+    writes = {name: partial(rows.write.parquet, f"{into}/{name}") for name, rows in tables.items()}
+    return list(concurrently(layers.media().sparkSession, writes))

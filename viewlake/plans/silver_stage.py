@@ -1,6 +1,6 @@
 """The silver stage: type the landed pages and merge them into the stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -96,17 +96,14 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[s
     return counts
 
 
-def import_silver(
-    lake: Lake, records: Callable[[Feed], DataFrame], tables: Sequence[SilverTable] = silver.FEED_TABLES
-) -> None:
-    """Replace silver tables straight from raw records that are already parsed, such as an archive's."""
+def import_silver(lake: Lake, records: Callable[[Feed], DataFrame]) -> None:
+    """Replace all silver tables straight from an archive's records, without landing them as pages first."""
     store = lake.silver()
 
     def load(table: SilverTable) -> None:
         raw = records(table.feed)
         store.write(table, table.copies(raw) if table.is_snapshot else table.latest(raw))
 
-    concurrently(lake.spark, {table: partial(load, table) for table in tables})
-    if tuple(tables) == silver.FEED_TABLES:
-        _write_calendar(store)
+    concurrently(lake.spark, {table: partial(load, table) for table in silver.FEED_TABLES})
+    _write_calendar(store)
     store.publish()
