@@ -32,6 +32,14 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=["exact", "overfull"])
+def either_sieve(request, monkeypatch) -> None:
+    """Run a test a second time with sieves of a single word, as a batch of very many keys would find them."""
+    if request.param == "overfull":
+        monkeypatch.setattr("viewlake.operators.sieve.MAX_WORDS", 1)
+        monkeypatch.setattr("viewlake.operators.sieve.MAX_EXACT_KEYS", 0)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

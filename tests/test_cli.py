@@ -13,7 +13,8 @@ from viewlake.sources.archive import Archive
 @pytest.fixture(scope="module")
 def imported(spark, small_archive, tmp_path_factory) -> str:
     lake = str(tmp_path_factory.mktemp("imported"))
-    for command in (["import", lake, "--archive", small_archive], ["silver", lake, "--full-rebuild"], ["gold", lake]):
+    run = [lake, "--run-date", "2026-06-03"]
+    for command in (["import", lake, "--archive", small_archive], ["silver", *run, "--full-rebuild"], ["gold", *run]):
         assert main(command, spark) == 0
     return lake
 
@@ -43,6 +44,23 @@ def test_sql_runs_over_the_gold_views(spark, imported, capsys):
     assert "Thursday" in capsys.readouterr().out
 
 
+def test_exports_hold_the_gold_tables_and_the_reports(spark, imported, small_archive, tmp_path):
+    expected = {
+        "gold": {"fact_media_engagement": "fact_media_engagement", "dim_date": "dim_date"},
+        "dashboard": {"quality/daily_vs_lifetime": "daily_vs_cumulative_gap", "audience/platforms": "top_platforms"},
+    }
+    for what, reports in expected.items():
+        assert main(["export", what, imported, str(tmp_path / what)], spark) == 0
+        for table, report in reports.items():
+            assert_same_rows(spark.read.parquet(str(tmp_path / what / table)), REPORTS[report](spark, small_archive))
+
+
+def test_status_shows_the_stages_in_the_order_they_ran(spark, imported, capsys):
+    assert main(["status", imported, "--runs", "1"], spark) == 0
+    lines = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(line["stage"], line["status"]) for line in lines] == [("silver", "succeeded"), ("gold", "succeeded")]
+
+
 def test_a_refresh_pulls_only_the_named_media(spark, small_archive, tmp_path, capsys):
     media_id = Archive(spark, small_archive).responses().filter("feed = 'media'").first().resource
     command = ["refresh", str(tmp_path), "--run-date", "2026-06-04", "--recording", small_archive, "--backfill"]

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tests.made_up import frame, instant
 from viewlake.functions import json_text, labels, numbers, times
-from viewlake.schemas import COUNT, FLAG, TEXT, struct
+from viewlake.schemas import COUNT, FLAG, NUMBER, TEXT, struct
 
 RECORD = struct(n=COUNT, name=TEXT, device=struct(mobile=FLAG))
 
@@ -91,6 +92,19 @@ def test_a_badly_typed_field_or_element_harms_nothing_else(check):
     check(typed_records, cases)
 
 
+def test_a_lone_object_is_typed_alike_whether_it_is_tidy_or_not(check):
+    declared = struct(n=COUNT, name=TEXT, curve=ArrayType(NUMBER))
+    record = {"n": 3, "name": "7", "curve": [1.0, None, 0.5]}
+    alike = [
+        '{"n":3,"name":7,"curve":[1,null,0.5],"new":{}}',
+        '{"n":3.9,"name":"7","curve":[1,null,0.5]}',
+        '{"n":"3","name":"7","curve":["1","NaN",5e-1]}',
+        '{"n":3,"name":"7","curve":[1,"Infinity",0.5]}',
+    ]
+    others = {'{"n":"","curve":"flat"}': dict.fromkeys(record)} | dict.fromkeys([None, "[{}]", '{"n":3', "{} x"])
+    check(lambda body: json_text.object_record(body, declared), dict.fromkeys(alike, record) | others)
+
+
 def test_layouts_tell_kinds_apart_and_keep_the_last_of_a_repeated_name(check):
     def kinds(body):
         return F.map_from_entries(json_text.layout_fields(json_text.record_layouts(body)[0]))

@@ -17,6 +17,7 @@ from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.overlap import top_overlaps
 from viewlake.operators.page_rank import page_rank
 from viewlake.operators.sequences import consecutive_pairs, number_rows, top_per_group
+from viewlake.operators.sieve import KeySieve
 
 COPIES = "key string, a int, b string, run int"
 
@@ -58,6 +59,21 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, how):
         assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("keys_per_word", "chance_rate"), [(1, 0), (4.8, 0.01), (24, 0.32)])
+def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(spark, monkeypatch, keys_per_word, chance_rate):
+    for limit in ("MAX_EXACT_KEYS", "MAX_WORDS"):
+        monkeypatch.setattr(f"viewlake.operators.sieve.{limit}", 1000)
+    size = int(1000 * keys_per_word)
+    rows = spark.range(200_000).withColumn("key", F.nullif(F.col("id").cast("string"), F.lit("0")))
+    sieve = KeySieve(rows.filter(F.col("id") < size).select("key"), size)
+    with configured(spark, NO_BROADCAST):
+        passing, held_back = sieve.passing(rows), sieve.held_back(rows)
+        assert passing.filter(F.col("id") < size).count() == size
+        assert passing.count() - size <= chance_rate * (200_000 - size)
+        assert passing.count() + held_back.count() == 200_000
+        assert "BroadcastHashJoin" in plan_of(passing) and "BroadcastHashJoin" in plan_of(held_back)
+
+
 def test_numbering_has_no_gaps_across_segments(spark):
     values = [(group, value) for group, size in (("hot", 500), (None, 7), ("one", 1)) for value in range(size)]
     rows = frame(spark, "g string, v int", values).repartition(5)

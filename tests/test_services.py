@@ -124,6 +124,24 @@ def test_live_requests_run_on_executors_with_the_token_read_there(spark, tmp_pat
     assert rows_of(made.select("body")) == expected
 
 
+@pytest.mark.parametrize(("cap", "pages"), [(0, {"0": 1, "1": 2, "6": 7}), (4, {"0": 1, "1": 2, "6": 4})])
+def test_long_live_walks_continue_leg_by_leg_and_ask_for_each_page_once(spark, cap, pages):
+    def full_pages_by_name(request, timeout):
+        query = parse_qs(urlsplit(request.full_url).query)
+        return 200, json.dumps([{}] * (100 if int(query["page"][0]) <= int(query["media_id"][0]) else 3))
+
+    settings = {"requests_per_minute": 60_000, "requests_per_wave": 3, "transport": full_pages_by_name}
+    media = frame(spark, "media_id string, start_date date", [(name, START) for name in pages])
+    walked = LiveService(URL, lambda: TOKEN, **settings).walk(requests_for(media, "events"), max_pages=cap)
+    expected = [(name, page + 1, START) for name, count in pages.items() for page in range(count)]
+    assert rows_of(walked.select("resource", "page", "start_date")) == expected
+
+
+def test_no_live_requests_give_no_calls(spark):
+    service, nothing = LiveService(URL, lambda: TOKEN), requests_for(frame(spark, "key string", []), "events")
+    assert service.fetch(nothing).isEmpty() and service.walk(nothing).isEmpty()
+
+
 def test_pulls_start_a_lookback_before_the_cursor_but_never_before_a_backfill(spark):
     created = [("old", instant("2020-01-01")), ("young", instant("2026-06-02T23:00")), ("unknown", None)]
     media = frame(spark, "media_id string, created_at timestamp", created)

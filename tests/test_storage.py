@@ -15,9 +15,10 @@ from viewlake.model import queries as model
 from viewlake.plans.landing import land_archive, land_page_files
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
-from viewlake.sources.merge import merge_into
+from viewlake.sources.merge import Merge, merge_into
 from viewlake.sources.pages import inspect_pages, pack_pages
-from viewlake.sources.scratch import materialize, scratch_folder
+from viewlake.sources.pieces import Pieces
+from viewlake.sources.scratch import materialize, scratch_folder, short_lived_folder
 from viewlake.sources.tables import MissingTableError, Table, TableStore
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 6, day) for day in (1, 2, 3))
@@ -36,12 +37,6 @@ def things(spark):
     return lambda *rows: frame(spark, "key string, run date, value int", rows)
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_merge_path(request, monkeypatch):
-    if request.param == "shuffle":
-        monkeypatch.setattr("viewlake.sources.merge.BROADCAST_ROW_LIMIT", -1)
-
-
 def published(store: TableStore, rows, table: Table = THINGS) -> None:
     merge_into(store, table, rows)
     store.publish()
@@ -59,7 +54,7 @@ def test_tables_appear_together_and_only_when_published(opened, things):
     assert opened().notes == {"reason": "test"}
 
 
-def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things, either_merge_path):
+def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things, either_sieve):
     published(opened(), things(("old", MONDAY, 1), ("again", TUESDAY, 1)))
     untouched = opened().read(THINGS, [MONDAY]).inputFiles()
     published(opened(), things(("again", WEDNESDAY, 2), ("new", WEDNESDAY, 2)))
@@ -71,27 +66,58 @@ def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(opened, things,
     assert not set(changes.inputFiles()) & set(untouched)
 
 
-def test_a_merge_widens_the_table_also_where_it_rewrites_nothing(spark, opened, things, either_merge_path):
+def test_rows_that_pass_the_sieve_by_chance_get_no_partition_rewritten(opened, things, either_sieve):
+    published(opened(), things(*((f"old-{number}", MONDAY, 1) for number in range(300))))
+    untouched = opened().read(THINGS).inputFiles()
+    published(opened(), things(*((f"new-{number}", TUESDAY, 1) for number in range(300))))
+    assert opened().read(THINGS, [MONDAY]).inputFiles() == untouched
+    assert opened().read(THINGS).count() == 600
+
+
+def test_only_copies_that_win_with_other_values_are_changes(opened, things, either_sieve):
+    published(opened(), things(("repeated", MONDAY, 1), ("corrected", MONDAY, 1), ("stale", WEDNESDAY, 1)))
+    batch = things(("repeated", TUESDAY, 1), ("corrected", TUESDAY, 2), ("stale", TUESDAY, 2), ("new", TUESDAY, None))
+    changes = Merge(opened(), THINGS, batch).changes(["key", "value"])
+    assert rows_of(changes) == [("corrected", 1), ("corrected", 2), ("new", None)]
+
+
+@pytest.mark.parametrize("table", [Table("monthly", partition_by="run", monthly=True), OTHERS], ids=lambda t: t.name)
+def test_refreshing_the_changed_pieces_equals_computing_everything(opened, things, either_sieve, table):
+    days = (None, date(2026, 5, 31), MONDAY, TUESDAY)
+    before = {(key, day): 1 for key in (None, *map(str, range(40))) for day in days}
+    changed = [(key, day) for key in (None, *map(str, range(30, 50))) for day in (None, MONDAY)]
+    after = before | dict.fromkeys(changed, 2)
+    del after["35", MONDAY]
+    source = things(*((*place, value) for place, value in after.items()))
+    store = opened()
+    store.write(table, things(*((*place, value) for place, value in before.items())))
+    for listed in (changed, []):
+        pieces = Pieces(things(*((*place, 0) for place in listed)).drop("value"), table.partition_by)
+        pieces.replace(store, table, pieces.select(source))
+        assert_same_rows(store.read(table), source)
+
+
+def test_a_merge_widens_the_table_also_where_it_rewrites_nothing(spark, opened, things, either_sieve):
     published(opened(), things(("old", MONDAY, 1)))
     published(opened(), frame(spark, "note string, key string, run date", [("hi", "new", TUESDAY)]))
     assert rows_of(opened().read(THINGS)) == [("new", TUESDAY, None, "hi"), ("old", MONDAY, 1, None)]
 
 
 @pytest.mark.parametrize("table", [THINGS, Table("flat", ("key",), ("run",))], ids=["partitioned", "flat"])
-def test_a_merge_keeps_bystanders_and_newer_rows_even_when_the_batch_is_empty(opened, things, either_merge_path, table):
+def test_a_merge_keeps_bystanders_and_newer_rows_even_when_the_batch_is_empty(opened, things, either_sieve, table):
     published(opened(), things(("bystander", TUESDAY, 1), ("newer", TUESDAY, 1), ("tied", TUESDAY, 9)), table)
     published(opened(), things(("newer", MONDAY, 2), ("tied", TUESDAY, 2), ("tied", TUESDAY, 3)), table)
     published(opened(), things(), table)
     assert rows_of(opened().read(table)) == [("bystander", TUESDAY, 1), ("newer", TUESDAY, 1), ("tied", TUESDAY, 3)]
 
 
-def test_keys_match_across_integer_widths(spark, opened, either_merge_path):
+def test_keys_match_across_integer_widths(spark, opened, either_sieve):
     published(opened(), frame(spark, "key int, run date", [(7, MONDAY)]))
     published(opened(), frame(spark, "key bigint, run date", [(7, TUESDAY)]))
     assert rows_of(opened().read(THINGS)) == [(7, TUESDAY)]
 
 
-def test_monthly_partitions_keep_rows_without_a_date(opened, things, either_merge_path):
+def test_monthly_partitions_keep_rows_without_a_date(opened, things, either_sieve):
     table = Table("monthly", ("key", "run"), partition_by="run", monthly=True)
     published(opened(), things(("a", None, 1), ("a", MONDAY, 1), ("a", date(2026, 5, 31), 1)), table)
     published(opened(), things(("a", None, 0), ("a", TUESDAY, 2)), table)
@@ -138,6 +164,7 @@ def test_unused_folders_are_those_that_no_kept_version_reads(opened, things):
     published(opened(), things(("again", WEDNESDAY, 2)))
     assert opened().unused_folders(keep_versions=2) == []
     assert [Path(folder).name for folder in opened().unused_folders(keep_versions=1)] == [f"run={TUESDAY}"]
+    assert opened().unused_folders(keep_versions=1, pinned=[1]) == []
 
 
 def test_every_feed_comes_back_unchanged_from_its_pages(spark, lake, awkward_archive):
@@ -212,6 +239,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_short_lived_folder_is_gone_after_its_block(spark):
+    with short_lived_folder(spark, "test") as folder:
+        assert materialize(spark.range(3), "numbers", folder).count() == 3
+        assert Path(folder).exists()
+    assert not Path(folder).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -20,8 +20,8 @@ from viewlake.layers import Layers
 from viewlake.learning import queries as learning_queries
 from viewlake.model import queries as model_queries
 from viewlake.model import silver
-from viewlake.plans import incremental, landing
-from viewlake.plans.gold_stage import ReconciliationError, run_gold
+from viewlake.plans import export, incremental, landing
+from viewlake.plans.gold_stage import ReconciliationError, run_gold, write_model
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
 from viewlake.plans.silver_stage import MissingFeedError, run_silver
@@ -30,7 +30,7 @@ from viewlake.reports import queries as report_queries
 from viewlake.session import build_session
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
-from viewlake.sources.tables import MissingTableError
+from viewlake.sources.tables import MissingTableError, TableStore
 from viewlake.streaming import summaries
 from viewlake.streaming.jobs import DefectCountJob, MergeJob, StreamJob
 from viewlake.streaming.replay import record_stream
@@ -87,7 +87,8 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one day end to end: ingest, silver, gold."""
-    print(json.dumps(refresh(Lake(spark, args.lake), *_pull(spark, args), args.full_rebuild, not args.no_resume)))
+    choices = {"full_rebuild": args.full_rebuild, "resume": not args.no_resume, "incremental": args.incremental}
+    print(json.dumps(refresh(Lake(spark, args.lake), *_pull(spark, args), **choices)))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,12 +102,30 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild, reconcile and publish gold, or only catch up its media-day fact."""
+    """Rebuild or update gold, reconcile and publish it; or only catch up its media-day fact."""
     lake = Lake(spark, args.lake)
     if args.catch_up:
         print(json.dumps(dict(incremental.catch_up_media_daily(lake).groupBy("change").count().collect())))
     else:
-        print(json.dumps(run_gold(lake, args.run_date)))
+        print(json.dumps(run_gold(lake, args.run_date, incremental.update_model if args.incremental else write_model)))
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the stages of the last runs ended, one JSON line each."""
+    for summary in Lake(spark, args.lake).recent_logs(args.runs):
+        print(json.dumps(summary))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the star schema, or the tables behind a dashboard, as plain Parquet for other tools."""
+    if args.what == "gold" and (args.start or args.end):
+        raise UsageError("only the dashboard takes a period")
+    layers = Layers.open(spark, args.folder)
+    if args.what == "gold":
+        tables = export.gold_tables(layers)
+    else:
+        tables = export.dashboard_tables(layers, args.start, args.end)
+    print(json.dumps(list(export.export(tables, args.output))))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,7 +179,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of superseded data, which can be cleared away while no job runs."""
-    for folder in Lake(spark, args.lake).unused_folders(args.keep_versions):
+    lake = Lake(spark, args.folder)
+    for folder in (lake if lake.exists() else TableStore(spark, args.folder)).unused_folders(args.keep_versions):
         print(folder)
 
 
@@ -204,9 +224,23 @@ def build_parser() -> argparse.ArgumentParser:
     daily = command("refresh", _refresh, _add_run_arguments, _add_pull_arguments)
     daily.add_argument("--full-rebuild", action="store_true", help="rebuild silver from all landed pages")
     daily.add_argument("--no-resume", action="store_true", help="fetch again even after an interrupted run")
+    daily.add_argument("--incremental", action="store_true", help="update gold instead of rebuilding it")
     command("ingest", _ingest, _add_run_arguments, _add_pull_arguments)
     command("silver", _silver, _add_run_arguments).add_argument("--full-rebuild", action="store_true")
-    command("gold", _gold, _add_run_arguments).add_argument("--catch-up", action="store_true")
+    extent = command("gold", _gold, _add_run_arguments).add_mutually_exclusive_group()
+    extent.add_argument("--incremental", action="store_true", help="compute only what silver has changed")
+    extent.add_argument("--catch-up", action="store_true", help="the same, but for the media-day fact alone")
+
+    status = command("status", _status)
+    status.add_argument("lake")
+    status.add_argument("--runs", type=int, default=7, help="how many run dates to show")
+
+    exporting = command("export", _export)
+    exporting.add_argument("what", choices=("gold", "dashboard"))
+    exporting.add_argument("folder", help="a lake or an archive")
+    exporting.add_argument("output", help="a new folder")
+    for day in ("--start", "--end"):
+        exporting.add_argument(day, type=date.fromisoformat)
 
     importing = command("import", _import)
     importing.add_argument("lake")
@@ -233,7 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--media-from", help="the lake or archive that has the tracked media")
 
     unused = command("unused", _unused)
-    unused.add_argument("lake")
+    unused.add_argument("folder", help="a lake, or the folder of a streaming job")
     unused.add_argument("--keep-versions", type=int, default=2)
     return parser
 

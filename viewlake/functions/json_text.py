@@ -4,6 +4,8 @@ Syntax is strict: a body is one well-formed JSON value or it holds nothing. Type
 quoted number is a number, and a field of the wrong type is null without harming its record.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,11 @@ _TEXT = T.StringType()
 _LEAF_PARSERS = {T.LongType(): parse_count, T.DoubleType(): parse_number, T.BooleanType(): parse_flag}
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, but with the value computed once and not once per mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _parse(body: Column, shape: T.DataType) -> Column:
     """The body as ``shape``; null on any syntax error or mismatch.
 
@@ -27,13 +34,12 @@ def _parse(body: Column, shape: T.DataType) -> Column:
     """
     wrapper = T.StructType().add("value", shape).add("closed", "boolean").add("problem", _TEXT)
     wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}'))
-    # The one-element list names the parsed value, so that it is computed once and not per mention.
-    checked = F.transform(
-        F.array(F.from_json(wrapped, wrapper, _STRICT)),
+    checked = _let(
+        F.from_json(wrapped, wrapper, _STRICT),
         lambda parsed: F.when(parsed["closed"] & parsed["problem"].isNull(), parsed["value"]),
     )
     # A mismatch costs the parser an exception, so the plainly wrong shape is turned away first.
-    return F.when(body.rlike(r"^\s*\[" if isinstance(shape, T.ArrayType) else r"^\s*\{"), checked[0])
+    return F.when(body.rlike(r"^\s*\[" if isinstance(shape, T.ArrayType) else r"^\s*\{"), checked)
 
 
 def _with_text_leaves(declared: T.DataType) -> T.DataType:
@@ -99,9 +105,13 @@ def array_records(body: Column, declared: T.StructType) -> Column:
     )
 
 
-def object_records(body: Column, declared: T.StructType) -> Column:
-    """A JSON object as a list of one struct of text; null if the body is not an object."""
-    return F.when(is_object(body), F.array(F.from_json(body, _with_text_leaves(declared))))
+def object_record(body: Column, declared: T.StructType) -> Column:
+    """A JSON object as a typed struct; null if the body is not an object.
+
+    A tidy body is parsed straight into its types. Only one with a surprise in it goes by way of text.
+    """
+    loose = _let(F.from_json(body, _with_text_leaves(declared)), lambda record: typed(record, declared))
+    return F.coalesce(_parse(body, declared), F.when(is_object(body), loose))
 
 
 def typed(value: Column, declared: T.DataType) -> Column:

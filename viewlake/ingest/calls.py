@@ -20,6 +20,11 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(OK)
 
 
+def is_full_page() -> Column:
+    """Whether a call brought so many records that its list goes on. Never null."""
+    return F.coalesce(succeeded() & (json_text.array_length(F.col("body")) >= feeds.PAGE_SIZE), F.lit(False))
+
+
 def with_shapes(calls: DataFrame) -> DataFrame:
     """Add each body's ``length``, null unless it is an array, and whether it ``is_object``."""
     body = F.col("body")
@@ -36,10 +41,8 @@ def array_elements(calls: DataFrame, fields: StructType, *keep: str) -> DataFram
 
 def object_fields(calls: DataFrame, fields: StructType, *keep: str) -> DataFrame:
     """One row per call: whether an object was ``found``, and its typed fields if so."""
-    record = F.when(succeeded(), F.get(json_text.object_records(F.col("body"), fields), 0))
-    rows = calls.select(*keep, record.alias("record"))
-    found = F.col("record").isNotNull().alias("found")
-    return rows.select(*keep, found, *json_text.typed_fields(F.col("record"), fields))
+    rows = calls.select(*keep, F.when(succeeded(), json_text.object_record(F.col("body"), fields)).alias("record"))
+    return rows.select(*keep, F.col("record").isNotNull().alias("found"), "record.*")
 
 
 def creation_times(calls: DataFrame) -> DataFrame:

@@ -76,14 +76,14 @@ class HttpWorker:
     backoff_seconds: tuple[int, ...]
     call_schema: pa.Schema
     page_size: int | None = None
-    max_pages: int = 0
+    last_page: int = 0
     _last_sent: float = field(default=0.0, init=False)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return self.as_batches(self.calls(request for batch in batches for request in batch.to_pylist()))
 
     def calls(self, requests: Iterable[dict]) -> Iterator[dict]:
-        """One call per request or, with a ``page_size``, one per page of its list."""
+        """One call per request or, with a ``page_size``, one per page of its list up to any ``last_page``."""
         secret = self.token()
         # The first request waits too, as the task that had this slot before may have just sent one.
         self._last_sent = self.clock.now()
@@ -107,7 +107,7 @@ class HttpWorker:
         return f"{self.base_url.rstrip('/')}/{path}{separator if query else ''}{urllib.parse.urlencode(query)}"
 
     def _has_next_page(self, call: dict) -> bool:
-        if not self.page_size or call["status"] != http.client.OK or call["page"] == self.max_pages:
+        if not self.page_size or call["status"] != http.client.OK or call["page"] == self.last_page:
             return False
         try:
             content = json.loads(call["body"] or "")

@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewlake.ingest import http_worker
+from viewlake.ingest.calls import is_full_page
 from viewlake.ingest.service import CALL_SCHEMA, REQUEST_SCHEMA, RetryPolicy
 from viewlake.sources.feeds import PAGE_SIZE
 from viewlake.sources.scratch import materialize, scratch_folder
@@ -17,16 +19,25 @@ from viewlake.sources.scratch import materialize, scratch_folder
 cloudpickle.register_pickle_by_value(http_worker)
 
 
+def _calls_in(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CALL_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+
+def _queued(requests: DataFrame) -> DataFrame:
+    return materialize(requests.select(*REQUEST_SCHEMA.names), "requests")
+
+
 @dataclass(frozen=True)
 class LiveService:
     """A service reached over HTTP.
 
-    The rate limit applies to the whole account. Requests are dealt to ``connections`` tasks, and
-    each task keeps to an equal share of the limit, retries included, so the tasks need not talk to
-    each other. Keep speculative execution off, as it would add tasks.
+    The rate limit applies to the whole account. Requests are dealt to at most ``connections`` tasks,
+    and each task keeps to an equal share of the limit, retries included, so the tasks need not talk
+    to each other. Keep speculative execution off, as it would add tasks.
 
     Requests are made right away, in waves whose answers are written to scratch space. A lost
-    executor therefore repeats minutes of calls rather than hours, and reading the result none.
+    executor therefore repeats minutes of calls rather than hours, and reading the result none. Only
+    one wave is under way at a time, whichever threads ask.
 
     Attributes:
         base_url: The address below which the endpoints lie.
@@ -43,15 +54,30 @@ class LiveService:
     retry: RetryPolicy = RetryPolicy()
     transport: http_worker.Transport = http_worker.send
     clock: http_worker.Clock = http_worker.Clock()
+    _turn: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def fetch(self, requests: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-        return self._run(requests, self.worker())
+        spark, waiting = requests.sparkSession, _queued(requests)
+        folder = scratch_folder(spark, "answers")
+        self._call(waiting, waiting.count(), folder)
+        return _calls_in(spark, folder)
 
     def walk(self, requests: DataFrame, feeds: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
-        return self._run(requests, self.worker(PAGE_SIZE, max_pages))
+        """Lists are walked in legs of about a wave, so a very long one is not lost with its executor.
+
+        As the short lists end, those that are left get longer legs and a larger share of the rate limit.
+        """
+        spark, waiting, reached = requests.sparkSession, _queued(requests), 0
+        folder = scratch_folder(spark, "answers")
+        while reached < (max_pages or math.inf) and (lists := waiting.count()):
+            reached = min(reached + max(self.requests_per_wave // lists, 1), max_pages or math.inf)
+            self._call(waiting, lists, f"{folder}/{reached}", PAGE_SIZE, reached)
+            unfinished = _calls_in(spark, f"{folder}/{reached}").filter((F.col("page") == reached) & is_full_page())
+            waiting = _queued(unfinished.withColumn("page", F.col("page") + 1))
+        return _calls_in(spark, folder)
 
-    def worker(self, page_size: int | None = None, max_pages: int = 0) -> http_worker.HttpWorker:
-        """What each task runs."""
+    def worker(self, page_size: int | None = None, last_page: int = 0) -> http_worker.HttpWorker:
+        """What each of the ``connections`` tasks runs."""
         return http_worker.HttpWorker(
             base_url=self.base_url,
             token=self.token,
@@ -63,15 +89,14 @@ class LiveService:
             backoff_seconds=self.retry.backoff_seconds,
             call_schema=to_arrow_schema(CALL_SCHEMA),
             page_size=page_size,
-            max_pages=max_pages,
+            last_page=last_page,
         )
 
-    def _run(self, requests: DataFrame, worker: http_worker.HttpWorker) -> DataFrame:
-        spark, waiting = requests.sparkSession, materialize(requests.select(*REQUEST_SCHEMA.names), "requests")
-        folder = scratch_folder(spark, "answers")
-        waves = max(math.ceil(waiting.count() / self.requests_per_wave), 1)
+    def _call(self, waiting: DataFrame, size: int, folder: str, page_size: int | None = None, last_page: int = 0):
+        """Make ``size`` waiting requests, writing each wave's calls below the folder."""
+        tasks, waves = min(self.connections, size), math.ceil(size / self.requests_per_wave)
+        worker = replace(self, connections=tasks).worker(page_size, last_page)
         for wave in range(waves):
-            due = waiting.filter(F.pmod(F.xxhash64("resource"), F.lit(waves)) == wave)
-            dealt = due.repartition(self.connections, "feed", "resource", "page")
-            dealt.mapInArrow(worker.answer, CALL_SCHEMA).write.parquet(f"{folder}/{wave}")
-        return spark.read.schema(CALL_SCHEMA).parquet(folder, recursiveFileLookup=True)
+            due = waiting.filter(F.pmod(F.xxhash64("resource"), F.lit(waves)) == wave).repartition(tasks)
+            with self._turn:
+                due.mapInArrow(worker.answer, CALL_SCHEMA).write.parquet(f"{folder}/{wave}")

@@ -7,12 +7,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions.json_text import array_length
+from viewlake.ingest.calls import is_full_page
 from viewlake.ingest.service import CALL_SCHEMA, OK, RetryPolicy
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.sequences import top_per_group
 from viewlake.session import union_all
-from viewlake.sources.feeds import PAGE_SIZE
 
 _WALK = ["feed", "resource"]
 _REQUEST = [*_WALK, "page"]
@@ -91,9 +90,7 @@ class RecordedService:
 
         That page is page 1 or follows a full one, so each recorded page nominates one of the two.
         """
-        full = F.coalesce((F.col("status") == OK) & (array_length(F.col("body")) >= PAGE_SIZE), F.lit(False))
-        if max_pages:
-            full &= F.col("page") < max_pages
+        full = is_full_page() & (F.col("page") < max_pages) if max_pages else is_full_page()
         itself = F.struct("page", "full", F.lit(True).alias("recorded"))
         nominee = F.struct(
             F.when(F.col("full"), F.col("page") + 1).otherwise(1).alias("page"),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ from viewlake.sources.run_log import RunLog
 from viewlake.sources.scratch import scratch_folder
 from viewlake.sources.tables import TableStore
 
+# The note on gold that says, per table, which version of silver it reflects.
+BUILT_FROM = "built_from"
+
 
 @dataclass
 class Lake:
@@ -43,7 +47,22 @@ class Lake:
     def log(self, stage: str, run_date: date) -> RunLog:
         return RunLog(self.spark, f"{self.root}/logs", stage, run_date)
 
+    def recent_logs(self, runs: int) -> list[dict]:
+        """The summaries of all stages of the last few run dates, in the order in which they started."""
+        stages = files.list_names(self.spark, f"{self.root}/logs")
+        logged = [(stage, day) for stage in stages for day in files.list_names(self.spark, f"{self.root}/logs/{stage}")]
+        recent = sorted({day for _, day in logged}, reverse=True)[:runs]
+        summaries = [self.log(stage, date.fromisoformat(day)).summary for stage, day in logged if day in recent]
+        return sorted(filter(None, summaries), key=itemgetter("started_at"))
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders of superseded data. The jobs never delete, so clearing these is left to the operator."""
-        stores = [TableStore(self.spark, f"{self.root}/{part}") for part in ("bronze", "silver", "gold")]
-        return [folder for store in stores for folder in store.unused_folders(keep_versions)]
+        """The folders of superseded data. The jobs never delete, so clearing these is left to the operator.
+
+        The versions of silver that gold was built from stay in use, as the next update compares with them.
+        """
+        bronze, silver, gold = TableStore(self.spark, f"{self.root}/bronze"), self.silver(), self.gold()
+        return [
+            *bronze.unused_folders(keep_versions),
+            *silver.unused_folders(keep_versions, pinned=gold.notes.get(BUILT_FROM, {}).values()),
+            *gold.unused_folders(keep_versions),
+        ]

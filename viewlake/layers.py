@@ -25,21 +25,20 @@ class RecordSource(Protocol):
 
 @dataclass(frozen=True)
 class Layers:
-    """Reads a table from its layer's store if it is there, and otherwise derives it from the layer below."""
+    """Reads each layer from its store or, if it has none, derives it from the layer below.
+
+    A table that a store lacks is an error, so a lake's readers never get a model that skipped its checks.
+    """
 
     bronze: RecordSource
     silver_store: TableStore | None = None
     gold_store: TableStore | None = None
-    # Off for a lake's readers, who must never be served a model that has not passed its checks.
-    may_derive_gold: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Layers":
         """The published layers of a lake, or the layers that follow from an archive of raw tables."""
         lake = Lake(spark, folder)
-        if lake.exists():
-            return cls(lake.bronze(), lake.silver(), lake.gold(), may_derive_gold=False)
-        return cls(Archive(spark, folder))
+        return cls(lake.bronze(), lake.silver(), lake.gold()) if lake.exists() else cls(Archive(spark, folder))
 
     def raw(self, feed: Feed) -> DataFrame:
         return self.bronze.records(feed)
@@ -59,7 +58,7 @@ class Layers:
 
     def gold(self, table: Table) -> DataFrame:
         """A gold table."""
-        return self.gold_store.read(table) if self._is_stored(table) else self._derive_gold(table)
+        return self.gold_store.read(table) if self.gold_store is not None else self._derive_gold(table)
 
     def media(self, *columns: str) -> DataFrame:
         """The tracked media, with some of their newest metadata."""
@@ -80,19 +79,19 @@ class Layers:
 
     def media_days(self) -> DataFrame:
         """The reported counters of ``fact_media_daily``."""
-        if self._is_stored(gold.FACT_MEDIA_DAILY):
+        if self.gold_store is not None:
             return self.gold(gold.FACT_MEDIA_DAILY)
         return self.silver(silver.DAILY_STATS)
 
     def visitor_days(self) -> DataFrame:
         """The event-based columns of ``fact_media_engagement``."""
-        if self._is_stored(gold.FACT_MEDIA_ENGAGEMENT):
+        if self.gold_store is not None:
             return self.gold(gold.FACT_MEDIA_ENGAGEMENT).drop("date_key", "play_rate")
         return gold.visitor_days(self.plays("received_at", "percent_viewed", "duration_seconds"))
 
     def viewers(self, *attributes: str) -> DataFrame:
         """The play count and some location or device columns of ``dim_visitor``."""
-        if self._is_stored(gold.DIM_VISITOR):
+        if self.gold_store is not None:
             return self.gold(gold.DIM_VISITOR).select("visitor_id", *attributes, "tracked_event_count")
         return gold.visitor_whereabouts(self.plays("event_key", "received_at", *attributes), attributes)
 
@@ -102,9 +101,6 @@ class Layers:
             self.gold(table).createOrReplaceTempView(table.name)
         return [table.name for table in gold.TABLES]
 
-    def _is_stored(self, table: Table) -> bool:
-        return not self.may_derive_gold or (self.gold_store is not None and table in self.gold_store)
-
     def _derive_gold(self, table: Table) -> DataFrame:
         match table:
             case gold.DIM_MEDIA:

@@ -1,5 +1,9 @@
-"""Exporting everything that a dashboard shows, so that its host needs neither Spark nor the lake."""
+"""Handing results to tools that know nothing of the lake, as plain Parquet folders.
 
+An export comes from one version of gold and goes to a new folder, so its tables agree with each other.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -12,9 +16,14 @@ from viewlake.reports import audience, curves, performance, periods
 from viewlake.session import concurrently
 
 
+def gold_tables(layers: Layers) -> dict[str, DataFrame]:
+    """The star schema, for a warehouse or SQL service that reads folders of files."""
+    return {table.name: layers.gold(table) for table in gold.TABLES}
+
+
 def dashboard_tables(layers: Layers, start: date | None = None, end: date | None = None) -> dict[str, DataFrame]:
-    """The tables behind five pages, named ``page/table``. None has a row per visitor."""
-    media, viewers = layers.media("title", "duration_seconds"), layers.gold(gold.DIM_VISITOR)
+    """The tables behind five dashboard pages, named ``page/table``. None has a row per visitor."""
+    media, viewers = layers.media("title", "duration_seconds"), layers.viewers("country", "platform", "is_mobile")
     daily, cumulative = layers.gold(gold.FACT_MEDIA_DAILY), layers.gold(gold.FACT_MEDIA_CUMULATIVE)
     period, visitor_days = periods.in_period(daily, start, end), layers.visitor_days()
     latest_curves = periods.latest_snapshot(layers.gold(gold.FACT_ENGAGEMENT_CURVE))
@@ -33,8 +42,8 @@ def dashboard_tables(layers: Layers, start: date | None = None, end: date | None
     }
 
 
-def export_dashboard(layers: Layers, into: str, start: date | None = None, end: date | None = None) -> list[str]:
-    """Write the tables, all from one version of gold, as plain Parquet below a new folder; return their names."""
-    tables = dashboard_tables(layers, start, end)
-    writes = {name: partial(rows.write.parquet, f"{into}/{name}") for name, rows in tables.items()}
-    return list(concurrently(layers.media().sparkSession, writes))
+def export(tables: Mapping[str, DataFrame], into: str) -> dict[str, DataFrame]:
+    """Write each table to a new subfolder of its name, and return the written copies."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, {name: partial(rows.write.parquet, f"{into}/{name}") for name, rows in tables.items()})
+    return {name: spark.read.schema(rows.schema).parquet(f"{into}/{name}") for name, rows in tables.items()}

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from viewlake.lake import Lake
+from viewlake.lake import BUILT_FROM, Lake
 from viewlake.layers import Layers
-from viewlake.model import gold
+from viewlake.model import gold, silver
 from viewlake.quality import reconcile
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
+from viewlake.sources.pieces import Everything, Extent
 from viewlake.sources.tables import Table, TableStore
 
 STAGE = "gold"
@@ -23,13 +24,13 @@ class ReconciliationError(RuntimeError):
 
 def silver_version_of(store: TableStore, table: Table) -> int:
     """The version of silver that a published gold table was built from; 0 if there is none."""
-    return store.notes.get("built_from", {}).get(table.name, 0)
+    return store.notes.get(BUILT_FROM, {}).get(table.name, 0)
 
 
 def publish_built(store: TableStore, tables: tuple[Table, ...], silver_version: int) -> None:
     """Publish, noting the version of silver that these tables now reflect."""
     versions = {table.name: silver_version for table in tables}
-    store.publish(built_from=store.notes.get("built_from", {}) | versions)
+    store.publish(**{BUILT_FROM: store.notes.get(BUILT_FROM, {}) | versions})
 
 
 def gold_figures(store: TableStore) -> DataFrame:
@@ -38,35 +39,48 @@ def gold_figures(store: TableStore) -> DataFrame:
     return reconcile.gold_figures(*map(store.read, checked))
 
 
-def write_model(layers: Layers) -> None:
-    """Bring all seven tables of the gold store up to the silver store, without publishing them.
+def plays_within(layers: Layers, extent: Extent) -> DataFrame:
+    """The plays of some days, media or visitors, each with its media's duration."""
+    events = gold.with_gold_keys(gold.serving_columns(layers.silver(silver.EVENTS)))
+    return gold.tracked_plays(extent.select(events), layers.media("duration_seconds"))
 
-    Whatever depends on plays is rebuilt, because one changed duration or newly tracked media alters
-    all of history; each of these tables builds on those written before it. Old snapshots do not
-    change, so of the two snapshot facts only the dates that silver has rewritten are copied.
-    """
-    source, store = layers.silver_store, layers.gold_store
-    copied_from = {fact: source.as_of(silver_version_of(store, fact)) for fact in gold.SNAPSHOT_SOURCES}
-    store.clear(keep=gold.SNAPSHOT_SOURCES)
 
-    def rebuild(table: Table) -> None:
-        store.write(table, layers.gold(table))
+def _write_daily_facts(layers: Layers, extent: Extent) -> None:
+    """The media-day fact takes its audience from the visitor-days just written, not from the events again."""
+    store, media_days = layers.gold_store, extent.select(layers.silver(silver.DAILY_STATS))
+    visitor_days = gold.visitor_days(plays_within(layers, extent))
+    extent.replace(store, gold.FACT_MEDIA_ENGAGEMENT, gold.fact_media_engagement(visitor_days, media_days))
+    audience = gold.audience_of_visitor_days(extent.select(layers.visitor_days()))
+    extent.replace(store, gold.FACT_MEDIA_DAILY, gold.fact_media_daily(media_days, audience))
+
+
+def _write_visitors(layers: Layers, extent: Extent) -> None:
+    profiles = extent.select(gold.with_gold_keys(layers.silver(silver.VISITORS)))
+    extent.replace(layers.gold_store, gold.DIM_VISITOR, gold.dim_visitor(plays_within(layers, extent), profiles))
+
 
-    def copy_snapshots(fact: Table) -> None:
-        days = source.rewritten_since(copied_from[fact], gold.SNAPSHOT_SOURCES[fact])
-        store.write(fact, gold.snapshot_fact(source.read(gold.SNAPSHOT_SOURCES[fact], days)), days)
+def _copy_snapshots(layers: Layers, fact: Table) -> None:
+    """Old snapshots do not change, so only the dates that silver has rewritten are copied."""
+    source, store, table = layers.silver_store, layers.gold_store, gold.SNAPSHOT_SOURCES[fact]
+    days = source.rewritten_since(source.as_of(silver_version_of(store, fact)), table)
+    store.write(fact, gold.snapshot_fact(source.read(table, days)), replacing=days)
 
-    def daily_facts() -> None:
-        rebuild(gold.FACT_MEDIA_ENGAGEMENT)
-        audience = gold.audience_of_visitor_days(layers.visitor_days())
-        store.write(gold.FACT_MEDIA_DAILY, gold.fact_media_daily(layers.media_days(), audience))
+
+def write_model(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:
+    """Bring all seven tables of the gold store up to the silver store, without publishing them.
+
+    The tables that are made from plays are rebuilt whole, unless the extents say otherwise.
+    """
+    store = layers.gold_store
 
     def tables_of_plays() -> None:
-        rebuild(gold.DIM_MEDIA)
-        concurrently(store.spark, {"facts": daily_facts, "visitors": partial(rebuild, gold.DIM_VISITOR)})
+        store.write(gold.DIM_MEDIA, gold.dim_media(layers.silver(silver.MEDIA)))
+        facts, dimension = partial(_write_daily_facts, layers, media_days), partial(_write_visitors, layers, visitors)
+        concurrently(store.spark, {"facts": facts, "visitors": dimension})
 
-    snapshots = {fact.name: partial(copy_snapshots, fact) for fact in gold.SNAPSHOT_SOURCES}
-    concurrently(store.spark, {"plays": tables_of_plays, "calendar": partial(rebuild, gold.DIM_DATE), **snapshots})
+    calendar = partial(store.write, gold.DIM_DATE, layers.silver(silver.CALENDAR))
+    snapshots = {fact.name: partial(_copy_snapshots, layers, fact) for fact in gold.SNAPSHOT_SOURCES}
+    concurrently(store.spark, {"plays": tables_of_plays, "calendar": calendar, **snapshots})
 
 
 def run_gold(lake: Lake, run_date: date, build: Callable[[Layers], None] = write_model) -> dict[str, int]:

@@ -2,9 +2,8 @@
 
 from contextlib import suppress
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.ingest.recorded import RecordedService
@@ -12,7 +11,7 @@ from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
-from viewlake.plans import gold_stage, incremental, ingest_stage
+from viewlake.plans import export, gold_stage, incremental, ingest_stage
 from viewlake.plans.landing import land_archive, restore_cursors
 from viewlake.plans.refresh import refresh
 from viewlake.plans.silver_stage import import_silver, run_silver
@@ -21,8 +20,8 @@ from viewlake.quality.reconcile import CHECK_SCHEMA
 from viewlake.session import concurrently, small_frame, union_all
 from viewlake.sources import feeds
 from viewlake.sources.archive import DEFAULT_RECORDING_DATE, Archive
-from viewlake.sources.merge import merge_into
 from viewlake.sources.run_log import SUCCEEDED
+from viewlake.sources.scratch import scratch_folder
 
 
 def recorded_run(archive: Archive) -> tuple[RecordedService, DataFrame]:
@@ -33,7 +32,7 @@ def recorded_run(archive: Archive) -> tuple[RecordedService, DataFrame]:
 
 def restore_lake(lake: Lake, archive: Archive) -> None:
     """Put the lake's silver tables and cursors into the state that preceded the recorded run."""
-    steps = {"silver": lambda: import_silver(lake, archive.records), "cursors": lambda: restore_cursors(lake, archive)}
+    steps = {"silver": lambda: import_silver(lake, archive), "cursors": lambda: restore_cursors(lake, archive)}
     concurrently(lake.spark, steps)
 
 
@@ -58,9 +57,9 @@ def _both_layers(lake: Lake) -> DataFrame:
 
 
 def modelled_lake(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> Lake:
-    """A temporary lake with the archive's records in silver and a gold model published from them."""
+    """A temporary lake with a gold model published from the archive. Its silver has only what gold reads."""
     lake = Lake.temporary(spark)
-    import_silver(lake, Archive(spark, folder).records)
+    import_silver(lake, Archive(spark, folder), gold.INPUTS)
     gold_stage.run_gold(lake, run_date)
     return lake
 
@@ -94,13 +93,9 @@ def silver_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the last archived run, landed as JSON pages, into a silver that holds all other runs."""
     archive, lake = Archive(spark, folder), Lake.temporary(spark)
     run_date = archive.last_ingest_date(feeds.MEDIA) or DEFAULT_RECORDING_DATE
-
-    def other_runs(feed: feeds.Feed) -> DataFrame:
-        return archive.records(feed).filter(F.col("ingest_date") != run_date)
-
     steps = {
-        "silver": lambda: import_silver(lake, other_runs),
-        "bronze": lambda: land_archive(lake, archive, ingest_date=run_date),
+        "silver": lambda: import_silver(lake, archive.without_run(run_date)),
+        "bronze": lambda: land_archive(lake, archive.only_run(run_date)),
     }
     concurrently(spark, steps)
     before = lake.silver()
@@ -116,9 +111,12 @@ def silver_full_rebuild(spark: SparkSession, folder: str, run_date: date = DEFAU
     return describe_tables(lake.silver(), silver.TABLES, "first_ingest_date", "last_ingest_date")
 
 
-def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+def gold_build(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Build, reconcile and publish the star schema from stored silver, and describe its tables."""
-    return describe_tables(modelled_lake(spark, folder).gold(), gold.TABLES, "media_count", "play_count")
+    lake = Lake.temporary(spark)
+    import_silver(lake, Archive(spark, folder))
+    gold_stage.run_gold(lake, run_date)
+    return describe_tables(lake.gold(), gold.TABLES, "media_count", "play_count")
 
 
 def gold_sql_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,24 +131,30 @@ def reconcile_silver_gold(spark: SparkSession, folder: str, run_date: date = DEF
     return small_frame(spark, log.summary["checks"], CHECK_SCHEMA)
 
 
-def _merge_fact_inputs(lake: Lake, archive: Archive, runs: Column) -> None:
-    """Merge some archived runs into silver, as far as the media-day fact depends on them."""
-    store = lake.silver()
-
-    def merge(table: silver.SilverTable) -> None:
-        copies = table.copies(archive.records(table.feed).filter(runs))
-        needed = table.deciding_columns(copies, incremental.INPUTS.get(table, copies.columns))
-        merge_into(store, table, copies.select(*needed))
-
-    concurrently(lake.spark, {table: partial(merge, table) for table in (silver.MEDIA, *incremental.INPUTS)})
-    store.publish()
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the tables behind the dashboard from a published model, and count the rows of each."""
+    layers = Layers.open(spark, modelled_lake(spark, folder).root)
+    written = export.export(export.dashboard_tables(layers), scratch_folder(spark, "dashboard"))
+    size = F.count("*").alias("row_count")
+    return union_all([rows.agg(F.lit(name).alias("table_name"), size) for name, rows in written.items()])
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The media-days that the last archived run adds to or changes in the stored media-day fact."""
     archive, lake = Archive(spark, folder), Lake.temporary(spark)
-    of_last_run = F.col("ingest_date").eqNullSafe(archive.last_ingest_date(feeds.DAILY_STATS))
-    _merge_fact_inputs(lake, archive, ~of_last_run)
+    last_run = archive.last_ingest_date(feeds.DAILY_STATS)
+    inputs = {silver.MEDIA: (), **incremental.INPUTS}
+    import_silver(lake, archive.without_run(last_run), inputs)
     incremental.rebuild_media_daily(lake)
-    _merge_fact_inputs(lake, archive, of_last_run)
+    import_silver(lake, archive.only_run(last_run), inputs)
     return incremental.catch_up_media_daily(lake)
+
+
+def gold_incremental_build(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
+    """Update a published model with the last archived run instead of rebuilding it, and describe its tables."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    last_run = archive.last_ingest_date(feeds.DAILY_STATS)
+    for runs in (archive.without_run(last_run), archive.only_run(last_run)):
+        import_silver(lake, runs, gold.INPUTS)
+        gold_stage.run_gold(lake, run_date, incremental.update_model)
+    return describe_tables(lake.gold(), gold.TABLES, "media_count", "play_count")

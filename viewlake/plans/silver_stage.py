@@ -1,6 +1,6 @@
 """The silver stage: type the landed pages and merge them into the stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
 from viewlake.lake import Lake
+from viewlake.layers import Layers
 from viewlake.model import silver
 from viewlake.model.calendar import calendar
 from viewlake.model.silver import SilverTable
 from viewlake.operators.latest import all_present, latest_per_key
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
-from viewlake.sources.feeds import Feed
+from viewlake.sources.archive import Archive
 from viewlake.sources.merge import merge_into
 from viewlake.sources.pages import LandingZone
 from viewlake.sources.scratch import materialize
@@ -96,14 +97,20 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[s
     return counts
 
 
-def import_silver(lake: Lake, records: Callable[[Feed], DataFrame]) -> None:
-    """Replace all silver tables straight from an archive's records, without landing them as pages first."""
+def import_silver(lake: Lake, archive: Archive, only: Mapping[SilverTable, Sequence[str]] | None = None) -> None:
+    """Merge an archive's records straight into silver, without landing them as pages first.
+
+    For a lake that serves a single job, ``only`` names the tables to fill, each with the columns that
+    the job reads or with none to keep them all.
+    """
     store = lake.silver()
 
-    def load(table: SilverTable) -> None:
-        raw = records(table.feed)
-        store.write(table, table.copies(raw) if table.is_snapshot else table.latest(raw))
+    def load(table: SilverTable, columns: Sequence[str]) -> None:
+        kept = list(dict.fromkeys([*table.keys, *columns, *table.recency])) if columns else []
+        merge_into(store, table, Layers(archive).silver(table, *kept), reduced=True)
 
-    concurrently(lake.spark, {table: partial(load, table) for table in silver.FEED_TABLES})
-    _write_calendar(store)
+    tables = only or dict.fromkeys(silver.FEED_TABLES, ())
+    concurrently(lake.spark, {table: partial(load, table, columns) for table, columns in tables.items()})
+    if all(table in store for table in silver.FEED_TABLES):
+        _write_calendar(store)
     store.publish()

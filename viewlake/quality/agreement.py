@@ -13,7 +13,8 @@ from viewlake.session import union_all
 def daily_vs_cumulative(media: DataFrame, media_days: DataFrame, cumulative: DataFrame, plays: DataFrame) -> DataFrame:
     """Per tracked media: summed daily counters and event plays next to the reported lifetime totals.
 
-    The daily feed omits sparse early days, so a small negative ``play_gap`` is to be expected.
+    ``plays`` has a ``play_count`` per row, as visitor-days do. The daily feed omits sparse early days,
+    so a small negative ``play_gap`` is to be expected.
     """
     daily = media_days.groupBy("media_id").agg(
         F.sum("load_count").alias("daily_loads"), F.sum("play_count").alias("daily_plays")
@@ -21,7 +22,7 @@ def daily_vs_cumulative(media: DataFrame, media_days: DataFrame, cumulative: Dat
     reported = latest_snapshot(cumulative).select(
         "media_id", F.col("load_count").alias("cumulative_loads"), F.col("play_count").alias("cumulative_plays")
     )
-    seen = plays.groupBy("media_id").agg(F.count("*").alias("event_plays"))
+    seen = plays.groupBy("media_id").agg(F.sum("play_count").alias("event_plays"))
     together = media.join(daily, "media_id", "left").join(reported, "media_id", "left").join(seen, "media_id", "left")
     return together.fillna(0, ["daily_loads", "daily_plays", "event_plays"]).select(
         "media_id",

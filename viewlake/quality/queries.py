@@ -81,8 +81,8 @@ def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
 def daily_vs_cumulative_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each media's summed daily counters and event plays against its reported lifetime totals."""
     layers = Layers.open(spark, folder)
-    cumulative = layers.gold(gold.FACT_MEDIA_CUMULATIVE)
-    return agreement.daily_vs_cumulative(layers.media("title"), layers.media_days(), cumulative, layers.plays())
+    cumulative, plays = layers.gold(gold.FACT_MEDIA_CUMULATIVE), layers.plays().withColumn("play_count", F.lit(1))
+    return agreement.daily_vs_cumulative(layers.media("title"), layers.media_days(), cumulative, plays)
 
 
 def watch_time_estimate_gap(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Besides one table per feed, it holds the cursors saved before the next run and a
 the service answered during that run.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,16 +23,24 @@ RESPONSES_SCHEMA = struct(
 WATERMARKS_SCHEMA = struct(feed=TEXT, media_id=TEXT, watermark=TEXT)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Archive:
     """Reads an archive's tables with declared schemas, so no job is spent on inferring them."""
 
     spark: SparkSession
     folder: str
+    runs: Column | None = None
 
     def records(self, feed: Feed) -> DataFrame:
-        """Every landed copy of the feed's records."""
-        return self._read(feed.archive_table, feed.raw_schema)
+        """Every landed copy of the feed's records, from the ``runs`` that meet a condition or from all."""
+        records = self._read(feed.archive_table, feed.raw_schema)
+        return records if self.runs is None else records.filter(self.runs)
+
+    def only_run(self, ingest_date: date | None) -> "Archive":
+        return replace(self, runs=F.col("ingest_date").eqNullSafe(ingest_date))
+
+    def without_run(self, ingest_date: date | None) -> "Archive":
+        return replace(self, runs=~F.col("ingest_date").eqNullSafe(ingest_date))
 
     def responses(self) -> DataFrame:
         """The service's answer to each attempt of each request."""

@@ -1,6 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that lasts until the block ends."""
+    folder = create_temporary_folder(spark, parent, prefix)
+    system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

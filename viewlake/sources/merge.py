@@ -1,46 +1,62 @@
 """Upserting a batch into a stored table while touching as little of the table as possible."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.latest import latest_per_key, upsert
+from viewlake.operators.latest import changed_rows, latest_per_key, upsert
+from viewlake.operators.sieve import KeySieve, key_hash
 from viewlake.session import union_all
 from viewlake.sources.tables import Table, TableStore
 
-# The largest batch whose key hashes, 8 bytes each, are sent to every executor.
-BROADCAST_ROW_LIMIT = 5_000_000
 
+class Merge:
+    """An upsert into an existing table by its keys, worked out but not yet written.
 
-def merge_into(
-    store: TableStore, table: Table, incoming: DataFrame, prefer_incoming: bool = True, reduced: bool = False
-) -> DataFrame:
-    """Upsert rows by the table's keys, and return the stored rows that they competed with.
+    Only the partitions that get rows or hold one of the batch's keys are rewritten. Within them, only
+    the rows that pass a sieve of those keys are shuffled; the others are copied straight across.
 
-    Only partitions that get rows or hold one of the batch's keys are rewritten. If the batch is
-    counted to be small, its keys are broadcast, and the other rows of those partitions are copied
-    without a shuffle. A larger batch is shuffled together with the partitions instead.
+    ``incoming`` is read more than once, so it should be cheap to compute. See ``upsert`` for which
+    row wins.
+    """
 
-    ``incoming`` is read more than once, so it should be cheap to compute. If it is ``reduced`` to one
-    row per key already, it starts a new table as it is. See ``upsert`` for which row wins.
+    def __init__(self, store: TableStore, table: Table, incoming: DataFrame, prefer_incoming: bool = True):
+        self._store, self._table = store, table
+        keys, arriving = incoming.select(*table.keys), table.partition_sizes(incoming)
+        sieve = KeySieve(keys, sum(arriving.values()))
+        self._partitions = arriving.keys() | self._partitions_holding(keys, sieve)
+        stored = store.read(table, self._partitions)
+        self._rivals, self._bystanders = sieve.passing(stored), sieve.held_back(stored)
+        self._winners = upsert(self._rivals, incoming, table.keys, table.recency, prefer_incoming)
+
+    def write(self) -> None:
+        """Write the merged partitions, to take effect when the store is published."""
+        self._store.write(self._table, union_all([self._bystanders, self._winners]), self._partitions)
+
+    def changes(self, columns: Sequence[str]) -> DataFrame:
+        """The values of ``columns`` that come or go. A copy that loses, or only repeats what is stored, has none."""
+        return changed_rows(self._rivals.select(*columns), self._winners.select(*columns))
+
+    def _partitions_holding(self, keys: DataFrame, sieve: KeySieve) -> set[date | None]:
+        """Where else the keys are stored, if a key can move from one partition to another."""
+        if self._table.partition_by in (None, *self._table.keys):
+            return set()
+        found = sieve.passing(self._store.read(self._table))
+        if not sieve.is_exact:
+            # A row that passed by chance must not get its whole partition rewritten.
+            hashed = key_hash(keys.schema)
+            found = found.join(keys.select(hashed.alias("_key")).distinct(), hashed == F.col("_key"), "left_semi")
+        return set(self._table.partition_sizes(found))
+
+
+def merge_into(store: TableStore, table: Table, incoming: DataFrame, reduced: bool = False) -> None:
+    """Upsert rows by the table's keys, starting the table if the store does not have it yet.
+
+    Rows that are ``reduced`` to one per key already start a new table as they are.
     """
-    if table not in store:
+    if table in store:
+        Merge(store, table, incoming).write()
+    else:
         store.write(table, incoming if reduced else latest_per_key(incoming, table.keys, table.recency))
-        return incoming.limit(0)
-
-    arriving = table.partition_sizes(incoming)
-    is_small = sum(arriving.values()) <= BROADCAST_ROW_LIMIT
-    # Hashes are narrow and match null keys too. A collision only makes one more row compete.
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in table.keys])
-    hashes = incoming.select(key_hash.alias("_arriving"))
-    hashes = F.broadcast(hashes) if is_small else hashes.distinct()
-
-    def matched(stored: DataFrame, how: str = "left_semi") -> DataFrame:
-        return stored.join(hashes, key_hash == F.col("_arriving"), how)
-
-    touched = set(arriving)
-    if table.partition_by not in (None, *table.keys):
-        touched |= set(table.partition_sizes(matched(store.read(table))))
-    stored = store.read(table, touched if table.partition_by else None)
-    merged = upsert(matched(stored) if is_small else stored, incoming, table.keys, table.recency, prefer_incoming)
-    store.write(table, union_all([matched(stored, "left_anti"), merged]) if is_small else merged, touched)
-    return matched(stored)

@@ -68,16 +68,22 @@ class LandingZone:
         return union_all([of_feed(feed) for feed in feeds])
 
 
-def _raw_columns(feed: Feed) -> list[Column]:
-    origin = [F.col("media_id").alias(feed.media_column)] if feed.media_column else []
-    return [*json_text.typed_fields(F.col("record"), feed.record), *origin, F.col("ingest_date")]
+def _origin(feed: Feed) -> list[Column]:
+    """Where a page landed, under the names of the feed's raw schema."""
+    asked_for = [F.col("media_id").alias(feed.media_column)] if feed.media_column else []
+    return [*asked_for, F.col("ingest_date")]
 
 
 def page_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """Parse pages with the feed's declared schema. A malformed or wrongly shaped page holds nothing."""
-    parse = json_text.array_records if feed.is_list else json_text.object_records
-    records = F.explode(parse(F.col("body"), feed.record)).alias("record")
-    return pages.select("ingest_date", "media_id", records).select(*_raw_columns(feed))
+    body = F.col("body")
+    if feed.is_list:
+        records = json_text.array_records(body, feed.record)
+        fields = json_text.typed_fields(F.col("record"), feed.record)
+    else:
+        records = F.array_compact(F.array(json_text.object_record(body, feed.record)))
+        fields = ["record.*"]
+    return pages.withColumn("record", F.explode(records)).select(*fields, *_origin(feed))
 
 
 def inspect_pages(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -87,13 +93,13 @@ def inspect_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     page gives one row of nulls that is marked ``corrupt``.
     """
     body = F.col("body")
-    found = F.coalesce(json_text.array_records(body, feed.record), json_text.object_records(body, feed.record))
+    enclosed = F.when(json_text.is_object(body), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     sound = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
-    records = F.explode(F.when(sound, F.col("records")).otherwise(F.array(F.lit(None)))).alias("record")
+    record = F.col("record")
     return (
-        pages.withColumn("records", found)
-        .select("ingest_date", "media_id", records)
-        .select(F.col("record").isNull().alias("corrupt"), *_raw_columns(feed))
+        pages.withColumn("records", json_text.array_records(enclosed, feed.record))
+        .withColumn("record", F.explode(F.when(sound, F.col("records")).otherwise(F.array(F.lit(None)))))
+        .select(record.isNull().alias("corrupt"), *json_text.typed_fields(record, feed.record), *_origin(feed))
     )
 
 

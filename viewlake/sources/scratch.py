@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.create_temporary_folder(spark, _shared_root(spark), f"viewlake-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into scratch Parquet and continue from there.
+def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A scratch folder that is gone when the block ends, for applications that run for months."""
+    return files.short_lived_folder(spark, _shared_root(spark), f"viewlake-{label}")
+
+
+def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Compute a frame once into Parquet, by default in a new scratch folder, and continue from there.
 
     This cuts the lineage durably, and later steps get column pruning and a measured size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = f"{folder or scratch_folder(spark, label)}/{label}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

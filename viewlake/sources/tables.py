@@ -67,8 +67,10 @@ class Table:
 
     def folders(self, partitions: Partitions) -> set[str]:
         """The folders that hold these days. An unpartitioned table is one folder with an empty name."""
+        if not self.partition_by:
+            return {""}
         firsts = (day.replace(day=1) if day and self.monthly else day for day in partitions)
-        return {f"{self._folder_column}={day or _NULL_FOLDER}" if self.partition_by else "" for day in firsts}
+        return {f"{self._folder_column}={day or _NULL_FOLDER}" for day in firsts}
 
     def partition_sizes(self, rows: DataFrame) -> dict[date | None, int]:
         """The partitions that the rows fall into, and how many fall into each."""
@@ -106,6 +108,13 @@ class TableStore:
         """The store as it was published under that number; 0 is the empty store."""
         return TableStore(self.spark, self.root, version)
 
+    def reopened(self) -> "TableStore":
+        """The store as last published, found by looking ahead from this version rather than by listing all."""
+        version = self.version
+        while files.exists(self.spark, self._version_file(version + 1)):
+            version += 1
+        return self.as_of(version)
+
     def has_data(self, table: Table, partitions: Partitions | None = None) -> bool:
         """Whether any of the named partitions, or any partition at all, has been written."""
         stored = self._writes(table).keys()
@@ -153,10 +162,9 @@ class TableStore:
         kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
 
-    def clear(self, keep: Iterable[Table] = ()) -> None:
-        """Start the next version without the earlier notes, and without all tables but those to ``keep``."""
-        self._tables = {table.name: self._tables[table.name] for table in keep if table in self}
-        self.notes = {}
+    def clear(self) -> None:
+        """Start the next version without the earlier tables and notes."""
+        self._tables, self.notes = {}, {}
 
     def publish(self, **notes) -> None:
         """Make everything written so far visible at once, along with some JSON-friendly notes.
@@ -169,12 +177,12 @@ class TableStore:
         files.rename(self.spark, draft, self._version_file(self.version + 1))
         self.version += 1
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that none of the last versions needs, for an operator to clear away.
+    def unused_folders(self, keep_versions: int = 2, pinned: Iterable[int] = ()) -> list[str]:
+        """The data folders that neither the last versions nor the ``pinned`` ones need, for an operator to clear away.
 
         A write that is under way counts as unused too, so ask while no job is running.
         """
-        kept = range(self.version, max(self.version - max(keep_versions, 1), 0), -1)
+        kept = {*range(self.version, max(self.version - max(keep_versions, 1), 0), -1), *pinned}
         needed = {
             (name, write, folder)
             for version in kept

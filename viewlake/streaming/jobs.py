@@ -3,7 +3,7 @@
 The service corrects and restates records for as long as it likes, so no row is too late and no
 watermark is set. A streaming aggregation cannot take back what a replaced copy contributed, and
 streaming deduplication keeps the first copy rather than the latest. So each micro-batch is merged
-into a keyed table, and only the parts of a summary that the batch touches are computed again.
+into a keyed table, and only the parts of a summary that the batch changes are computed again.
 
 Table and summary are published together, and merging a batch twice changes nothing. A batch that
 Spark repeats after a stop is therefore harmless.
@@ -11,20 +11,20 @@ Spark repeats after a stop is therefore harmless.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewlake.model.silver import SilverTable
-from viewlake.operators.joins import lookup_join
 from viewlake.quality.feeds import event_defects
-from viewlake.session import small_frame
+from viewlake.session import concurrently, small_frame
 from viewlake.sources import feeds
 from viewlake.sources.feeds import Feed
-from viewlake.sources.merge import merge_into
-from viewlake.sources.scratch import materialize
+from viewlake.sources.merge import Merge, merge_into
+from viewlake.sources.pieces import Everything, Extent, Pieces
+from viewlake.sources.scratch import materialize, short_lived_folder
 from viewlake.sources.tables import Table, TableStore
 
 
@@ -40,12 +40,25 @@ class StreamJob(Protocol):
         """What the job has published so far."""
 
 
+def _publishing(stream: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], None]) -> DataStreamWriter:
+    """A sink that lets ``apply`` write each micro-batch to the folder's tables, and then publishes them."""
+    store = TableStore(stream.sparkSession, folder)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal store
+        store = store.reopened()
+        apply(store, batch)
+        store.publish(batch_id=batch_id)
+
+    return stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", f"{folder}/_checkpoint")
+
+
 @dataclass(frozen=True)
 class Summary:
     """An aggregate of a keyed table that can be refreshed piece by piece.
 
     Attributes:
-        table: How it is stored. It may only be partitioned by columns of ``scope``.
+        table: How it is stored. It may only be partitioned by a column of ``scope``.
         columns: The keyed table's columns that it depends on.
         scope: Summary columns that delimit a piece, each with its expression over a keyed row.
         compute: Turns all keyed rows of some pieces into the summary rows of those pieces.
@@ -56,22 +69,15 @@ class Summary:
     scope: dict[str, Column]
     compute: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, store: TableStore, source: Table, changes: DataFrame) -> None:
-        """Recompute the pieces that the given old and new rows lie in. One left empty disappears."""
-        pieces = materialize(changes.select(*self.scope).distinct(), "pieces")
-        rows, days = store.read(source), None
-        if self.table.partition_by:
-            # Naming the days lets the scan skip, by their statistics, the files of all other history.
-            day = F.col(self.table.partition_by)
-            days = [value for (value,) in pieces.select(day).distinct().collect()]
-            rows = rows.filter(day.isin([value for value in days if value]) | (day.isNull() & F.lit(None in days)))
+    def refresh(self, store: TableStore, source: Table, extent: Extent = Everything()) -> None:
+        extent.replace(store, self.table, self.compute(extent.select(store.read(source)).select(*self.columns)))
 
-        # As a struct, a piece matches itself even where a scope value is null.
-        piece = F.struct(*self.scope).alias("piece")
-        wanted = pieces.select(piece)
-        fresh = self.compute(lookup_join(rows.select("*", piece), wanted, "piece", "left_semi").select(*self.columns))
-        unchanged = store.read(self.table, days).select("*", piece).join(wanted, "piece", "left_anti").drop("piece")
-        store.write(self.table, fresh.unionByName(unchanged), replacing=days)
+    def follow(self, store: TableStore, source: Table, merge: Merge) -> None:
+        """Write a merge of the keyed table, and refresh the pieces that it adds rows to or takes rows from."""
+        changed = merge.changes(self.columns).withColumns(self.scope).select(*self.scope).distinct()
+        with short_lived_folder(store.spark, "batch") as folder:
+            steps = {"merge": merge.write, "pieces": partial(materialize, changed, "pieces", folder)}
+            self.refresh(store, source, Pieces(concurrently(store.spark, steps)["pieces"], self.table.partition_by))
 
 
 @dataclass(frozen=True)
@@ -91,18 +97,7 @@ class MergeJob:
         return self.table.feed
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        stream = self._copies(records).writeStream
-        return stream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/_checkpoint")
-
-    def apply(self, copies: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of typed copies and publish the outcome."""
-        store = TableStore(self.spark, self.folder)
-        rivals = merge_into(store, self.table, copies, prefer_incoming=False)
-        if self.summary and self.summary.table in store:
-            self.summary.refresh(store, self.table, rivals.unionByName(copies))
-        elif self.summary:
-            store.write(self.summary.table, self.summary.compute(store.read(self.table)))
-        store.publish(batch_id=batch_id)
+        return _publishing(self._copies(records), self.folder, self._apply)
 
     def result(self) -> DataFrame:
         store = TableStore(self.spark, self.folder)
@@ -117,6 +112,20 @@ class MergeJob:
             return copies
         return copies.select(*self.table.deciding_columns(copies, self.summary.columns)).withColumns(self.summary.scope)
 
+    def _apply(self, store: TableStore, copies: DataFrame) -> None:
+        if self.table not in store:
+            merge_into(store, self.table, copies)
+            if self.summary:
+                self.summary.refresh(store, self.table)
+            return
+
+        # Only values settle ties here, so that the outcome does not depend on where batches end.
+        merge = Merge(store, self.table, copies, prefer_incoming=False)
+        if self.summary:
+            self.summary.follow(store, self.table, merge)
+        else:
+            merge.write()
+
 
 @dataclass(frozen=True)
 class DefectCountJob:
@@ -133,21 +142,15 @@ class DefectCountJob:
     table = Table("event_defects", ("ingest_date", "path_media_id"), partition_by="ingest_date")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        stream = event_defects(records).writeStream.outputMode("update")
-        return stream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/_checkpoint")
-
-    def apply(self, updated_counts: DataFrame, batch_id: int) -> None:
-        """Store the running totals that one micro-batch has changed."""
-        store = TableStore(self.spark, self.folder)
-        updated_counts.persist()
-        try:
-            merge_into(store, self.table, updated_counts)
-        finally:
-            updated_counts.unpersist()
-        store.publish(batch_id=batch_id)
+        return _publishing(event_defects(records), self.folder, self._apply).outputMode("update")
 
     def result(self) -> DataFrame:
         store = TableStore(self.spark, self.folder)
         if store.version:
             return store.read(self.table)
         return event_defects(small_frame(self.spark, [], self.feed.raw_schema))
+
+    def _apply(self, store: TableStore, updated_counts: DataFrame) -> None:
+        """Store the running totals that one micro-batch has changed."""
+        with short_lived_folder(self.spark, "batch") as folder:
+            merge_into(store, self.table, materialize(updated_counts, "counts", folder), reduced=True)

@@ -1,51 +1,59 @@
 """Each streaming job run over a replay of an archive, from an empty start in scratch space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.layers import Layers
 from viewlake.model import silver
+from viewlake.model.silver import SilverTable
 from viewlake.sources.archive import Archive
-from viewlake.sources.scratch import scratch_folder
+from viewlake.sources.scratch import materialize, scratch_folder
 from viewlake.streaming import summaries
-from viewlake.streaming.jobs import DefectCountJob, MergeJob
+from viewlake.streaming.jobs import DefectCountJob, MergeJob, Summary
 from viewlake.streaming.replay import replay
 
 _PLAY_FIELDS = ("event_key", "media_id", "visitor_key", "received_at", "percent_viewed")
 
 
+def _tracked_media(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Worked out once, since a static table would otherwise be derived again for every batch."""
+    return materialize(Layers(Archive(spark, folder)).media(*columns), "media")
+
+
+def _merged_stream(
+    spark: SparkSession, folder: str, table: SilverTable, summary: Summary | None = None, fields: Sequence[str] = ()
+) -> DataFrame:
+    return replay(Archive(spark, folder), MergeJob(spark, scratch_folder(spark, "stream"), table, summary), fields)
+
+
 def stream_events_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The silver events table kept current over a stream. All columns are stored; a few are shown."""
-    events = replay(Archive(spark, folder), MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS))
+    events = _merged_stream(spark, folder, silver.EVENTS)
     return events.select(*_PLAY_FIELDS, "country", "conversion_type", "ingest_date")
 
 
 def stream_restated_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals per media, kept current while daily counters arrive and are restated."""
-    job = MergeJob(spark, scratch_folder(spark, "stream"), silver.DAILY_STATS, summaries.media_months())
-    return replay(Archive(spark, folder), job)
+    return _merged_stream(spark, folder, silver.DAILY_STATS, summaries.media_months())
 
 
 def stream_media_day_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily plays and unique visitors per media, kept current over corrected events."""
-    archive = Archive(spark, folder)
-    summary = summaries.media_day_audience(Layers(archive).media())
-    return replay(archive, MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS, summary), _PLAY_FIELDS)
+    summary = summaries.media_day_audience(_tracked_media(spark, folder))
+    return _merged_stream(spark, folder, silver.EVENTS, summary, _PLAY_FIELDS)
 
 
 def stream_visitor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each viewer's activity and newest whereabouts, kept current as events arrive."""
-    archive = Archive(spark, folder)
-    summary = summaries.visitor_activity(Layers(archive).media())
-    job = MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS, summary)
-    return replay(archive, job, (*_PLAY_FIELDS, "ip", "country"))
+    summary = summaries.visitor_activity(_tracked_media(spark, folder))
+    return _merged_stream(spark, folder, silver.EVENTS, summary, (*_PLAY_FIELDS, "ip", "country"))
 
 
 def stream_hourly_watch_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly plays and estimated watch time per channel, kept current as events arrive."""
-    archive = Archive(spark, folder)
-    summary = summaries.channel_hours(Layers(archive).media("channel", "duration_seconds"))
-    job = MergeJob(spark, scratch_folder(spark, "stream"), silver.EVENTS, summary)
-    return replay(archive, job, _PLAY_FIELDS).drop("date")
+    summary = summaries.channel_hours(_tracked_media(spark, folder, "channel", "duration_seconds"))
+    return _merged_stream(spark, folder, silver.EVENTS, summary, _PLAY_FIELDS).drop("date")
 
 
 def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
