@@ -16,7 +16,7 @@ from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.overlap import top_overlaps
 from viewlake.operators.page_rank import page_rank
-from viewlake.operators.sequences import consecutive_pairs, number_rows, top_per_group
+from viewlake.operators.sequences import consecutive_pairs, number_rows, peak_overlap, top_per_group
 from viewlake.operators.sieve import KeySieve
 
 COPIES = "key string, a int, b string, run int"
@@ -91,6 +91,20 @@ def test_neighbours_are_paired_across_segment_borders(spark, segment_length):
     assert Counter(rows_of(pairs)) == Counter(expected)
 
 
+@pytest.mark.parametrize("segment_length", [1, 7, 1000])
+def test_peaks_carry_open_spans_across_segment_borders(spark, segment_length):
+    chance = random.Random(5)
+    starts = [(chance.choice(["hot", "hot", None]), chance.randrange(-50, 50)) for _ in range(150)]
+    spans = [(group, start, start + chance.choice([1, 2, 30])) for group, start in starts]
+    spans += [("touching", 0, 5), ("touching", 5, 9), ("endless", -3, None), ("endless", 60, 61)]
+    open_at = Counter((group, at) for group, start, end in spans for at in range(start, 99 if end is None else end))
+    expected = {}
+    for (group, at), size in sorted(open_at.items(), key=lambda entry: (-entry[1], entry[0][1])):
+        expected.setdefault(group, (group, size, at))
+    peaks = peak_overlap(frame(spark, "g string, start long, end long", spans), "g", segment_length)
+    assert Counter(rows_of(peaks)) == Counter(expected.values())
+
+
 def test_top_per_group_is_limited_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], 2)
     assert rows_of(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]

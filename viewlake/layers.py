@@ -60,6 +60,16 @@ class Layers:
         """A gold table."""
         return self.gold_store.read(table) if self.gold_store is not None else self._derive_gold(table)
 
+    def latest_snapshot(self, fact: Table) -> DataFrame:
+        """A snapshot fact's rows of its newest date. A media that it lacks has none, even if it has older ones.
+
+        Finding that date reads no snapshot: a store lists its partitions, and raw records need not be unfolded.
+        """
+        if self.gold_store is not None:
+            return self.gold_store.read(fact, sorted(self.gold_store.partitions(fact))[-1:])
+        newest = self.raw(gold.SNAPSHOT_SOURCES[fact].feed).agg(F.max("ingest_date"))
+        return self.gold(fact).filter(F.col("snapshot_date") == newest.scalar())
+
     def media(self, *columns: str) -> DataFrame:
         """The tracked media, with some of their newest metadata."""
         return self.gold(gold.DIM_MEDIA).select("media_id", *columns)

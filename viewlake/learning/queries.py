@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.layers import Layers
 from viewlake.learning import conversion, forecast, recommend, shapes
 from viewlake.model import gold
-from viewlake.reports.periods import latest_snapshot
 
 # Models learn from what happened before these days and are tested on what happened from then on.
 DEFAULT_CUTOFF = date(2026, 5, 15)
@@ -31,5 +30,5 @@ def media_recommendations(spark: SparkSession, folder: str, cutoff: date = DEFAU
 
 def curve_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The latest engagement curves grouped by shape, such as early drop, cliff or steady hold."""
-    curves = latest_snapshot(Layers.open(spark, folder).gold(gold.FACT_ENGAGEMENT_CURVE))
+    curves = Layers.open(spark, folder).latest_snapshot(gold.FACT_ENGAGEMENT_CURVE)
     return shapes.cluster_shapes(shapes.curve_shapes(curves))

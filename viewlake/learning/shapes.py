@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.reports.curves import curve_readings
 from viewlake.session import concurrently
 from viewlake.sources.scratch import materialize
 
@@ -18,14 +19,9 @@ def curve_shapes(curves: DataFrame) -> DataFrame:
 
     Curves with fewer than two positions, with a hole or without any viewer have no shape.
     """
-    points = curves.withColumn("last", F.max("position").over(Window.partitionBy("media_id")).cast("long"))
-    spots = [F.floor(tenth * F.col("last") / 10) for tenth in _TENTHS]
-    readings = [F.max(F.when(F.col("position") == spot, F.col("engagement"))) for spot in spots]
-    is_usable = (F.count("engagement") == F.count("*")) & (F.count("*") > 1) & (F.max("engagement") > 0)
     return (
-        points.groupBy("media_id")
-        .agg(F.array(*readings).alias("readings"), F.max("engagement").alias("peak"), is_usable.alias("is_usable"))
-        .filter("is_usable")
+        curve_readings(curves, [10 * tenth for tenth in _TENTHS])
+        .filter((F.col("size") > 1) & (F.col("holes") == 0) & (F.col("peak") > 0))
         .select("media_id", F.transform("readings", lambda reading: reading / F.col("peak")).alias("shape"))
     )
 

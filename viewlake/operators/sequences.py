@@ -54,6 +54,28 @@ def consecutive_pairs(rows: DataFrame, group: str, segment: Column, order: Seque
     return linked.select(*seams.columns).unionByName(seams).filter(~F.col("_opens")).drop("_opens")
 
 
+def peak_overlap(spans: DataFrame, group: str, segment_length: int) -> DataFrame:
+    """(group, peak, at): the most spans of each group that are open together, and where that first occurs.
+
+    ``spans`` has the whole numbers ``start`` and ``end``; the end is exclusive, and null means never.
+    Equal edges are added up first, so a segment has at most ``segment_length`` rows.
+    """
+    edges = spans.select(group, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step"))
+    steps = edges.filter(F.col("at").isNotNull()).groupBy(group, "at").agg(F.sum("step").alias("step"))
+    segments = (
+        steps.withColumn("segment", F.floor(F.col("at") / segment_length))
+        .withColumn("rise", F.sum("step").over(Window.partitionBy(group, "segment").orderBy("at")))
+        .groupBy(group, "segment")
+        .agg(F.sum("step").alias("net"), *_first_greatest("rise"))
+    )
+    carried_in = F.sum("net").over(Window.partitionBy(group).orderBy("segment")) - F.col("net")
+    return segments.withColumn("peak", carried_in + F.col("rise")).groupBy(group).agg(*_first_greatest("peak"))
+
+
+def _first_greatest(name: str) -> list[Column]:
+    return [F.max(name).alias(name), F.min_by("at", F.struct(-F.col(name), "at")).alias("at")]
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 

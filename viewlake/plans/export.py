@@ -26,7 +26,7 @@ def dashboard_tables(layers: Layers, start: date | None = None, end: date | None
     media, viewers = layers.media("title", "duration_seconds"), layers.viewers("country", "platform", "is_mobile")
     daily, cumulative = layers.gold(gold.FACT_MEDIA_DAILY), layers.gold(gold.FACT_MEDIA_CUMULATIVE)
     period, visitor_days = periods.in_period(daily, start, end), layers.visitor_days()
-    latest_curves = periods.latest_snapshot(layers.gold(gold.FACT_ENGAGEMENT_CURVE))
+    lifetime, latest_curves = map(layers.latest_snapshot, (gold.FACT_MEDIA_CUMULATIVE, gold.FACT_ENGAGEMENT_CURVE))
     return {
         "overview/totals": performance.overview(daily, cumulative, start, end),
         "overview/trend": performance.rolling_trend(period),
@@ -38,7 +38,7 @@ def dashboard_tables(layers: Layers, start: date | None = None, end: date | None
         "audience/watch_depth": audience.watch_depth_histogram(visitor_days, media),
         "engagement/curves": curves.normalized(latest_curves),
         "engagement/overall": curves.overall_engagement(latest_curves, media),
-        "quality/daily_vs_lifetime": agreement.daily_vs_cumulative(media, daily, cumulative, visitor_days),
+        "quality/daily_vs_lifetime": agreement.daily_vs_cumulative(media, daily, lifetime, visitor_days),
     }
 
 

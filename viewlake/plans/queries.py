@@ -1,5 +1,6 @@
 """Rehearsals of the batch jobs: each runs on an archive, in a temporary lake, and reports what it stored."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
 
@@ -131,14 +132,23 @@ def reconcile_silver_gold(spark: SparkSession, folder: str, run_date: date = DEF
     return small_frame(spark, log.summary["checks"], CHECK_SCHEMA)
 
 
-def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the tables behind the dashboard from a published model, and count the rows of each."""
+def _exported(spark: SparkSession, folder: str, tables: Callable[[Layers], dict[str, DataFrame]]) -> DataFrame:
     layers = Layers.open(spark, modelled_lake(spark, folder).root)
-    written = export.export(export.dashboard_tables(layers), scratch_folder(spark, "dashboard"))
+    written = export.export(tables(layers), scratch_folder(spark, "export"))
     size = F.count("*").alias("row_count")
     return union_all([rows.agg(F.lit(name).alias("table_name"), size) for name, rows in written.items()])
 
 
+def gold_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export a published model as plain Parquet folders, and count the rows read back from each."""
+    return _exported(spark, folder, export.gold_tables)
+
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the tables behind the dashboard from a published model, and count the rows of each."""
+    return _exported(spark, folder, export.dashboard_tables)
+
+
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The media-days that the last archived run adds to or changes in the stored media-day fact."""
     archive, lake = Archive(spark, folder), Lake.temporary(spark)

@@ -1,25 +1,27 @@
 """Where feeds that describe the same viewing disagree with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
 from viewlake.functions.times import SECONDS_PER_HOUR, utc_date
 from viewlake.model.gold import watch_seconds
-from viewlake.reports.periods import latest_snapshot
+from viewlake.reports.curves import curve_readings
 from viewlake.session import union_all
 
 
-def daily_vs_cumulative(media: DataFrame, media_days: DataFrame, cumulative: DataFrame, plays: DataFrame) -> DataFrame:
+def daily_vs_cumulative(media: DataFrame, media_days: DataFrame, lifetime: DataFrame, plays: DataFrame) -> DataFrame:
     """Per tracked media: summed daily counters and event plays next to the reported lifetime totals.
 
-    ``plays`` has a ``play_count`` per row, as visitor-days do. The daily feed omits sparse early days,
-    so a small negative ``play_gap`` is to be expected.
+    ``lifetime`` is one snapshot, and ``plays`` has a ``play_count`` per row, as visitor-days do. The
+    daily feed omits sparse early days, so a small negative ``play_gap`` is to be expected.
     """
     daily = media_days.groupBy("media_id").agg(
         F.sum("load_count").alias("daily_loads"), F.sum("play_count").alias("daily_plays")
     )
-    reported = latest_snapshot(cumulative).select(
+    reported = lifetime.select(
         "media_id", F.col("load_count").alias("cumulative_loads"), F.col("play_count").alias("cumulative_plays")
     )
     seen = plays.groupBy("media_id").agg(F.sum("play_count").alias("event_plays"))
@@ -36,6 +38,68 @@ def daily_vs_cumulative(media: DataFrame, media_days: DataFrame, cumulative: Dat
     )
 
 
+def lifetime_growth_gap(media_days: DataFrame, cumulative: DataFrame) -> DataFrame:
+    """Per media and pair of consecutive snapshots: the lifetime counter's gain against the daily counters.
+
+    This shows when a gap between the two feeds opened. Runs start early, so a snapshot is taken to
+    cover the days before its date. Days find their snapshot on one timeline per media, without a range join.
+    """
+    recent = media_days.filter(F.col("date") >= cumulative.agg(F.min("snapshot_date")).scalar())
+    timeline = union_all(
+        [
+            recent.select("media_id", "date", "play_count"),
+            cumulative.select("media_id", "snapshot_date", F.col("play_count").alias("lifetime")),
+        ]
+    )
+    last_day = F.coalesce("date", F.date_sub("snapshot_date", 1))
+    series = Window.partitionBy("media_id").orderBy("snapshot_date")
+    gained = F.col("lifetime") - F.lag("lifetime").over(series)
+    return (
+        timeline.withColumn("snapshot_date", F.min("snapshot_date").over(series.orderBy(last_day.desc())))
+        .groupBy("media_id", "snapshot_date")
+        .agg(F.max("lifetime").alias("lifetime"), total("play_count").alias("daily_plays"))
+        .select(
+            "media_id",
+            "snapshot_date",
+            F.lag("snapshot_date").over(series).alias("previous_date"),
+            gained.alias("plays_gained"),
+            "daily_plays",
+            (gained - F.col("daily_plays")).alias("unexplained_plays"),
+        )
+        .filter(F.col("previous_date").isNotNull())
+    )
+
+
+def curve_estimate_gap(curves: DataFrame, plays: DataFrame, percents: Sequence[int] = (25, 50, 75, 100)) -> DataFrame:
+    """Per media and point in the video: the share of viewers left by the reported curve, and by the events.
+
+    A wide gap means that events are missing, or that viewers skip around so much that a play's share
+    watched says little about how far it got.
+    """
+    depth = F.col("percent_viewed")
+    reached = [F.avg((depth >= percent / 100).cast("int")) for percent in percents]
+    seen = plays.filter(depth.isNotNull()).groupBy("media_id").agg(
+        F.count("*").alias("plays"), F.array(*reached).alias("reached")
+    )
+    opening = F.col("readings")[0]
+    points = [
+        F.struct(
+            F.lit(percent).alias("position_pct"),
+            "plays",
+            (F.col("readings")[index + 1] / opening).alias("reported_share"),
+            F.col("reached")[index].alias("event_share"),
+        )
+        for index, percent in enumerate(percents)
+    ]
+    return (
+        curve_readings(curves, (0, *percents))
+        .filter(opening > 0)
+        .join(seen, "media_id")
+        .select("media_id", F.inline(F.array(*points)))
+        .withColumn("gap", F.col("event_share") - F.col("reported_share"))
+    )
+
+
 def watch_time_estimate_gap(media_days: DataFrame, plays: DataFrame) -> DataFrame:
     """Per media: hours estimated from events against hours reported, over the days that have both."""
     estimates = plays.groupBy("media_id", utc_date("received_at").alias("date")).agg(

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from viewlake.functions import json_text
 from viewlake.functions.labels import has_text
@@ -12,6 +13,7 @@ from viewlake.functions.times import parse_date, parse_instant, utc_date, utc_mi
 from viewlake.model import silver
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import latest_per_key
+from viewlake.schemas import TEXT
 from viewlake.session import union_all
 from viewlake.sources.feeds import DAILY_STATS, EVENTS, Feed
 from viewlake.sources.scratch import materialize
@@ -137,6 +139,27 @@ def corrections(raw_events: DataFrame) -> DataFrame:
     return per_field.filter(F.col("compared") > 0)
 
 
+def field_completeness(copies: DataFrame, key: str) -> DataFrame:
+    """Per run and field: the share of typed records that have a value, and its change since the run before.
+
+    A field that the service renames, retypes or stops sending breaks no job, but shows here as a drop.
+    """
+
+    def filled(field: StructField) -> Column:
+        has_value = has_text(field.name) if field.dataType == TEXT else F.col(field.name).isNotNull()
+        return F.count_if(has_value).alias(field.name)
+
+    fields = [field for field in copies.schema if field.name not in (key, "ingest_date")]
+    share = F.col("filled") / F.col("records")
+    return (
+        copies.groupBy("ingest_date")
+        .agg(F.count("*").alias("records"), *map(filled, fields))
+        .unpivot(["ingest_date", "records"], None, "field", "filled")
+        .select("ingest_date", "field", "records", "filled", share.alias("share"))
+        .withColumn("share_change", share - F.lag(share).over(Window.partitionBy("field").orderBy("ingest_date")))
+    )
+
+
 def cursor_health(cursors: DataFrame, raw_daily_stats: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Each per-media cursor against the newest value that actually landed for that media.
 

@@ -45,6 +45,12 @@ def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.corrections(Layers.open(spark, folder).raw(feeds.EVENTS))
 
 
+def event_field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each field of an event has a value, run by run, to notice one that the service stops filling."""
+    copies = silver.EVENTS.copies(Layers.open(spark, folder).raw(feeds.EVENTS))
+    return feed_checks.field_completeness(copies, "event_key")
+
+
 def cursor_health(spark: SparkSession, folder: str) -> DataFrame:
     """The saved cursors against the data that landed, to find those that would make a run skip days."""
     layers, lake = Layers.open(spark, folder), Lake(spark, folder)
@@ -81,8 +87,22 @@ def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
 def daily_vs_cumulative_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each media's summed daily counters and event plays against its reported lifetime totals."""
     layers = Layers.open(spark, folder)
-    cumulative, plays = layers.gold(gold.FACT_MEDIA_CUMULATIVE), layers.plays().withColumn("play_count", F.lit(1))
-    return agreement.daily_vs_cumulative(layers.media("title"), layers.media_days(), cumulative, plays)
+    lifetime = layers.latest_snapshot(gold.FACT_MEDIA_CUMULATIVE)
+    plays = layers.plays().withColumn("play_count", F.lit(1))
+    return agreement.daily_vs_cumulative(layers.media("title"), layers.media_days(), lifetime, plays)
+
+
+def lifetime_growth_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gain of a media's lifetime plays against its daily counters, to see when the two drifted apart."""
+    layers = Layers.open(spark, folder)
+    return agreement.lifetime_growth_gap(layers.media_days(), layers.gold(gold.FACT_MEDIA_CUMULATIVE))
+
+
+def curve_estimate_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the watch depths in events agree with the engagement curve that the service reports."""
+    layers = Layers.open(spark, folder)
+    curves = layers.latest_snapshot(gold.FACT_ENGAGEMENT_CURVE)
+    return agreement.curve_estimate_gap(curves, layers.plays("percent_viewed"))
 
 
 def watch_time_estimate_gap(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 A curve arrives as one record, so the rows of one media are as few as that record's positions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,23 @@ def normalized(curves: DataFrame) -> DataFrame:
     return curves.select("media_id", "position", "snapshot_date", percent.alias("position_pct"), "engagement")
 
 
+def curve_readings(curves: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per media: the curve's ``readings`` at these percents of the video, and its ``peak``, ``size`` and ``holes``."""
+    last = F.max("position").over(Window.partitionBy("media_id")).cast("long")
+    spots = [F.floor(percent * F.col("last") / 100) for percent in percents]
+    readings = [F.max(F.when(F.col("position") == spot, F.col("engagement"))) for spot in spots]
+    return (
+        curves.withColumn("last", last)
+        .groupBy("media_id")
+        .agg(
+            F.array(*readings).alias("readings"),
+            F.max("engagement").alias("peak"),
+            F.count("position").alias("size"),
+            F.count_if(F.col("engagement").isNull()).alias("holes"),
+        )
+    )
+
+
 def overall_engagement(curves: DataFrame, media: DataFrame) -> DataFrame:
     """The mean share watched as the service reports it, which a curve repeats on all its rows."""
     one_per_curve = curves.filter(F.coalesce("position", F.lit(0)) == 0)

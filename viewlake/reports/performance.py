@@ -3,13 +3,14 @@
 A media has one row per day or snapshot, so the calendar bounds every window and join key here.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
-from viewlake.functions.times import utc_hour
+from viewlake.functions.times import utc_date, utc_hour
 from viewlake.model.gold import watch_seconds
 from viewlake.reports.periods import in_period, period_bounds
 
@@ -116,6 +117,27 @@ def load_anomalies(media_days: DataFrame, weeks: int = 6, threshold: float = 4.0
     )
 
 
+def launches(media_days: DataFrame, media: DataFrame, spans: Sequence[int] = (7, 28, 90)) -> DataFrame:
+    """Each media's plays in its first days, so that old and new videos can be compared at the same age.
+
+    A span starts on the UTC day of creation, and is null until all its days are complete.
+    """
+
+    def plays_in_first(days: int) -> Column:
+        early = F.when(F.datediff("date", "launched_on").between(0, days - 1), F.col("play_count"))
+        return F.when(F.col("age") >= days, total(early)).alias(f"plays_{days}d")
+
+    return (
+        media.filter(F.col("created_at").isNotNull())
+        .withColumn("launched_on", utc_date("created_at"))
+        .withColumn("age", F.datediff(media_days.agg(F.max("date")).scalar(), "launched_on"))
+        .join(media_days, "media_id", "left")
+        .groupBy("media_id", "title", "launched_on", "age")
+        .agg(*map(plays_in_first, spans))
+        .drop("age")
+    )
+
+
 def comparison(fact_media_daily: DataFrame, media: DataFrame) -> DataFrame:
     """Media side by side. ``visitor_days`` adds up daily uniques, so a returning visitor counts again."""
     totals = fact_media_daily.groupBy("media_id").agg(*_totals(), total("unique_visitors").alias("visitor_days"))

@@ -1,4 +1,4 @@
-"""Which days and which snapshot a report covers."""
+"""Which days a report covers."""
 
 from datetime import date
 
@@ -28,8 +28,3 @@ def in_period(
     """
     last = _end(rows if media_days is None else media_days, end)
     return rows.filter(F.col("date").between(F.lit(start) if start else F.date_sub(last, DEFAULT_DAYS_BACK), last))
-
-
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The rows of the table's newest snapshot date. A media that it lacks has none, even if it has older ones."""
-    return snapshots.filter(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())

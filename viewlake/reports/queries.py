@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.layers import Layers
 from viewlake.model import gold
-from viewlake.reports import audience, behaviour, curves, estimates, performance, periods
+from viewlake.reports import audience, behaviour, concurrency, curves, estimates, performance, periods
 from viewlake.sources import feeds
 
 
-def _latest_curves(layers: Layers) -> DataFrame:
-    return periods.latest_snapshot(layers.gold(gold.FACT_ENGAGEMENT_CURVE))
-
-
 def monthly_media_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Loads, plays, play rate and hours watched per video title and month."""
     layers = Layers.open(spark, folder)
@@ -58,9 +54,15 @@ def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return performance.load_anomalies(Layers.open(spark, folder).media_days())
 
 
+def launch_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each media's plays in its first 7, 28 and 90 days, to compare videos at the same age."""
+    layers = Layers.open(spark, folder)
+    return performance.launches(layers.media_days(), layers.media("title", "created_at"))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each media's lifetime totals as of the newest run."""
-    return periods.latest_snapshot(Layers.open(spark, folder).gold(gold.FACT_MEDIA_CUMULATIVE))
+    return Layers.open(spark, folder).latest_snapshot(gold.FACT_MEDIA_CUMULATIVE)
 
 
 def cumulative_plays_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,18 +73,18 @@ def cumulative_plays_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The latest engagement curves on a common axis from 0 to 100 percent of the video."""
-    return curves.normalized(_latest_curves(Layers.open(spark, folder)))
+    return curves.normalized(Layers.open(spark, folder).latest_snapshot(gold.FACT_ENGAGEMENT_CURVE))
 
 
 def overall_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Each media's overall engagement as of the latest snapshot."""
     layers = Layers.open(spark, folder)
-    return curves.overall_engagement(_latest_curves(layers), layers.media("title"))
+    return curves.overall_engagement(layers.latest_snapshot(gold.FACT_ENGAGEMENT_CURVE), layers.media("title"))
 
 
 def curve_drop_offs(spark: SparkSession, folder: str) -> DataFrame:
     """Where each video loses viewers fastest, where half are gone and what is rewatched most."""
-    return curves.drop_offs(_latest_curves(Layers.open(spark, folder)))
+    return curves.drop_offs(Layers.open(spark, folder).latest_snapshot(gold.FACT_ENGAGEMENT_CURVE))
 
 
 def audience_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +173,17 @@ def media_journey_rank(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.journey_rank(layers.traceable_plays("event_key"), layers.media())
 
 
+def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The most plays of each media that ever ran at the same time, and when."""
+    plays = Layers.open(spark, folder).plays("received_at", "percent_viewed", "duration_seconds")
+    return concurrency.media_peaks(plays)
+
+
+def shared_visitor_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitor keys that have run three or more plays at once, and so are hardly one person."""
+    return concurrency.shared_keys(Layers.open(spark, folder).traceable_plays("percent_viewed", "duration_seconds"))
+
+
 def approx_media_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated unique viewers per media and month, and across media and months."""
     return estimates.reach(Layers.open(spark, folder).traceable_plays())

@@ -34,6 +34,11 @@ class MissingTableError(LookupError):
     """The table has never been written to this store."""
 
 
+def _day_of(folder: str) -> date | None:
+    name = folder.partition("=")[2]
+    return None if name in ("", _NULL_FOLDER) else date.fromisoformat(name)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """How a table is keyed and laid out.
@@ -115,6 +120,10 @@ class TableStore:
             version += 1
         return self.as_of(version)
 
+    def partitions(self, table: Table) -> list[date | None]:
+        """The days, or first days of months, for which the table has a folder."""
+        return [_day_of(folder) for folder in self._writes(table)]
+
     def has_data(self, table: Table, partitions: Partitions | None = None) -> bool:
         """Whether any of the named partitions, or any partition at all, has been written."""
         stored = self._writes(table).keys()
@@ -134,9 +143,7 @@ class TableStore:
 
     def rewritten_since(self, earlier: "TableStore", table: Table) -> list[date | None]:
         """The partitions that were added, replaced or emptied since an earlier version."""
-        folders = {folder for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()}
-        names = [folder.partition("=")[2] for folder in folders]
-        return [None if name in ("", _NULL_FOLDER) else date.fromisoformat(name) for name in names]
+        return list({_day_of(folder) for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()})
 
     def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that came or went since an earlier version.
