@@ -1,10 +1,12 @@
 """The command line, from an imported archive to reports on the published lake."""
 
 import json
+import re
 
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.made_up import instant, rows_of
 from viewlake.cli import REPORTS, main
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
@@ -61,6 +63,31 @@ def test_status_shows_the_stages_in_the_order_they_ran(spark, imported, capsys):
     assert [(line["stage"], line["status"]) for line in lines] == [("silver", "succeeded"), ("gold", "succeeded")]
 
 
+def test_imported_cursors_that_are_ahead_of_the_imported_pages_can_be_rewound(spark, lake, tmp_path):
+    page = tmp_path / "tree/events/ingest_date=2026-06-01/media_id=007/page_0001.json"
+    page.parent.mkdir(parents=True)
+    page.write_text('[{"received_at": "2026-05-20T12:00:00Z"}]')
+    saved = {"by_date": {"007": "2026-06-01"}, "events": {"007": "2026-06-01T02:00:00+02:00"}, "visitors": None}
+    (tmp_path / "cursors.json").write_text(json.dumps(saved, indent=2))
+    history = ["--page-files", str(tmp_path / "tree"), "--cursor-file", str(tmp_path / "cursors.json")]
+
+    assert main(["import", lake.root, *history], spark) == 0
+    assert [mark for *_, mark in rows_of(lake.cursors().read())] == [instant("2026-06-01"), instant("2026-06-01"), None]
+    assert main(["rewind", lake.root], spark) == 0
+    assert rows_of(lake.cursors().read()) == [
+        ("events", "007", instant("2026-05-20T12:00")),
+        ("media_stats_daily", "007", None),
+        ("visitors", None, None),
+    ]
+
+
+def test_the_help_describes_every_report(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    described = re.findall(r"^  (\w+) +[A-Z].+\.$", capsys.readouterr().out, re.MULTILINE)
+    assert described == list(REPORTS)
+
+
 def test_a_refresh_pulls_only_the_named_media(spark, small_archive, tmp_path, capsys):
     media_id = Archive(spark, small_archive).responses().filter("feed = 'media'").first().resource
     command = ["refresh", str(tmp_path), "--run-date", "2026-06-04", "--recording", small_archive, "--backfill"]

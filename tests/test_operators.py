@@ -16,7 +16,7 @@ from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.overlap import top_overlaps
 from viewlake.operators.page_rank import page_rank
-from viewlake.operators.sequences import consecutive_pairs, number_rows, peak_overlap, top_per_group
+from viewlake.operators.sequences import consecutive_pairs, number_rows, peak_overlap, top_per_group, with_even_segments
 from viewlake.operators.sieve import KeySieve
 
 COPIES = "key string, a int, b string, run int"
@@ -74,6 +74,14 @@ def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(spark, mon
         assert "BroadcastHashJoin" in plan_of(passing) and "BroadcastHashJoin" in plan_of(held_back)
 
 
+def test_a_burst_at_one_moment_is_cut_into_ordered_segments(spark):
+    rows = spark.range(8000).withColumn("moment", F.least("id", F.lit(1000)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = [segment for _, _, segment in rows_of(with_even_segments(rows, ["moment", "id"]))]
+    assert len(segments) == 8000 and segments == sorted(segments)
+    assert max(Counter(segments).values()) < 2000
+
+
 def test_numbering_has_no_gaps_across_segments(spark):
     values = [(group, value) for group, size in (("hot", 500), (None, 7), ("one", 1)) for value in range(size)]
     rows = frame(spark, "g string, v int", values).repartition(5)
@@ -111,11 +119,12 @@ def test_top_per_group_is_limited_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(top)
 
 
+@pytest.mark.parametrize("more_widths", [[], [50, 20, 18, *[7] * 9, *[3] * 150]], ids=["sparse", "dense"])
 @pytest.mark.parametrize("narrow_width", [1, 3, 100])
-def test_overlaps_equal_brute_force_however_members_are_divided(spark, narrow_width):
+def test_overlaps_equal_brute_force_however_members_are_divided(spark, narrow_width, more_widths):
     chance = random.Random(narrow_width)
     items = [f"item-{number:02}" for number in range(60)]
-    widths = [60, 60, 35, 14, 9, 6, 5, 4, *[3] * 8, *[2] * 15, 1]
+    widths = [60, 60, 35, 14, 9, 6, 5, 4, *[3] * 8, *[2] * 15, 1, *more_widths]
     memberships = [(item, f"member-{n}") for n, width in enumerate(widths) for item in chance.sample(items, width)]
     members = defaultdict(set)
     for item, member in memberships:

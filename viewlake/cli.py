@@ -14,6 +14,7 @@ from viewlake.ingest.http_worker import TokenFile
 from viewlake.ingest.live import LiveService
 from viewlake.ingest.recorded import RecordedService
 from viewlake.ingest.service import Service
+from viewlake.ingest.watermarks import read_cursor_file
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
@@ -24,6 +25,7 @@ from viewlake.plans import export, incremental, landing
 from viewlake.plans.gold_stage import ReconciliationError, run_gold, write_model
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
+from viewlake.plans.repair import rewind_cursors
 from viewlake.plans.silver_stage import MissingFeedError, run_silver
 from viewlake.quality import queries as quality_queries
 from viewlake.reports import queries as report_queries
@@ -136,6 +138,20 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
         landing.restore_cursors(lake, Archive(spark, args.archive))
     else:
         landing.land_page_files(lake, args.page_files)
+    if args.cursor_file:
+        lake.cursors().restore(read_cursor_file(spark, args.cursor_file))
+
+
+def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move back the cursors that are ahead of the landed data, so that the next run skips no days."""
+    lake = Lake(spark, args.lake)
+    _deliver(rewind_cursors(lake, lake.bronze()), args)
+
+
+def _catalogue() -> str:
+    """Each report's name and the first line of its description."""
+    lines = [f"  {name:30}{inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items()]
+    return "\n".join(["reports:", *lines])
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -247,9 +263,12 @@ def build_parser() -> argparse.ArgumentParser:
     history = importing.add_mutually_exclusive_group(required=True)
     history.add_argument("--archive", help="a folder of raw Parquet tables")
     history.add_argument("--page-files", help="a tree of <feed>/ingest_date=D/media_id=M/page_N.json")
+    importing.add_argument("--cursor-file", help="a JSON file with the cursors at which that history ends")
+    command("rewind", _rewind, _add_output_arguments).add_argument("lake")
 
     report = command("report", _report, _add_output_arguments)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    report.epilog, report.formatter_class = _catalogue(), argparse.RawDescriptionHelpFormatter
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of the reports below")
     report.add_argument("folder", help="a lake or an archive")
     for day in ("--start", "--end", "--cutoff"):
         report.add_argument(day, type=date.fromisoformat)

@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from viewlake.functions.times import parse_date, parse_instant, utc_midnight
 from viewlake.ingest.calls import array_elements
@@ -24,6 +25,19 @@ def parse_cursors(saved: DataFrame) -> DataFrame:
     return saved.select("feed", "media_id", instant.alias("watermark"))
 
 
+def read_cursor_file(spark: SparkSession, path: str) -> DataFrame:
+    """Cursors kept in one JSON file, as ``{"by_date": {media: day}, "events": {media: time}, "visitors": time}``."""
+    per_media = MapType(TEXT, TEXT)
+    schema = struct(by_date=per_media, events=per_media, visitors=TEXT)
+    saved = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    parts = [
+        saved.select(F.lit(feeds.DAILY_STATS.name), F.explode("by_date")),
+        saved.select(F.lit(feeds.EVENTS.name), F.explode("events")),
+        saved.select(F.lit(feeds.VISITORS.name), F.lit(None), "visitors"),
+    ]
+    return parse_cursors(union_all([part.toDF(*_SCHEMA.names) for part in parts]))
+
+
 def fetched_marks(calls: DataFrame) -> DataFrame:
     """Every valid cursor value in the answers, under the media that was asked for.
 

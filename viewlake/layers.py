@@ -1,7 +1,6 @@
 """One way to reach bronze, silver and gold, whether they are stored or still to be computed."""
 
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +10,13 @@ from viewlake.lake import Lake
 from viewlake.model import gold, silver
 from viewlake.model.calendar import calendar
 from viewlake.sources.archive import Archive
-from viewlake.sources.feeds import Feed
+from viewlake.sources.feeds import Feed, RecordSource
 from viewlake.sources.tables import Table, TableStore
 
 # The columns of a play that come from its media rather than from its event.
 _MEDIA_COLUMNS = ("channel", "duration_seconds", "project_id")
 
 
-class RecordSource(Protocol):
-    def records(self, feed: Feed) -> DataFrame:
-        """Every landed record of the feed, in its raw schema."""
-
-
 @dataclass(frozen=True)
 class Layers:
     """Reads each layer from its store or, if it has none, derives it from the layer below.

@@ -7,8 +7,9 @@ only *narrow* members, those in a bounded number of sets, are paired directly.
 *Wide* members are sorted into bands of similar width. Within a band, sets that have the very same
 members in that band and all wider ones form a class, and classes are paired instead of sets. The
 sets of a class tie on those members, so only its first few can win a place through them alone.
-These join the narrow pairs as candidates, and every candidate then gets its full count. The
-crawler's band has a single class and costs a few rows per set.
+These join the narrow pairs as candidates. A candidate is dropped if it could not win even with all
+the members that have not been counted for it yet, and the others get their full count. The crawler's
+band has a single class and costs a few rows per set.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.sequences import top_per_group
+from viewlake.session import shuffle_partitions
 from viewlake.sources.scratch import materialize
 
 _BAND_RATIO = 4.0
@@ -37,12 +39,21 @@ def _narrow_overlaps(narrow: DataFrame) -> DataFrame:
 
 
 def _classes(wide: DataFrame) -> DataFrame:
-    """(item, band, class), the class being a 128-bit fingerprint of the members from that band up."""
+    """(item, band, class, members, wider): an item's class and members in a band, and its members in wider ones.
+
+    Items are of one class if their members from that band up have the same 128-bit fingerprint.
+    """
     halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "member") for seed in (1, 2)}
-    per_band = wide.groupBy("item", "band").agg(*[F.bit_xor(half).alias(name) for name, half in halves.items()])
+    per_band = wide.groupBy("item", "band").agg(
+        F.count("*").alias("members"), *[F.bit_xor(half).alias(name) for name, half in halves.items()]
+    )
     from_widest = Window.partitionBy("item").orderBy(F.desc("band"))
-    fingerprint = [F.bit_xor(name).over(from_widest).alias(name) for name in halves]
-    return per_band.select("item", "band", F.struct("band", *fingerprint).alias("class"))
+    fingerprint = F.struct("band", *[F.bit_xor(name).over(from_widest).alias(name) for name in halves])
+    wider = F.sum("members").over(from_widest) - F.col("members")
+    marked = per_band.select("item", "band", fingerprint.alias("fingerprint"), "members", wider.alias("wider"))
+    # Classes are about to be paired, which is much cheaper on plain numbers.
+    numbers = marked.select("fingerprint").distinct().withColumn("class", F.monotonically_increasing_id())
+    return lookup_join(marked, materialize(numbers, "class-numbers"), "fingerprint").drop("fingerprint")
 
 
 def _class_overlaps(wide: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
@@ -53,22 +64,39 @@ def _class_overlaps(wide: DataFrame, classes: DataFrame, block_size: int) -> Dat
         F.collect_list("class").alias("others")
     )
     visits = of_members.select("member", "class", F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block"))
-    met = visits.join(blocks, ["member", "block"]).select("class", F.explode("others").alias("other_class"))
+    # A fixed number of tasks, as Spark would size them by the few rows that go in and not the many that come out.
+    spread = visits.repartition(shuffle_partitions(wide.sparkSession), "member", "block")
+    met = spread.join(blocks, ["member", "block"]).select("class", F.explode("others").alias("other_class"))
     return met.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
 
 
+def _contenders(counts: DataFrame, owner: str, uncounted: DataFrame, places: int) -> DataFrame:
+    """The counts that could be among their owner's first ``places`` if all its ``uncounted`` members were shared."""
+    last_placed = top_per_group(counts, [owner], [F.desc("shared"), "other"], places).filter(F.col("rank") == places)
+    bars = last_placed.join(uncounted, owner, "left").select(
+        owner, (F.col("shared") - F.coalesce("uncounted", F.lit(0))).alias("needed"), F.col("other").alias("rival")
+    )
+    shared, needed = F.col("shared"), F.col("needed")
+    could_place = needed.isNull() | (shared > needed) | ((shared == needed) & (F.col("other") <= F.col("rival")))
+    return lookup_join(counts, bars, owner, "left").filter(could_place).select(owner, "other", "shared")
+
+
 def _with_wide_members(narrow_overlaps: DataFrame, wide: DataFrame, limit: int, block_size: int) -> DataFrame:
     classes = materialize(_classes(wide), "classes")
-    other_classes = classes.toDF("other", "band", "other_class")
-    class_overlaps = materialize(_class_overlaps(wide, classes, block_size), "class-overlaps")
+    own_classes = classes.select("item", "band", "class")
+    other_classes = own_classes.toDF("other", "band", "other_class")
+    class_overlaps = materialize(_class_overlaps(wide, own_classes, block_size), "class-overlaps")
 
     # One more than the limit, since a set may be among the first of its own class.
-    leaders = top_per_group(other_classes, ["other_class"], ["other"], limit + 1)
-    nominees = lookup_join(class_overlaps, leaders, "other_class").select("class", "other")
-    nominated = lookup_join(classes, nominees, "class").filter(F.col("item") != F.col("other"))
-    candidates = _add_up(narrow_overlaps.union(nominated.select("item", "other", F.lit(0))))
-
-    classed = lookup_join(lookup_join(candidates.drop("shared"), classes, "item"), other_classes, ["other", "band"])
+    leaders = top_per_group(other_classes, ["other_class"], ["other"], limit + 1).select("other_class", "other")
+    in_wider_bands = classes.select("class", F.col("wider").alias("uncounted")).distinct()
+    nominees = _contenders(lookup_join(class_overlaps, leaders, "other_class"), "class", in_wider_bands, limit + 1)
+    nominated = lookup_join(own_classes, nominees, "class").filter(F.col("item") != F.col("other"))
+    in_any_band = classes.groupBy("item").agg(F.sum("members").alias("uncounted"))
+    through_narrow = _contenders(narrow_overlaps, "item", in_any_band, limit)
+    candidates = materialize(_add_up(through_narrow.union(nominated.select("item", "other", F.lit(0)))), "candidates")
+
+    classed = lookup_join(lookup_join(candidates.drop("shared"), own_classes, "item"), other_classes, ["other", "band"])
     through_wide = lookup_join(classed, class_overlaps, ["class", "other_class"])
     return _add_up(candidates.union(through_wide.select(*candidates.columns)))
 

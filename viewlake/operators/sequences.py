@@ -10,6 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.sources.scratch import materialize
+
+
+def with_even_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``segment`` that never decreases along ``order`` and holds about an equal share of the rows.
+
+    This is for orders that no fixed cut can divide, such as times that may come in one burst. The
+    borders come from a sample, so the rows are written out to make every reader see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("segment", F.spark_partition_id()), "segments")
+
 
 def number_rows(rows: DataFrame, group: Sequence[str], segment: Column, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, by ``segment`` and then by ``order``.

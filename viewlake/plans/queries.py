@@ -15,6 +15,7 @@ from viewlake.model import gold, silver
 from viewlake.plans import export, gold_stage, incremental, ingest_stage
 from viewlake.plans.landing import land_archive, restore_cursors
 from viewlake.plans.refresh import refresh
+from viewlake.plans.repair import rewind_cursors
 from viewlake.plans.silver_stage import import_silver, run_silver
 from viewlake.quality.inventory import describe_tables, merge_effects
 from viewlake.quality.reconcile import CHECK_SCHEMA
@@ -75,6 +76,13 @@ def ingest_backfill_run(spark: SparkSession, folder: str, run_date: date = DEFAU
     return _ingested(spark, folder, PullOptions(run_date, backfill=True))
 
 
+def cursor_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the archived cursors that are ahead of the archived records back, and list those that moved."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    restore_cursors(lake, archive)
+    return rewind_cursors(lake, archive)
+
+
 def first_load(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Set a lake up from nothing with a backfill, and describe its silver and gold tables."""
     lake = Lake.temporary(spark)

@@ -1,7 +1,8 @@
 """How viewers behave over time. All inputs are plays with a real visitor key and a valid time.
 
 One visitor key may stand for a crawler or a shared kiosk and hold a large share of all plays. No
-window here runs over a visitor's plays; each runs over their weeks, days or time slots.
+window here runs over a visitor's plays; each runs over their weeks, days or time slots, or over one
+of many equally large segments.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,10 @@ from viewlake.functions.numbers import total
 from viewlake.functions.times import time_slot, utc_date
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.page_rank import page_rank
-from viewlake.operators.sequences import consecutive_pairs, top_per_group
+from viewlake.operators.sequences import consecutive_pairs, top_per_group, with_even_segments
 from viewlake.session import union_all
 from viewlake.sources.scratch import materialize
 
-_JOURNEY_SEGMENT_SECONDS = 600
-
 
 def cohort_retention(plays: DataFrame) -> DataFrame:
     """Per weekly cohort of new viewers and week since: how many of them played. Weeks start on Monday."""
@@ -125,8 +124,9 @@ def conversion_credit(plays: DataFrame) -> DataFrame:
 
 def transitions(plays: DataFrame) -> DataFrame:
     """(source, target, weight): how often a play of one media is followed by a play of another."""
-    segment = time_slot("received_at", _JOURNEY_SEGMENT_SECONDS)
-    steps = consecutive_pairs(plays, "visitor_key", segment, ["received_at", "event_key"], "media_id")
+    order = ["received_at", "event_key"]
+    timelines = with_even_segments(plays.select("visitor_key", *order, "media_id"), ["visitor_key", *order])
+    steps = consecutive_pairs(timelines, "visitor_key", F.col("segment"), order, "media_id")
     return (
         steps.filter(F.col("earlier") != F.col("later"))
         .groupBy(F.col("earlier").alias("source"), F.col("later").alias("target"))

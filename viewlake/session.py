@@ -41,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session is set to cut large shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

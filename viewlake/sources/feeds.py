@@ -1,7 +1,9 @@
 """The six feeds of the statistics service and the declared schema of their records."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from viewlake.schemas import COUNT, DATE, FLAG, NUMBER, TEXT, struct
@@ -40,6 +42,13 @@ class Feed:
         return struct(*(self.record[name] for name in names))
 
 
+class RecordSource(Protocol):
+    """Wherever landed records are kept: a landing zone or an archive."""
+
+    def records(self, feed: Feed) -> DataFrame:
+        """Every landed record of the feed, in its raw schema."""
+
+
 # Field names are those of the service's JSON.
 _USER_AGENT = struct(browser=TEXT, platform=TEXT, mobile=FLAG)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.sieve import KeySieve, key_hash
-from viewlake.session import union_all
 from viewlake.sources.tables import Table, TableStore
 
 
@@ -33,7 +32,7 @@ class Merge:
 
     def write(self) -> None:
         """Write the merged partitions, to take effect when the store is published."""
-        self._store.write(self._table, union_all([self._bystanders, self._winners]), self._partitions)
+        self._store.write(self._table, self._winners, self._partitions, carried=self._bystanders)
 
     def changes(self, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that come or go. A copy that loses, or only repeats what is stored, has none."""

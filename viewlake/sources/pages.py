@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewlake.functions import json_text
 from viewlake.operators.sequences import number_rows
 from viewlake.schemas import DATE, INTEGER, TEXT, struct
-from viewlake.session import small_frame, union_all
+from viewlake.session import shuffle_partitions, small_frame, union_all
 from viewlake.sources.feeds import PAGE_SIZE, Feed
 from viewlake.sources.tables import Table, TableStore
 
@@ -111,7 +111,7 @@ def pack_pages(texts: DataFrame, spread: Column, page_size: int = PAGE_SIZE) ->
     """
     address = ["ingest_date", "media_id"]
     spread_out = texts.select(*address, "text", spread.alias("spread"))
-    segments = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = 4 * shuffle_partitions(texts.sparkSession)
     numbered = number_rows(spread_out, address, F.pmod("spread", F.lit(segments)), ["spread"], "index")
     page = (F.floor(F.col("index") / page_size) + 1).alias("page")
     body = F.concat(F.lit("["), F.array_join(F.collect_list("text"), ","), F.lit("]"))

@@ -62,4 +62,4 @@ class Pieces:
         """A piece that ``fresh`` has no rows for disappears. Without any pieces, nothing is written."""
         if self._days:
             kept = self._sieve.held_back(store.read(table, self._days), may_pass=self._on_listed_day)
-            store.write(table, fresh.unionByName(kept), replacing=self._days)
+            store.write(table, fresh, replacing=self._days, carried=kept)

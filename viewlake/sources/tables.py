@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake.operators.latest import changed_rows
-from viewlake.session import small_frame
+from viewlake.session import small_frame, union_all
 from viewlake.sources import files
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -81,12 +81,18 @@ class Table:
         """The partitions that the rows fall into, and how many fall into each."""
         return dict(rows.groupBy(self._partition()).count().collect())
 
-    def save(self, rows: DataFrame, path: str) -> None:
-        """Write rows in this layout to a folder that does not exist yet."""
+    def save(self, rows: DataFrame, path: str, carried: DataFrame | None = None) -> StructType:
+        """Write rows in this layout to a folder that does not exist yet, and return their schema.
+
+        ``carried`` are further rows that come from files of this layout, and so need no rearranging.
+        """
         if self.monthly:
             # Every task holds rows of every month; gathering them first avoids a flood of small files.
-            rows = rows.withColumn(self._folder_column, self._partition()).hint("rebalance", self._folder_column)
-        rows.write.save(path, self.file_format, partitionBy=self._folder_column, **self.write_options)
+            rows = rows.withColumn("_month", self._partition()).hint("rebalance", "_month").drop("_month")
+        rows = rows if carried is None else union_all([carried, rows])
+        filed = rows.withColumn(self._folder_column, self._partition()) if self.monthly else rows
+        filed.write.save(path, self.file_format, partitionBy=self._folder_column, **self.write_options)
+        return rows.schema
 
 
 class TableStore:
@@ -145,7 +151,7 @@ class TableStore:
         """The partitions that were added, replaced or emptied since an earlier version."""
         return list({_day_of(folder) for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()})
 
-    def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[str]) -> DataFrame:
+    def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[Column | str]) -> DataFrame:
         """The values of ``columns`` that came or went since an earlier version.
 
         Only the partitions that were rewritten in between are read.
@@ -154,20 +160,23 @@ class TableStore:
         after = self.read(table, rewritten).select(*columns)
         return changed_rows(earlier.read(table, rewritten).select(*columns), after) if table in earlier else after
 
-    def write(self, table: Table, rows: DataFrame, replacing: Partitions | None = None) -> None:
+    def write(
+        self, table: Table, rows: DataFrame, replacing: Partitions | None = None, carried: DataFrame | None = None
+    ) -> None:
         """Replace the whole table, or only the partitions in ``replacing`` and those that get rows.
 
-        A partition named in ``replacing`` that gets no rows ends up empty.
+        A partition named in ``replacing`` that gets no rows ends up empty. Stored rows that are to
+        stay in the replaced partitions are passed as ``carried``, and are copied without a shuffle.
         """
         write = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{write}"
-        table.save(rows, path)
+        schema = table.save(rows, path, carried)
         written = dict.fromkeys(self._subfolders(path) if table.partition_by else [""], write)
 
         stored = self._writes(table)
         dropped = stored if replacing is None else table.folders(replacing)
         kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
+        self._tables[table.name] = {"schema": schema.jsonValue(), "partitions": kept | written}
 
     def clear(self) -> None:
         """Start the next version without the earlier tables and notes."""
