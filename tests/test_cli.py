@@ -4,6 +4,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import instant, rows_of
@@ -41,6 +42,13 @@ def test_a_report_on_the_lake_equals_the_one_on_its_archive(spark, imported, sma
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), REPORTS[name](spark, small_archive))
 
 
+def test_schema_drift_profiles_the_pages_of_a_lake(spark, imported, small_archive):
+    keys = REPORTS["feed_schema_drift"](spark, imported).filter("feed = 'events' AND field = 'event_key'")
+    kind = F.when(F.col("event_key").isNull(), "null").otherwise("string")
+    expected = Archive(spark, small_archive).records(feeds.EVENTS).groupBy(kind).count()
+    assert rows_of(keys.select("kind", "records")) == rows_of(expected)
+
+
 def test_sql_runs_over_the_gold_views(spark, imported, capsys):
     assert main(["sql", imported, "SELECT day_name FROM dim_date WHERE date_key = 20260604"], spark) == 0
     assert "Thursday" in capsys.readouterr().out
@@ -95,10 +103,12 @@ def test_a_refresh_pulls_only_the_named_media(spark, small_archive, tmp_path, ca
     assert json.loads(capsys.readouterr().out)["dim_media"] == 1
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, imported, small_archive, tmp_path):
+@pytest.mark.parametrize("source", ["--inbox", "--lake"])
+def test_a_stream_catches_up_with_its_source(spark, imported, small_archive, tmp_path, source):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
     Archive(spark, small_archive).records(feeds.EVENTS).write.parquet(inbox)
-    command = ["stream", "media-day-audience", str(tmp_path / "job"), "--inbox", inbox, "--media-from", imported]
+    arrivals = [source, inbox if source == "--inbox" else imported]
+    command = ["stream", "media-day-audience", str(tmp_path / "job"), *arrivals, "--media-from", imported]
     assert main([*command, "--output", output], spark) == 0
     assert_same_rows(spark.read.parquet(output), REPORTS["media_day_audience"](spark, small_archive))
 

@@ -118,3 +118,10 @@ def test_only_whole_curves_with_viewers_have_a_shape_and_equal_shapes_stay_toget
     rows = frame(spark, "media_id string, position int, engagement double", [*points, ("empty", None, None)])
     shape = [0.5] * 5 + [1.0] * 5 + [0.25]
     assert rows_of(shapes.cluster_shapes(shapes.curve_shapes(rows))) == [("a", shape, 0, 0), ("b", shape, 0, 0)]
+
+
+@pytest.mark.parametrize("kinds", [2, 3])
+def test_fewer_kinds_of_shape_than_clusters_give_one_cluster_each(spark, kinds):
+    rows = [(str(number), [1.0] + [number % kinds / 4 + 0.25] * 10) for number in range(12)]
+    clustered = shapes.cluster_shapes(frame(spark, "media_id string, shape array<double>", rows)).toPandas()
+    assert clustered.cluster.nunique() == kinds and not clustered.distance.any()

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -77,7 +78,8 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> tuple[Service, DataF
     else:
         raise UsageError("--service-url needs --media or --media-file")
     media = ids.select(F.trim(ids.columns[0]).alias("media_id")).filter(F.col("media_id") != "")
-    return service, media, PullOptions(args.run_date, args.backfill, args.lookback_days, max_pages=args.max_pages)
+    options = PullOptions(args.run_date, args.backfill, args.lookback_days, args.retention_days, args.max_pages)
+    return service, media, options
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -185,11 +187,15 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table or summary current from arriving files; without an inbox, show its state."""
+    """Keep a table or summary current from arriving records; without a source, show its state."""
     job = _stream_job(spark, args)
-    if args.inbox:
+    if args.inbox or args.lake:
+        if args.inbox:
+            records = record_stream(spark, args.inbox, job.feed)
+        else:
+            records = Lake(spark, args.lake).bronze().record_stream(job.feed)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-        job.writer(record_stream(spark, args.inbox, job.feed)).trigger(**trigger).start().awaitTermination()
+        job.writer(records).trigger(**trigger).start().awaitTermination()
     _deliver(job.result(), args)
 
 
@@ -217,6 +223,7 @@ def _add_pull_arguments(parser: argparse.ArgumentParser) -> None:
     media.add_argument("--media-file", help="text files with one media id per line")
     parser.add_argument("--backfill", action="store_true", help="pull all history, ignoring the cursors")
     parser.add_argument("--lookback-days", type=int, default=PullOptions.lookback_days)
+    parser.add_argument("--retention-days", type=int, default=PullOptions.retention_days)
     parser.add_argument("--max-pages", type=int, default=0, help="end each paged list early; for trials only")
 
 
@@ -281,7 +288,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, _add_output_arguments)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder", help="where the job keeps its tables and checkpoint")
-    stream.add_argument("--inbox", help="where Parquet files of raw records arrive")
+    arrivals = stream.add_mutually_exclusive_group()
+    arrivals.add_argument("--inbox", help="where Parquet files of raw records arrive")
+    arrivals.add_argument("--lake", help="a lake whose landed pages are followed")
     stream.add_argument("--every", help='keep running, such as "5 minutes"; default: catch up and stop')
     stream.add_argument("--media-from", help="the lake or archive that has the tracked media")
 
@@ -294,6 +303,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the process's exit code."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("viewlake").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(), args)
     except (UsageError, IngestError, MissingFeedError, MissingTableError, ReconciliationError) as error:

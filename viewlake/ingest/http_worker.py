@@ -110,7 +110,8 @@ class HttpWorker:
         if not self.page_size or call["status"] != http.client.OK or call["page"] == self.last_page:
             return False
         try:
-            content = json.loads(call["body"] or "")
+            # Handing NaN and Infinity to ``int`` refuses them, as the later stages do.
+            content = json.loads(call["body"] or "", parse_constant=int)
         except ValueError:
             return False
         return isinstance(content, list) and len(content) >= self.page_size

@@ -6,6 +6,7 @@ WITH texts AS (
                                  ELSE '$.date' END AS text
     FROM fetched_elements
 )
-SELECT replace(t.feed, 'visitor_list', 'visitors') AS feed, CASE WHEN t.feed <> 'visitor_list' THEN resource END AS media_id,
+SELECT replace(t.feed, 'visitor_list', 'visitors') AS feed,
+       CASE WHEN t.feed <> 'visitor_list' THEN resource END AS media_id,
        CASE t.feed WHEN 'media_stats_daily' THEN parse_date(text)::TIMESTAMP ELSE parse_instant(text) END AS mark
 FROM texts t WHERE mark IS NOT NULL

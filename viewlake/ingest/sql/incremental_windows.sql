@@ -1,7 +1,8 @@
 -- The dates to ask for on 2026-06-04, from stored metadata.
 -- uses: dim_media, saved_cursors
 WITH pulls AS (
-    SELECT media_id, coalesce(created_at::DATE, DATE '2026-06-04') AS created, unnest(['media_stats_daily', 'events']) AS feed
+    SELECT media_id, coalesce(created_at::DATE, DATE '2026-06-04') AS created,
+           unnest(['media_stats_daily', 'events']) AS feed
     FROM dim_media
 )
 SELECT media_id, feed,

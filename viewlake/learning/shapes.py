@@ -36,10 +36,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 4) -> D
         return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = shapes.withColumn("features", array_to_vector("shape"))
-    runs = {
-        seed: partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster").fit, points)
-        for seed in range(restarts)
-    }
+    # The default solver fails when its seeding finds fewer centres than were asked for.
+    settings = {"k": clusters, "solver": "row", "maxIter": 100, "tol": 1e-6, "predictionCol": "cluster"}
+    runs = {seed: partial(KMeans(seed=seed, **settings).fit, points) for seed in range(restarts)}
     best = min(concurrently(shapes.sparkSession, runs).values(), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(points)
 

@@ -1,9 +1,16 @@
 """Joining a large, possibly skewed table to a table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
+
+
+def key_hash(keys: Iterable[StructField]) -> Column:
+    """A 64-bit hash of the key columns. It is never null, and the same for integers of any width."""
+    parts = [F.col(key.name).cast("long") if isinstance(key.dataType, IntegralType) else key.name for key in keys]
+    return F.xxhash64(*parts)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,6 +23,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     one more join key rules out both, and gives the sort a number to compare first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    hashed_facts, hashed_lookup = (side.withColumn("_key_hash", key_hash) for side in (facts, lookup))
+    hashed = key_hash(lookup.schema[key] for key in keys)
+    hashed_facts, hashed_lookup = (side.withColumn("_key_hash", hashed) for side in (facts, lookup))
     return hashed_facts.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators.joins import lookup_join
-from viewlake.session import union_all
+from viewlake.session import shuffle_partitions, union_all
 from viewlake.sources.scratch import scratch_folder
 
 _HUB, _NODE_PREFIX = "hub", "node:"
 _HUB_KEEPS = 0.5
 _STEPS_PER_PASS = 16
+# With fewer moves than this, starting another task in every step costs more than it saves.
+_LEAST_MOVES_PER_TASK = 25_000
 
 _MOVES_SCHEMA = "source string, lane bigint, target string, share double"
 _SCORES_SCHEMA = "source string, score double"
@@ -90,7 +92,8 @@ def page_rank(
     written = spark.read.schema(_MOVES_SCHEMA).parquet(f"{folder}/moves")
     size, last_lane = written.agg(F.count("*"), F.max("lane")).first()
 
-    session = _stepping_session(spark, math.ceil(size / moves_per_task))
+    worthwhile = min(size // _LEAST_MOVES_PER_TASK, shuffle_partitions(spark))
+    session = _stepping_session(spark, max(math.ceil(size / moves_per_task), worthwhile))
     keys = ["source", "lane"] if last_lane else ["source"]
     moves = session.read.schema(_MOVES_SCHEMA).parquet(f"{folder}/moves").repartition(*keys).persist()
     lanes = moves.select(*keys).distinct() if last_lane else None

@@ -5,7 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+
+from viewlake.operators.joins import key_hash
 
 # The most rows that a sieve ever broadcasts, as key hashes or as the 64-bit words of a filter.
 MAX_EXACT_KEYS = MAX_WORDS = 2**22
@@ -13,12 +14,6 @@ MAX_EXACT_KEYS = MAX_WORDS = 2**22
 _MAX_PROBES = 6
 
 
-def key_hash(keys: StructType) -> Column:
-    """A 64-bit hash of the key columns. It is never null, and the same for integers of any width."""
-    parts = [F.col(key.name).cast("long") if isinstance(key.dataType, IntegralType) else key.name for key in keys]
-    return F.xxhash64(*parts)
-
-
 def _probe_bits(hashed: Column, key_count: int) -> Column:
     """The few bits of a word that stand for a key, picked by the upper end of its hash."""
     probes = min(math.ceil(math.log(2) * 64 * MAX_WORDS / key_count), _MAX_PROBES)

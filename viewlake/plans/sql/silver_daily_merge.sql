@@ -4,7 +4,8 @@ WITH landed AS (
     SELECT 'media' AS table_name, ingest_date || hashed_id AS key, ingest_date FROM raw_media
     UNION ALL SELECT 'media_stats_snapshot', ingest_date || media_id, ingest_date FROM raw_media_stats
     UNION ALL SELECT 'media_stats_daily', date || media_id, ingest_date FROM typed_daily_stats
-    UNION ALL SELECT 'media_engagement', concat(snapshot_date, position, '/', media_id), snapshot_date FROM fact_engagement_curve
+    UNION ALL SELECT 'media_engagement', concat(snapshot_date, position, '/', media_id), snapshot_date
+    FROM fact_engagement_curve
     UNION ALL SELECT 'events', event_key, ingest_date FROM typed_events
     UNION ALL SELECT 'visitors', visitor_key, ingest_date FROM typed_visitors
 ), keyed AS (

@@ -11,6 +11,7 @@ from viewlake.model import gold, silver
 from viewlake.plans.queries import modelled_lake
 from viewlake.quality import agreement, reconcile
 from viewlake.quality import feeds as feed_checks
+from viewlake.session import union_all
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
 from viewlake.sources.scratch import scratch_folder
@@ -26,8 +27,16 @@ def scan_optional_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and JSON types in an archive's recorded answers, to spot new, missing or retyped ones."""
-    return feed_checks.schema_drift(Archive(spark, folder).responses().filter(F.col("status") == OK))
+    """The fields and JSON types that each feed delivers, to spot new, missing or retyped ones.
+
+    These are taken from a lake's landed pages, or from an archive's recorded answers.
+    """
+    lake = Lake(spark, folder)
+    if not lake.exists():
+        return feed_checks.schema_drift(Archive(spark, folder).responses().filter(F.col("status") == OK))
+    bronze = lake.bronze()
+    pages = [bronze.pages(feed).withColumn("feed", F.lit(feed.name)) for feed in feeds.FEEDS]
+    return feed_checks.schema_drift(union_all(pages))
 
 
 def duplicate_event_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 WITH paired AS (
     SELECT feed, media_id, max(watermark) AS watermark, max(landed) AS newest_landed
     FROM (
-        SELECT feed, media_id, watermark, NULL AS landed FROM saved_cursors WHERE feed IN ('media_stats_daily', 'events')
+        SELECT feed, media_id, watermark, NULL AS landed FROM saved_cursors
+        WHERE feed IN ('media_stats_daily', 'events')
         UNION ALL SELECT 'media_stats_daily', media_id, NULL, parse_date(date)::TIMESTAMP FROM raw_daily_stats
         UNION ALL SELECT 'events', path_media_id, NULL, parse_instant(received_at) FROM raw_events
     ) GROUP BY feed, media_id

@@ -10,5 +10,6 @@ SELECT (n.ingest_date - n.date)::INT AS age_days, count(*) AS comparisons,
                         OR n.hours_watched IS DISTINCT FROM o.hours_watched) AS restated,
        coalesce(sum(n.load_count - o.load_count), 0)::BIGINT AS load_change,
        coalesce(sum(n.play_count - o.play_count), 0)::BIGINT AS play_change
-FROM statements n ASOF JOIN statements o ON n.media_id = o.media_id AND n.date = o.date AND n.ingest_date > o.ingest_date
+FROM statements n ASOF JOIN statements o ON n.media_id = o.media_id AND n.date = o.date
+    AND n.ingest_date > o.ingest_date
 GROUP BY 1

@@ -2,7 +2,8 @@
 WITH bodies AS (
     SELECT feed, CASE WHEN json_valid(body) THEN body::JSON END AS content FROM api_responses WHERE status = 200
 ), elements AS (
-    SELECT feed, unnest(CASE json_type(content) WHEN 'ARRAY' THEN json_extract(content, '$[*]') ELSE [content] END) AS element
+    SELECT feed, unnest(CASE json_type(content) WHEN 'ARRAY' THEN json_extract(content, '$[*]') ELSE [content] END)
+        AS element
     FROM bodies
 ), objects AS (
     SELECT feed, element, row_number() OVER () AS id, count(*) OVER (PARTITION BY feed) AS of_feed

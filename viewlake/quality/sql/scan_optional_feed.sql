@@ -9,10 +9,12 @@ WITH landed AS (
 ), grid AS (
     SELECT run_date,
            unnest(['media', 'media_stats', 'media_stats_daily', 'media_engagement', 'events', 'visitors']) AS feed
-    FROM (SELECT unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY))::DATE AS run_date FROM landed)
+    FROM (SELECT unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY))::DATE AS run_date
+        FROM landed)
 ), decided AS (
     SELECT run_date, g.feed, count(ingest_date) AS records,
-           CASE WHEN records > 0 THEN 'merge' WHEN g.feed IN ('events', 'visitors') THEN 'skip' ELSE 'fail' END AS action
+           CASE WHEN records > 0 THEN 'merge' WHEN g.feed IN ('events', 'visitors') THEN 'skip'
+               ELSE 'fail' END AS action
     FROM grid g LEFT JOIN landed l ON ingest_date = run_date AND l.feed = g.feed
     GROUP BY run_date, g.feed
 )

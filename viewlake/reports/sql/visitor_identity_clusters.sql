@@ -1,8 +1,10 @@
 -- By transitive closure: the least key that each key reaches through shared addresses.
 WITH RECURSIVE sightings AS (
     SELECT DISTINCT visitor_key,
-           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS address
-    FROM (SELECT visitor_key, email FROM raw_events UNION ALL SELECT visitor_key, visitor_identity.email FROM raw_visitors)
+           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+               AS address
+    FROM (SELECT visitor_key, email FROM raw_events UNION ALL SELECT visitor_key, visitor_identity.email
+        FROM raw_visitors)
     WHERE visitor_key <> ''
 ), reached(visitor_id, other) AS (
     SELECT visitor_key, visitor_key FROM sightings

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.operators.joins import key_hash
 from viewlake.operators.latest import changed_rows, latest_per_key, upsert
-from viewlake.operators.sieve import KeySieve, key_hash
+from viewlake.operators.sieve import KeySieve
 from viewlake.sources.tables import Table, TableStore
 
 

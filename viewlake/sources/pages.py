@@ -16,7 +16,7 @@ from viewlake.operators.sequences import number_rows
 from viewlake.schemas import DATE, INTEGER, TEXT, struct
 from viewlake.session import shuffle_partitions, small_frame, union_all
 from viewlake.sources.feeds import PAGE_SIZE, Feed
-from viewlake.sources.tables import Table, TableStore
+from viewlake.sources.tables import MissingTableError, Table, TableStore
 
 PAGE_SCHEMA = struct(ingest_date=DATE, media_id=TEXT, page=INTEGER, body=TEXT)
 
@@ -56,6 +56,16 @@ class LandingZone:
         """The records on those pages, in the feed's raw schema."""
         return page_records(self.pages(feed, ingest_date), feed)
 
+    def record_stream(self, feed: Feed) -> DataFrame:
+        """The same records as a stream that follows the feed's folder, once a first page shows its layout.
+
+        A stream sees every page that is written, so a rerun's pages come on top of those they replace.
+        """
+        if not self.has_pages(feed):
+            raise MissingTableError(f"{self._store.root} has no pages of {feed.name} to follow yet")
+        pages = self._store.spark.readStream.schema(PAGE_SCHEMA).json(f"{self._store.root}/{feed.name}")
+        return page_records(pages, feed)
+
     def listing(self, feeds: Iterable[Feed]) -> DataFrame:
         """One row per stored page: its address and the number of records on it."""
 

@@ -1,5 +1,6 @@
 """One JSON log per stage and run date, replaced when the stage runs again."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -10,6 +11,8 @@ from viewlake.sources.tables import Table, TableStore
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
+_logger = logging.getLogger("viewlake")
+
 
 def _now() -> str:
     return datetime.now(timezone.utc).isoformat()
@@ -44,9 +47,14 @@ class RunLog:
         """Start the log afresh and save it when the block ends, also if the block raises."""
         self._store.clear()
         self.note(**self._heading, **figures, started_at=_now())
+        _logger.info("%(stage)s of %(run_date)s started", self.summary)
         try:
             yield self
         except Exception as error:
-            self._store.publish(status=FAILED, error=f"{type(error).__name__}: {error}", finished_at=_now())
+            self._finish(status=FAILED, error=f"{type(error).__name__}: {error}")
             raise
-        self._store.publish(status=SUCCEEDED, finished_at=_now())
+        self._finish(status=SUCCEEDED)
+
+    def _finish(self, **outcome) -> None:
+        self._store.publish(**outcome, finished_at=_now())
+        _logger.info("%(stage)s of %(run_date)s %(status)s", self.summary)
