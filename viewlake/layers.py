@@ -32,7 +32,11 @@ class Layers:
     def open(cls, spark: SparkSession, folder: str) -> "Layers":
         """The published layers of a lake, or the layers that follow from an archive of raw tables."""
         lake = Lake(spark, folder)
-        return cls(lake.bronze(), lake.silver(), lake.gold()) if lake.exists() else cls(Archive(spark, folder))
+        return cls.of(lake) if lake.exists() else cls(Archive(spark, folder))
+
+    @classmethod
+    def of(cls, lake: Lake) -> "Layers":
+        return cls(lake.bronze(), lake.silver(), lake.gold())
 
     def raw(self, feed: Feed) -> DataFrame:
         return self.bronze.records(feed)

@@ -1,6 +1,7 @@
 """The gold stage: build the star schema, check it against silver and only then publish it."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,6 +14,7 @@ from viewlake.quality import reconcile
 from viewlake.quality.inventory import row_counts
 from viewlake.session import concurrently
 from viewlake.sources.pieces import Everything, Extent
+from viewlake.sources.run_log import RunLog
 from viewlake.sources.tables import Table, TableStore
 
 STAGE = "gold"
@@ -66,21 +68,41 @@ def _copy_snapshots(layers: Layers, fact: Table) -> None:
     store.write(fact, gold.snapshot_fact(source.read(table, days)), replacing=days)
 
 
-def write_model(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:
-    """Bring all seven tables of the gold store up to the silver store, without publishing them.
+def write_play_tables(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:
+    """Write the media dimension and then the three tables that are made from plays, whole unless told otherwise."""
+    store = layers.gold_store
+    store.write(gold.DIM_MEDIA, gold.dim_media(layers.silver(silver.MEDIA)))
+    facts, dimension = partial(_write_daily_facts, layers, media_days), partial(_write_visitors, layers, visitors)
+    concurrently(store.spark, {"facts": facts, "visitors": dimension})
 
-    The tables that are made from plays are rebuilt whole, unless the extents say otherwise.
-    """
+
+def write_model(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:
+    """Bring all seven tables of the gold store up to the silver store, without publishing them."""
     store = layers.gold_store
+    parts = {
+        "plays": partial(write_play_tables, layers, media_days, visitors),
+        "calendar": partial(store.write, gold.DIM_DATE, layers.silver(silver.CALENDAR)),
+        **{fact.name: partial(_copy_snapshots, layers, fact) for fact in gold.SNAPSHOT_SOURCES},
+    }
+    concurrently(store.spark, parts)
 
-    def tables_of_plays() -> None:
-        store.write(gold.DIM_MEDIA, gold.dim_media(layers.silver(silver.MEDIA)))
-        facts, dimension = partial(_write_daily_facts, layers, media_days), partial(_write_visitors, layers, visitors)
-        concurrently(store.spark, {"facts": facts, "visitors": dimension})
 
-    calendar = partial(store.write, gold.DIM_DATE, layers.silver(silver.CALENDAR))
-    snapshots = {fact.name: partial(_copy_snapshots, layers, fact) for fact in gold.SNAPSHOT_SOURCES}
-    concurrently(store.spark, {"plays": tables_of_plays, "calendar": calendar, **snapshots})
+def build_and_check(layers: Layers, build: Callable[[Layers], None], log: RunLog) -> None:
+    """Run a build, log its row counts and how it compares with silver, and then raise if the two disagree.
+
+    Silver's figures are worked out without any gold table, so a faulty build cannot vouch for itself.
+    """
+    source, store = replace(layers, gold_store=None), layers.gold_store
+    expected = reconcile.silver_figures(source.plays(), source.media_days())
+    before = concurrently(store.spark, {"build": partial(build, layers), "figures": expected.collect})
+    count = partial(row_counts, store, [table for table in gold.TABLES if table in store])
+    after = concurrently(store.spark, {"row_counts": count, "figures": lambda: gold_figures(store).collect()})
+
+    checks = reconcile.compare(dict(before["figures"]), dict(after["figures"]))
+    log.note(checks=checks, row_counts=after["row_counts"])
+    failed = sorted(check["check_name"] for check in checks if not check["matches"])
+    if failed:
+        raise ReconciliationError(f"gold disagrees with silver: {', '.join(failed)}")
 
 
 def run_gold(lake: Lake, run_date: date, build: Callable[[Layers], None] = write_model) -> dict[str, int]:
@@ -89,18 +111,8 @@ def run_gold(lake: Lake, run_date: date, build: Callable[[Layers], None] = write
     Counts and checks are logged either way. On a mismatch readers keep the previous model and this
     raises ``ReconciliationError``.
     """
-    source, store = Layers(lake.bronze(), lake.silver()), lake.gold()
-
-    def check() -> list[dict]:
-        expected = reconcile.silver_figures(source.plays(), source.media_days())
-        return [row.asDict() for row in reconcile.compare(expected, gold_figures(store)).collect()]
-
+    layers = Layers.of(lake)
     with lake.log(STAGE, run_date).recording(run_id=lake.cursors().run_id(run_date)) as log:
-        build(Layers(source.bronze, source.silver_store, store))
-        found = concurrently(lake.spark, {"checks": check, "row_counts": partial(row_counts, store, gold.TABLES)})
-        log.note(**found)
-        failed = sorted(outcome["check_name"] for outcome in found["checks"] if not outcome["matches"])
-        if failed:
-            raise ReconciliationError(f"gold disagrees with silver: {', '.join(failed)}")
-        publish_built(store, gold.TABLES, source.silver_store.version)
-    return found["row_counts"]
+        build_and_check(layers, build, log)
+        publish_built(layers.gold_store, gold.TABLES, layers.silver_store.version)
+    return log.summary["row_counts"]

@@ -130,18 +130,22 @@ def gold_build(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORD
 
 def gold_sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the stored gold tables as SQL views, and count the rows of each through SQL."""
-    views = Layers.open(spark, modelled_lake(spark, folder).root).create_views()
+    views = Layers.of(modelled_lake(spark, folder)).create_views()
     return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in views))
 
 
 def reconcile_silver_gold(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
-    """The four equalities between silver and a freshly built gold, as the gold stage logged them."""
-    log = modelled_lake(spark, folder, run_date).log(gold_stage.STAGE, run_date)
+    """Build the gold tables that are made from plays, and return their four logged checks against silver."""
+    lake, snapshots = Lake.temporary(spark), gold.SNAPSHOT_SOURCES.values()
+    inputs = {table: columns for table, columns in gold.INPUTS.items() if table not in snapshots}
+    import_silver(lake, Archive(spark, folder), inputs)
+    with lake.log(gold_stage.STAGE, run_date).recording() as log:
+        gold_stage.build_and_check(Layers.of(lake), gold_stage.write_play_tables, log)
     return small_frame(spark, log.summary["checks"], CHECK_SCHEMA)
 
 
 def _exported(spark: SparkSession, folder: str, tables: Callable[[Layers], dict[str, DataFrame]]) -> DataFrame:
-    layers = Layers.open(spark, modelled_lake(spark, folder).root)
+    layers = Layers.of(modelled_lake(spark, folder))
     written = export.export(tables(layers), scratch_folder(spark, "export"))
     size = F.count("*").alias("row_count")
     return union_all([rows.agg(F.lit(name).alias("table_name"), size) for name, rows in written.items()])

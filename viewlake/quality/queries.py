@@ -87,7 +87,8 @@ def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
 
     A lake's published model is checked as it stands. For an archive, one is built first.
     """
-    layers = Layers.open(spark, folder if Lake(spark, folder).exists() else modelled_lake(spark, folder).root)
+    lake = Lake(spark, folder)
+    layers = Layers.of(lake if lake.exists() else modelled_lake(spark, folder))
     facts = {table.name: layers.gold(table) for table in gold.FACTS}
     visitor_facts = facts[gold.FACT_MEDIA_ENGAGEMENT.name]
     return reconcile.referential_checks(facts, layers.media(), visitor_facts, layers.gold(gold.DIM_VISITOR))

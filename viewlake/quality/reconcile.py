@@ -46,11 +46,12 @@ def gold_figures(fact_media_engagement: DataFrame, fact_media_daily: DataFrame,
     )
 
 
-def compare(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Each check's two figures side by side, and whether they match."""
-    both = union_all([silver.withColumnRenamed("figure", "silver"), gold.withColumnRenamed("figure", "gold")])
-    checks = both.groupBy("check_name").agg(F.max("silver").alias("silver"), F.max("gold").alias("gold"))
-    return checks.withColumn("matches", F.col("silver").eqNullSafe(F.col("gold")))
+def compare(silver: Mapping[str, int], gold: Mapping[str, int]) -> list[dict]:
+    """Each check's two figures side by side and whether they match, as rows of ``CHECK_SCHEMA``."""
+    return [
+        {"check_name": name, "silver": figure, "gold": gold[name], "matches": figure == gold[name]}
+        for name, figure in silver.items()
+    ]
 
 
 def referential_checks(
