@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewlake.ingest import http_worker
 from viewlake.ingest.calls import is_full_page
-from viewlake.ingest.service import CALL_SCHEMA, REQUEST_SCHEMA, RetryPolicy
+from viewlake.ingest.service import CALL_SCHEMA, REQUEST_SCHEMA, SMALL_ROW_GROUPS, RetryPolicy
 from viewlake.sources.feeds import PAGE_SIZE
 from viewlake.sources.scratch import materialize, scratch_folder
 
@@ -99,4 +99,4 @@ class LiveService:
         for wave in range(waves):
             due = waiting.filter(F.pmod(F.xxhash64("resource"), F.lit(waves)) == wave).repartition(tasks)
             with self._turn:
-                due.mapInArrow(worker.answer, CALL_SCHEMA).write.parquet(f"{folder}/{wave}")
+                due.mapInArrow(worker.answer, CALL_SCHEMA).write.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/{wave}")

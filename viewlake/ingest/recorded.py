@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from viewlake.ingest.calls import is_full_page
 from viewlake.ingest.service import CALL_SCHEMA, OK, RetryPolicy
-from viewlake.operators.joins import lookup_join
 from viewlake.operators.sequences import top_per_group
-from viewlake.session import union_all
 
 _WALK = ["feed", "resource"]
 _REQUEST = [*_WALK, "page"]
 _NO_EFFORT = {"attempts": 0, "seconds": 0.0, "wait_seconds": 0}
+_EMPTY_PAGE = {"status": OK, "body": "[]"}
 
 
 @dataclass(frozen=True)
@@ -45,25 +44,23 @@ class RecordedService:
         return self._rows([feed]).select("resource").distinct()
 
     def fetch(self, requests: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-        calls = requests.join(self._outcomes(feeds), _REQUEST, "left")
+        calls = requests.join(self._outcomes(self._rows(feeds), "body"), _REQUEST, "left")
         return calls.fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
 
     def walk(self, requests: DataFrame, feeds: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
-        outcomes = self._outcomes(feeds).filter(F.col("page") >= 1)
-        walks = requests.drop("page").join(self._last_pages(outcomes, max_pages), _WALK, "left")
-        walks = walks.fillna({"last_page": 1, "recorded": False})
-        # Each walk brings one spare empty page, which is used if its last page was not recorded.
-        spares = requests.select(*_WALK, F.lit(OK).alias("status"), F.lit("[]").alias("body"))
-        is_asked_for = F.coalesce(F.col("page") <= F.col("last_page"), ~F.col("recorded"))
-        calls = lookup_join(union_all([outcomes, spares]), walks, _WALK).filter(is_asked_for)
-        return calls.withColumn("page", F.coalesce("page", "last_page")).fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
+        walks = requests.join(self._last_pages(feeds, max_pages), _WALK, "left")
+        pages = F.explode(F.sequence(F.lit(1), F.coalesce("last_page", F.lit(1))))
+        calls, was_recorded = self.fetch(walks.withColumn("page", pages), feeds), F.col("attempts") > 0
+        return calls.withColumns(
+            {name: F.when(was_recorded, F.col(name)).otherwise(value) for name, value in _EMPTY_PAGE.items()}
+        )
 
     def _rows(self, feeds: Sequence[str] | None) -> DataFrame:
         return self.responses if feeds is None else self.responses.filter(F.col("feed").isin(*feeds))
 
-    def _outcomes(self, feeds: Sequence[str] | None) -> DataFrame:
-        """Per recorded request, what a client that follows the retry policy ends up with."""
-        tried = top_per_group(self._rows(feeds), _REQUEST, ["attempt"], self.retry.max_attempts)
+    def _outcomes(self, attempts: DataFrame, answer: str) -> DataFrame:
+        """Per recorded request, the status and the ``answer`` column that a client ends up with after its retries."""
+        tried = top_per_group(attempts, _REQUEST, ["attempt"], self.retry.max_attempts)
         in_order = Window.partitionBy(*_REQUEST).orderBy("attempt")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         final = ~F.coalesce(F.col("status").isin(*self.retry.statuses), F.lit(False))
@@ -77,34 +74,28 @@ class RecordedService:
                 F.when(final, F.col("status")).alias("status"),
                 F.sum("seconds").over(so_far).alias("seconds"),
                 F.element_at(waits, F.col("rank")).alias("wait_seconds"),
-                F.when(final, F.col("body")).alias("body"),
+                F.when(final, F.col(answer)).alias(answer),
                 F.coalesce(first_final == F.col("rank"), nothing_follows).alias("is_last_used"),
             )
             .filter("is_last_used")
             .drop("is_last_used")
         )
 
-    @staticmethod
-    def _last_pages(outcomes: DataFrame, max_pages: int) -> DataFrame:
-        """Per walk, the first page that is not full, and whether the recording has that page.
+    def _last_pages(self, feeds: Sequence[str] | None, max_pages: int) -> DataFrame:
+        """Per walk, the first page that is not full or not recorded. No body is shuffled to find it.
 
-        That page is page 1 or follows a full one, so each recorded page nominates one of the two.
+        That page is page 1 or follows a full one, so each full page nominates those two and rules itself out.
         """
-        full = is_full_page() & (F.col("page") < max_pages) if max_pages else is_full_page()
-        itself = F.struct("page", "full", F.lit(True).alias("recorded"))
-        nominee = F.struct(
-            F.when(F.col("full"), F.col("page") + 1).otherwise(1).alias("page"),
-            F.lit(False).alias("full"),
-            F.lit(False).alias("recorded"),
-        )
-        pages = (
-            outcomes.select(*_REQUEST, full.alias("full"))
-            .select(*_WALK, F.inline(F.array(itself, nominee)))
-            .groupBy(*_REQUEST)
-            .agg(F.bool_or("full").alias("full"), F.bool_or("recorded").alias("recorded"))
-        )
+        attempts = self._rows(feeds).filter(F.col("page") >= 1).withColumn("full", is_full_page())
+        goes_on = F.col("full") & (F.col("page") < max_pages) if max_pages else F.col("full")
+        votes = F.posexplode(F.array("page", F.col("page") + 1, F.lit(1))).alias("vote", "page")
         return (
-            pages.filter(~F.col("full"))
+            self._outcomes(attempts, "full")
+            .filter(goes_on)
+            .select(*_WALK, votes)
+            .groupBy(*_REQUEST)
+            .agg(F.bool_or(F.col("vote") == 0).alias("ruled_out"))
+            .filter(~F.col("ruled_out"))
             .groupBy(*_WALK)
-            .agg(F.min("page").alias("last_page"), F.min_by("recorded", "page").alias("recorded"))
+            .agg(F.min("page").alias("last_page"))
         )

@@ -19,6 +19,10 @@ REQUEST_SCHEMA = struct(feed=TEXT, resource=TEXT, page=COUNT, start_date=DATE, e
 # A call is a request with its outcome. The status is null if there was no final answer.
 CALL_SCHEMA = struct(*REQUEST_SCHEMA, attempts=INTEGER, status=INTEGER, seconds=NUMBER, wait_seconds=INTEGER, body=TEXT)
 
+# Parquet options for storing calls. Spark reads thousands of rows at a time, which with whole pages
+# in them is hundreds of megabytes per task, unless the row group ends first.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 * 2**20), "parquet.page.size.row.check.max": "100"}
+
 
 @dataclass(frozen=True)
 class RetryPolicy:

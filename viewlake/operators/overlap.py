@@ -23,8 +23,8 @@ from viewlake.sources.scratch import materialize
 _BAND_RATIO = 4.0
 
 
-def _with_width(rows: DataFrame) -> DataFrame:
-    return lookup_join(rows, rows.groupBy("member").agg(F.count("*").alias("width")), "member")
+def _widths(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("member").agg(F.count("*").alias("width"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def _classes(wide: DataFrame) -> DataFrame:
 
 def _class_overlaps(wide: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
     """(class, other_class, shared) within each band. A member's classes are met block by block."""
-    of_members = _with_width(lookup_join(wide, classes, ["item", "band"]).select("member", "class").distinct())
+    met_classes = lookup_join(wide, classes, ["item", "band"]).select("member", "class").distinct()
+    of_members = lookup_join(met_classes, _widths(met_classes), "member")
     block_count = F.ceil(F.col("width") / block_size)
     blocks = of_members.groupBy("member", F.pmod(F.xxhash64("class"), block_count).alias("block")).agg(
         F.collect_list("class").alias("others")
@@ -107,12 +108,12 @@ def top_overlaps(memberships: DataFrame, limit: int, narrow_width: int = 64) ->
     ``memberships`` has (item, member), repeats allowed. The result has (item, other, rank, shared,
     jaccard). ``narrow_width`` only steers how the work is done, never the result.
     """
-    known = materialize(_with_width(memberships.select("item", "member").distinct()), "memberships")
-    is_narrow = F.col("width") <= narrow_width
-    overlaps = _narrow_overlaps(known.filter(is_narrow))
-    wide = known.filter(~is_narrow).select("item", "member", F.floor(F.log(_BAND_RATIO, "width")).alias("band"))
+    known = materialize(memberships.select("item", "member").distinct(), "memberships")
+    band = F.floor(F.log(_BAND_RATIO, "width")).alias("band")
+    wide = materialize(_widths(known).filter(F.col("width") > narrow_width).select("member", band), "wide-members")
+    overlaps = _narrow_overlaps(lookup_join(known, wide, "member", "left_anti"))
     if not wide.isEmpty():
-        overlaps = _with_wide_members(overlaps, wide, limit, narrow_width)
+        overlaps = _with_wide_members(overlaps, lookup_join(known, wide, "member"), limit, narrow_width)
 
     best = top_per_group(overlaps, ["item"], [F.desc("shared"), "other"], limit)
     sizes = known.groupBy("item").agg(F.count("*").alias("size"))
