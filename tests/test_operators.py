@@ -12,7 +12,7 @@ from tests.made_up import frame, rows_of
 from tests.settings import NO_BROADCAST, configured, plan_of
 from viewlake.operators.communities import communities
 from viewlake.operators.components import connected_components
-from viewlake.operators.joins import lookup_join
+from viewlake.operators.joins import broadcast_if_small, lookup_join
 from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.overlap import top_overlaps
 from viewlake.operators.page_rank import page_rank
@@ -59,6 +59,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, how):
         assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("rows", "width", "is_broadcast"), [(10, 1, True), (1000, 1, False), (10, 2000, False)])
+def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark, monkeypatch, rows, width, is_broadcast):
+    monkeypatch.setattr("viewlake.operators.joins.MAX_BROADCAST_BYTES", 10_000)
+    lookup = spark.range(rows).select(F.col("id").cast("int"), F.repeat(F.lit("x"), width).alias("text"))
+    with configured(spark, NO_BROADCAST):
+        joined = lookup_join(spark.range(5000), broadcast_if_small(lookup), "id")
+        assert joined.count() == rows
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize(("keys_per_word", "chance_rate"), [(1, 0), (4.8, 0.01), (24, 0.32)])
 def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(spark, monkeypatch, keys_per_word, chance_rate):
     for limit in ("MAX_EXACT_KEYS", "MAX_WORDS"):

@@ -1,6 +1,7 @@
 """Streaming jobs, batch by batch: corrections are taken back, and restarts neither lose nor double."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -55,6 +56,15 @@ def test_a_visitor_who_loses_an_event_has_their_extremes_recomputed(spark, tmp_p
     ]
 
 
+def test_repeated_events_rewrite_no_summary_and_batches_leave_no_scratch_files(spark, tmp_path, media, deliver):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.visitor_activity(media))
+    first = deliver(job, ("a", "m", "v", MAY, FIRST_RUN))
+    files = job.result().inputFiles()
+    assert deliver(job, ("a", "m", "v", MAY, SECOND_RUN)) == first
+    assert job.result().inputFiles() == files
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("viewlake-batch-*"))
+
+
 @pytest.mark.parametrize("stops_after_publishing", [False, True])
 @pytest.mark.parametrize("kind", ["merge", "count"])
 def test_a_batch_that_is_cut_short_counts_exactly_once(

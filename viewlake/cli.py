@@ -182,7 +182,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         return MergeJob(spark, args.folder, silver.DAILY_STATS, summaries.media_months())
     if not args.media_from:
         raise UsageError(f"{args.name} needs --media-from")
-    media = Layers.open(spark, args.media_from).media("channel", "duration_seconds")
+    media = summaries.static_media(Layers.open(spark, args.media_from).media("channel", "duration_seconds"))
     return MergeJob(spark, args.folder, silver.EVENTS, EVENT_SUMMARIES[args.name](media))
 
 

@@ -9,6 +9,7 @@ from viewlake.functions.labels import has_text
 from viewlake.lake import Lake
 from viewlake.model import gold, silver
 from viewlake.model.calendar import calendar
+from viewlake.operators.joins import broadcast_if_small
 from viewlake.sources.archive import Archive
 from viewlake.sources.feeds import Feed, RecordSource
 from viewlake.sources.tables import Table, TableStore
@@ -76,8 +77,15 @@ class Layers:
         """Plays with their media, their visitor and the named event or media columns."""
         of_media = [name for name in columns if name in _MEDIA_COLUMNS]
         of_event = [name for name in columns if name not in _MEDIA_COLUMNS]
-        events = self.silver(silver.EVENTS, "media_id", "visitor_key", *of_event)
-        return gold.tracked_plays(events, self.media(*of_media))
+        return self.plays_among(self.silver(silver.EVENTS, "media_id", "visitor_key", *of_event), *of_media)
+
+    def plays_among(self, events: DataFrame, *media_columns: str) -> DataFrame:
+        """The plays among some of silver's events.
+
+        Derived events come out of a shuffle, by which time Spark has measured the media by itself.
+        """
+        media = self.media(*media_columns)
+        return gold.tracked_plays(events, media if self.silver_store is None else broadcast_if_small(media))
 
     def traceable_plays(self, *columns: str) -> DataFrame:
         """The plays that can be put on one person's timeline: with a real visitor key and a time."""

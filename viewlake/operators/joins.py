@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
+# The largest lookup that is sent to every executor, and what a row is taken to cost besides its values.
+MAX_BROADCAST_BYTES = 256 * 2**20
+_ROW_OVERHEAD_BYTES = 96
+
 
 def key_hash(keys: Iterable[StructField]) -> Column:
     """A 64-bit hash of the key columns. It is never null, and the same for integers of any width."""
@@ -26,3 +30,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     hashed = key_hash(lookup.schema[key] for key in keys)
     hashed_facts, hashed_lookup = (side.withColumn("_key_hash", hashed) for side in (facts, lookup))
     return hashed_facts.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup now, and have it broadcast if it is within ``MAX_BROADCAST_BYTES``.
+
+    This is for joins straight onto a large scan. Adaptive execution would notice a small lookup too,
+    but only after it had begun to shuffle the other side. A larger lookup is left to be shuffled.
+    """
+    values = F.concat_ws("", *[F.col(name).cast("string") for name in lookup.columns])
+    size = lookup.agg(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup

@@ -35,6 +35,12 @@ def publish_built(store: TableStore, tables: tuple[Table, ...], silver_version:
     store.publish(**{BUILT_FROM: store.notes.get(BUILT_FROM, {}) | versions})
 
 
+def _silver_figures(layers: Layers) -> dict[str, int]:
+    """Worked out without any gold table, so that a faulty build cannot vouch for itself."""
+    source = replace(layers, gold_store=None)
+    return dict(reconcile.silver_figures(source.plays(), source.media_days()).collect())
+
+
 def gold_figures(store: TableStore) -> DataFrame:
     """The gold side of each reconciliation check, measured on the store's files."""
     checked = gold.FACT_MEDIA_ENGAGEMENT, gold.FACT_MEDIA_DAILY, gold.DIM_VISITOR
@@ -44,7 +50,7 @@ def gold_figures(store: TableStore) -> DataFrame:
 def plays_within(layers: Layers, extent: Extent) -> DataFrame:
     """The plays of some days, media or visitors, each with its media's duration."""
     events = gold.with_gold_keys(gold.serving_columns(layers.silver(silver.EVENTS)))
-    return gold.tracked_plays(extent.select(events), layers.media("duration_seconds"))
+    return layers.plays_among(extent.select(events), "duration_seconds")
 
 
 def _write_daily_facts(layers: Layers, extent: Extent) -> None:
@@ -88,17 +94,13 @@ def write_model(layers: Layers, media_days: Extent = Everything(), visitors: Ext
 
 
 def build_and_check(layers: Layers, build: Callable[[Layers], None], log: RunLog) -> None:
-    """Run a build, log its row counts and how it compares with silver, and then raise if the two disagree.
-
-    Silver's figures are worked out without any gold table, so a faulty build cannot vouch for itself.
-    """
-    source, store = replace(layers, gold_store=None), layers.gold_store
-    expected = reconcile.silver_figures(source.plays(), source.media_days())
-    before = concurrently(store.spark, {"build": partial(build, layers), "figures": expected.collect})
+    """Run a build, log its row counts and how it compares with silver, and then raise if the two disagree."""
+    store = layers.gold_store
+    before = concurrently(store.spark, {"build": partial(build, layers), "silver": partial(_silver_figures, layers)})
     count = partial(row_counts, store, [table for table in gold.TABLES if table in store])
-    after = concurrently(store.spark, {"row_counts": count, "figures": lambda: gold_figures(store).collect()})
+    after = concurrently(store.spark, {"row_counts": count, "gold": lambda: dict(gold_figures(store).collect())})
 
-    checks = reconcile.compare(dict(before["figures"]), dict(after["figures"]))
+    checks = reconcile.compare(before["silver"], after["gold"])
     log.note(checks=checks, row_counts=after["row_counts"])
     failed = sorted(check["check_name"] for check in checks if not check["matches"])
     if failed:

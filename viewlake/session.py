@@ -19,9 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Enough for the columns that plays need of a few million media. Measured sizes get more trust.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # Sizes that were measured during the run deserve more trust than estimates do.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # The default encoding of timestamps has no statistics, so filters on time could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has no end of life here, so it belongs on disk rather than on the heap.

@@ -8,7 +8,7 @@ from viewlake.layers import Layers
 from viewlake.model import silver
 from viewlake.model.silver import SilverTable
 from viewlake.sources.archive import Archive
-from viewlake.sources.scratch import materialize, scratch_folder
+from viewlake.sources.scratch import scratch_folder
 from viewlake.streaming import summaries
 from viewlake.streaming.jobs import DefectCountJob, MergeJob, Summary
 from viewlake.streaming.replay import replay
@@ -17,8 +17,7 @@ _PLAY_FIELDS = ("event_key", "media_id", "visitor_key", "received_at", "percent_
 
 
 def _tracked_media(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Worked out once, since a static table would otherwise be derived again for every batch."""
-    return materialize(Layers(Archive(spark, folder)).media(*columns), "media")
+    return summaries.static_media(Layers(Archive(spark, folder)).media(*columns))
 
 
 def _merged_stream(

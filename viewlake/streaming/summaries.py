@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import utc_date, utc_hour
 from viewlake.model import gold
+from viewlake.operators.joins import broadcast_if_small
 from viewlake.reports.performance import hourly_watch_time, monthly_totals
+from viewlake.sources.scratch import materialize
 from viewlake.sources.tables import Table
 from viewlake.streaming.jobs import Summary
 
 
+def static_media(media: DataFrame) -> DataFrame:
+    """A measured copy of the tracked media that lasts as long as the job, so that no batch derives them again."""
+    return broadcast_if_small(materialize(media, "media"))
+
+
 def media_months() -> Summary:
     """Monthly totals per media, in which a restated day replaces its earlier figures."""
     return Summary(
