@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.settings import configured
 from viewlake.lake import Lake
+from viewlake.operators import sieve
 from viewlake.session import build_session
 
 
@@ -33,11 +35,10 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture(params=["exact", "overfull"])
-def either_sieve(request, monkeypatch) -> None:
+def either_sieve(request, spark) -> Iterator[None]:
     """Run a test a second time with sieves of a single word, as a batch of very many keys would find them."""
-    if request.param == "overfull":
-        monkeypatch.setattr("viewlake.operators.sieve.MAX_WORDS", 1)
-        monkeypatch.setattr("viewlake.operators.sieve.MAX_EXACT_KEYS", 0)
+    with configured(spark, {sieve.SIZE_SETTING: "1"} if request.param == "overfull" else {}):
+        yield
 
 
 @pytest.fixture(scope="session")

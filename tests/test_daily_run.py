@@ -189,6 +189,19 @@ def test_a_rebuild_ignores_stored_rows_and_equals_merging_in_any_order(after_ove
     assert_same_tables(lake.silver(), after_overlap.silver(), silver.TABLES)
 
 
+def test_the_first_run_after_an_import_builds_on_the_imported_pages(spark, after_backfill, after_overlap, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    shutil.copytree(f"{after_backfill.root}/bronze", tmp_path / "bronze")
+    refresh(lake, overlap_service(spark), media(spark), OVERLAP)
+    assert_same_tables(lake.gold(), after_overlap.gold(), gold.TABLES)
+
+
+def test_an_incremental_run_publishes_the_same_model(spark, after_backfill, after_overlap, tmp_path):
+    lake = copy_of(after_backfill, tmp_path)
+    refresh(lake, overlap_service(spark), media(spark), OVERLAP, incremental=True)
+    assert_same_tables(lake.gold(), after_overlap.gold(), gold.TABLES)
+
+
 def test_a_quiet_day_leaves_events_alone_but_a_missed_one_fails(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(MissingFeedError, match="media_stats_daily"):

@@ -17,7 +17,7 @@ from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.overlap import top_overlaps
 from viewlake.operators.page_rank import page_rank
 from viewlake.operators.sequences import consecutive_pairs, number_rows, peak_overlap, top_per_group, with_even_segments
-from viewlake.operators.sieve import KeySieve
+from viewlake.operators.sieve import SIZE_SETTING, KeySieve
 
 COPIES = "key string, a int, b string, run int"
 
@@ -70,13 +70,11 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark, monkeyp
 
 
 @pytest.mark.parametrize(("keys_per_word", "chance_rate"), [(1, 0), (4.8, 0.01), (24, 0.32)])
-def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(spark, monkeypatch, keys_per_word, chance_rate):
-    for limit in ("MAX_EXACT_KEYS", "MAX_WORDS"):
-        monkeypatch.setattr(f"viewlake.operators.sieve.{limit}", 1000)
+def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(spark, keys_per_word, chance_rate):
     size = int(1000 * keys_per_word)
     rows = spark.range(200_000).withColumn("key", F.nullif(F.col("id").cast("string"), F.lit("0")))
-    sieve = KeySieve(rows.filter(F.col("id") < size).select("key"), size)
-    with configured(spark, NO_BROADCAST):
+    with configured(spark, NO_BROADCAST | {SIZE_SETTING: "1000"}):
+        sieve = KeySieve(rows.filter(F.col("id") < size).select("key"), size)
         passing, held_back = sieve.passing(rows), sieve.held_back(rows)
         assert passing.filter(F.col("id") < size).count() == size
         assert passing.count() - size <= chance_rate * (200_000 - size)

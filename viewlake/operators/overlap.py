@@ -59,7 +59,7 @@ def _classes(wide: DataFrame) -> DataFrame:
 def _class_overlaps(wide: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
     """(class, other_class, shared) within each band. A member's classes are met block by block."""
     met_classes = lookup_join(wide, classes, ["item", "band"]).select("member", "class").distinct()
-    of_members = lookup_join(met_classes, _widths(met_classes), "member")
+    of_members = materialize(lookup_join(met_classes, _widths(met_classes), "member"), "met-classes")
     block_count = F.ceil(F.col("width") / block_size)
     blocks = of_members.groupBy("member", F.pmod(F.xxhash64("class"), block_count).alias("block")).agg(
         F.collect_list("class").alias("others")

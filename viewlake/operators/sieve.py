@@ -8,37 +8,39 @@ from pyspark.sql import functions as F
 
 from viewlake.operators.joins import key_hash
 
-# The most rows that a sieve ever broadcasts, as key hashes or as the 64-bit words of a filter.
-MAX_EXACT_KEYS = MAX_WORDS = 2**22
+# The most rows that a sieve broadcasts, about 100 MB in memory. Raise it for very large batches.
+SIZE_SETTING, DEFAULT_SIZE = "spark.viewlake.sieveSize", 2**21
 
-_MAX_PROBES = 6
+_WORD_BITS, _MAX_PROBES = 64, 6
 
 
-def _probe_bits(hashed: Column, key_count: int) -> Column:
+def _probe_bits(hashed: Column, keys_per_word: float) -> Column:
     """The few bits of a word that stand for a key, picked by the upper end of its hash."""
-    probes = min(math.ceil(math.log(2) * 64 * MAX_WORDS / key_count), _MAX_PROBES)
-    places = [F.shiftrightunsigned(hashed, 58 - 6 * probe).bitwiseAND(63).cast("int") for probe in range(probes)]
-    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    probes = min(math.ceil(math.log(2) * _WORD_BITS / keys_per_word), _MAX_PROBES)
+    places = [F.shiftrightunsigned(hashed, 58 - 6 * probe) % _WORD_BITS for probe in range(probes)]
+    one = F.lit(1).cast("long")
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place.cast("int")) for place in places])
 
 
 class KeySieve:
     """Splits tables into the rows that may have one of the given keys and those that surely do not.
 
-    Up to ``MAX_EXACT_KEYS`` keys are broadcast as hashes, and practically no other row passes. More
-    keys are folded into a Bloom filter of ``MAX_WORDS`` words, which also lets some other rows pass:
-    under 1% at 20 million keys, and about 30% at 100 million. Either way the broadcast has a fixed
-    bound, equal keys always fall on the same side, and null is a key like any other.
+    As many keys as ``SIZE_SETTING`` allows are broadcast as hashes, and practically no other row
+    passes. More keys are folded into a Bloom filter of that many 64-bit words, which also lets some
+    other rows pass: under 1% at five keys per word, and about 30% at 25. Either way the broadcast has
+    a fixed bound, equal keys always fall on the same side, and null is a key like any other.
     """
 
     def __init__(self, keys: DataFrame, key_count: int):
         """All columns of ``keys`` make up the key, and ``key_count`` is its number of rows."""
-        self.is_exact = key_count <= MAX_EXACT_KEYS
+        size = int(keys.sparkSession.conf.get(SIZE_SETTING, str(DEFAULT_SIZE)))
+        self.is_exact = key_count <= size
         hashed = key_hash(keys.schema)
         if self.is_exact:
             self._words = keys.select(hashed.alias("_word"))
             self._passes = hashed == F.col("_word")
         else:
-            word, bits = F.pmod(hashed, F.lit(MAX_WORDS)), _probe_bits(hashed, key_count)
+            word, bits = F.pmod(hashed, F.lit(size)), _probe_bits(hashed, key_count / size)
             self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
             self._passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 

@@ -14,11 +14,18 @@ from pyspark.sql.types import StructType
 K = TypeVar("K")
 V = TypeVar("V")
 
-DEFAULT_SETTINGS = {
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A daily run compiles several hundred pieces of code, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of the cluster or of spark-submit.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sizes that were measured during the run deserve more trust than estimates do.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # The default encoding of timestamps has no statistics, so filters on time could skip no files.
@@ -27,17 +34,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A daily run compiles several hundred pieces of code, many of them more than once.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works on any other session."""
-    builder = SparkSession.builder.appName("viewlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("viewlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

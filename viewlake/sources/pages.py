@@ -41,6 +41,10 @@ class LandingZone:
     def publish(self) -> None:
         self._store.publish()
 
+    def ingest_dates(self, feed: Feed) -> list[date]:
+        """The dates on which the feed landed anything."""
+        return self._store.partitions(_page_table(feed))
+
     def has_pages(self, feed: Feed, ingest_date: date | None = None) -> bool:
         """Whether the feed landed anything on that date, or at all."""
         return self._store.has_data(_page_table(feed), None if ingest_date is None else [ingest_date])
