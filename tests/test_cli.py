@@ -54,6 +54,13 @@ def test_sql_runs_over_the_gold_views(spark, imported, capsys):
     assert "Thursday" in capsys.readouterr().out
 
 
+def test_gold_can_be_registered_in_the_catalog_again_and_again(spark, imported, small_archive):
+    for _ in range(2):
+        assert main(["register", imported, "--database", "served"], spark) == 0
+    for name in ("dim_visitor", "fact_media_engagement", "fact_media_cumulative"):
+        assert_same_rows(spark.newSession().table(f"served.{name}"), REPORTS[name](spark, small_archive))
+
+
 def test_exports_hold_the_gold_tables_and_the_reports(spark, imported, small_archive, tmp_path):
     expected = {
         "gold": {"fact_media_engagement": "fact_media_engagement", "dim_date": "dim_date"},

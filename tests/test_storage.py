@@ -15,6 +15,7 @@ from viewlake.model import queries as model
 from viewlake.plans.landing import land_archive, land_page_files
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
+from viewlake.sources.catalog import register_views
 from viewlake.sources.merge import Merge, merge_into
 from viewlake.sources.pages import inspect_pages, pack_pages
 from viewlake.sources.pieces import Pieces
@@ -167,6 +168,20 @@ def test_unused_folders_are_those_that_no_kept_version_reads(opened, things):
     assert opened().unused_folders(keep_versions=1, pinned=[1]) == []
 
 
+def test_catalog_views_show_the_version_that_was_last_registered(spark, things, tmp_path):
+    tables = [THINGS, Table("flat", ("key",), ("run",)), Table("monthly", ("key",), ("run",), "run", monthly=True)]
+    store = TableStore(spark, str(tmp_path / "someone's lake"))
+    shown = None
+    for batch in (things(), things(("007", MONDAY, 1), ("undated", None, 1)), things(("007", TUESDAY, 2))):
+        for table in tables:
+            published(store, batch, table)
+            assert shown is None or rows_of(spark.table(f"stored.{table.name}")) == shown
+        for table, view in zip(tables, register_views(store, tables, "stored")):
+            assert_same_rows(spark.newSession().table(view), store.read(table))
+        shown = rows_of(store.read(THINGS))
+    assert shown == [("007", TUESDAY, 2), ("undated", None, 1)]
+
+
 def test_every_feed_comes_back_unchanged_from_its_pages(spark, lake, awkward_archive):
     archive = Archive(spark, awkward_archive)
     land_archive(lake, archive)

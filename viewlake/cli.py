@@ -20,8 +20,8 @@ from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.learning import queries as learning_queries
+from viewlake.model import gold, silver
 from viewlake.model import queries as model_queries
-from viewlake.model import silver
 from viewlake.plans import export, incremental, landing
 from viewlake.plans.gold_stage import ReconciliationError, run_gold, write_model
 from viewlake.plans.ingest_stage import IngestError, run_ingest
@@ -33,6 +33,7 @@ from viewlake.reports import queries as report_queries
 from viewlake.session import build_session
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
+from viewlake.sources.catalog import register_views
 from viewlake.sources.tables import MissingTableError, TableStore
 from viewlake.streaming import summaries
 from viewlake.streaming.jobs import DefectCountJob, MergeJob, StreamJob
@@ -120,6 +121,11 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(summary))
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point permanent views in the cluster's catalog at the published gold tables."""
+    print(json.dumps(register_views(Lake(spark, args.lake).gold(), gold.TABLES, args.database)))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the star schema, or the tables behind a dashboard, as plain Parquet for other tools."""
     if args.what == "gold" and (args.start or args.end):
@@ -258,6 +264,10 @@ def build_parser() -> argparse.ArgumentParser:
     status.add_argument("lake")
     status.add_argument("--runs", type=int, default=7, help="how many run dates to show")
 
+    registering = command("register", _register)
+    registering.add_argument("lake")
+    registering.add_argument("--database", default="gold")
+
     exporting = command("export", _export)
     exporting.add_argument("what", choices=("gold", "dashboard"))
     exporting.add_argument("folder", help="a lake or an archive")

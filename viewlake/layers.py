@@ -65,7 +65,7 @@ class Layers:
         Finding that date reads no snapshot: a store lists its partitions, and raw records need not be unfolded.
         """
         if self.gold_store is not None:
-            return self.gold_store.read(fact, sorted(self.gold_store.partitions(fact))[-1:])
+            return self.gold_store.read(fact, sorted(self.gold_store.locations(fact))[-1:])
         newest = self.raw(gold.SNAPSHOT_SOURCES[fact].feed).agg(F.max("ingest_date"))
         return self.gold(fact).filter(F.col("snapshot_date") == newest.scalar())
 

@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that it means the same to other applications."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists. Any error other than "not found" is raised."""
     system, location = _locate(spark, path)

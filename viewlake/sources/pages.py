@@ -43,7 +43,7 @@ class LandingZone:
 
     def ingest_dates(self, feed: Feed) -> list[date]:
         """The dates on which the feed landed anything."""
-        return self._store.partitions(_page_table(feed))
+        return sorted(self._store.locations(_page_table(feed)))
 
     def has_pages(self, feed: Feed, ingest_date: date | None = None) -> bool:
         """Whether the feed landed anything on that date, or at all."""

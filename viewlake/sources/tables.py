@@ -62,7 +62,8 @@ class Table:
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def _folder_column(self) -> str:
+    def folder_column(self) -> str | None:
+        """The column that the partitions' folders are named after."""
         return f"{self.partition_by}_month" if self.monthly else self.partition_by
 
     def _partition(self) -> Column:
@@ -75,7 +76,7 @@ class Table:
         if not self.partition_by:
             return {""}
         firsts = (day.replace(day=1) if day and self.monthly else day for day in partitions)
-        return {f"{self._folder_column}={day or _NULL_FOLDER}" for day in firsts}
+        return {f"{self.folder_column}={day or _NULL_FOLDER}" for day in firsts}
 
     def partition_sizes(self, rows: DataFrame) -> dict[date | None, int]:
         """The partitions that the rows fall into, and how many fall into each."""
@@ -90,8 +91,8 @@ class Table:
             # Every task holds rows of every month; gathering them first avoids a flood of small files.
             rows = rows.withColumn("_month", self._partition()).hint("rebalance", "_month").drop("_month")
         rows = rows if carried is None else union_all([carried, rows])
-        filed = rows.withColumn(self._folder_column, self._partition()) if self.monthly else rows
-        filed.write.save(path, self.file_format, partitionBy=self._folder_column, **self.write_options)
+        filed = rows.withColumn(self.folder_column, self._partition()) if self.monthly else rows
+        filed.write.save(path, self.file_format, partitionBy=self.folder_column, **self.write_options)
         return rows.schema
 
 
@@ -126,9 +127,10 @@ class TableStore:
             version += 1
         return self.as_of(version)
 
-    def partitions(self, table: Table) -> list[date | None]:
-        """The days, or first days of months, for which the table has a folder."""
-        return [_day_of(folder) for folder in self._writes(table)]
+    def locations(self, table: Table) -> dict[date | None, str]:
+        """The path of each of the table's partitions, by its day or the first day of its month."""
+        base = f"{self.root}/{table.name}"
+        return {_day_of(folder): f"{base}/{write}/{folder}" for folder, write in self._writes(table).items()}
 
     def has_data(self, table: Table, partitions: Partitions | None = None) -> bool:
         """Whether any of the named partitions, or any partition at all, has been written."""
