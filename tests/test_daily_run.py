@@ -1,8 +1,10 @@
 """The stages and the daily run, on a hand-made account with two media. All records are made up."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +150,13 @@ def test_the_views_join_up_and_hold_no_identity_fields(spark, after_overlap):
     assert not columns & {"email", "name", "organization", "latitude", "longitude"}
 
 
+def test_the_documentation_explains_exactly_the_published_columns(after_overlap):
+    sections = (Path(__file__).parents[1] / "docs" / "gold.md").read_text().split("\n## ")[1:]
+    first_cells = {text.split()[0]: "".join(re.findall(r"^\|[^|]*", text, re.MULTILINE)) for text in sections}
+    documented = {name: re.findall(r"`(\w+)`", cells) for name, cells in first_cells.items()}
+    assert documented == {table.name: after_overlap.gold().read(table).columns for table in gold.TABLES}
+
+
 def test_a_failed_lookup_is_logged_and_only_a_backfill_moves_the_visitors_cursor(after_overlap):
     log = after_overlap.log("ingest", OVERLAP.run_date)
     assert (log.summary["status"], log.summary["errors"]) == ("succeeded", {"visitor_lookup": 1})

@@ -13,6 +13,7 @@ import pytest
 from tests.made_up import answers, frame, instant, recording, rows_of
 from viewlake.ingest import calls, http_worker
 from viewlake.ingest.live import LiveService
+from viewlake.ingest.queries import advance_watermarks
 from viewlake.ingest.service import requests_for
 from viewlake.ingest.windows import PullOptions, pull_windows
 
@@ -155,3 +156,10 @@ def test_pulls_start_a_lookback_before_the_cursor_but_never_before_a_backfill(sp
     of_events, of_daily_stats = ["2024-06-04", "2026-06-04", "2026-06-02"], ["2026-06-01", "2026-06-04", "2026-06-02"]
     assert starts(lookback_days=2) == of_events + of_daily_stats
     assert starts(backfill=True)[3] == "2020-01-01"
+
+
+def test_without_saved_cursors_every_fetched_value_starts_one(spark, tmp_path):
+    service = recording(spark, answers("media_stats_daily", "m", [{"date": "2026-06-01"}, {"date": "n/a"}]))
+    service.responses.write.parquet(str(tmp_path / "api_responses.parquet"))
+    moved = advance_watermarks(spark, str(tmp_path))
+    assert rows_of(moved) == [("media_stats_daily", "m", None, instant("2026-06-01"), True)]

@@ -92,7 +92,9 @@ class LiveService:
             last_page=last_page,
         )
 
-    def _call(self, waiting: DataFrame, size: int, folder: str, page_size: int | None = None, last_page: int = 0):
+    def _call(
+        self, waiting: DataFrame, size: int, folder: str, page_size: int | None = None, last_page: int = 0
+    ) -> None:
         """Make ``size`` waiting requests, writing each wave's calls below the folder."""
         tasks, waves = min(self.connections, size), math.ceil(size / self.requests_per_wave)
         worker = replace(self, connections=tasks).worker(page_size, last_page)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake.schemas import COUNT, INTEGER, NUMBER, TEXT, struct
+from viewlake.session import small_frame
+from viewlake.sources import files
 from viewlake.sources.feeds import Feed
 
 # A recording does not carry its own date; jobs that replay one assume this day unless told otherwise.
@@ -47,7 +49,9 @@ class Archive:
         return self._read("api_responses", RESPONSES_SCHEMA)
 
     def watermarks(self) -> DataFrame:
-        """The saved cursors, as text."""
+        """The saved cursors, as text; none if the archive has no such table."""
+        if not files.exists(self.spark, f"{self.folder}/feed_watermarks.parquet"):
+            return small_frame(self.spark, [], WATERMARKS_SCHEMA)
         return self._read("feed_watermarks", WATERMARKS_SCHEMA)
 
     def last_ingest_date(self, feed: Feed) -> date | None:
