@@ -25,14 +25,15 @@ def _figures(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     return measured.unpivot([], list(measures), "check_name", "figure")
 
 
-def _daily_figures(media_days: DataFrame) -> DataFrame:
+def daily_figures(media_days: DataFrame) -> DataFrame:
+    """(check_name, figure) for the two checks of the daily counters, in either layer."""
     return _figures(media_days, {DAILY_PLAYS: total("play_count"), MEDIA_DAYS: F.count("*")})
 
 
 def silver_figures(plays: DataFrame, media_days: DataFrame) -> DataFrame:
     """(check_name, figure): what gold must add up to."""
     of_plays = _figures(plays, {PLAYS: F.count("*"), VISITORS: F.count_distinct("visitor_key")})
-    return union_all([of_plays, _daily_figures(media_days)])
+    return union_all([of_plays, daily_figures(media_days)])
 
 
 def gold_figures(fact_media_engagement: DataFrame, fact_media_daily: DataFrame, dim_visitor: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def gold_figures(fact_media_engagement: DataFrame, fact_media_daily: DataFrame,
         [
             _figures(fact_media_engagement, {PLAYS: total("play_count")}),
             _figures(dim_visitor, {VISITORS: F.count("*")}),
-            _daily_figures(fact_media_daily),
+            daily_figures(fact_media_daily),
         ]
     )
 
