@@ -1,15 +1,12 @@
 """Connected components by repeated contraction."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators import union_find
 from viewlake.operators.joins import lookup_join
+from viewlake.operators.union_find import local_leaders
 from viewlake.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(union_find)
-
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without a label stays."""
@@ -25,9 +22,9 @@ def _without_repeats_or_loops(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """(node, label): of the nodes that any one task connects a node to, the first in a hashed order."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    local_leaders = union_find.local_leaders
+    kind = edges.schema["source"].dataType.simpleString()
     offers = ranked.mapInArrow(
-        lambda batches: local_leaders(batches, edges_at_once), "node string, label string, rank bigint"
+        lambda batches: local_leaders(batches, edges_at_once), f"node {kind}, label {kind}, rank bigint"
     )
     return offers.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
 
@@ -35,7 +32,7 @@ def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """(node, label) for each node that is linked to another; equal labels mean the same component.
 
-    ``edges`` has the text columns (source, target). In each pass the tasks join up their own edges,
+    ``edges`` is (source, target), texts or numbers. In each pass the tasks join up their own edges,
     ``edges_at_once`` at a time, and the graph collapses to the leaders that they find. Picking
     leaders by hash makes even a long chain shrink by a constant factor per pass. No step gathers a
     component in one task, and each pass is written out, so a lost executor costs at most that pass.

@@ -3,13 +3,17 @@
 It imports nothing else from this package, so that it can travel to executors inside the task.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the numbers below ``size``, the least one that the pairs connect it to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -24,7 +28,7 @@ def _leaders(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[ends.indices] = np.concatenate([edges["source_rank"], edges["target_rank"]])
     by_rank = np.argsort(ranks)
-    leaders = by_rank[_least_connected(len(ranks), *np.split(np.argsort(by_rank)[ends.indices], 2))]
+    leaders = by_rank[least_connected(len(ranks), *np.split(np.argsort(by_rank)[ends.indices], 2))]
     nodes = ends.dictionary
     return pa.record_batch({"node": nodes.take(by_rank), "label": nodes.take(leaders), "rank": ranks[leaders]})
 
