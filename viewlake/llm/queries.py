@@ -1,19 +1,48 @@
 """The corpus operators with their production settings, on a folder's ``documents`` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.llm import bpe
-from viewlake.llm.documents import read_documents, whole_text
+from viewlake.llm.decontamination import contamination
+from viewlake.llm.documents import read_benchmark, read_documents, whole_text
 from viewlake.llm.exact_dedup import mark_duplicates
+from viewlake.llm.language_id import fit_language_model, identify_languages
+from viewlake.llm.pii import bootstrap_tagger, find_personal_data
+from viewlake.llm.pii_patterns import PATTERN_KINDS
+from viewlake.llm.sentence_spans import remove_repeated_spans
 from viewlake.llm.sharding import assign_shards
 from viewlake.llm.simhash import near_duplicates
+from viewlake.llm.suffix_tree import fit_suffix_tree, score_texts
 from viewlake.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 2048
 SHARDS = 8
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the one fold that a model does not learn from. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count_of_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+
+def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, with and without context, under a model of six sevenths of them."""
+    docs, held_out = read_documents(spark, folder), _held_out(7)
+    tree = fit_suffix_tree(docs.filter(~held_out))
+    train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
     counted = count_tokens(read_documents(spark, folder), bpe.BytePairCodec.load())
@@ -26,6 +55,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages that occurred before, and how much of it went."""
+    return remove_repeated_spans(read_documents(spark, folder))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many have its text, which of them stays, and the text's digest."""
     return mark_duplicates(read_documents(spark, folder))
@@ -41,6 +75,40 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the patterns' ones."""
+    docs = read_documents(spark, folder)
+    found = find_personal_data(docs, bootstrap_tagger(docs))
+    return found.withColumn("base", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *(_count_of_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words are taken from the ``benchmark`` table, from which items, and where."""
+    item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return contamination(read_documents(spark, folder), read_benchmark(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+        "longest_start",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and its probability, under a model of three quarters of them."""
+    docs, held_out = read_documents(spark, folder), _held_out(4)
+    predicted = identify_languages(docs, fit_language_model(docs.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with its size as a line and a checksum of its text.
 
