@@ -24,6 +24,9 @@ from viewlake.llm.skip_chain import SkipChainCrf, fit_crf
 # The field's labels. The first is that of ordinary text.
 LABELS = ("none", *PATTERN_KINDS, "name", "secret")
 
+# Personal data is far more common in training examples than in a corpus, so even odds are not enough.
+MIN_PROBABILITY = 0.8
+
 _SPANS = "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
 
@@ -71,13 +74,12 @@ def _added(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
     return np.column_stack([(tokens.starts - has_sign)[firsts], tokens.ends[lasts], labels[firsts]])
 
 
-def tag(texts: pa.Array, tagger: SkipChainCrf, min_probability: float = 0.5) -> pa.Array:
+def tag(texts: pa.Array, tagger: SkipChainCrf, min_probability: float = MIN_PROBABILITY) -> pa.Array:
     """The spans of each text of a chunk."""
     tokens = Tokens(texts)
     matched = _matched(tokens, texts)
-    marginals = tagger.marginals(tokens.graph(matched))
-    is_news = (marginals.max(axis=0) >= min_probability) & (tokens.labels_of(matched, whole_tokens=True) == 0)
-    spans = np.vstack([matched, _added(tokens, marginals.argmax(axis=0) * is_news)])
+    found = tagger.labels(tokens.graph(matched), min_probability)
+    spans = np.vstack([matched, _added(tokens, found * (tokens.labels_of(matched, whole_tokens=True) == 0))])
 
     order = np.lexsort((spans[:, 1], spans[:, 2], spans[:, 0]))
     starts, ends, labels = spans[order].T
@@ -87,7 +89,7 @@ def tag(texts: pa.Array, tagger: SkipChainCrf, min_probability: float = 0.5) ->
     return lists_per_text(text_of, len(texts), kind=kinds, **where, by_pattern=order < len(matched))
 
 
-def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_probability: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """(doc_id, spans) for every row, without a shuffle.
 
     A span is (kind, start, end, by_pattern) in code points, the end exclusive, ordered by start and
@@ -112,7 +114,7 @@ def _mask_all(texts: pa.Array, tagger: SkipChainCrf, min_probability: float) ->
     return [[_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]]
 
 
-def redact(docs: DataFrame, tagger: SkipChainCrf, min_probability: float = 0.5) -> DataFrame:
+def redact(docs: DataFrame, tagger: SkipChainCrf, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` replaced by its kind, as in ``<email>``.
 
     Overlapping spans become one mark, that of the first. Other texts stay as they are, null ones too.

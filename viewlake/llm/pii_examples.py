@@ -7,12 +7,17 @@ harmless phrases, so nothing but the link to the introduction tells bare mention
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from random import Random
 
 from viewlake.llm.pii_patterns import passes_luhn, pattern_spans
 
+# A text and its (kind, start, end) spans; and a stretch of text with its kind, if it has one.
 Example = tuple[str, list[tuple[str, int, int]]]
+_Piece = tuple[str, str | None]
+
+_THINGS_PER_EXAMPLE, _WORDS_PER_EXAMPLE = 8, 150
 
 # Phrases in English, German, French and Spanish that introduce personal data of each kind.
 _TELLING = {
@@ -82,36 +87,41 @@ def _spellings(kind: str, random: Random) -> list[str]:
     return [_number(random, "0", "00", "000", "0000", "0.0", "0.00.0", "0000-00-00", "00:00", "000.000.9000.0")]
 
 
-def _plant(lines: list[list], random: Random, phrase: str, value: str, kind: str | None) -> None:
-    line, (before, after) = random.choice(lines), phrase.split("{}")
-    place = random.choice([0, *random.choices(range(len(line) + 1), k=4)])
-    line.insert(place, [(before, None), (value, kind), (after + random.choice(["", "", "", ".", ","]), None)])
-
-
-def _example(background: Sequence[str], random: Random) -> Example:
-    lines = [[[(word, None)] for word in line.split()] for line in background]
-    for _ in range(4):
-        phrases = random.choice([_TELLING, _HARMLESS])
-        kind = random.choice(["name", "name", *phrases])
-        spellings, label = _spellings(kind, random), kind if phrases is _TELLING else None
-        if label is None and any(map(pattern_spans, spellings)):
-            label = kind if kind in _TELLING else None
-        _plant(lines, random, random.choice(phrases[kind]), spellings[0], label)
-        for _ in range(random.choice([0, 0, 1, 1, 2, 3, 8])):
-            _plant(lines, random, "{}", random.choice(spellings), label)
+def _mentions(random: Random) -> list[list[_Piece]]:
+    """The mentions of one invented thing, in their order. Mostly the first is the one that introduces it."""
+    phrases = random.choice([_TELLING, _HARMLESS, _HARMLESS])
+    kind = random.choice(["name", "name", "name", *phrases])
+    spellings = _spellings(kind, random)
+    label = kind if phrases is _TELLING or (kind in _TELLING and pattern_spans(spellings[0])) else None
+    mentions = [[(random.choice(spellings), label)] for _ in range(random.choice([0, 0, 1, 1, 2, 3, 6]))]
+    before, after = random.choice(phrases[kind]).split("{}")
+    introduction = [(before, None), (spellings[0], label), (after, None)]
+    mentions.insert(random.choice([0, 0, random.randint(0, len(mentions)), len(mentions)]), introduction)
+    return [[*pieces, (random.choice([" ", " ", " ", ". ", ", ", "\n"]), None)] for pieces in mentions]
+
+
+def _example(lines: Sequence[str], random: Random) -> Example:
+    # Now and then the ordinary text shouts or is all headline, which makes none of it a name.
+    style = random.choices([str, str.upper, str.title], weights=[30, 1, 1])[0]
+    words = re.findall(r"\S+\s+", style("\n".join(lines)) + "\n")[-_WORDS_PER_EXAMPLE:]
+    openings = [0, *(place for place, word in enumerate(words[:-1], 1) if word.endswith((". ", "\n")))]
+    planted = defaultdict(list)
+    for _ in range(_THINGS_PER_EXAMPLE):
+        mentions = _mentions(random)
+        places = sorted(random.choice(random.choice([openings, range(len(words))])) for _ in mentions)
+        for place, pieces in zip(places, mentions):
+            planted[place] += [(f"{_word(random)} ", None)] * bool(planted[place]) + pieces
 
     text, spans = "", []
-    for line in lines:
-        for index, pieces in enumerate(line):
-            text += " " * bool(index)
-            for piece, kind in pieces:
-                spans += [(kind, len(text), len(text) + len(piece))] * bool(kind)
-                text += piece
-        text += "\n"
+    for place, word in enumerate(words):
+        for piece, kind in [*planted[place], (word, None)]:
+            if kind:
+                spans.append((kind, len(text), len(text) + len(piece)))
+            text += piece
     return text, spans
 
 
-def planted_examples(texts: Sequence[str], count: int, lines_each: int = 6) -> Iterator[Example]:
+def planted_examples(texts: Sequence[str], count: int, lines_each: int = 3) -> Iterator[Example]:
     """So many (text, spans) examples on lines of the given texts; the same texts give the same examples.
 
     Lines with a digit or an ``@`` are left out, since nobody has said what those are.

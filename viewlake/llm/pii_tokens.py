@@ -5,7 +5,7 @@ words around them are fixed as ordinary text, and act on their neighbours throug
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +73,7 @@ class Tokens:
 
         lefts = np.flatnonzero(np.diff(nodes) == 1)
         gaps = words.gaps_after(nodes[lefts])
-        joins = np.asarray(pc.match_substring_regex(gaps, _JOINING_GAP))
+        joins = np.asarray(pc.match_substring_regex(gaps, _JOINING_GAP)) & (np.diff(self._uses[nodes])[lefts] != 0)
         self.joined_to_next = lefts[joins]
         self._parted_from_next = lefts[~joins & ~np.asarray(pc.match_substring(gaps, "\n"))]
 
@@ -108,33 +108,51 @@ class Tokens:
         plain = np.append(np.sort(mentions[~self._is_node]), np.iinfo(np.int64).max)
         return plain[np.searchsorted(plain, mentions[self._nodes])] == mentions[self._nodes]
 
-    def _skip_edges(self, terms: np.ndarray, term_of: np.ndarray) -> Sequence[np.ndarray]:
-        """From each mention to the next in its text: of the same token, or of one alike but for case and connectors."""
+    def _repeats(self, terms: np.ndarray, term_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each mention paired with the next in its text, and for each node the first mention.
+
+        Tokens mention the same thing if they are alike but for case and connectors.
+        """
         bare = pc.replace_substring_regex(self._lowered.take(terms), _CONNECTORS, "")
         mentions = self.texts << 32 | bare.dictionary_encode().indices.to_numpy()[term_of]
         order = np.argsort(mentions, kind="stable")
         pairs = np.stack([order[:-1], order[1:]])[:, np.diff(mentions[order]) == 0]
-        pairs = pairs[:, self._nodes[pairs[1]] - self._nodes[pairs[0]] > 1]
-        is_same = term_of[pairs[0]] == term_of[pairs[1]]
-        return pairs[:, is_same], pairs[:, ~is_same]
+        are_distant = self._nodes[pairs[1]] - self._nodes[pairs[0]] > 1
+        return pairs[:, are_distant], order[np.searchsorted(mentions[order], mentions)]
 
     def graph(self, pattern_spans: np.ndarray) -> Graph:
-        """The nodes with their features, among them the pattern that matched there, and four types of edge."""
+        """The nodes with their features, two types of chain edge, and skip edges between equal and alike tokens.
+
+        Only consecutive mentions are linked, which keeps the edges few. To make up for it, all of them
+        share the context of the first, where a thing is usually introduced.
+        """
         terms, term_of = np.unique(self._uses[self._nodes], return_inverse=True)
-        rough, fine = (shapes[term_of] for shapes in _shapes(self._terms.take(terms)))
-        words, sign = _hashes(self._lowered), self.sign_before()
+        rough_of_terms = np.zeros(len(self._terms), np.int64)
+        rough_of_terms[terms], fine = _shapes(self._terms.take(terms))
+        rough, rough_before, rough_after = (self._neighbours(rough_of_terms, distance) for distance in (0, -1, 1))
+        hashes = _hashes(self._lowered)
+        word, before, two_before = (self._neighbours(hashes, distance) for distance in (0, -1, -2))
+        sign, is_ordinary_word = self.sign_before(), self._also_in_lower_case()
+
+        numbers = np.arange(len(rough))
+        opener = np.maximum.accumulate(numbers * ~np.isin(numbers, self.joined_to_next + 1, kind="table"))
+        skips, first = self._repeats(terms, term_of)
+        is_repeat = first != numbers
         templates = [
-            [np.zeros(len(sign))],
-            [fine],
+            [is_repeat, np.isin(numbers, skips[0], kind="table"), opener == numbers, is_ordinary_word],
+            [fine[term_of]],
             [self.labels_of(pattern_spans)],
-            [self._also_in_lower_case()],
-            [self._neighbours(words, 0)],
-            [self._neighbours(words, -1)],
-            [self._neighbours(words, -1), rough],
-            [self._neighbours(words, -2), self._neighbours(words, -1)],
-            [sign, self.sign_before(2) * (sign != ord("\n")), rough],
-            [self._signs(self._words.ends[self._nodes]), rough],
+            [rough_before, rough, rough_after],
+            [sign, self.sign_before(2) * (sign != ord("\n")), is_ordinary_word, is_repeat],
+            [self._signs(self._words.ends[self._nodes])],
+            [word],
+            [before],
+            [two_before, before],
+            [before[first], rough[first]],
+            [two_before[first], before[first]],
+            [before[opener][first], rough[first]],
         ]
         features = np.stack([_combined(parts, seed) for seed, parts in enumerate(templates)])
         chain = [np.stack([lefts, lefts + 1]) for lefts in (self.joined_to_next, self._parted_from_next)]
-        return Graph(features, self.texts, [*chain, *self._skip_edges(terms, term_of)])
+        are_equal = term_of[skips[0]] == term_of[skips[1]]
+        return Graph(features, self.texts, [*chain, skips[:, are_equal], skips[:, ~are_equal]])

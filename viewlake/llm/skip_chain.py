@@ -13,11 +13,11 @@ import pyarrow as pa
 from viewlake.llm.chunks import positions_in
 
 # A message that changes by less than this, in log probability, sets off no further ones.
-_SETTLED = 0.01
+_SETTLED = 0.05
 # From so many sendings on, a message moves by ever smaller steps, so that no loop can swing for ever.
-_UNDAMPED_SENDINGS, _DAMPING = 10, 0.8
+_UNDAMPED_SENDINGS, _DAMPING = 10, 0.6
 # A feature must occur in so many training documents, or single names would be learned by heart.
-_MIN_DOCUMENTS = 3
+_MIN_DOCUMENTS = 5
 
 
 @dataclass(frozen=True)
@@ -76,10 +76,19 @@ class SkipChainCrf:
     weights: np.ndarray
     potentials: np.ndarray
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The probability of each label at each node."""
+    def labels(self, graph: Graph, min_probability: float) -> np.ndarray:
+        """Each node's likeliest label if it has at least that probability, and otherwise 0.
+
+        Some node of the same document must also be that sure of the label on its own, or the faint
+        leanings of a line that is repeated a hundred times would add up to certainty.
+        """
         scores = _node_scores(self.weights, _columns(self.features, graph))
-        return _normalized(propagate(scores, graph.edges, self.potentials)[0])
+        marginals = _normalized(propagate(scores, graph.edges, self.potentials)[0])
+        likeliest, is_sure = marginals.argmax(axis=0), marginals.max(axis=0) >= min_probability
+        has_witness = np.zeros((len(scores), graph.documents.max(initial=0) + 1), bool)
+        labels, witnesses = np.nonzero(_normalized(scores) >= min_probability)
+        has_witness[labels, graph.documents[witnesses]] = True
+        return likeliest * (is_sure & has_witness[likeliest, graph.documents])
 
 
 def _columns(features: pa.Array, graph: Graph) -> np.ndarray:
@@ -112,9 +121,13 @@ def _gradients(model: SkipChainCrf, graph: Graph, columns: np.ndarray, truth: np
 
 
 def fit_crf(
-    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80, rate: float = 0.4, l2: float = 0.05
+    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 50, rate: float = 0.4, l2: float = 0.2
 ) -> SkipChainCrf:
-    """Maximize the penalized likelihood of the nodes' labels with Adam, at a rate that falls to zero over ``steps``."""
+    """Raise the penalized likelihood of the nodes' labels with Adam, at a rate that falls to zero over ``steps``.
+
+    No pair of labels may score above the pair of 0, the label of ordinary text. Edges can then pass
+    evidence on, but a long run of repeats cannot make any of its own.
+    """
     features = _widespread_features(graph)
     weights = np.zeros((label_count, len(features) + 1), np.float32)
     potentials = np.zeros((len(graph.edges), label_count, label_count), np.float32)
@@ -129,4 +142,5 @@ def fit_crf(
             square += 0.1 * (gradient**2 - square)
             direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)
             values += rate * (1 - (step - 1) / steps) * direction
+        np.minimum(potentials, potentials[:, :1, :1], out=potentials)
     return model
