@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, by_id, tally, whole_rows
 from tests.made_up import rows_of
-from tests.settings import plan_of
+from tests.settings import configured, plan_of
 from viewlake.llm import queries
 from viewlake.llm.documents import read_documents
 from viewlake.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -45,4 +45,6 @@ def test_misra_gries_misses_no_heavy_value_among_far_more_values_than_counters(s
     rows = spark.range(20_000, numPartitions=5).select(value.alias("value"))
     counts = Counter(value for (value,) in rows.collect())
     assert counts[-3] < 20_000 / 16 < counts[-2]
-    assert rows_of(heavy_hitters(rows, "value", parts=16)) == [(-2, counts[-2]), (-1, counts[-1])]
+    # Uncoalesced, some of the tasks that merge summaries get none.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(heavy_hitters(rows, "value", parts=16)) == [(-2, counts[-2]), (-1, counts[-1])]

@@ -20,7 +20,8 @@ def _misra_gries(hashes: DataFrame, counters: int) -> DataFrame:
     """
     summary = F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary")
     summaries = hashes.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(summary)
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
+    # Under a constant key, as without one a task that got no summary fails on its empty buffer.
+    merged = summaries.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
     return merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})"))).select("item")
 
 
@@ -32,7 +33,7 @@ def heavy_hitters(rows: DataFrame, column: str, *figures: Column, parts: int = 1
     """
     total = rows.count()
     hashed = rows.withColumn("item", F.xxhash64(column))
-    nominees = _misra_gries(hashed, _COUNTERS_PER_PART * parts) if total else hashed.select("item")
+    nominees = _misra_gries(hashed, _COUNTERS_PER_PART * parts)
     nominated = hashed.join(F.broadcast(nominees), "item", "left_semi")
     counted = nominated.groupBy(column).agg(F.count("*").alias("group_size"), *figures)
     return materialize(counted.filter(F.col("group_size") >= max(total // parts + 1, at_least)), "heavy-hitters")
