@@ -5,7 +5,10 @@ All but the last return the rows that they keep, unchanged and with all their co
 passes through every stage, and columns beyond ``doc_id``, ``text`` and ``lang`` are never read.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlake.llm import bpe
 from viewlake.llm.decontamination import drop_contaminated
@@ -13,6 +16,7 @@ from viewlake.llm.documents import read_benchmark, read_documents
 from viewlake.llm.exact_dedup import drop_duplicates
 from viewlake.llm.language_id import fit_language_model, keep_languages
 from viewlake.llm.simhash import drop_near_duplicates
+from viewlake.session import build_session
 from viewlake.sources.scratch import materialize, scratch_folder
 
 
@@ -44,8 +48,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids, n_tokens) of every whole text; a null or empty one has no ids."""
-    return bpe.encode(docs, bpe.BytePairCodec.load())
+    """(doc_id, ids, n_tokens, decoded_sha256) of every whole text; a null or empty one has no ids.
+
+    The digest is that of the ids decoded again, against which a reader can check their own vocabulary.
+    """
+    encoded, n_tokens = bpe.round_trip(docs, bpe.BytePairCodec.load()), F.size("ids").cast("long")
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -67,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name, folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
