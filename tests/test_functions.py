@@ -70,6 +70,7 @@ def test_sites_and_addresses(check):
 
 def test_a_body_is_one_well_formed_value_or_nothing(check):
     malformed = [None, "", "[1", '[{"a":1}', "[1] x", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "<html>", '{"a":1}}']
+    malformed += ['[{"a":1}],"x":1', '[1],"value":[1,2,3]', '{"a":1},"b":2', '{},"b":{}', '[1]},"x":{"y":[2]', "[1]}}"]
     check(json_text.array_length, {"[]": 0, ' [{"a":[1]},\n{}] ': 2, '[1,null,"x"]': 3})
     check(json_text.array_length, dict.fromkeys(["{}", *malformed]))
     check(json_text.is_object, {"{}": True, ' {"a":1}': True})

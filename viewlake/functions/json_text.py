@@ -17,6 +17,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
 }
+# A member name that no body has.
+_GUARD = "viewlake_body_guard"
 _TEXT = T.StringType()
 _LEAF_PARSERS = {T.LongType(): parse_count, T.DoubleType(): parse_number, T.BooleanType(): parse_flag}
 
@@ -29,15 +31,18 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _parse(body: Column, shape: T.DataType) -> Column:
     """The body as ``shape``; null on any syntax error or mismatch.
 
-    Spark stops reading after the first value and keeps what it read of a broken one. Wrapping the
-    body in an object with a closing field exposes both trailing text and a missing end.
+    Spark stops reading after the first value and keeps what it read of a broken one. So the body is
+    made the first of two members of a map. Trailing text or a missing end then breaks the syntax,
+    loses the second member or adds a third.
     """
-    wrapper = T.StructType().add("value", shape).add("closed", "boolean").add("problem", _TEXT)
-    wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}'))
-    checked = _let(
-        F.from_json(wrapped, wrapper, _STRICT),
-        lambda parsed: F.when(parsed["closed"] & parsed["problem"].isNull(), parsed["value"]),
-    )
+    wrapper = T.StructType().add(_GUARD, T.MapType(_TEXT, shape)).add("problem", _TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_GUARD}":{{"value":'), body, F.lit(f',"{_GUARD}":null}}}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        is_whole = (F.map_keys(parsed[_GUARD]) == F.lit(["value", _GUARD])) & parsed["problem"].isNull()
+        return F.when(is_whole, parsed[_GUARD]["value"])
+
+    checked = _let(F.from_json(wrapped, wrapper, _STRICT), unwrap)
     # A mismatch costs the parser an exception, so the plainly wrong shape is turned away first.
     return F.when(body.rlike(r"^\s*\[" if isinstance(shape, T.ArrayType) else r"^\s*\{"), checked)
 
@@ -83,7 +88,7 @@ def is_object(body: Column) -> Column:
     return _parse(body, T.StructType()).isNotNull()
 
 
-def _object_texts(body: Column) -> Column:
+def object_texts(body: Column) -> Column:
     """The JSON text of each element of an array, null for an element that is not an object."""
     return F.zip_with(
         _parse(body, T.ArrayType(_TEXT)),
@@ -101,7 +106,7 @@ def array_records(body: Column, declared: T.StructType) -> Column:
     record = _with_text_leaves(declared)
     return F.coalesce(
         _parse(body, T.ArrayType(record)),
-        F.transform(_object_texts(body), lambda text: F.from_json(text, record)),
+        F.transform(object_texts(body), lambda text: F.from_json(text, record)),
     )
 
 
@@ -140,7 +145,7 @@ def record_layouts(body: Column) -> Column:
     marked = _mark_strings(body)
     objects = F.coalesce(
         _parse(marked, T.ArrayType(members)),
-        F.transform(_object_texts(body), lambda text: F.from_json(_mark_strings(text), members)),
+        F.transform(object_texts(body), lambda text: F.from_json(_mark_strings(text), members)),
         F.array(_parse(marked, members)),
     )
     return F.transform(F.array_compact(objects), _layout)
