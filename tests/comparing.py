@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from viewlake.sources.feeds import FEEDS
@@ -21,6 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def rows_on_disk(folder: str | Path) -> int:
+    """All rows that were ever written as Parquet below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def _without_zones(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema]

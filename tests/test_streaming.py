@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.comparing import rows_on_disk
 from tests.made_up import frame, instant, rows_of
 from viewlake.model import silver
 from viewlake.sources.tables import TableStore
@@ -65,6 +66,21 @@ def test_repeated_events_rewrite_no_summary_and_batches_leave_no_scratch_files(s
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("viewlake-batch-*"))
 
 
+def test_a_small_batch_writes_few_rows_to_both_table_and_summary(spark, tmp_path, media, deliver):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.visitor_activity(media))
+    deliver(job, *((f"e{n}", "m", f"v{n}", APRIL, date(2026, 5, 1 + n % 7)) for n in range(2000)))
+    result = deliver(job, *((f"e{n}", "m", f"v{n}", MAY, SECOND_RUN) for n in range(0, 2000, 100)))
+    assert len(result) == 2000 and sum(row[4] == instant(MAY) for row in result) == 20
+    assert [rows_on_disk(tmp_path / "job" / name) - 2000 for name in ("events", "visitor_activity")] == [20, 40]
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    job, inbox = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS), str(tmp_path / "inbox")
+    frame(spark, EVENTS, [(key, "m", "v", MAY, FIRST_RUN) for key in "abc"]).write.save(inbox, maxRecordsPerFile=1)
+    job.writer(record_stream(spark, inbox, job.feed, 1)).trigger(availableNow=True).start().awaitTermination()
+    assert TableStore(spark, job.folder).version == job.result().count() == 3
+
+
 @pytest.mark.parametrize("stops_after_publishing", [False, True])
 @pytest.mark.parametrize("kind", ["merge", "count"])
 def test_a_batch_that_is_cut_short_counts_exactly_once(

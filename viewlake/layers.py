@@ -1,6 +1,8 @@
 """One way to reach bronze, silver and gold, whether they are stored or still to be computed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.labels import has_text
 from viewlake.lake import Lake
 from viewlake.model import gold, silver
-from viewlake.model.calendar import calendar
+from viewlake.model.calendar import calendar, calendar_span
 from viewlake.operators.joins import broadcast_if_small
 from viewlake.sources.archive import Archive
 from viewlake.sources.feeds import Feed, RecordSource
@@ -23,11 +25,13 @@ class Layers:
     """Reads each layer from its store or, if it has none, derives it from the layer below.
 
     A table that a store lacks is an error, so a lake's readers never get a model that skipped its checks.
+    With ``months``, only those partitions of the stored media-day fact are read.
     """
 
     bronze: RecordSource
     silver_store: TableStore | None = None
     gold_store: TableStore | None = None
+    months: Sequence[date] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Layers":
@@ -47,7 +51,8 @@ class Layers:
         if self.silver_store is not None:
             rows = self.silver_store.read(table)
         elif table is silver.CALENDAR:
-            rows = calendar(self.silver(silver.DAILY_STATS, "date"), self.silver(silver.EVENTS, "received_at"))
+            dated = self.silver(silver.DAILY_STATS, "date"), self.silver(silver.EVENTS, "received_at")
+            rows = calendar(calendar_span(*dated))
         elif table.is_snapshot:
             # A run lands one snapshot per media, so there are no copies to choose between.
             rows = table.copies(self.raw(table.feed))
@@ -57,7 +62,9 @@ class Layers:
 
     def gold(self, table: Table) -> DataFrame:
         """A gold table."""
-        return self.gold_store.read(table) if self.gold_store is not None else self._derive_gold(table)
+        if self.gold_store is None:
+            return self._derive_gold(table)
+        return self.gold_store.read(table, self.months if table is gold.FACT_MEDIA_DAILY else None)
 
     def latest_snapshot(self, fact: Table) -> DataFrame:
         """A snapshot fact's rows of its newest date. A media that it lacks has none, even if it has older ones.
@@ -65,7 +72,7 @@ class Layers:
         Finding that date reads no snapshot: a store lists its partitions, and raw records need not be unfolded.
         """
         if self.gold_store is not None:
-            return self.gold_store.read(fact, sorted(self.gold_store.locations(fact))[-1:])
+            return self.gold_store.read(fact, sorted(self.gold_store.partitions(fact))[-1:])
         newest = self.raw(gold.SNAPSHOT_SOURCES[fact].feed).agg(F.max("ingest_date"))
         return self.gold(fact).filter(F.col("snapshot_date") == newest.scalar())
 

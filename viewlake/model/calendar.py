@@ -12,17 +12,19 @@ DEFAULT_START, DEFAULT_END = date(2024, 1, 1), date(2027, 12, 31)
 _SUNDAY, _SATURDAY = 1, 7
 
 
-def calendar(
-    media_days: DataFrame, events: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END
-) -> DataFrame:
-    """One row per day from ``start`` to ``end``, widened until no media-day or event falls outside.
+def calendar_span(media_days: DataFrame, events: DataFrame) -> DataFrame:
+    """One row (first, last): the default days, widened until no media-day or event falls outside."""
+    used = media_days.select("date").unionByName(events.select(utc_date("received_at").alias("date")))
+    first, last = F.least(F.min("date"), F.lit(DEFAULT_START)), F.greatest(F.max("date"), F.lit(DEFAULT_END))
+    return used.agg(first.alias("first"), last.alias("last"))
+
+
+def calendar(span: DataFrame) -> DataFrame:
+    """One row per day from the span's ``first`` to its ``last``.
 
     Weeks are ISO weeks, while month, quarter and year are those of the calendar.
     """
-    used = media_days.select("date").unionByName(events.select(utc_date("received_at").alias("date")))
-    first, last = F.least(F.min("date"), F.lit(start)), F.greatest(F.max("date"), F.lit(end))
-    span = used.agg(F.sequence(first, last).alias("days"))
-    return span.select(F.explode("days").alias("date")).select(
+    return span.select(F.explode(F.sequence("first", "last")).alias("date")).select(
         date_key("date").alias("date_key"),
         "date",
         F.dayofweek("date").alias("day_of_week"),

@@ -130,8 +130,8 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class SilverTable(Table):
     """A stored table together with the feed that fills it.
 
-    Rows are filed under the run that landed them. A run re-pulls only the last few days, so a merge
-    rewrites the few partitions that hold those keys and leaves older history alone.
+    Rows are filed under the run that landed them. The tables whose keys are pulled again are patched,
+    so a merge writes the run's own rows and leaves history alone.
 
     Attributes:
         feed: Where its records come from.
@@ -182,17 +182,20 @@ MEDIA = SilverTable("media", ("media_id", "ingest_date"), feed=feeds.MEDIA, conf
 STATS_SNAPSHOTS = SilverTable(
     "media_stats_snapshot", ("media_id", "ingest_date"), feed=feeds.MEDIA_STATS, conform=typed_stats_snapshots
 )
-DAILY_STATS = SilverTable("media_stats_daily", ("media_id", "date"), feed=feeds.DAILY_STATS, conform=typed_daily_stats)
+DAILY_STATS = SilverTable(
+    "media_stats_daily", ("media_id", "date"), feed=feeds.DAILY_STATS, conform=typed_daily_stats, patched=True
+)
 CURVES = SilverTable(
     "media_engagement", ("media_id", "ingest_date", "position"), feed=feeds.ENGAGEMENT, unfold=curve_positions
 )
-EVENTS = SilverTable("events", ("event_key",), feed=feeds.EVENTS, conform=typed_events)
+EVENTS = SilverTable("events", ("event_key",), feed=feeds.EVENTS, conform=typed_events, patched=True)
 VISITORS = SilverTable(
     "visitors",
     ("visitor_key",),
     feed=feeds.VISITORS,
     conform=typed_visitors,
     recency=("ingest_date", "last_active_at"),
+    patched=True,
 )
 CALENDAR = Table("date_dim", ("date_key",))
 

@@ -32,12 +32,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return hashed_facts.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def measure(lookup: DataFrame) -> tuple[int, int]:
+    """A lookup's number of rows, and about how many bytes it would take as a broadcast."""
+    values = F.concat_ws("", *[F.col(name).cast("string") for name in lookup.columns])
+    rows, size = lookup.agg(F.count("*"), F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()
+    return rows, size or 0
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup now, and have it broadcast if it is within ``MAX_BROADCAST_BYTES``.
 
     This is for joins straight onto a large scan. Adaptive execution would notice a small lookup too,
     but only after it had begun to shuffle the other side. A larger lookup is left to be shuffled.
     """
-    values = F.concat_ws("", *[F.col(name).cast("string") for name in lookup.columns])
-    size = lookup.agg(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    _, size = measure(lookup)
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup

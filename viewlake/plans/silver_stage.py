@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
+from viewlake.functions.times import utc_midnight
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import silver
-from viewlake.model.calendar import calendar
+from viewlake.model.calendar import calendar, calendar_span
 from viewlake.model.silver import SilverTable
 from viewlake.operators.latest import all_present, latest_per_key
 from viewlake.quality.inventory import row_counts
@@ -72,8 +73,25 @@ def _require_feeds(store: TableStore, bronze: LandingZone, ingest_date: date | N
         raise MissingFeedError(f"nothing landed for {', '.join(missing)} on {ingest_date or 'any date'}")
 
 
-def _write_calendar(store: TableStore) -> None:
-    store.write(silver.CALENDAR, calendar(store.read(silver.DAILY_STATS), store.read(silver.EVENTS)))
+def write_calendar(store: TableStore) -> None:
+    """Fit the calendar to the stored days.
+
+    Only rows at or beyond its present ends can widen it, and file statistics skip all others. Every
+    row is looked at only if an end has lost the last row that reached it.
+    """
+    media_days, events = store.read(silver.DAILY_STATS), store.read(silver.EVENTS)
+    if silver.CALENDAR in store:
+        first, last = store.read(silver.CALENDAR).agg(F.min("date"), F.max("date")).first()
+        day, moment = F.col("date"), F.col("received_at")
+        at_the_ends = (moment < utc_midnight(F.date_add(F.lit(first), 1))) | (moment >= utc_midnight(F.lit(last)))
+        outer = calendar_span(media_days.filter((day <= first) | (day >= last)), events.filter(at_the_ends))
+        span = outer.first()
+        if span == (first, last):
+            return
+        if span["first"] <= first and last <= span["last"]:
+            store.write(silver.CALENDAR, calendar(outer))
+            return
+    store.write(silver.CALENDAR, calendar(calendar_span(media_days, events)))
 
 
 def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[str, int]:
@@ -90,13 +108,20 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[s
         load = partial(_load_table, store, bronze, ingest_date=ingest_date)
         loads = {table.feed.name: partial(load, table) for table in silver.FEED_TABLES}
         log.note(raw_counts=concurrently(lake.spark, loads))
-        _write_calendar(store)
+        write_calendar(store)
         counts = row_counts(store, silver.TABLES)
         log.note(row_counts=counts)
         store.publish(run_date=str(run_date))
     return counts
 
 
+def compact_silver(lake: Lake) -> None:
+    """Fold the patches of past merges into the silver tables. Readers see the same rows throughout."""
+    store = lake.silver()
+    concurrently(lake.spark, {table: partial(store.compact, table) for table in silver.FEED_TABLES})
+    store.publish()
+
+
 def import_silver(lake: Lake, archive: Archive, only: Mapping[SilverTable, Sequence[str]] | None = None) -> None:
     """Merge an archive's records straight into silver, without landing them as pages first.
 
@@ -112,5 +137,5 @@ def import_silver(lake: Lake, archive: Archive, only: Mapping[SilverTable, Seque
     tables = only or dict.fromkeys(silver.FEED_TABLES, ())
     concurrently(lake.spark, {table: partial(load, table, columns) for table, columns in tables.items()})
     if all(table in store for table in silver.FEED_TABLES):
-        _write_calendar(store)
+        write_calendar(store)
     store.publish()

@@ -1,7 +1,8 @@
 """Upserting a batch into a stored table while touching as little of the table as possible."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,36 +16,55 @@ from viewlake.sources.tables import Table, TableStore
 class Merge:
     """An upsert into an existing table by its keys, worked out but not yet written.
 
-    Only the partitions that get rows or hold one of the batch's keys are rewritten. Within them, only
-    the rows that pass a sieve of those keys are shuffled; the others are copied straight across.
+    A ``patched`` table gets the batch's winning rows as a patch, and nothing else is written. Only
+    stored rows that are recent enough to beat them are read: for a new day's batch, none.
+
+    Any other table has the partitions rewritten that get rows or hold one of the batch's keys. Within
+    them, only the rows that pass a sieve of those keys are shuffled; the others are copied across.
 
     ``incoming`` is read more than once, so it should be cheap to compute. See ``upsert`` for which
     row wins.
     """
 
     def __init__(self, store: TableStore, table: Table, incoming: DataFrame, prefer_incoming: bool = True):
-        self._store, self._table = store, table
-        keys, arriving = incoming.select(*table.keys), table.partition_sizes(incoming)
-        sieve = KeySieve(keys, sum(arriving.values()))
-        self._partitions = arriving.keys() | self._partitions_holding(keys, sieve)
-        stored = store.read(table, self._partitions)
-        self._rivals, self._bystanders = sieve.passing(stored), sieve.held_back(stored)
-        self._winners = upsert(self._rivals, incoming, table.keys, table.recency, prefer_incoming)
+        self._store, self._table, self._incoming = store, table, incoming
+        self._upsert = partial(upsert, keys=table.keys, recency=table.recency, prefer_incoming=prefer_incoming)
+        self._arriving = table.partition_sizes(incoming)
+        self._sieve = KeySieve(incoming.select(*table.keys), sum(self._arriving.values()))
+        self._keys_can_move = table.partition_by not in (None, *table.keys)
 
     def write(self) -> None:
-        """Write the merged partitions, to take effect when the store is published."""
-        self._store.write(self._table, self._winners, self._partitions, carried=self._bystanders)
+        """Write the merge, to take effect when the store is published."""
+        store, table, sieve = self._store, self._table, self._sieve
+        if table.patched:
+            rivals = sieve.passing(store.read(table, self._partitions_that_may_win()))
+            winners = self._upsert(rivals, self._incoming.withColumn("_is_new", F.lit(True)))
+            store.patch(table, winners.filter("_is_new").drop("_is_new"))
+        else:
+            partitions = self._arriving.keys() | self._partitions_holding_keys()
+            stored = store.read(table, partitions)
+            store.write(table, self._upsert(sieve.passing(stored), self._incoming), partitions, sieve.held_back(stored))
 
     def changes(self, columns: Sequence[str]) -> DataFrame:
-        """The values of ``columns`` that come or go. A copy that loses, or only repeats what is stored, has none."""
-        return changed_rows(self._rivals.select(*columns), self._winners.select(*columns))
+        """The values of ``columns`` that ``write`` will add or remove. A copy that loses or only repeats has none."""
+        rivals = self._sieve.passing(self._store.read(self._table, None if self._keys_can_move else self._arriving))
+        return changed_rows(rivals.select(*columns), self._upsert(rivals, self._incoming).select(*columns))
+
+    def _partitions_that_may_win(self) -> Collection[date | None]:
+        """If rows are filed by their recency, those filed before the whole batch cannot beat any of it."""
+        if not self._keys_can_move:
+            return self._arriving
+        stored = self._store.partitions(self._table)
+        if self._table.recency[:1] != (self._table.partition_by,) or None in self._arriving:
+            return stored
+        return {day for day in stored - {None} if day >= min(self._arriving, default=date.max)}
 
-    def _partitions_holding(self, keys: DataFrame, sieve: KeySieve) -> set[date | None]:
+    def _partitions_holding_keys(self) -> set[date | None]:
         """Where else the keys are stored, if a key can move from one partition to another."""
-        if self._table.partition_by in (None, *self._table.keys):
+        if not self._keys_can_move:
             return set()
-        found = sieve.passing(self._store.read(self._table))
-        if not sieve.is_exact:
+        found, keys = self._sieve.passing(self._store.read(self._table)), self._incoming.select(*self._table.keys)
+        if not self._sieve.is_exact:
             # A row that passed by chance must not get its whole partition rewritten.
             hashed = key_hash(keys.schema)
             found = found.join(keys.select(hashed.alias("_key")).distinct(), hashed == F.col("_key"), "left_semi")

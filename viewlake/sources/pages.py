@@ -20,6 +20,9 @@ from viewlake.sources.tables import MissingTableError, Table, TableStore
 
 PAGE_SCHEMA = struct(ingest_date=DATE, media_id=TEXT, page=INTEGER, body=TEXT)
 
+# The size of the files in one micro-batch of a stream, so that a first batch is not all of history.
+BATCH_BYTES = 4 * 2**30
+
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -43,7 +46,7 @@ class LandingZone:
 
     def ingest_dates(self, feed: Feed) -> list[date]:
         """The dates on which the feed landed anything."""
-        return sorted(self._store.locations(_page_table(feed)))
+        return sorted(self._store.partitions(_page_table(feed)))
 
     def has_pages(self, feed: Feed, ingest_date: date | None = None) -> bool:
         """Whether the feed landed anything on that date, or at all."""
@@ -60,15 +63,15 @@ class LandingZone:
         """The records on those pages, in the feed's raw schema."""
         return page_records(self.pages(feed, ingest_date), feed)
 
-    def record_stream(self, feed: Feed) -> DataFrame:
+    def record_stream(self, feed: Feed, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The same records as a stream that follows the feed's folder, once a first page shows its layout.
 
         A stream sees every page that is written, so a rerun's pages come on top of those they replace.
         """
         if not self.has_pages(feed):
             raise MissingTableError(f"{self._store.root} has no pages of {feed.name} to follow yet")
-        pages = self._store.spark.readStream.schema(PAGE_SCHEMA).json(f"{self._store.root}/{feed.name}")
-        return page_records(pages, feed)
+        reader = self._store.spark.readStream.schema(PAGE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        return page_records(reader.json(f"{self._store.root}/{feed.name}"), feed)
 
     def listing(self, feeds: Iterable[Feed]) -> DataFrame:
         """One row per stored page: its address and the number of records on it."""

@@ -46,13 +46,14 @@ class Pieces:
 
     With very many pieces, some more are computed than were listed, which changes nothing. If the
     derived table is partitioned, ``day`` must name that column. Only the partitions of the listed
-    days are then rewritten, and scans can skip other days by their statistics.
+    days are then rewritten, and scans can skip other days by their statistics. A ``patched`` table
+    must have the listed columns as its keys, and only the pieces themselves are written to it.
     """
 
     def __init__(self, listed: DataFrame, day: str | None = None):
         sizes = dict(listed.groupBy(day or F.lit(None)).count().collect())
         self._sieve = KeySieve(listed, sum(sizes.values()))
-        self._days = list(sizes)
+        self._listed, self._days = listed, list(sizes)
         self._on_listed_day = _is_one_of(day, self._days) if day else F.lit(True)
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -60,6 +61,8 @@ class Pieces:
 
     def replace(self, store: TableStore, table: Table, fresh: DataFrame) -> None:
         """A piece that ``fresh`` has no rows for disappears. Without any pieces, nothing is written."""
-        if self._days:
+        if self._days and table.patched:
+            store.patch(table, fresh, removed=self._listed)
+        elif self._days:
             kept = self._sieve.held_back(store.read(table, self._days), may_pass=self._on_listed_day)
             store.write(table, fresh, replacing=self._days, carried=kept)

@@ -9,6 +9,9 @@ that make up each table::
 
 Readers follow the highest number, so creating that one file publishes all tables together. Nothing
 is ever overwritten or deleted. A store expects one writer at a time.
+
+A change to a few keys all over a large table can be written as a *patch*: one more folder, whose
+rows replace all earlier rows of their keys. Readers skip those until the table is compacted.
 """
 
 import json
@@ -21,13 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewlake.operators.joins import measure
 from viewlake.operators.latest import changed_rows
+from viewlake.schemas import FLAG, TEXT, struct
 from viewlake.session import small_frame, union_all
 from viewlake.sources import files
+from viewlake.sources.patches import LAYER, PatchKeys
+
+# A table with more patches than this has some of them folded together, or all of them into itself.
+MAX_PATCHES = 16
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Iterable[date | None]
+# Data folders, each as its write and its partition's folder.
+_Places = Iterable[tuple[str, str]]
 
 
 class MissingTableError(LookupError):
@@ -39,6 +50,16 @@ def _day_of(folder: str) -> date | None:
     return None if name in ("", _NULL_FOLDER) else date.fromisoformat(name)
 
 
+def _patch_places(patches: Iterable[dict]) -> _Places:
+    return [(patch["write"], folder) for patch in patches for folder in patch["folders"]]
+
+
+def _places(entry: dict) -> _Places:
+    """All folders that a version lists for a table."""
+    own = [(write, folder) for folder, write in entry.get("partitions", {}).items()]
+    return [*own, *_patch_places(entry.get("patches", []))]
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """How a table is keyed and laid out.
@@ -49,6 +70,8 @@ class Table:
         recency: The columns that say which copy of a key is newer.
         partition_by: A date column by which rows are filed in folders.
         monthly: Whether there is a folder per month, named by its first day, rather than per day.
+        sort_by: The order within a partition's files, by whose statistics readers skip other values.
+        patched: Whether merges add patches rather than rewrite partitions.
         file_format: Any of Spark's file formats.
         write_options: Options for Spark's writer, such as compression.
     """
@@ -58,6 +81,8 @@ class Table:
     recency: tuple[str, ...] = ()
     partition_by: str | None = None
     monthly: bool = False
+    sort_by: tuple[str, ...] = ()
+    patched: bool = False
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -82,6 +107,10 @@ class Table:
         """The partitions that the rows fall into, and how many fall into each."""
         return dict(rows.groupBy(self._partition()).count().collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, rearranged so that each partition gets few files of even size."""
+        return rows.withColumn("_partition", self._partition()).hint("rebalance", "_partition").drop("_partition")
+
     def save(self, rows: DataFrame, path: str, carried: DataFrame | None = None) -> StructType:
         """Write rows in this layout to a folder that does not exist yet, and return their schema.
 
@@ -89,9 +118,11 @@ class Table:
         """
         if self.monthly:
             # Every task holds rows of every month; gathering them first avoids a flood of small files.
-            rows = rows.withColumn("_month", self._partition()).hint("rebalance", "_month").drop("_month")
+            rows = self.gathered(rows)
         rows = rows if carried is None else union_all([carried, rows])
         filed = rows.withColumn(self.folder_column, self._partition()) if self.monthly else rows
+        if self.sort_by:
+            filed = filed.sortWithinPartitions(*filter(None, [self.folder_column]), *self.sort_by)
         filed.write.save(path, self.file_format, partitionBy=self.folder_column, **self.write_options)
         return rows.schema
 
@@ -129,56 +160,104 @@ class TableStore:
 
     def locations(self, table: Table) -> dict[date | None, str]:
         """The path of each of the table's partitions, by its day or the first day of its month."""
+        if self._patches(table):
+            raise ValueError(f"{table.name} has patches; compact it before reading its folders directly")
         base = f"{self.root}/{table.name}"
         return {_day_of(folder): f"{base}/{write}/{folder}" for folder, write in self._writes(table).items()}
 
+    def partitions(self, table: Table) -> set[date | None]:
+        """The partitions that have been written, each by its day or the first day of its month."""
+        return {_day_of(folder) for _, folder in _places(self._entry(table))}
+
     def has_data(self, table: Table, partitions: Partitions | None = None) -> bool:
         """Whether any of the named partitions, or any partition at all, has been written."""
-        stored = self._writes(table).keys()
+        stored = {folder for _, folder in _places(self._entry(table))}
         return bool(stored if partitions is None else stored & table.folders(partitions))
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or only the named partitions, with the column order and types it was written with."""
-        if table not in self:
-            raise MissingTableError(f"{self.root} has no table {table.name}")
-        schema, writes = StructType.fromJson(self._tables[table.name]["schema"]), self._writes(table)
-        wanted = writes if partitions is None else table.folders(partitions)
-        base = f"{self.root}/{table.name}"
-        paths = [f"{base}/{write}/{folder}" for folder, write in writes.items() if folder in wanted]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, table.file_format, schema, basePath=base).select(*schema.names)
+        return self._current(table, _places(self._entry(table)), partitions)
+
+    def copies(self, table: Table) -> DataFrame:
+        """Every row in the table's present files, also those that a patch has replaced."""
+        return self._load(table, _places(self._entry(table))).select(*self._schema(table).names)
 
     def rewritten_since(self, earlier: "TableStore", table: Table) -> list[date | None]:
-        """The partitions that were added, replaced or emptied since an earlier version."""
+        """The partitions that were added, replaced or emptied since an earlier version, patches aside."""
         return list({_day_of(folder) for folder, _ in self._writes(table).items() ^ earlier._writes(table).items()})
 
     def changes_since(self, earlier: "TableStore", table: Table, columns: Sequence[Column | str]) -> DataFrame:
         """The values of ``columns`` that came or went since an earlier version.
 
-        Only the partitions that were rewritten in between are read.
+        Only the partitions that were rewritten in between, and the keys that were patched, are compared.
         """
-        rewritten = self.rewritten_since(earlier, table)
-        after = self.read(table, rewritten).select(*columns)
-        return changed_rows(earlier.read(table, rewritten).select(*columns), after) if table in earlier else after
+        if table not in earlier:
+            return self.read(table).select(*columns)
+        rewritten, then, now = self.rewritten_since(earlier, table), earlier._patches(table), self._patches(table)
+        patches = [patch for patch in then + now if (patch in then) != (patch in now)]
+
+        def suspects(store: TableStore) -> DataFrame:
+            parts = [store.read(table, rewritten)]
+            if patches:
+                elsewhere = store.read(table, store.partitions(table).difference(rewritten))
+                parts.append(self._keys(table, patches).sieve.passing(elsewhere))
+            return union_all(parts).select(*columns)
+
+        return changed_rows(suspects(earlier), suspects(self))
 
     def write(
         self, table: Table, rows: DataFrame, replacing: Partitions | None = None, carried: DataFrame | None = None
     ) -> None:
-        """Replace the whole table, or only the partitions in ``replacing`` and those that get rows.
+        """Replace the whole table with its patches, or only the partitions in ``replacing`` and those that get rows.
 
         A partition named in ``replacing`` that gets no rows ends up empty. Stored rows that are to
         stay in the replaced partitions are passed as ``carried``, and are copied without a shuffle.
         """
-        write = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{write}"
-        schema = table.save(rows, path, carried)
-        written = dict.fromkeys(self._subfolders(path) if table.partition_by else [""], write)
-
+        write, folders, schema = self._save(table, rows, carried)
         stored = self._writes(table)
-        dropped = stored if replacing is None else table.folders(replacing)
+        dropped, patches = (stored, []) if replacing is None else (table.folders(replacing), self._patches(table))
         kept = {folder: earlier for folder, earlier in stored.items() if folder not in dropped}
-        self._tables[table.name] = {"schema": schema.jsonValue(), "partitions": kept | written}
+        partitions = kept | dict.fromkeys(folders, write)
+        self._tables[table.name] = {"schema": schema.jsonValue(), "partitions": partitions, "patches": patches}
+
+    def patch(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows of their keys, and drop those of the ``removed`` keys.
+
+        Only these rows and keys are written. When patches grow many, the newest are folded together
+        up to one that is over twice their size, so a row is copied again only as its patch grows by a
+        factor. If they have reached a third of all stored rows, the table is compacted instead.
+        """
+        removals = [] if removed is None else [removed.withColumn("_removed", F.lit(True))]
+        self._add_patch(table, union_all([self._current(table, []), rows, *removals]), self._patches(table))
+        patches = self._patches(table)
+        sizes = [patch["rows"] for patch in patches]
+        if len(patches) <= MAX_PATCHES:
+            return
+        if 3 * sum(sizes) >= self.copies(table).count():
+            self.compact(table)
+            return
+        kept = len(patches) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        newest = self._load(table, _patch_places(patches[kept:]))
+        self._add_patch(table, self._keys(table, patches[kept:]).current(newest).drop(LAYER), patches[:kept])
+
+    def compact(self, table: Table) -> None:
+        """Fold the patches into the table, so that its files hold just the rows that readers see.
+
+        Only the partitions that gain or lose rows are rewritten. The patches' rows are gathered into few
+        files. The others are copied straight across, unless the patched keys are too many to broadcast.
+        """
+        patches = self._patches(table)
+        if not patches:
+            return
+        own, added = _places({"partitions": self._writes(table)}), _patch_places(patches)
+        keys, days = self._keys(table, patches), {_day_of(folder) for _, folder in added}
+        if table.partition_by not in (None, *table.keys):
+            days.update(table.partition_sizes(keys.superseded(self._load(table, own))))
+        moved, carried = (added, self._current(table, own, days)) if keys.are_few else ([*own, *added], None)
+        self.write(table, table.gathered(self._current(table, moved, days)), days, carried)
+        self._tables[table.name]["patches"] = []
 
     def clear(self) -> None:
         """Start the next version without the earlier tables and notes."""
@@ -205,7 +284,7 @@ class TableStore:
             (name, write, folder)
             for version in kept
             for name, entry in self.as_of(version)._tables.items()
-            for folder, write in entry["partitions"].items()
+            for write, folder in _places(entry)
         }
         present = {
             (name, write, folder)
@@ -215,9 +294,57 @@ class TableStore:
         }
         return sorted("/".join([self.root, *place]).rstrip("/") for place in present - needed)
 
+    def _entry(self, table: Table) -> dict:
+        return self._tables.get(table.name, {})
+
+    def _schema(self, table: Table) -> StructType:
+        if table not in self:
+            raise MissingTableError(f"{self.root} has no table {table.name}")
+        return StructType.fromJson(self._entry(table)["schema"])
+
     def _writes(self, table: Table) -> dict[str, str]:
         """Each partition's folder name and the write that holds it."""
-        return self._tables[table.name]["partitions"] if table in self else {}
+        return self._entry(table).get("partitions", {})
+
+    def _patches(self, table: Table) -> list[dict]:
+        """Each patch's write, folders and size, oldest first."""
+        return self._entry(table).get("patches", [])
+
+    def _load(self, table: Table, places: _Places) -> DataFrame:
+        """The rows in some folders, with the layer that they belong to and whether they mark a removed key."""
+        schema, base = struct(*self._schema(table), _removed=FLAG, write=TEXT), f"{self.root}/{table.name}"
+        if paths := [f"{base}/{write}/{folder}" for write, folder in places]:
+            rows = self.spark.read.load(paths, table.file_format, schema, basePath=base)
+        else:
+            rows = small_frame(self.spark, [], schema)
+        layers = ",".join(patch["write"].removeprefix("write=") for patch in self._patches(table))
+        return rows.withColumn(LAYER, F.find_in_set("write", F.lit(layers))).drop("write")
+
+    def _keys(self, table: Table, patches: Sequence[dict]) -> PatchKeys:
+        keys = self._load(table, _patch_places(patches)).select(*table.keys, LAYER)
+        return PatchKeys(keys, *(sum(patch[figure] for patch in patches) for figure in ("rows", "key_bytes")))
+
+    def _current(self, table: Table, places: _Places, partitions: Partitions | None = None) -> DataFrame:
+        if partitions is not None:
+            wanted = table.folders(partitions)
+            places = [(write, folder) for write, folder in places if folder in wanted]
+        rows = self._load(table, places)
+        if places and (patches := self._patches(table)):
+            rows = self._keys(table, patches).current(rows.filter(F.col("_removed").isNull()))
+        return rows.select(*self._schema(table).names)
+
+    def _save(self, table: Table, rows: DataFrame, carried: DataFrame | None) -> tuple[str, list[str], StructType]:
+        write = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table.name}/{write}"
+        schema = table.save(rows, path, carried)
+        return write, self._subfolders(path) if table.partition_by else [""], schema
+
+    def _add_patch(self, table: Table, rows: DataFrame, earlier: list[dict]) -> None:
+        write, folders, _ = self._save(table, rows, None)
+        self._tables[table.name]["schema"] = rows.drop("_removed").schema.jsonValue()
+        count, key_bytes = measure(self._load(table, [(write, folder) for folder in folders]).select(*table.keys))
+        patch = {"write": write, "folders": folders, "rows": count, "key_bytes": key_bytes}
+        self._tables[table.name]["patches"] = [*earlier, patch] if count else earlier
 
     def _subfolders(self, path: str) -> list[str]:
         return [name for name in files.list_names(self.spark, path) if "=" in name]

@@ -3,7 +3,8 @@
 The service corrects and restates records for as long as it likes, so no row is too late and no
 watermark is set. A streaming aggregation cannot take back what a replaced copy contributed, and
 streaming deduplication keeps the first copy rather than the latest. So each micro-batch is merged
-into a keyed table, and only the parts of a summary that the batch changes are computed again.
+into a keyed table, and only the parts of a summary that the batch changes are computed again. Both
+are stored as patches, so a batch writes about as many rows as it brings.
 
 Table and summary are published together, and merging a batch twice changes nothing. A batch that
 Spark repeats after a stop is therefore harmless.
@@ -58,7 +59,7 @@ class Summary:
     """An aggregate of a keyed table that can be refreshed piece by piece.
 
     Attributes:
-        table: How it is stored. It may only be partitioned by a column of ``scope``.
+        table: How it is stored. Its keys are the columns of ``scope``, and only one of them may partition it.
         columns: The keyed table's columns that it depends on.
         scope: Summary columns that delimit a piece, each with its expression over a keyed row.
         compute: Turns all keyed rows of some pieces into the summary rows of those pieces.

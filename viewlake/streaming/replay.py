@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from viewlake.sources import files
 from viewlake.sources.archive import Archive, row_hash
 from viewlake.sources.feeds import Feed
+from viewlake.sources.pages import BATCH_BYTES
 from viewlake.sources.scratch import scratch_folder
 from viewlake.streaming.jobs import StreamJob
 
 
-def record_stream(spark: SparkSession, inbox: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's records in the Parquet files that appear anywhere below ``inbox``."""
+def record_stream(spark: SparkSession, inbox: str, feed: Feed, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The feed's records in the Parquet files that appear anywhere below ``inbox``, about ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(feed.raw_schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def replay(archive: Archive, job: StreamJob, fields: Sequence[str] = (), deliveries: int = 3) -> DataFrame:

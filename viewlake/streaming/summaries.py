@@ -24,7 +24,7 @@ def static_media(media: DataFrame) -> DataFrame:
 def media_months() -> Summary:
     """Monthly totals per media, in which a restated day replaces its earlier figures."""
     return Summary(
-        Table("monthly_totals", partition_by="month_start"),
+        Table("monthly_totals", ("media_id", "month_start"), partition_by="month_start", patched=True),
         columns=("media_id", "date", "load_count", "play_count", "hours_watched"),
         scope={"media_id": F.col("media_id"), "month_start": F.trunc("date", "month")},
         compute=monthly_totals,
@@ -34,7 +34,7 @@ def media_months() -> Summary:
 def media_day_audience(media: DataFrame) -> Summary:
     """Exact plays and unique visitors per media and day."""
     return Summary(
-        Table("media_day_audience", partition_by="date", monthly=True),
+        Table("media_day_audience", ("media_id", "date"), partition_by="date", monthly=True, patched=True),
         columns=("media_id", "visitor_key", "received_at"),
         scope={"media_id": F.col("media_id"), "date": utc_date("received_at")},
         compute=lambda events: gold.media_day_audience(gold.tracked_plays(events, media.select("media_id"))),
@@ -49,7 +49,7 @@ def channel_hours(media: DataFrame) -> Summary:
         return hourly_watch_time(plays).withColumn("date", utc_date("hour_start"))
 
     return Summary(
-        Table("hourly_watch_time", partition_by="date", monthly=True),
+        Table("hourly_watch_time", ("date", "hour_start"), partition_by="date", monthly=True, patched=True),
         columns=("media_id", "visitor_key", "received_at", "percent_viewed"),
         scope={"date": utc_date("received_at"), "hour_start": utc_hour("received_at")},
         compute=compute,
@@ -64,7 +64,7 @@ def visitor_activity(media: DataFrame) -> Summary:
         return activity.withColumnRenamed("media_id", "last_media_id")
 
     return Summary(
-        Table("visitor_activity"),
+        Table("visitor_activity", ("visitor_id",), patched=True),
         columns=("event_key", "media_id", "visitor_key", "received_at", "country"),
         scope={"visitor_id": F.col("visitor_key")},
         compute=compute,
