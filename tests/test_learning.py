@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame, rows_of
 from viewlake.layers import Layers
-from viewlake.learning import conversion, forecast, queries, recommend, shapes
+from viewlake.learning import convergence, conversion, forecast, queries, recommend, shapes
 from viewlake.sql_definitions import definition
 
 CUTOFF, FORECAST_START = queries.DEFAULT_CUTOFF, queries.DEFAULT_FORECAST_START
@@ -54,6 +54,13 @@ def test_later_conversions_do_not_affect_scores(spark, awkward_archive):
     assert blind == pytest.approx(real, rel=1e-6)
 
 
+def test_a_fit_that_runs_into_its_iteration_limit_is_refused(spark, awkward_archive, monkeypatch):
+    for module in (conversion, convergence):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    with pytest.raises(convergence.ConvergenceError):
+        queries.conversion_propensity(spark, awkward_archive)
+
+
 def test_the_forecast_beats_the_plain_mean(spark, medium_archive):
     week = queries.daily_loads_forecast(spark, medium_archive).toPandas()
     assert set(week.groupby("media_id").size()) == {7}

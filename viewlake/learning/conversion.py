@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.labels import embed_site, has_text
 from viewlake.functions.times import utc_date
+from viewlake.learning.convergence import MAX_ITERATIONS, require_convergence
 from viewlake.sources.scratch import materialize, scratch_folder
 
 # The play columns that scoring reads. An email is left out: it is usually the result of converting.
@@ -61,9 +62,11 @@ def conversion_scores(plays: DataFrame, cutoff: date, penalty: float = 5.0, hash
         return later.select("event_key", "converted", F.lit((conversions + 1) / (size + 2)).alias("probability"))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**hash_bits)
-    regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    fitted = regression.fit(hasher.transform(past).withColumn("label", F.col("converted").cast("double")))
+    require_convergence("conversion model", fitted.summary.totalIterations)
     # A freshly fitted model drags its training summary, and with it the session, into scoring tasks.
     saved = f"{scratch_folder(plays.sparkSession, 'conversion')}/model"
-    regression.fit(hasher.transform(past).withColumn("label", F.col("converted").cast("double"))).save(saved)
+    fitted.save(saved)
     scored = LogisticRegressionModel.load(saved).transform(hasher.transform(later))
     return scored.select("event_key", "converted", vector_to_array("probability")[1].alias("probability"))

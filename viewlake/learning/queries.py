@@ -9,6 +9,7 @@ from viewlake.learning import conversion, forecast, recommend, shapes
 from viewlake.model import gold
 
 # Models learn from what happened before these days and are tested on what happened from then on.
+# They suit the sample archives only, so the command line never assumes them.
 DEFAULT_CUTOFF = date(2026, 5, 15)
 DEFAULT_FORECAST_START = date(2026, 5, 24)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import utc_date
 from viewlake.operators.communities import communities
-from viewlake.operators.joins import lookup_join
+from viewlake.operators.joins import broadcast_if_small, lookup_join
 from viewlake.operators.sequences import number_rows, top_per_group
 from viewlake.reports.behaviour import transitions
 from viewlake.session import union_all
@@ -79,7 +79,9 @@ def recommend(history: DataFrame, today: date, limit: int = 5) -> DataFrame:
     places = F.explode(F.sequence(F.lit(0), F.col("played") + limit - 1))
     wanted = _interests(seen, catalogue).withColumn("place", places)
     score = _TASTE_WEIGHT * F.col("affinity") * F.col("taste_share") + (1 - _TASTE_WEIGHT) * F.col("catalogue_share")
-    offers = lookup_join(wanted, _ranked_lists(catalogue), ["taste", "place"]).withColumn("score", score)
+    # Every visitor asks for the catalogue's first places, so those are the hottest of keys.
+    lists = broadcast_if_small(materialize(_ranked_lists(catalogue), "ranked-lists"))
+    offers = lookup_join(wanted, lists, ["taste", "place"]).withColumn("score", score)
     unplayed = (
         union_all([offers, seen])
         .groupBy("visitor_id", "media_id")

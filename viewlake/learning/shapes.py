@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.learning.convergence import MAX_ITERATIONS, require_convergence
 from viewlake.reports.curves import curve_readings
 from viewlake.session import concurrently
 from viewlake.sources.scratch import materialize
@@ -37,9 +38,10 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 4) -> D
 
     points = shapes.withColumn("features", array_to_vector("shape"))
     # The default solver fails when its seeding finds fewer centres than were asked for.
-    settings = {"k": clusters, "solver": "row", "maxIter": 100, "tol": 1e-6, "predictionCol": "cluster"}
+    settings = {"k": clusters, "solver": "row", "maxIter": MAX_ITERATIONS, "tol": 1e-6, "predictionCol": "cluster"}
     runs = {seed: partial(KMeans(seed=seed, **settings).fit, points) for seed in range(restarts)}
     best = min(concurrently(shapes.sparkSession, runs).values(), key=lambda model: model.summary.trainingCost)
+    require_convergence("shape clusters", best.summary.numIter)
     assigned = best.transform(points)
 
     means = assigned.groupBy("cluster").agg(F.array(*[F.avg(F.col("shape")[i]) for i in _TENTHS]).alias("mean"))

@@ -1,5 +1,8 @@
 """Finding groups of nodes that are linked more than their sizes explain."""
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,31 +11,65 @@ from viewlake.operators.joins import lookup_join
 from viewlake.session import union_all
 from viewlake.sources.scratch import materialize
 
+# The share of the nodes that may move in one pass. If all did, labels could swap back and forth for ever.
+_MOVING_SHARE = 0.75
+
+
+class _Standing(NamedTuple):
+    """A labelling as (node, degree, label, best, gain), its modularity up to a constant, and its best move."""
+
+    nodes: DataFrame
+    modularity: float
+    top_gain: float
+    top_node: str
+
+
+def _standing(ties: DataFrame, labels: DataFrame, all_weight: float) -> _Standing:
+    """Find each node's ``best`` label: the one that pulls it hardest beyond what its size would by chance."""
+    offers = lookup_join(ties, labels.select(F.col("node").alias("neighbour"), "label"), "neighbour")
+    options = (
+        union_all([offers, labels.withColumnRenamed("degree", "own_part")])
+        .groupBy("node", "label")
+        .agg(total("weight").alias("pull"), total("own_part").alias("own_part"))
+    )
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    weighed = lookup_join(lookup_join(options, volumes, "label"), labels.drop("label"), "node")
+    by_chance = F.col("degree") / all_weight * (F.col("volume") - F.col("own_part"))
+    option = F.struct(((F.col("pull") - by_chance) / all_weight).alias("score"), "volume", "label")
+    own_and_top = F.max_by(option, "own_part").alias("own"), F.max(option).alias("top")
+    choices = weighed.groupBy("node", "degree").agg(*own_and_top)
+
+    # A lone node joins only larger groups, which keeps two lone nodes from trading places.
+    goes_up = F.struct("top.volume", "top.label") > F.struct("own.volume", "own.label")
+    may_move = goes_up | (F.col("own.volume") > F.col("degree"))
+    gain = F.when(may_move, 2 * (F.col("top.score") - F.col("own.score"))).otherwise(0.0).alias("gain")
+    best = F.col("top.label").alias("best")
+    nodes = materialize(choices.select("node", "degree", "own.label", "own.score", best, gain), "communities")
+    modularity, top = nodes.agg(total("score"), F.max(F.struct("gain", "node"))).first()
+    return _Standing(nodes, modularity, *(top or (0.0, "")))
+
 
-def communities(links: DataFrame, passes: int = 3) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """(node, label) for each linked node; equal labels mean the same community.
 
-    ``links`` has (source, target, weight), and direction is ignored. In each pass every node takes
-    the neighbouring label that pulls it hardest beyond what that label's size would by chance. The
-    correction, as in modularity, stops the busiest node from swallowing the graph.
+    ``links`` has (source, target, weight), and direction is ignored. In each pass a hashed part of
+    the nodes take the label that raises modularity most, until a pass raises it by less than
+    ``tolerance``. A pass whose moves work against each other is taken back and tried with half as
+    many nodes. The node with the most to gain always moves, so in the end some pass succeeds.
     """
     both_ways = links.select("source", "target", "weight").union(links.select("target", "source", "weight"))
-    ties = materialize(both_ways.toDF("node", "neighbour", "weight"), "ties")
+    ties = materialize(both_ways.toDF("node", "neighbour", "weight").filter("node <> neighbour"), "ties")
     all_weight = float(ties.agg(F.sum("weight")).first()[0] or 1)
-    labels = ties.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
-    for number in range(passes):
-        offers = lookup_join(ties, labels.select(F.col("node").alias("neighbour"), "label"), "neighbour")
-        options = (
-            union_all([offers, labels.withColumnRenamed("degree", "own_part")])
-            .groupBy("node", "label")
-            .agg(total("weight").alias("pull"), total("own_part").alias("own_part"))
-        )
-        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-        weighed = lookup_join(lookup_join(options, volumes, "label"), labels.drop("label"), "node")
-        if number == 0:
-            # Moving only towards busier nodes keeps pairs from simply swapping their labels.
-            weighed = weighed.filter(F.struct("volume", "label") >= F.struct("degree", "node"))
-        by_chance = F.col("degree") / all_weight * (F.col("volume") - F.col("own_part"))
-        best = F.max_by("label", F.struct(F.col("pull") - by_chance, "label")).alias("label")
-        labels = materialize(weighed.groupBy("node", "degree").agg(best), "communities")
-    return labels.select("node", "label")
+    alone = ties.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
+    standing, share = _standing(ties, alone, all_weight), _MOVING_SHARE
+    for number in count():
+        moves = (F.abs(F.xxhash64(F.lit(number), "node") / 2.0**63) < share) | (F.col("node") == standing.top_node)
+        label = F.when(moves & (F.col("gain") > 0), F.col("best")).otherwise(F.col("label")).alias("label")
+        trial = _standing(ties, standing.nodes.select("node", "degree", label), all_weight)
+        rise = trial.modularity - standing.modularity
+        if rise < standing.top_gain - tolerance:
+            share /= 2
+        elif rise < tolerance:
+            return (trial if rise > 0 else standing).nodes.select("node", "label")
+        else:
+            standing, share = trial, _MOVING_SHARE
