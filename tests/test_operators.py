@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, permutations
+from itertools import combinations, pairwise, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_on_disk
 from tests.made_up import frame, rows_of
 from tests.settings import NO_BROADCAST, configured, plan_of
 from viewlake.operators.communities import communities
@@ -148,6 +150,15 @@ def test_overlaps_equal_brute_force_however_members_are_divided(spark, narrow_wi
     assert rows_of(top_overlaps(rows, 3, narrow_width)) == sorted(expected)
 
 
+def test_wide_members_with_unrelated_items_do_not_get_all_their_pairs_stored(spark):
+    chance = random.Random(8)
+    memberships = [(str(item), member) for member in range(40) for item in chance.sample(range(400), 100)]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    assert top_overlaps(frame(spark, "item string, member int", memberships), 3).count() == 400 * 3
+    assert sum(map(rows_on_disk, set(scratch.iterdir()) - earlier)) < 400**2 / 8
+
+
 def groups_of(labelled) -> set[frozenset]:
     groups = defaultdict(set)
     for node, label in rows_of(labelled):
@@ -170,6 +181,20 @@ def test_communities_are_not_swallowed_by_the_busiest_node(spark):
     assert frozenset("wxyz") in groups_of(found)
 
 
+def test_communities_take_as_many_passes_as_they_need(spark):
+    chance, scratch = random.Random(9), Path(spark.conf.get("spark.checkpoint.dir"))
+    planted = [[f"{group}{number}" for number in range(24)] for group in "abcdef"]
+    links = [(*pair, 1) for group in planted for pair in combinations(group, 2) if chance.random() < 0.8]
+    links += [(left[0], right[1], 1) for left, right in pairwise(planted)]
+    earlier = set(scratch.glob("viewlake-communities-*"))
+    found = communities(frame(spark, "source string, target string, weight long", links))
+    assert groups_of(found) == set(map(frozenset, planted))
+
+    passes = sorted(set(scratch.glob("viewlake-communities-*")) - earlier, key=lambda folder: folder.stat().st_mtime)
+    after_three = spark.read.parquet(str(passes[3] / "communities")).select("node", "label")
+    assert groups_of(after_three) != groups_of(found)
+
+
 @pytest.mark.parametrize(
     ("links", "moves_per_task"),
     [

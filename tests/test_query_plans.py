@@ -19,7 +19,6 @@ LAZY_QUERIES = [
     reports.rolling_active_visitors,
     reports.next_media,
     quality.missing_stat_days,
-    quality.duplicate_event_keys,
     quality.feed_schema_drift,
     model.watch_time_as_of,
     ingest.fetch_paged_feed,
@@ -41,6 +40,15 @@ def test_copies_are_reduced_before_the_shuffle_and_only_deciding_columns_are_rea
     assert "IsNotNull(event_key)" in plan
 
 
+@pytest.mark.parametrize("query", [quality.duplicate_event_keys, quality.event_corrections])
+def test_wide_event_rows_are_sieved_before_any_exchange(query, spark, small_archive):
+    with configured(spark, NO_BROADCAST):
+        plan = plan_of(query(spark, small_archive))
+    assert not re.search("Python|Cartesian|NestedLoop", plan) and plan.count("BroadcastExchange") == 1
+    above_scan = plan[: re.search(r"FileScan parquet \[[^\]]*embed_url", plan).start()]
+    assert re.search("BroadcastHashJoin .*_word.*LeftSemi", above_scan.rpartition("Exchange hashpartitioning")[2])
+
+
 def test_a_title_lookup_reads_no_other_metadata(spark, small_archive):
     plan = plan_of(reports.overall_engagement(spark, small_archive))
     (scanned,) = re.findall(r"FileScan parquet \[(hashed_id[^\]]*)\]", plan)

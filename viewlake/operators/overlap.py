@@ -9,7 +9,8 @@ members in that band and all wider ones form a class, and classes are paired ins
 sets of a class tie on those members, so only its first few can win a place through them alone.
 These join the narrow pairs as candidates. A candidate is dropped if it could not win even with all
 the members that have not been counted for it yet, and the others get their full count. The crawler's
-band has a single class and costs a few rows per set.
+band has a single class and costs a few rows per set. Pairs of classes are cut down to the contenders
+before any is stored.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -56,21 +57,31 @@ def _classes(wide: DataFrame) -> DataFrame:
     return lookup_join(marked, materialize(numbers, "class-numbers"), "fingerprint").drop("fingerprint")
 
 
-def _class_overlaps(wide: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
+def _class_overlaps(of_members: DataFrame, block_size: int) -> DataFrame:
     """(class, other_class, shared) within each band. A member's classes are met block by block."""
-    met_classes = lookup_join(wide, classes, ["item", "band"]).select("member", "class").distinct()
-    of_members = materialize(lookup_join(met_classes, _widths(met_classes), "member"), "met-classes")
     block_count = F.ceil(F.col("width") / block_size)
     blocks = of_members.groupBy("member", F.pmod(F.xxhash64("class"), block_count).alias("block")).agg(
         F.collect_list("class").alias("others")
     )
     visits = of_members.select("member", "class", F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block"))
     # A fixed number of tasks, as Spark would size them by the few rows that go in and not the many that come out.
-    spread = visits.repartition(shuffle_partitions(wide.sparkSession), "member", "block")
+    spread = visits.repartition(shuffle_partitions(visits.sparkSession), "member", "block")
     met = spread.join(blocks, ["member", "block"]).select("class", F.explode("others").alias("other_class"))
     return met.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
 
 
+def _shared_members(pairs: DataFrame, of_members: DataFrame) -> DataFrame:
+    """(class, other_class, shared) for some pairs of classes, by looking the smaller one's members up in the other."""
+    sizes = of_members.groupBy("class").agg(F.count("*").alias("size"))
+    sized = lookup_join(lookup_join(pairs, sizes, "class"), sizes.toDF("other_class", "other_size"), "other_class")
+    ends = F.struct("size", "class"), F.struct(F.col("other_size").alias("size"), F.col("other_class").alias("class"))
+    oriented = sized.select(*pairs.columns, F.least(*ends)["class"], F.greatest(*ends)["class"])
+    memberships = of_members.select("member", "class")
+    visits = lookup_join(memberships.toDF("member", "small"), oriented.toDF(*pairs.columns, "small", "large"), "small")
+    shared = visits.join(memberships.toDF("member", "large"), ["member", "large"], "left_semi")
+    return shared.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+
+
 def _contenders(counts: DataFrame, owner: str, uncounted: DataFrame, places: int) -> DataFrame:
     """The counts that could be among their owner's first ``places`` if all its ``uncounted`` members were shared."""
     last_placed = top_per_group(counts, [owner], [F.desc("shared"), "other"], places).filter(F.col("rank") == places)
@@ -86,7 +97,9 @@ def _with_wide_members(narrow_overlaps: DataFrame, wide: DataFrame, limit: int,
     classes = materialize(_classes(wide), "classes")
     own_classes = classes.select("item", "band", "class")
     other_classes = own_classes.toDF("other", "band", "other_class")
-    class_overlaps = materialize(_class_overlaps(wide, own_classes, block_size), "class-overlaps")
+    met_classes = lookup_join(wide, own_classes, ["item", "band"]).select("member", "class").distinct()
+    of_members = materialize(lookup_join(met_classes, _widths(met_classes), "member"), "met-classes")
+    class_overlaps = _class_overlaps(of_members, block_size)
 
     # One more than the limit, since a set may be among the first of its own class.
     leaders = top_per_group(other_classes, ["other_class"], ["other"], limit + 1).select("other_class", "other")
@@ -98,7 +111,8 @@ def _with_wide_members(narrow_overlaps: DataFrame, wide: DataFrame, limit: int,
     candidates = materialize(_add_up(through_narrow.union(nominated.select("item", "other", F.lit(0)))), "candidates")
 
     classed = lookup_join(lookup_join(candidates.drop("shared"), own_classes, "item"), other_classes, ["other", "band"])
-    through_wide = lookup_join(classed, class_overlaps, ["class", "other_class"])
+    classed, pair = materialize(classed, "classed-candidates"), ["class", "other_class"]
+    through_wide = lookup_join(classed, _shared_members(classed.select(*pair).distinct(), of_members), pair)
     return _add_up(candidates.union(through_wide.select(*candidates.columns)))
 
 

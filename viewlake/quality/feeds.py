@@ -13,6 +13,7 @@ from viewlake.functions.times import parse_date, parse_instant, utc_date, utc_mi
 from viewlake.model import silver
 from viewlake.operators.joins import lookup_join
 from viewlake.operators.latest import latest_per_key
+from viewlake.operators.sieve import KeySieve
 from viewlake.schemas import TEXT
 from viewlake.session import union_all
 from viewlake.sources.feeds import DAILY_STATS, EVENTS, Feed
@@ -75,14 +76,15 @@ def event_defects(raw_events: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
     """The keys that one run landed more than once, and whether the copies conflict.
 
-    Only the few repeated keys have their whole rows compared; the search for them reads two columns.
+    The search for them reads two columns. Whole rows are shuffled only if they pass a sieve of those keys.
     """
     address = ["ingest_date", key]
     landings = raw.filter(F.col(key).isNotNull()).groupBy(*address).agg(F.count("*").alias("copies"))
     superseded = F.col("ingest_date") < F.max("ingest_date").over(Window.partitionBy(key))
     repeated = materialize(landings.withColumn("superseded", superseded).filter(F.col("copies") > 1), "repeated")
+    suspects = KeySieve(repeated.select(*address), repeated.count()).passing(raw)
     return (
-        lookup_join(raw, repeated, address)
+        lookup_join(suspects, repeated, address)
         .distinct()
         .groupBy(*repeated.columns)
         .agg(F.count("*").alias("variants"))
@@ -114,14 +116,24 @@ def restatements(raw_daily_stats: DataFrame) -> DataFrame:
 def corrections(raw_events: DataFrame) -> DataFrame:
     """Per field: in how many events a later run changed it, and whether it was filled in or blanked.
 
-    Each event's copy from its first run is compared with that from its last.
+    Each event's copy from its first run is compared with that from its last. Those runs are found from
+    two columns, and whole rows are shuffled only if they pass a sieve of them.
     """
-    landings = latest_per_key(silver.EVENTS.copies(raw_events), ["event_key", "ingest_date"])
-    fields = [name for name in landings.columns if name not in ("event_key", "ingest_date")]
-    copy = F.struct("ingest_date", *fields)
+    copies, address = silver.EVENTS.copies(raw_events), ["event_key", "ingest_date"]
+    runs = copies.groupBy("event_key").agg(F.min("ingest_date").alias("first"), F.max("ingest_date").alias("last"))
+    ends = runs.filter("first < last").select("event_key", F.explode(F.array("first", "last")).alias("ingest_date"))
+    ends = materialize(ends, "repulled")
+
+    fields = [name for name in copies.columns if name not in address]
+    earliness = (-F.unix_date("ingest_date")).alias("earliness")
     repulled = (
-        landings.groupBy("event_key")
-        .agg(F.min(copy).alias("first"), F.max(copy).alias("last"))
+        KeySieve(ends, ends.count())
+        .passing(copies)
+        .groupBy("event_key")
+        .agg(
+            F.max(F.struct(earliness, "ingest_date", *fields)).alias("first"),
+            F.max(F.struct("ingest_date", *fields)).alias("last"),
+        )
         .filter(F.col("first.ingest_date") < F.col("last.ingest_date"))
     )
 
