@@ -1,7 +1,10 @@
 """Retries, paging and pacing. The address, the token and all answers are made up for the tests."""
 
+import http.client
 import io
 import json
+import socket
+import ssl
 import urllib.error
 import urllib.request
 from datetime import date
@@ -14,8 +17,9 @@ from tests.made_up import answers, frame, instant, recording, rows_of
 from viewlake.ingest import calls, http_worker
 from viewlake.ingest.live import LiveService
 from viewlake.ingest.queries import advance_watermarks
-from viewlake.ingest.service import requests_for
+from viewlake.ingest.service import CALL_SCHEMA, requests_for
 from viewlake.ingest.windows import PullOptions, pull_windows
+from viewlake.session import small_frame
 
 URL, TOKEN = "https://stats.example/v1/", "made-up-token"
 START, END = date(2026, 6, 1), date(2026, 6, 4)
@@ -66,6 +70,7 @@ class Wire:
 def test_live_and_recorded_requests_retry_alike(spark, statuses, outcome):
     (call,) = Wire(*((status, "{}") for status in statuses)).run([REQUEST])
     assert (call["attempts"], call["status"], call["wait_seconds"]) == outcome
+    assert call["last_status"] == statuses[call["attempts"] - 1]
     service = recording(spark, answers("media", "m", {}, statuses))
     assert rows_of(service.fetch(service.recorded_requests()).select("attempts", "status", "wait_seconds")) == [outcome]
 
@@ -100,16 +105,29 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit_retries_included():
     assert [later - earlier for earlier, later in pairwise(moments)] == pytest.approx([60 * 20 / 600] * 11)
 
 
-def test_refusals_and_timeouts_come_back_as_answers(monkeypatch):
-    def failing(error):
+def test_the_call_log_tells_the_ways_of_failing_apart_and_holds_no_answer(spark, monkeypatch):
+    def call_failing_with(error):
         def urlopen(request, timeout):
             raise error
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-        return http_worker.send(urllib.request.Request(URL), 1)
-
-    assert failing(urllib.error.HTTPError(URL, 404, "Not Found", {}, io.BytesIO(b"gone"))) == (404, "gone")
-    assert failing(TimeoutError()) == failing(urllib.error.URLError("refused")) == (None, None)
+        (call,) = LiveService(URL, lambda: TOKEN, clock=Wire()).worker().calls([REQUEST])
+        return call
+
+    errors = {
+        "timeout": TimeoutError(),
+        "connection_refused": urllib.error.URLError(ConnectionRefusedError()),
+        "connection_lost": http.client.IncompleteRead(b"made-up answer"),
+        "unknown_host": urllib.error.URLError(socket.gaierror()),
+        "tls_error": urllib.error.URLError(ssl.SSLCertVerificationError()),
+        "network_error": urllib.error.URLError("refused"),
+        "not_found": urllib.error.HTTPError(URL, 404, "Not Found", {}, io.BytesIO(b"made-up answer")),
+    }
+    made = [call_failing_with(error) | {"resource": cause} for cause, error in errors.items()]
+    assert [(call["status"], call["body"]) for call in made] == [(None, None)] * 6 + [(404, "made-up answer")]
+    trail = calls.audit_trail(calls.with_shapes(small_frame(spark, made, CALL_SCHEMA)))
+    assert rows_of(trail.select("resource", "cause", "attempts")) == [(cause, cause, 1) for cause in sorted(errors)]
+    assert "made-up" not in repr(trail.collect())
 
 
 def test_live_requests_run_on_executors_with_the_token_read_there(spark, tmp_path):

@@ -7,12 +7,17 @@ from pyspark.sql.types import StructType
 from viewlake.functions import json_text
 from viewlake.functions.labels import has_text
 from viewlake.functions.numbers import total
-from viewlake.functions.times import parse_date, parse_instant
-from viewlake.ingest.service import OK, REQUEST_SCHEMA
+from viewlake.functions.times import parse_date, parse_instant, utc_midnight
+from viewlake.ingest.service import OK, REQUEST_SCHEMA, VISITOR_LIST
+from viewlake.schemas import TEXT, struct
 from viewlake.sources import feeds
 
-# Refusals, whose bodies are not looked at.
-REFUSED_STATUSES = (401, 403, 404)
+# Refusals, whose bodies are not looked at, and what the log calls them.
+REFUSALS = {401: "unauthorized", 403: "forbidden", 404: "not_found"}
+
+_PAGED_FEEDS = (feeds.EVENTS.name, VISITOR_LIST)
+# The fields of an array's records that ingestion itself goes by.
+_STEERING_FIELDS = struct(visitor_key=TEXT, date=TEXT, received_at=TEXT, last_active_at=TEXT)
 
 
 def succeeded() -> Column:
@@ -20,6 +25,11 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(OK)
 
 
+def expects_array() -> Column:
+    """Whether a call's feed answers with an array of records rather than with one object."""
+    return F.col("feed").isin(feeds.DAILY_STATS.name, *_PAGED_FEEDS)
+
+
 def is_full_page() -> Column:
     """Whether a call brought so many records that its list goes on. Never null."""
     return F.coalesce(succeeded() & (json_text.array_length(F.col("body")) >= feeds.PAGE_SIZE), F.lit(False))
@@ -32,6 +42,35 @@ def with_shapes(calls: DataFrame) -> DataFrame:
     return measured.withColumn("is_object", F.col("length").isNull() & json_text.is_object(body))
 
 
+def with_contents(calls: DataFrame) -> DataFrame:
+    """Like ``with_shapes``, and from the same parse an array's ``visitor_keys`` and its ``newest`` cursor value."""
+    feed, body, records = F.col("feed"), F.col("body"), F.col("records")
+    marks = (
+        F.when(feed == feeds.DAILY_STATS.name, F.transform(records["date"], lambda day: utc_midnight(parse_date(day))))
+        .when(feed == feeds.EVENTS.name, F.transform(records["received_at"], parse_instant))
+        .when(feed == VISITOR_LIST, F.transform(records["last_active_at"], parse_instant))
+    )
+    contents = {
+        "length": F.array_size(records),
+        "is_object": records.isNull() & json_text.is_object(body),
+        "visitor_keys": F.array_distinct(records["visitor_key"]),
+        "newest": F.array_max(marks),
+    }
+    parsed = calls.withColumn("records", json_text.array_records(body, _STEERING_FIELDS))
+    return parsed.withColumns(contents).drop("records")
+
+
+def ends_at_cap(max_pages: int) -> Column:
+    """Whether a shaped call is the full page at which ``max_pages`` ended a walk. Never null."""
+    is_full = F.col("feed").isin(*_PAGED_FEEDS) & succeeded() & (F.col("length") >= feeds.PAGE_SIZE)
+    return F.coalesce(is_full & (F.col("page") == max_pages), F.lit(False))
+
+
+def ends_unreadable() -> Column:
+    """Whether a shaped call ended a walk with an answer that is no array, such as a cut-off one."""
+    return F.col("feed").isin(*_PAGED_FEEDS) & succeeded() & F.col("length").isNull()
+
+
 def array_elements(calls: DataFrame, fields: StructType, *keep: str) -> DataFrame:
     """One row per element of each successful array answer, with its ``position`` and typed fields."""
     elements = F.posexplode(json_text.array_records(F.col("body"), fields)).alias("position", "record")
@@ -66,9 +105,9 @@ def day_records(daily_calls: DataFrame) -> DataFrame:
 
 
 def visitor_keys(event_calls: DataFrame) -> DataFrame:
-    """The visitors named in the fetched events. Known ones are included, as their totals have moved."""
-    named = array_elements(event_calls, feeds.EVENTS.fields("visitor_key"))
-    return named.filter(has_text("visitor_key")).select("visitor_key").distinct()
+    """The visitors named in event calls ``with_contents``. Known ones are included, as their totals have moved."""
+    named = event_calls.filter(succeeded()).select(F.explode_outer("visitor_keys").alias("visitor_key"))
+    return named.filter(has_text("visitor_key")).distinct()
 
 
 def looked_up_profiles(lookup_calls: DataFrame) -> DataFrame:
@@ -96,11 +135,27 @@ def walk_summaries(shaped_calls: DataFrame) -> DataFrame:
     )
 
 
+def _cause() -> Column:
+    """Why a shaped call failed or brought nothing usable; null if it did neither."""
+    cause = F.when(F.col("last_status").isNull(), F.col("fault")).when(F.col("status").isNull(), "retries_exhausted")
+    for status, name in REFUSALS.items():
+        cause = cause.when(F.col("status") == status, name)
+    has_its_shape = F.when(expects_array(), F.col("length").isNotNull()).otherwise(F.col("is_object"))
+    return cause.when(~succeeded(), "http_error").when(~has_its_shape, "bad_body")
+
+
 def audit_trail(shaped_calls: DataFrame) -> DataFrame:
     """The log line of each call. Bodies hold personal data and are left out."""
-    was_read = ~F.col("status").isin(*REFUSED_STATUSES)
+    was_read = ~F.col("status").isin(*REFUSALS)
     records = F.when(was_read, F.coalesce("length", F.col("is_object").cast("int"))).otherwise(0)
-    return shaped_calls.select(*REQUEST_SCHEMA.names, "status", "attempts", "seconds", records.alias("records"))
+    outcome = "status", "attempts", "seconds", records.alias("records"), "last_status", _cause().alias("cause")
+    return shaped_calls.select(*REQUEST_SCHEMA.names, *outcome)
+
+
+def failures(trail: DataFrame) -> DataFrame:
+    """The logged calls that failed or brought nothing usable, each with its cause."""
+    failed = trail.filter(F.col("cause").isNotNull())
+    return failed.select("feed", "resource", "page", "attempts", "seconds", "last_status", "cause")
 
 
 def audit_summary(trail: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ It imports nothing else from this package, so that it can travel to executors in
 
 import http.client
 import json
+import socket
+import ssl
 import time
 import urllib.error
 import urllib.parse
@@ -29,20 +31,33 @@ ENDPOINT_PATHS = {
 
 _CALLS_PER_BATCH = 100
 
+# What the log calls each way of getting no answer. An error's own text is left out, as it may quote an address.
+TIMEOUT = "timeout"
+_FAULTS = {
+    TimeoutError: TIMEOUT,
+    ConnectionRefusedError: "connection_refused",
+    socket.gaierror: "unknown_host",
+    ssl.SSLError: "tls_error",
+    (ConnectionError, http.client.HTTPException): "connection_lost",
+}
+
+# Gives the status and body of one exchange. It raises if there is no answer, or gives no status for a timeout.
 Transport = Callable[[urllib.request.Request, float], tuple[int | None, str | None]]
 
 
-def send(request: urllib.request.Request, timeout: float) -> tuple[int | None, str | None]:
-    """The status and body of one HTTP exchange; both are null if the connection fails or times out."""
+def send(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
+    """The status and body of one HTTP exchange."""
     try:
-        try:
-            response = urllib.request.urlopen(request, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, response.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException):
-        return None, None
+        response = urllib.request.urlopen(request, timeout=timeout)
+    except urllib.error.HTTPError as refusal:
+        response = refusal
+    with response:
+        return response.status, response.read().decode(errors="replace")
+
+
+def _fault_of(error: Exception) -> str:
+    cause = error.reason if isinstance(error, urllib.error.URLError) else error
+    return next((name for kinds, name in _FAULTS.items() if isinstance(cause, kinds)), "network_error")
 
 
 @dataclass(frozen=True)
@@ -116,6 +131,14 @@ class HttpWorker:
             return False
         return isinstance(content, list) and len(content) >= self.page_size
 
+    def _attempt(self, message: urllib.request.Request) -> tuple[int | None, str | None, str | None]:
+        """The status and body of one attempt, or the fault that left it without them."""
+        try:
+            status, body = self.transport(message, self.timeout)
+        except (OSError, http.client.HTTPException) as error:
+            return None, None, _fault_of(error)
+        return status, body, TIMEOUT if status is None else None
+
     def _call(self, request: dict, secret: str) -> dict:
         message = urllib.request.Request(self.url(request), headers={"Accept": "application/json"})
         # An unredirected header is not passed on to whatever host a redirect names.
@@ -124,7 +147,8 @@ class HttpWorker:
         for backoff in (0, *self.backoff_seconds):
             self.clock.sleep(max(backoff, self._last_sent + self.spacing - self.clock.now()))
             self._last_sent = self.clock.now()
-            status, body = self.transport(message, self.timeout)
+            status, body, fault = self._attempt(message)
+            outcome |= {"last_status": status, "fault": fault}
             outcome["attempts"] += 1
             outcome["wait_seconds"] += backoff
             outcome["seconds"] += self.clock.now() - self._last_sent

@@ -59,7 +59,7 @@ def fetch_date_range(spark: SparkSession, folder: str, run_date: date = DEFAULT_
 
 
 def _event_pages(service: RecordedService) -> DataFrame:
-    return service.walk(service.first_pages([feeds.EVENTS.name]), [feeds.EVENTS.name])
+    return calls.with_contents(service.walk(service.first_pages([feeds.EVENTS.name]), [feeds.EVENTS.name]))
 
 
 def visitor_refresh_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,15 +82,24 @@ def fetch_visitors_by_key(spark: SparkSession, folder: str, run_date: date = DEF
     return calls.looked_up_profiles(lookups)
 
 
+def _logged_calls(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    service, lake = _recording(spark, folder), Lake.temporary(spark)
+    with lake.log(ingest_stage.STAGE, run_date).recording() as log:
+        log.attach("calls", calls.audit_trail(calls.with_shapes(service.fetch(service.recorded_requests()))))
+    return lake.log(ingest_stage.STAGE, run_date).details("calls")
+
+
 def run_audit_log(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Log every recorded call, and sum the stored log up per feed."""
-    service = _recording(spark, folder)
-    with Lake.temporary(spark).log(ingest_stage.STAGE, run_date).recording() as log:
-        log.attach("calls", calls.audit_trail(calls.with_shapes(service.fetch(service.recorded_requests()))))
-    summary = calls.audit_summary(log.details("calls"))
+    summary = calls.audit_summary(_logged_calls(spark, folder, run_date))
     return summary.select("feed", F.lit(run_date).alias("run_date"), *summary.columns[1:])
 
 
+def request_failure_causes(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
+    """Log every recorded call, and tell from the stored log why each failed or brought nothing usable."""
+    return calls.failures(_logged_calls(spark, folder, run_date))
+
+
 def scan_raw_feed(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Land every recorded page of events and read it back with its origin, exposing corrupt pages."""
     answers = Archive(spark, folder).responses().filter((F.col("feed") == feeds.EVENTS.name) & (F.col("status") == OK))
@@ -132,6 +141,6 @@ def advance_watermarks(spark: SparkSession, folder: str, run_date: date = DEFAUL
     cursors.restore(_cursors(spark, folder))
     daily, lists = [feeds.DAILY_STATS.name], [feeds.EVENTS.name, VISITOR_LIST]
     made = service.fetch(service.first_pages(daily), daily).union(service.walk(service.first_pages(lists), lists))
-    cursors.prepare(watermarks.fetched_marks(made))
+    cursors.prepare(watermarks.fetched_marks(calls.with_contents(made)))
     cursors.commit(run_date, run_id="recorded")
     return watermarks.advance(cursors.before(run_date), cursors.read())

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.ingest.calls import is_full_page
+from viewlake.ingest.http_worker import TIMEOUT
 from viewlake.ingest.service import CALL_SCHEMA, OK, RetryPolicy
 from viewlake.operators.sequences import top_per_group
 
 _WALK = ["feed", "resource"]
 _REQUEST = [*_WALK, "page"]
 _NO_EFFORT = {"attempts": 0, "seconds": 0.0, "wait_seconds": 0}
-_EMPTY_PAGE = {"status": OK, "body": "[]"}
+_EMPTY_PAGE = {"status": OK, "last_status": OK, "fault": None, "body": "[]"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class RecordedService:
 
     def fetch(self, requests: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
         calls = requests.join(self._outcomes(self._rows(feeds), "body"), _REQUEST, "left")
-        return calls.fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
+        fault = F.when(F.col("attempts").isNull(), "not_recorded").when(F.col("last_status").isNull(), TIMEOUT)
+        return calls.withColumn("fault", fault).fillna(_NO_EFFORT).select(*CALL_SCHEMA.names)
 
     def walk(self, requests: DataFrame, feeds: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
         walks = requests.join(self._last_pages(feeds, max_pages), _WALK, "left")
@@ -72,6 +74,7 @@ class RecordedService:
                 *_REQUEST,
                 F.col("rank").alias("attempts"),
                 F.when(final, F.col("status")).alias("status"),
+                F.col("status").alias("last_status"),
                 F.sum("seconds").over(so_far).alias("seconds"),
                 F.element_at(waits, F.col("rank")).alias("wait_seconds"),
                 F.when(final, F.col(answer)).alias(answer),

@@ -16,8 +16,18 @@ VISITOR_LIST, VISITOR_LOOKUP = "visitor_list", "visitor_lookup"
 ACCOUNT = "account"
 
 REQUEST_SCHEMA = struct(feed=TEXT, resource=TEXT, page=COUNT, start_date=DATE, end_date=DATE)
-# A call is a request with its outcome. The status is null if there was no final answer.
-CALL_SCHEMA = struct(*REQUEST_SCHEMA, attempts=INTEGER, status=INTEGER, seconds=NUMBER, wait_seconds=INTEGER, body=TEXT)
+# A call is a request with its outcome. The status is null if there was no final answer; the last attempt
+# then either had a ``last_status`` that asked for a retry, or none because of a ``fault`` such as a timeout.
+CALL_SCHEMA = struct(
+    *REQUEST_SCHEMA,
+    attempts=INTEGER,
+    status=INTEGER,
+    last_status=INTEGER,
+    fault=TEXT,
+    seconds=NUMBER,
+    wait_seconds=INTEGER,
+    body=TEXT,
+)
 
 # Parquet options for storing calls. Spark reads thousands of rows at a time, which with whole pages
 # in them is hundreds of megabytes per task, unless the row group ends first.

@@ -8,6 +8,7 @@ WITH tried AS (
     QUALIFY number <= coalesce(min(number) FILTER (is_final) OVER (PARTITION BY feed, resource, page), 5)
 ), ended AS (
     SELECT feed, resource, page, count(*)::INT AS attempts, sum(seconds) AS seconds,
+           last(status ORDER BY number) AS last_status,
            max(status) FILTER (is_final) AS status, max(body) FILTER (is_final) AS body
     FROM used GROUP BY ALL
 )

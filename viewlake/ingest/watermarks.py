@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from viewlake.functions.times import parse_date, parse_instant, utc_midnight
-from viewlake.ingest.calls import array_elements
+from viewlake.ingest.calls import ends_at_cap, expects_array, succeeded
 from viewlake.ingest.service import VISITOR_LIST
 from viewlake.schemas import INSTANT, TEXT, struct
 from viewlake.session import small_frame, union_all
@@ -38,23 +38,17 @@ def read_cursor_file(spark: SparkSession, path: str) -> DataFrame:
     return parse_cursors(union_all([part.toDF(*_SCHEMA.names) for part in parts]))
 
 
-def fetched_marks(calls: DataFrame) -> DataFrame:
-    """Every valid cursor value in the answers, under the media that was asked for.
+def fetched_marks(calls: DataFrame, max_pages: int = 0) -> DataFrame:
+    """The newest valid cursor value in calls ``with_contents``, under the media that was asked for.
 
-    Only the account-wide list speaks for the visitors feed: single lookups say nothing about the
-    visitors who were not looked up.
+    A walk that ``max_pages`` ended has none. Lists come newest first, so its cursor would pass over
+    the pages that were never fetched. Only the account-wide list speaks for the visitors feed: single
+    lookups say nothing about the visitors who were not looked up.
     """
     feed = F.col("feed")
-    daily, events = feeds.DAILY_STATS, feeds.EVENTS
-    fields = struct(date=TEXT, received_at=TEXT, last_active_at=TEXT)
-    records = array_elements(calls.filter(feed.isin(daily.name, events.name, VISITOR_LIST)), fields, "feed", "resource")
-    mark = (
-        F.when(feed == daily.name, utc_midnight(parse_date(F.col("date"))))
-        .when(feed == events.name, parse_instant(F.col("received_at")))
-        .otherwise(parse_instant(F.col("last_active_at")))
-    )
-    newest = records.groupBy("feed", "resource").agg(F.max(mark).alias("watermark"))
-    return newest.filter(F.col("watermark").isNotNull()).select(
+    figures = F.max("newest").alias("watermark"), F.bool_or(ends_at_cap(max_pages)).alias("is_capped")
+    newest = calls.filter(succeeded() & expects_array()).groupBy("feed", "resource").agg(*figures)
+    return newest.filter(F.col("watermark").isNotNull() & ~F.col("is_capped")).select(
         F.when(feed == VISITOR_LIST, feeds.VISITORS.name).otherwise(feed).alias("feed"),
         F.when(feed != VISITOR_LIST, F.col("resource")).alias("media_id"),
         "watermark",
