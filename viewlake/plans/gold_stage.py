@@ -12,13 +12,19 @@ from viewlake.layers import Layers
 from viewlake.model import gold, silver
 from viewlake.quality import reconcile
 from viewlake.quality.inventory import row_counts
-from viewlake.session import concurrently
+from viewlake.schemas import COUNT, DATE, FLAG, TEXT, struct
+from viewlake.session import concurrently, small_frame
+from viewlake.sources.catalog import register_views
 from viewlake.sources.pieces import Everything, Extent
-from viewlake.sources.run_log import RunLog
+from viewlake.sources.run_log import SUCCEEDED, RunLog
 from viewlake.sources.tables import Table, TableStore
 
 STAGE = "gold"
 
+# The note on gold that lists the catalog databases whose views follow it.
+_DATABASES = "view_databases"
+_LOG_SCHEMA = struct(run_date=DATE, section=TEXT, name=TEXT, expected=COUNT, actual=COUNT, passed=FLAG, published=FLAG)
+
 
 class ReconciliationError(RuntimeError):
     """A gold build disagrees with silver and was not published."""
@@ -30,9 +36,20 @@ def silver_version_of(store: TableStore, table: Table) -> int:
 
 
 def publish_built(store: TableStore, tables: tuple[Table, ...], silver_version: int) -> None:
-    """Publish, noting the version of silver that these tables now reflect."""
+    """Publish, noting the version of silver that these tables now reflect, and point their views at them."""
     versions = {table.name: silver_version for table in tables}
     store.publish(**{BUILT_FROM: store.notes.get(BUILT_FROM, {}) | versions})
+    for database in store.notes.get(_DATABASES, []):
+        register_views(store, tables, database)
+
+
+def register_gold(lake: Lake, database: str) -> list[str]:
+    """Offer the gold tables as permanent views in a database, which every later publication repoints."""
+    store = lake.gold()
+    views, databases = register_views(store, gold.TABLES, database), store.notes.get(_DATABASES, [])
+    if database not in databases:
+        store.publish(**{_DATABASES: [*databases, database]})
+    return views
 
 
 def _silver_figures(layers: Layers) -> dict[str, int]:
@@ -47,30 +64,36 @@ def gold_figures(store: TableStore) -> DataFrame:
     return reconcile.gold_figures(*map(store.read, checked))
 
 
-def plays_within(layers: Layers, extent: Extent) -> DataFrame:
-    """The plays of some days, media or visitors, each with its media's duration."""
+def references(store: TableStore) -> DataFrame:
+    """The referential checks of the facts that the store has, measured on its files."""
+    facts = {table.name: store.read(table) for table in gold.FACTS if table in store}
+    checked = gold.DIM_MEDIA, gold.FACT_MEDIA_ENGAGEMENT, gold.DIM_VISITOR
+    return reconcile.referential_checks(facts, *map(store.read, checked))
+
+
+def timed_plays(layers: Layers) -> DataFrame:
+    """All plays, each with its media's duration and the keys under which gold files it."""
     events = gold.with_gold_keys(gold.serving_columns(layers.silver(silver.EVENTS)))
-    return layers.plays_among(extent.select(events), "duration_seconds")
+    return layers.plays_among(events, "duration_seconds")
 
 
-def _write_daily_facts(layers: Layers, extent: Extent) -> None:
+def _write_daily_facts(layers: Layers, plays: DataFrame, extent: Extent) -> None:
     """The media-day fact takes its audience from the visitor-days just written, not from the events again."""
     store, media_days = layers.gold_store, extent.select(layers.silver(silver.DAILY_STATS))
-    visitor_days = gold.visitor_days(plays_within(layers, extent))
+    visitor_days = gold.visitor_days(extent.select(plays))
     extent.replace(store, gold.FACT_MEDIA_ENGAGEMENT, gold.fact_media_engagement(visitor_days, media_days))
     audience = gold.audience_of_visitor_days(extent.select(layers.visitor_days()))
     extent.replace(store, gold.FACT_MEDIA_DAILY, gold.fact_media_daily(media_days, audience))
 
 
-def _write_visitors(layers: Layers, extent: Extent) -> None:
+def _write_visitors(layers: Layers, plays: DataFrame, extent: Extent) -> None:
     profiles = extent.select(gold.with_gold_keys(layers.silver(silver.VISITORS)))
-    extent.replace(layers.gold_store, gold.DIM_VISITOR, gold.dim_visitor(plays_within(layers, extent), profiles))
+    extent.replace(layers.gold_store, gold.DIM_VISITOR, gold.dim_visitor(extent.select(plays), profiles))
 
 
-def _copy_snapshots(layers: Layers, fact: Table) -> None:
-    """Old snapshots do not change, so only the dates that silver has rewritten are copied."""
+def _copy_snapshots(layers: Layers, fact: Table, only_changed: bool) -> None:
     source, store, table = layers.silver_store, layers.gold_store, gold.SNAPSHOT_SOURCES[fact]
-    days = source.rewritten_since(source.as_of(silver_version_of(store, fact)), table)
+    days = source.rewritten_since(source.as_of(silver_version_of(store, fact)), table) if only_changed else None
     store.write(fact, gold.snapshot_fact(source.read(table, days)), replacing=days)
 
 
@@ -78,30 +101,47 @@ def write_play_tables(layers: Layers, media_days: Extent = Everything(), visitor
     """Write the media dimension and then the three tables that are made from plays, whole unless told otherwise."""
     store = layers.gold_store
     store.write(gold.DIM_MEDIA, gold.dim_media(layers.silver(silver.MEDIA)))
-    facts, dimension = partial(_write_daily_facts, layers, media_days), partial(_write_visitors, layers, visitors)
-    concurrently(store.spark, {"facts": facts, "visitors": dimension})
+    plays = timed_plays(layers)
+    parts = {
+        "facts": partial(_write_daily_facts, layers, plays, media_days),
+        "visitors": partial(_write_visitors, layers, plays, visitors),
+    }
+    concurrently(store.spark, parts)
 
 
-def write_model(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:
-    """Bring all seven tables of the gold store up to the silver store, without publishing them."""
+def write_model(
+    layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything(), new_snapshots: bool = False
+) -> None:
+    """Replace all seven tables of the gold store from the silver store, without publishing them.
+
+    An update names less: some media-days and visitors, and with ``new_snapshots`` only the dates that
+    silver has rewritten since the last build.
+    """
     store = layers.gold_store
     parts = {
         "plays": partial(write_play_tables, layers, media_days, visitors),
         "calendar": partial(store.write, gold.DIM_DATE, layers.silver(silver.CALENDAR)),
-        **{fact.name: partial(_copy_snapshots, layers, fact) for fact in gold.SNAPSHOT_SOURCES},
+        **{fact.name: partial(_copy_snapshots, layers, fact, new_snapshots) for fact in gold.SNAPSHOT_SOURCES},
     }
     concurrently(store.spark, parts)
 
 
 def build_and_check(layers: Layers, build: Callable[[Layers], None], log: RunLog) -> None:
-    """Run a build, log its row counts and how it compares with silver, and then raise if the two disagree."""
+    """Run a build, log its row counts and checks, and then raise if it disagrees with silver.
+
+    Referential violations are logged but block nothing, as the service reports on untracked media too.
+    """
     store = layers.gold_store
     before = concurrently(store.spark, {"build": partial(build, layers), "silver": partial(_silver_figures, layers)})
-    count = partial(row_counts, store, [table for table in gold.TABLES if table in store])
-    after = concurrently(store.spark, {"row_counts": count, "gold": lambda: dict(gold_figures(store).collect())})
+    measurements = {
+        "row_counts": partial(row_counts, store, [table for table in gold.TABLES if table in store]),
+        "gold": lambda: dict(gold_figures(store).collect()),
+        "violations": lambda: dict(references(store).select("check_name", "violations").collect()),
+    }
+    after = concurrently(store.spark, measurements)
 
     checks = reconcile.compare(before["silver"], after["gold"])
-    log.note(checks=checks, row_counts=after["row_counts"])
+    log.note(checks=checks, row_counts=after["row_counts"], referential_violations=after["violations"])
     failed = sorted(check["check_name"] for check in checks if not check["matches"])
     if failed:
         raise ReconciliationError(f"gold disagrees with silver: {', '.join(failed)}")
@@ -118,3 +158,15 @@ def run_gold(lake: Lake, run_date: date, build: Callable[[Layers], None] = write
         build_and_check(layers, build, log)
         publish_built(layers.gold_store, gold.TABLES, layers.silver_store.version)
     return log.summary["row_counts"]
+
+
+def logged_figures(lake: Lake, run_date: date) -> DataFrame:
+    """The stored log of a date's build as one row per count and check, with whether the build was published."""
+    log = lake.log(STAGE, run_date).summary
+    figures = [
+        *(("count", name, None, rows, None) for name, rows in log["row_counts"].items()),
+        *(("reconciliation", *(check[name] for name in reconcile.CHECK_SCHEMA.names)) for check in log["checks"]),
+        *(("referential", name, 0, found, found == 0) for name, found in log["referential_violations"].items()),
+    ]
+    rows = [dict(zip(_LOG_SCHEMA.names, (run_date, *figure, log["status"] == SUCCEEDED))) for figure in figures]
+    return small_frame(lake.spark, rows, _LOG_SCHEMA)

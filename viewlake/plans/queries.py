@@ -1,12 +1,13 @@
 """Rehearsals of the batch jobs: each runs on an archive, in a temporary lake, and reports what it stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.functions.numbers import total
 from viewlake.ingest.recorded import RecordedService
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
@@ -16,14 +17,15 @@ from viewlake.plans import export, gold_stage, incremental, ingest_stage
 from viewlake.plans.landing import land_archive, restore_cursors
 from viewlake.plans.refresh import refresh
 from viewlake.plans.repair import rewind_cursors
-from viewlake.plans.silver_stage import import_silver, run_silver
-from viewlake.quality.inventory import describe_tables, merge_effects
+from viewlake.plans.silver_stage import compact_silver, import_silver, run_silver
+from viewlake.quality.inventory import compaction_effects, describe_tables, merge_effects
 from viewlake.quality.reconcile import CHECK_SCHEMA
 from viewlake.session import concurrently, small_frame, union_all
 from viewlake.sources import feeds
 from viewlake.sources.archive import DEFAULT_RECORDING_DATE, Archive
+from viewlake.sources.catalog import temporary_database
 from viewlake.sources.run_log import SUCCEEDED
-from viewlake.sources.scratch import scratch_folder
+from viewlake.sources.scratch import materialize, scratch_folder
 
 
 def recorded_run(archive: Archive) -> tuple[RecordedService, DataFrame]:
@@ -66,6 +68,12 @@ def modelled_lake(spark: SparkSession, folder: str, run_date: date = DEFAULT_REC
     return lake
 
 
+def published_layers(spark: SparkSession, folder: str) -> Layers:
+    """A lake's layers as they stand, or those of a temporary lake that is modelled from an archive."""
+    lake = Lake(spark, folder)
+    return Layers.of(lake if lake.exists() else modelled_lake(spark, folder))
+
+
 def ingest_daily_run(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Pull one day's increment of all six feeds; requests, records and errors per feed and media."""
     return _ingested(spark, folder, PullOptions(run_date))
@@ -76,6 +84,29 @@ def ingest_backfill_run(spark: SparkSession, folder: str, run_date: date = DEFAU
     return _ingested(spark, folder, PullOptions(run_date, backfill=True))
 
 
+def ingest_same_day_rerun(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
+    """Ingest a date twice; per feed and media, what each run asked for and left landed, and the final cursor."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    restore_cursors(lake, archive)
+    readings = []
+    for run in ("first", "rerun"):
+        with suppress(ingest_stage.IngestError):
+            ingest_stage.run_ingest(lake, *recorded_run(archive), PullOptions(run_date))
+        outcome, pages = ingest_outcome(lake, run_date), lake.bronze().listing(feeds.FEEDS)
+        readings.append(outcome.select("feed", "media_id", F.col("start_date").alias(f"{run}_start")))
+        readings.append(pages.select("feed", "media_id", F.col("records").alias(f"{run}_records")))
+    return (
+        union_all([*readings, lake.cursors().read(), outcome.select("feed", "media_id", "committed")])
+        .groupBy("feed", "media_id")
+        .agg(
+            *[F.max(name).alias(name) for name in ("first_start", "rerun_start")],
+            *[total(name).alias(name) for name in ("first_records", "rerun_records")],
+            *[F.max(name).alias(name) for name in ("watermark", "committed")],
+        )
+        .filter(F.col("committed").isNotNull())
+    )
+
+
 def cursor_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Move the archived cursors that are ahead of the archived records back, and list those that moved."""
     archive, lake = Archive(spark, folder), Lake.temporary(spark)
@@ -120,6 +151,18 @@ def silver_full_rebuild(spark: SparkSession, folder: str, run_date: date = DEFAU
     return describe_tables(lake.silver(), silver.TABLES, "first_ingest_date", "last_ingest_date")
 
 
+def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the restated feeds run by run and compact them; per run, the rows seen before and stored after."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    tables = [table for table in silver.FEED_TABLES if table.patched]
+    runs = union_all([archive.records(table.feed).select("ingest_date") for table in tables]).distinct()
+    for (run_date,) in sorted(runs.collect()) or [(None,)]:
+        import_silver(lake, archive.only_run(run_date), dict.fromkeys(tables, ()))
+    before = lake.silver()
+    compact_silver(lake)
+    return compaction_effects(before, lake.silver(), tables)
+
+
 def gold_build(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Build, reconcile and publish the star schema from stored silver, and describe its tables."""
     lake = Lake.temporary(spark)
@@ -134,6 +177,46 @@ def gold_sql_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in views))
 
 
+def _view_figures(spark: SparkSession, stage: str, views: Sequence[str]) -> DataFrame:
+    """What SQL sees in each view at this moment: its rows, its plays and its latest day."""
+
+    def select(view: str) -> str:
+        columns = spark.table(view).columns
+        plays = "sum(play_count)" if "play_count" in columns else "NULL"
+        day = next((f"max({name})" for name in ("date", "snapshot_date", "as_of_date") if name in columns), "NULL")
+        return f"SELECT '{stage}', '{view.partition('.')[2]}', count(*), {plays}, {day} FROM {view}"
+
+    figures = spark.sql(" UNION ALL ".join(map(select, views)))
+    return materialize(figures.toDF("stage", "view_name", "row_count", "play_count", "latest_date"), stage)
+
+
+def gold_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Register views of a model that lacks the last archived run, and query them before and after it is published."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    run_date = archive.last_ingest_date(feeds.MEDIA) or DEFAULT_RECORDING_DATE
+
+    def publish(runs: Archive) -> None:
+        import_silver(lake, runs, gold.INPUTS)
+        gold_stage.run_gold(lake, run_date)
+
+    publish(archive.without_run(run_date))
+    with temporary_database(spark) as database:
+        views = gold_stage.register_gold(lake, database)
+        before = _view_figures(spark, "before", views)
+        publish(archive.only_run(run_date))
+        return before.union(_view_figures(spark, "after", views))
+
+
+def gold_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema, and read its counts, reconciliation and referential checks back from the run log."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark)
+    run_date = archive.last_ingest_date(feeds.MEDIA) or DEFAULT_RECORDING_DATE
+    import_silver(lake, archive, gold.INPUTS)
+    with suppress(gold_stage.ReconciliationError):
+        gold_stage.run_gold(lake, run_date)
+    return gold_stage.logged_figures(lake, run_date)
+
+
 def reconcile_silver_gold(spark: SparkSession, folder: str, run_date: date = DEFAULT_RECORDING_DATE) -> DataFrame:
     """Build the gold tables that are made from plays, and return their four logged checks against silver."""
     lake, snapshots = Lake.temporary(spark), gold.SNAPSHOT_SOURCES.values()

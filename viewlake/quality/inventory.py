@@ -58,3 +58,21 @@ def merge_effects(before: TableStore, after: TableStore, tables: Sequence[Table]
         (F.col("from_run") - inserted).alias("replaced"),
         "rows_after",
     )
+
+
+def compaction_effects(before: TableStore, after: TableStore, tables: Sequence[Table]) -> DataFrame:
+    """Per table and run: the rows that readers saw before, and the rows and plays in the files afterwards."""
+    versions = [
+        rows.withColumn("table_name", F.lit(table.name))
+        for table in tables
+        for rows in (before.read(table).select("ingest_date", F.lit(True).alias("is_old")), after.copies(table))
+    ]
+    return (
+        union_all(versions)
+        .groupBy("table_name", "ingest_date")
+        .agg(
+            F.count("is_old").alias("rows_before"),
+            F.count_if(F.col("is_old").isNull()).alias("rows_after"),
+            F.sum("play_count").alias("play_count"),
+        )
+    )

@@ -8,7 +8,8 @@ from viewlake.ingest.watermarks import parse_cursors
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
-from viewlake.plans.queries import modelled_lake
+from viewlake.plans.gold_stage import references
+from viewlake.plans.queries import published_layers
 from viewlake.quality import agreement, reconcile
 from viewlake.quality import feeds as feed_checks
 from viewlake.session import union_all
@@ -87,11 +88,7 @@ def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
 
     A lake's published model is checked as it stands. For an archive, one is built first.
     """
-    lake = Lake(spark, folder)
-    layers = Layers.of(lake if lake.exists() else modelled_lake(spark, folder))
-    facts = {table.name: layers.gold(table) for table in gold.FACTS}
-    visitor_facts = facts[gold.FACT_MEDIA_ENGAGEMENT.name]
-    return reconcile.referential_checks(facts, layers.media(), visitor_facts, layers.gold(gold.DIM_VISITOR))
+    return references(published_layers(spark, folder).gold_store)
 
 
 def daily_vs_cumulative_gap(spark: SparkSession, folder: str) -> DataFrame:
