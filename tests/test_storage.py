@@ -5,12 +5,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, rows_of
+from viewlake.model import gold
 from viewlake.model import queries as model
 from viewlake.plans.landing import land_archive, land_page_files
 from viewlake.sources import feeds
@@ -82,7 +84,15 @@ def test_only_copies_that_win_with_other_values_are_changes(opened, things, eith
     assert rows_of(changes) == [("corrected", 1), ("corrected", 2), ("new", None)]
 
 
-@pytest.mark.parametrize("table", [Table("monthly", partition_by="run", monthly=True), OTHERS], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table",
+    [
+        Table("monthly", partition_by="run", monthly=True),
+        Table("patched", ("key", "run"), partition_by="run", monthly=True, patched=True),
+        OTHERS,
+    ],
+    ids=lambda table: table.name,
+)
 def test_refreshing_the_changed_pieces_equals_computing_everything(opened, things, either_sieve, table):
     days = (None, date(2026, 5, 31), MONDAY, TUESDAY)
     before = {(key, day): 1 for key in (None, *map(str, range(40))) for day in days}
@@ -104,7 +114,11 @@ def test_a_merge_widens_the_table_also_where_it_rewrites_nothing(spark, opened,
     assert rows_of(opened().read(THINGS)) == [("new", TUESDAY, None, "hi"), ("old", MONDAY, 1, None)]
 
 
-@pytest.mark.parametrize("table", [THINGS, Table("flat", ("key",), ("run",))], ids=["partitioned", "flat"])
+@pytest.mark.parametrize(
+    "table",
+    [THINGS, Table("flat", ("key",), ("run",)), Table("patched", ("key",), ("run",), patched=True)],
+    ids=lambda table: table.name,
+)
 def test_a_merge_keeps_bystanders_and_newer_rows_even_when_the_batch_is_empty(opened, things, either_sieve, table):
     published(opened(), things(("bystander", TUESDAY, 1), ("newer", TUESDAY, 1), ("tied", TUESDAY, 9)), table)
     published(opened(), things(("newer", MONDAY, 2), ("tied", TUESDAY, 2), ("tied", TUESDAY, 3)), table)
@@ -125,6 +139,17 @@ def test_monthly_partitions_keep_rows_without_a_date(opened, things, either_siev
     assert [value for _, _, value in rows_of(opened().read(table))] == [0, 1, 1, 2]
 
 
+def test_the_daily_facts_are_sorted_by_media_and_day_within_each_file(spark, opened):
+    day = F.date_add(F.lit(MONDAY), (F.hash("id") % 40).cast("int")).alias("date")
+    store = opened()
+    for fact in (gold.FACT_MEDIA_DAILY, gold.FACT_MEDIA_ENGAGEMENT):
+        store.write(fact, spark.range(500).select((F.col("id") % 7).cast("string").alias("media_id"), day))
+        for folder in store.locations(fact).values():
+            (path,) = Path(folder).glob("part-*")
+            rows = [(row["media_id"], row["date"]) for row in pq.ParquetFile(path).read().to_pylist()]
+            assert rows == sorted(rows)
+
+
 def test_single_tables_are_merged_into_or_replace_what_a_folder_holds(spark, awkward_archive, empty_archive, tmp_path):
     for query in (model.silver_daily_stats, model.dim_media):
         assert not query(spark, awkward_archive, into=str(tmp_path)).isEmpty()

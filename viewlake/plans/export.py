@@ -25,10 +25,11 @@ def dashboard_tables(layers: Layers, start: date | None = None, end: date | None
     """The tables behind five dashboard pages, named ``page/table``. None has a row per visitor."""
     media, viewers = layers.media("title", "duration_seconds"), layers.viewers("country", "platform", "is_mobile")
     daily, cumulative = layers.gold(gold.FACT_MEDIA_DAILY), layers.gold(gold.FACT_MEDIA_CUMULATIVE)
-    period, visitor_days = periods.in_period(daily, start, end), layers.visitor_days()
+    months = periods.narrowed(layers, start, end).gold(gold.FACT_MEDIA_DAILY)
+    period, visitor_days = periods.in_period(months, start, end), layers.visitor_days()
     lifetime, latest_curves = map(layers.latest_snapshot, (gold.FACT_MEDIA_CUMULATIVE, gold.FACT_ENGAGEMENT_CURVE))
     return {
-        "overview/totals": performance.overview(daily, cumulative, start, end),
+        "overview/totals": performance.overview(months, cumulative, start, end),
         "overview/trend": performance.rolling_trend(period),
         "comparison/media": performance.comparison(period, media),
         "comparison/lifetime_plays": performance.lifetime_plays(cumulative, media),

@@ -13,6 +13,7 @@ from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_date, utc_hour
 from viewlake.model.gold import watch_seconds
 from viewlake.reports.periods import in_period, period_bounds
+from viewlake.session import union_all
 
 # Each daily counter and what its sum is called in reports.
 _SUMS = {"load_count": "loads", "play_count": "plays", "hours_watched": "hours_watched"}
@@ -95,6 +96,23 @@ def rolling_trend(media_days: DataFrame, rows: int = 7) -> DataFrame:
     )
 
 
+def daily_history(fact_media_daily: DataFrame, visitor_days: DataFrame, media_id: str | None) -> DataFrame:
+    """One media's reported counters next to what its events show, for every day that has either."""
+    is_wanted, counters = F.col("media_id") == media_id, ["load_count", "play_count", "play_rate", "hours_watched"]
+    reported = fact_media_daily.filter(is_wanted).select("media_id", "date", *counters)
+    seen = visitor_days.filter(is_wanted).withColumnRenamed("play_count", "event_plays")
+    return (
+        union_all([reported, seen])
+        .groupBy("media_id", "date")
+        .agg(
+            *[F.max(name).alias(name) for name in counters],
+            F.count("event_plays").alias("visitors"),
+            total("event_plays").alias("event_plays"),
+            F.sum("total_watch_time_seconds").alias("watch_seconds"),
+        )
+    )
+
+
 def load_anomalies(media_days: DataFrame, weeks: int = 6, threshold: float = 4.0) -> DataFrame:
     """The media-days whose loads are far from what that weekday usually brings: a campaign, or a broken embed.
 

@@ -1,13 +1,31 @@
 """Which days a report covers."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.layers import Layers
+from viewlake.model.gold import FACT_MEDIA_DAILY
+
 DEFAULT_DAYS_BACK = 180
 
 
+def narrowed(layers: Layers, start: date | None = None, end: date | None = None) -> Layers:
+    """The layers with only those months of a stored media-day fact that a report on this period depends on.
+
+    These are told from the folders' names: a default end lies in the newest month, and a default start
+    is also held against the oldest.
+    """
+    stored = sorted(layers.gold_store.partitions(FACT_MEDIA_DAILY) - {None}) if layers.gold_store else []
+    if not stored:
+        return layers
+    last = end or stored[-1]
+    first = (start or last - timedelta(days=DEFAULT_DAYS_BACK)).replace(day=1)
+    return replace(layers, months=[month for month in stored if first <= month <= last] + ([] if start else stored[:1]))
+
+
 def _end(media_days: DataFrame, end: date | None) -> Column:
     return F.lit(end) if end else media_days.agg(F.max("date")).scalar()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.layers import Layers
 from viewlake.model import gold
+from viewlake.plans.queries import published_layers
 from viewlake.reports import audience, behaviour, concurrency, curves, estimates, performance, periods
 from viewlake.sources import feeds
 
@@ -26,13 +27,13 @@ def report_date_window(
     spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The media-day fact within the reporting period, by default the newest day and 180 before it."""
-    layers = Layers.open(spark, folder)
+    layers = periods.narrowed(Layers.open(spark, folder), start, end)
     return periods.in_period(layers.gold(gold.FACT_MEDIA_DAILY), start, end, layers.media_days())
 
 
 def overview_kpis(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """The headline totals of the reporting period."""
-    layers = Layers.open(spark, folder)
+    layers = periods.narrowed(Layers.open(spark, folder), start, end)
     return performance.overview(layers.media_days(), layers.gold(gold.FACT_MEDIA_CUMULATIVE), start, end)
 
 
@@ -40,7 +41,8 @@ def rolling_daily_trend(
     spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Each media's daily plays and loads in the reporting period, smoothed over seven rows."""
-    return performance.rolling_trend(periods.in_period(Layers.open(spark, folder).media_days(), start, end))
+    layers = periods.narrowed(Layers.open(spark, folder), start, end)
+    return performance.rolling_trend(periods.in_period(layers.media_days(), start, end))
 
 
 def media_comparison(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -49,6 +51,19 @@ def media_comparison(spark: SparkSession, folder: str, start: date | None = None
     return performance.comparison(report_date_window(spark, folder, start, end), media)
 
 
+def media_drilldown(spark: SparkSession, folder: str, media: str | None = None) -> DataFrame:
+    """One media's whole daily history from the stored facts; by default that of the most played one.
+
+    The facts' files are sorted by media, so their statistics skip the others. An archive is modelled first.
+    """
+    layers = published_layers(spark, folder)
+    if media is None:
+        lifetime = layers.latest_snapshot(gold.FACT_MEDIA_CUMULATIVE)
+        leader = lifetime.orderBy(lifetime["play_count"].desc_nulls_last(), "media_id").first()
+        media = leader["media_id"] if leader else None
+    return performance.daily_history(layers.gold(gold.FACT_MEDIA_DAILY), layers.visitor_days(), media)
+
+
 def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a media's loads surged or collapsed against the same weekday in earlier weeks."""
     return performance.load_anomalies(Layers.open(spark, folder).media_days())
