@@ -26,6 +26,7 @@ def imported(spark, small_archive, tmp_path_factory) -> str:
     "name",
     [
         "media_comparison",
+        "overview_kpis",
         "audience_breakdown",
         "watch_depth_histogram",
         "curve_drop_offs",
@@ -108,6 +109,8 @@ def test_a_refresh_pulls_only_the_named_media(spark, small_archive, tmp_path, ca
     command = ["refresh", str(tmp_path), "--run-date", "2026-06-04", "--recording", small_archive, "--backfill"]
     assert main([*command, "--media", f" {media_id},,{media_id}"], spark) == 0
     assert json.loads(capsys.readouterr().out)["dim_media"] == 1
+    assert main(["compact", str(tmp_path)], spark) == main(["failures", *command[1:4]], spark) == 0
+    assert "last_status|cause" in capsys.readouterr().out.replace(" ", "")
 
 
 @pytest.mark.parametrize("source", ["--inbox", "--lake"])
@@ -125,3 +128,12 @@ def test_expected_failures_give_one_line_and_an_exit_code(spark, imported, capsy
     assert "nothing landed" in capsys.readouterr().err
     assert main(["report", "audience_kpis", imported, "--limit", "3"], spark) == 1
     assert "does not take --limit" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("name", "option"),
+    [("media_recommendations", "--cutoff"), ("conversion_propensity", "--cutoff"), ("daily_loads_forecast", "--start")],
+)
+def test_no_model_assumes_the_day_at_which_it_stops_learning(spark, small_archive, capsys, name, option):
+    assert main(["report", name, small_archive], spark) == 1
+    assert f"needs {option}" in capsys.readouterr().err

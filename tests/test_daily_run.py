@@ -6,22 +6,26 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import answers, frame, instant, recording, rows_of
+from viewlake.cli import main
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
-from viewlake.plans.gold_stage import ReconciliationError, run_gold
+from viewlake.plans.gold_stage import ReconciliationError, logged_figures, register_gold, run_gold
 from viewlake.plans.incremental import catch_up_media_daily
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
 from viewlake.plans.silver_stage import MissingFeedError, run_silver
 from viewlake.reports import queries as reports
+from viewlake.session import union_all
 from viewlake.sources import feeds
+from viewlake.sources.catalog import temporary_database
 from viewlake.sources.merge import merge_into
 from viewlake.sources.tables import MissingTableError, TableStore
 
@@ -126,11 +130,33 @@ def test_restated_and_repeated_records_count_once(spark, after_overlap):
     ]
 
 
-def test_gold_keeps_every_snapshot_but_copies_only_the_new_ones(after_overlap):
-    model = after_overlap.gold()
+def test_a_plain_build_restores_damaged_snapshot_facts_and_logs_the_references(after_overlap, tmp_path):
+    lake = copy_of(after_overlap, tmp_path)
+
+    def damaged(layers):
+        for fact in gold.SNAPSHOT_SOURCES:
+            layers.gold_store.write(fact, layers.gold(fact).limit(1).withColumn("media_id", F.lit("stray")))
+
+    def violations() -> dict:
+        logged = logged_figures(lake, OVERLAP.run_date).filter("NOT passed AND published")
+        return dict(rows_of(logged.select("name", "actual")))
+
+    run_gold(lake, OVERLAP.run_date, build=damaged)
+    assert violations() == {"fact_media_cumulative": 1, "fact_engagement_curve": 1}
+    run_gold(lake, OVERLAP.run_date)
+    assert violations() == {}
     for fact, source in gold.SNAPSHOT_SOURCES.items():
-        assert_same_rows(model.read(fact), gold.snapshot_fact(after_overlap.silver().read(source)))
-        assert set(model.as_of(1).read(fact).inputFiles()) < set(model.read(fact).inputFiles())
+        assert_same_rows(lake.gold().read(fact), gold.snapshot_fact(lake.silver().read(source)))
+
+
+@pytest.mark.parametrize("report", [reports.rolling_daily_trend, reports.media_comparison, reports.overview_kpis])
+def test_a_report_on_one_week_reads_only_that_month(spark, after_overlap, report):
+    files = report(spark, after_overlap.root, date(2026, 3, 5), date(2026, 3, 11)).inputFiles()
+    assert {Path(file).parent.name for file in files if "fact_media_daily" in file} == {"date_month=2026-03-01"}
+
+
+def test_a_default_period_reaches_back_across_months_without_data(spark, after_overlap):
+    assert reports.overview_kpis(spark, after_overlap.root).first()[:2] == (date(2025, 9, 12), date(2026, 3, 11))
 
 
 def test_reports_take_a_period_with_both_ends_included(spark, after_overlap):
@@ -208,7 +234,20 @@ def test_the_first_run_after_an_import_builds_on_the_imported_pages(spark, after
 def test_an_incremental_run_publishes_the_same_model(spark, after_backfill, after_overlap, tmp_path):
     lake = copy_of(after_backfill, tmp_path)
     refresh(lake, overlap_service(spark), media(spark), OVERLAP, incremental=True)
-    assert_same_tables(lake.gold(), after_overlap.gold(), gold.TABLES)
+    model = lake.gold()
+    assert_same_tables(model, after_overlap.gold(), gold.TABLES)
+    for fact in gold.SNAPSHOT_SOURCES:
+        assert set(model.as_of(1).read(fact).inputFiles()) < set(model.read(fact).inputFiles())
+
+
+def test_registered_views_show_the_next_day_without_a_further_step(spark, after_backfill, tmp_path):
+    lake = copy_of(after_backfill, tmp_path)
+    with temporary_database(spark) as database:
+        register_gold(lake, database)
+        newest = f"SELECT max(date_key) FROM {database}.fact_media_daily"
+        assert rows_of(spark.sql(newest)) == [(20260309,)]
+        refresh(lake, overlap_service(spark), media(spark), OVERLAP)
+        assert rows_of(spark.newSession().sql(newest)) == [(20260311,)]
 
 
 def test_a_quiet_day_leaves_events_alone_but_a_missed_one_fails(spark, after_overlap, tmp_path):
@@ -252,6 +291,63 @@ def test_rerunning_an_old_date_for_one_media_repeats_its_days_and_keeps_the_othe
     assert cursors_of(lake) == cursors_of(after_overlap)
 
 
+def test_reruns_for_one_media_leave_a_rebuild_with_the_same_visitors(spark, after_overlap, tmp_path):
+    lake = copy_of(after_overlap, tmp_path)
+    run_ingest(lake, overlap_service(spark), media(spark).filter("media_id = 'm2'"), OVERLAP)
+    for _ in range(2):
+        only_one = media(spark).filter("media_id = '007'")
+        run_ingest(lake, backfill_service(spark), only_one, PullOptions(BACKFILL.run_date))
+    run_silver(lake, QUIET.run_date, full_rebuild=True)
+    assert rows_of(lake.bronze().records(feeds.VISITORS).select("visitor_key")) == [("a",), ("b",), ("v1",)]
+    assert_same_tables(lake.silver(), after_overlap.silver(), [silver.VISITORS, silver.EVENTS])
+
+
+def test_a_rerun_for_all_media_replaces_the_profiles_too(spark, after_overlap, tmp_path):
+    lake = copy_of(after_overlap, tmp_path)
+    run_ingest(lake, service(spark, []), media(spark), OVERLAP)
+    assert not any(lake.bronze().has_pages(feed, OVERLAP.run_date) for feed in (feeds.EVENTS, feeds.VISITORS))
+
+
+def test_a_capped_walk_is_logged_and_leaves_its_days_for_the_next_run(spark, lake):
+    newest = [event(f"new-{number}", "v1", "2026-03-10T01:00:00Z", 0.5) for number in range(100)]
+    oldest = [event(f"old-{number}", "v1", "2026-01-05T01:00:00Z", 0.5) for number in range(40)]
+    pages = answers("events", "007", newest), answers("events", "007", oldest, page=2)
+    newest_first = service(spark, [], *pages, answers("events", "m2", newest[:99]))
+
+    run_ingest(lake, newest_first, media(spark), PullOptions(BACKFILL.run_date, max_pages=1))
+    log = lake.log("ingest", BACKFILL.run_date)
+    assert (log.summary["status"], log.summary["capped_walks"]) == ("succeeded", {"events": 1})
+    assert rows_of(log.details("capped_walks").select("feed", "resource")) == [("events", "007")]
+
+    run_ingest(lake, newest_first, media(spark), OVERLAP)
+    asked = lake.log("ingest", OVERLAP.run_date).details("counts").filter("feed = 'events'")
+    expected = [("007", date(2024, 3, 11), 140), ("m2", date(2026, 3, 7), 99)]
+    assert rows_of(asked.select("media_id", "start_date", "records")) == expected
+
+
+def test_an_erased_visitor_is_in_no_layer_and_no_rebuild_brings_them_back(spark, after_overlap, tmp_path, capsys):
+    lake = copy_of(after_overlap, tmp_path)
+    # One of the visitor's events moves to another visitor, and a page that names them is cut off.
+    moved, cut_off = [event("e1", "v2", NOON, 0.9), event("e4", "v2", LATER, 0.1)], '[{"visitor_key": "v1", "email": "s'
+    walks = answers("events", "007", moved), answers("events", "m2", cut_off)
+    refresh(lake, service(spark, [], *walks), media(spark), QUIET)
+    assert lake.log("ingest", QUIET.run_date).summary["unreadable_walks"] == {"events": 1}
+    (tmp_path / "keys.txt").write_text("v1\nnobody\n")
+    assert main(["erase", lake.root, str(tmp_path / "keys.txt"), "--run-date", str(QUIET.run_date)], spark) == 0
+
+    retired = capsys.readouterr().out.split()
+    bodies = union_all([lake.bronze().pages(feed) for feed in (feeds.EVENTS, feeds.VISITORS)])
+    assert bodies.filter(F.col("body").rlike('"[ev]1"')).isEmpty()
+    assert rows_of(lake.silver().copies(silver.EVENTS).select("event_key")) == [("e2",), ("e3",), ("e4",)]
+    assert rows_of(lake.gold().read(gold.DIM_VISITOR).select("visitor_id")) == [("v2",), ("v3",)]
+    assert "'v1'" not in repr(lake.log("erasure", QUIET.run_date).summary)
+    for path in Path(lake.root).rglob("part-*.parquet"):
+        assert str(path.parent) in retired or "'v1'" not in repr(pq.ParquetFile(path).read().to_pylist())
+    erased = lake.silver()
+    run_silver(lake, QUIET.run_date, full_rebuild=True)
+    assert_same_tables(lake.silver(), erased, [silver.EVENTS, silver.VISITORS])
+
+
 def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(IngestError):
@@ -259,11 +355,11 @@ def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_o
     assert_same_rows(lake.bronze().pages(feeds.EVENTS), after_overlap.bronze().pages(feeds.EVENTS))
 
 
-@pytest.mark.parametrize("stopping_at", [silver.VISITORS, gold.DIM_VISITOR], ids=["silver", "gold"])
+@pytest.mark.parametrize(("method", "stopping_at"), [("patch", silver.VISITORS), ("write", gold.DIM_VISITOR)])
 def test_an_interrupted_run_resumes_without_fetching(
-    spark, after_backfill, after_overlap, tmp_path, monkeypatch, stopping_at
+    spark, after_backfill, after_overlap, tmp_path, monkeypatch, method, stopping_at
 ):
-    lake, write = copy_of(after_backfill, tmp_path), TableStore.write
+    lake, write = copy_of(after_backfill, tmp_path), getattr(TableStore, method)
 
     def write_or_stop(store, table, *arguments, **options):
         if table is stopping_at:
@@ -271,7 +367,7 @@ def test_an_interrupted_run_resumes_without_fetching(
         write(store, table, *arguments, **options)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(TableStore, "write", write_or_stop)
+        patched.setattr(TableStore, method, write_or_stop)
         refresh(lake, overlap_service(spark), media(spark), OVERLAP)
     assert lake.gold().version == after_backfill.gold().version
 

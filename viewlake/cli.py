@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.ingest.calls import failures
 from viewlake.ingest.http_worker import TokenFile
 from viewlake.ingest.live import LiveService
 from viewlake.ingest.recorded import RecordedService
@@ -20,20 +21,21 @@ from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.learning import queries as learning_queries
-from viewlake.model import gold, silver
 from viewlake.model import queries as model_queries
-from viewlake.plans import export, incremental, landing
-from viewlake.plans.gold_stage import ReconciliationError, run_gold, write_model
+from viewlake.model import silver
+from viewlake.plans import export, incremental, ingest_stage, landing
+from viewlake.plans.erasure import erase_visitors
+from viewlake.plans.gold_stage import ReconciliationError, register_gold, run_gold, write_model
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
 from viewlake.plans.repair import rewind_cursors
-from viewlake.plans.silver_stage import MissingFeedError, run_silver
+from viewlake.plans.silver_stage import MissingFeedError, compact_silver, run_silver
 from viewlake.quality import queries as quality_queries
 from viewlake.reports import queries as report_queries
 from viewlake.session import build_session
 from viewlake.sources import feeds
 from viewlake.sources.archive import Archive
-from viewlake.sources.catalog import register_views
+from viewlake.sources.pages import BATCH_BYTES
 from viewlake.sources.tables import MissingTableError, TableStore
 from viewlake.streaming import summaries
 from viewlake.streaming.jobs import DefectCountJob, MergeJob, StreamJob
@@ -106,6 +108,18 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(run_silver(Lake(spark, args.lake), args.run_date, args.full_rebuild)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the patches of past merges into the silver tables, which makes them cheaper to read."""
+    compact_silver(Lake(spark, args.lake))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase visitors from all three layers, and list the retired folders that must then be cleared away."""
+    visitors = spark.read.text(args.visitors).filter(F.col("value") != "")
+    for folder in erase_visitors(Lake(spark, args.lake), visitors, args.run_date):
+        print(folder)
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild or update gold, reconcile and publish it; or only catch up its media-day fact."""
     lake = Lake(spark, args.lake)
@@ -121,9 +135,14 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(summary))
 
 
+def _failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the requests of a run that failed or brought nothing usable, each with its cause."""
+    _deliver(failures(Lake(spark, args.lake).log(ingest_stage.STAGE, args.run_date).details("calls")), args)
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Point permanent views in the cluster's catalog at the published gold tables."""
-    print(json.dumps(register_views(Lake(spark, args.lake).gold(), gold.TABLES, args.database)))
+    """Offer gold as permanent views in the cluster's catalog, which then follow every publication."""
+    print(json.dumps(register_gold(Lake(spark, args.lake), args.database)))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,11 +184,15 @@ def _catalogue() -> str:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check or model by name."""
     report = REPORTS[args.name]
-    given = {"start": args.start, "end": args.end, "cutoff": args.cutoff, "limit": args.limit}
+    given = {"start": args.start, "end": args.end, "cutoff": args.cutoff, "limit": args.limit, "media": args.media}
     options = {name: value for name, value in given.items() if value is not None}
-    unknown = options.keys() - inspect.signature(report).parameters.keys()
+    parameters = inspect.signature(report).parameters
+    unknown = options.keys() - parameters.keys()
     if unknown:
         raise UsageError(f"{args.name} does not take --{', --'.join(sorted(unknown))}")
+    for name in parameters.keys() - options.keys():
+        if isinstance(parameters[name].default, date):
+            raise UsageError(f"{args.name} needs --{name}, the first day that it does not learn from")
     _deliver(report(spark, args.folder, **options), args)
 
 
@@ -197,9 +220,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _stream_job(spark, args)
     if args.inbox or args.lake:
         if args.inbox:
-            records = record_stream(spark, args.inbox, job.feed)
+            records = record_stream(spark, args.inbox, job.feed, args.batch_bytes)
         else:
-            records = Lake(spark, args.lake).bronze().record_stream(job.feed)
+            records = Lake(spark, args.lake).bronze().record_stream(job.feed, args.batch_bytes)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         job.writer(records).trigger(**trigger).start().awaitTermination()
     _deliver(job.result(), args)
@@ -260,6 +283,10 @@ def build_parser() -> argparse.ArgumentParser:
     extent.add_argument("--incremental", action="store_true", help="compute only what silver has changed")
     extent.add_argument("--catch-up", action="store_true", help="the same, but for the media-day fact alone")
 
+    command("compact", _compact).add_argument("lake")
+    command("erase", _erase, _add_run_arguments).add_argument("visitors", help="text files with one key per line")
+
+    command("failures", _failures, _add_run_arguments, _add_output_arguments)
     status = command("status", _status)
     status.add_argument("lake")
     status.add_argument("--runs", type=int, default=7, help="how many run dates to show")
@@ -290,6 +317,7 @@ def build_parser() -> argparse.ArgumentParser:
     for day in ("--start", "--end", "--cutoff"):
         report.add_argument(day, type=date.fromisoformat)
     report.add_argument("--limit", type=int)
+    report.add_argument("--media", help="the id of the media to drill down into")
 
     sql = command("sql", _sql, _add_output_arguments)
     sql.add_argument("folder", help="a lake or an archive")
@@ -302,6 +330,7 @@ def build_parser() -> argparse.ArgumentParser:
     arrivals.add_argument("--inbox", help="where Parquet files of raw records arrive")
     arrivals.add_argument("--lake", help="a lake whose landed pages are followed")
     stream.add_argument("--every", help='keep running, such as "5 minutes"; default: catch up and stop')
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of the files in one batch")
     stream.add_argument("--media-from", help="the lake or archive that has the tracked media")
 
     unused = command("unused", _unused)
