@@ -53,15 +53,17 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
     return fit_crf(tokens.graph(matched), tokens.labels_of(np.vstack([matched, annotated])), len(LABELS))
 
 
-def bootstrap_tagger(docs: DataFrame, sample_rows: int = 600, sample_row_bytes: int = 20_000) -> SkipChainCrf:
+def bootstrap_tagger(docs: DataFrame, sample_rows: int = 600, row_bytes: int = 20_000) -> SkipChainCrf:
     """Train without annotations, on invented personal data planted in a sample of the corpus.
 
-    The sample only shows what ordinary text looks like. It has at most ``sample_rows`` texts, those
-    with the least hashes among the ones of at most ``sample_row_bytes``, and may be empty.
+    The sample only shows what ordinary text looks like. It has at most ``sample_rows`` distinct texts,
+    drawn by hash among those of at most ``row_bytes``, and may be empty.
     """
-    texts = docs.select(whole_text().alias("text")).filter(F.octet_length("text").between(1, sample_row_bytes))
-    sample = dict.fromkeys(row.text for row in texts.orderBy(F.xxhash64("text")).limit(sample_rows).collect())
-    return fit_tagger(list(planted_examples(list(sample), sample_rows)))
+    # Thinning first keeps each of very many tasks from sending a whole sample of its own.
+    draw, share = F.abs(F.xxhash64("text") / 2.0**63), 3 * sample_rows / max(docs.count(), 1)
+    drawn = docs.select(whole_text().alias("text")).filter(draw < share).filter(F.octet_length("text") <= row_bytes)
+    sample = [row.text for row in drawn.distinct().orderBy(draw).limit(sample_rows).collect()]
+    return fit_tagger(list(planted_examples(sample, sample_rows)))
 
 
 def _added(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
