@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import answers, frame, instant, recording, rows_of
+from tests.settings import configured
 from viewlake.cli import main
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
+from viewlake.operators.sieve import SIZE_SETTING
 from viewlake.plans.gold_stage import ReconciliationError, logged_figures, register_gold, run_gold
 from viewlake.plans.incremental import catch_up_media_daily
 from viewlake.plans.ingest_stage import IngestError, run_ingest
@@ -240,6 +242,16 @@ def test_an_incremental_run_publishes_the_same_model(spark, after_backfill, afte
         assert set(model.as_of(1).read(fact).inputFiles()) < set(model.read(fact).inputFiles())
 
 
+def test_a_refresh_compacts_only_the_tables_whose_patches_outgrow_the_sieve(spark, after_backfill, tmp_path):
+    lake, events = copy_of(after_backfill, tmp_path), [event(f"e{number}", "v1", NOON, 1.0) for number in range(6)]
+    answering = service(spark, [day("2026-03-09", 16, 1)], answers("events", "007", events))
+    with configured(spark, {SIZE_SETTING: "1"}):
+        refresh(lake, answering, media(spark), OVERLAP)
+    store = lake.silver()
+    sizes = [(store.read(table).count(), store.copies(table).count()) for table in (silver.EVENTS, silver.DAILY_STATS)]
+    assert sizes == [(6, 6), (3, 4)]
+
+
 def test_registered_views_show_the_next_day_without_a_further_step(spark, after_backfill, tmp_path):
     lake = copy_of(after_backfill, tmp_path)
     with temporary_database(spark) as database:

@@ -12,6 +12,8 @@ from viewlake.operators.joins import key_hash
 SIZE_SETTING, DEFAULT_SIZE = "spark.viewlake.sieveSize", 2**21
 
 _WORD_BITS, _MAX_PROBES = 64, 6
+# Beyond so many keys per word, more than 1% of the other rows begin to pass.
+_KEYS_PER_WORD = 5
 
 
 def _probe_bits(hashed: Column, keys_per_word: float) -> Column:
@@ -34,7 +36,7 @@ class KeySieve:
     def __init__(self, keys: DataFrame, key_count: int):
         """All columns of ``keys`` make up the key, and ``key_count`` is its number of rows."""
         size = int(keys.sparkSession.conf.get(SIZE_SETTING, str(DEFAULT_SIZE)))
-        self.is_exact = key_count <= size
+        self.is_exact, self.is_overfull = key_count <= size, key_count > _KEYS_PER_WORD * size
         hashed = key_hash(keys.schema)
         if self.is_exact:
             self._words = keys.select(hashed.alias("_word"))

@@ -115,11 +115,15 @@ def run_silver(lake: Lake, run_date: date, full_rebuild: bool = False) -> dict[s
     return counts
 
 
-def compact_silver(lake: Lake) -> None:
-    """Fold the patches of past merges into the silver tables. Readers see the same rows throughout."""
+def compact_silver(lake: Lake, only_if_costly: bool = False) -> None:
+    """Fold the patches of past merges into the silver tables, or into those that have become costly to read.
+
+    Readers see the same rows throughout.
+    """
     store = lake.silver()
-    concurrently(lake.spark, {table: partial(store.compact, table) for table in silver.FEED_TABLES})
-    store.publish()
+    if tables := [table for table in silver.FEED_TABLES if not only_if_costly or store.is_costly_to_read(table)]:
+        concurrently(lake.spark, {table: partial(store.compact, table) for table in tables})
+        store.publish()
 
 
 def import_silver(lake: Lake, archive: Archive, only: Mapping[SilverTable, Sequence[str]] | None = None) -> None:

@@ -242,6 +242,11 @@ class TableStore:
         newest = self._load(table, _patch_places(patches[kept:]))
         self._add_patch(table, self._keys(table, patches[kept:]).current(newest).drop(LAYER), patches[:kept])
 
+    def is_costly_to_read(self, table: Table) -> bool:
+        """Whether so many keys are patched that every reader would shuffle much of the table."""
+        patches = self._patches(table)
+        return bool(patches) and self._keys(table, patches).sieve.is_overfull
+
     def compact(self, table: Table) -> None:
         """Fold the patches into the table, so that its files hold just the rows that readers see.
 
