@@ -60,18 +60,19 @@ def referential_checks(
 ) -> DataFrame:
     """Per fact, its rows whose media has no dimension row; and how far the visitor counts differ."""
 
-    def orphans(name: str, fact: DataFrame) -> DataFrame:
-        unknown = fact.groupBy("media_id").count().join(dim_media, "media_id", "left_anti")
-        return unknown.agg(
-            F.lit(name).alias("check_name"), total("count").alias("violations"), F.count("*").alias("missing_media")
-        )
-
+    def figures(name: str) -> Column:
+        rows = F.when(F.col("fact") == name, F.col("count"))
+        measures = total(rows).alias("violations"), F.count(rows).alias("missing_media")
+        return F.struct(F.lit(name).alias("check_name"), *measures)
+
+    named = union_all([fact.select(F.lit(name).alias("fact"), "media_id") for name, fact in facts.items()])
+    unknown = named.groupBy("fact", "media_id").count().join(dim_media, "media_id", "left_anti")
+    orphans = unknown.agg(F.array(*map(figures, facts)).alias("checks")).select(F.inline("checks"))
     in_facts = visitor_facts.agg(F.count_distinct("visitor_id").alias("visitors"))
     visitors = in_facts.union(dim_visitor.agg(-F.count("*"))).agg(
         F.lit("dim_visitor").alias("check_name"), F.abs(F.sum("visitors")).alias("violations")
     )
-    checks = union_all([*(orphans(name, fact) for name, fact in facts.items()), visitors])
-    return checks.withColumn("passed", F.col("violations") == 0)
+    return union_all([orphans, visitors]).withColumn("passed", F.col("violations") == 0)
 
 
 def _run_figures(table: SilverTable, raw: DataFrame) -> DataFrame:
