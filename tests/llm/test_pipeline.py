@@ -3,6 +3,7 @@
 import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, tally, tokenizer_file, whole_rows
+from tests.llm.corpus import ODD_ROWS, documents, tally, tokenizer_file, whole_rows, write_corpus
 from tests.made_up import rows_of
 from viewlake.llm import queries
 from viewlake.llm.chunks import per_text, portions
+from viewlake.llm.documents import read_documents
 
 QUERIES = [
     function
@@ -46,6 +48,14 @@ def test_no_documents_give_no_rows(spark, empty_corpus):
     assert list(results) == [[]] * 11
 
 
+def test_documents_without_a_single_word_pass_through_every_query_and_stage(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, None, None), (2, "", "aa"), (None, " ", None)], [(None, None)])
+    stages = [partial(stage, spark, read_documents(spark, folder), folder) for _, stage in corpus_pipeline.STAGES]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sizes = pool.map(lambda job: len(job().collect()), [*stages, *(partial(q, spark, folder) for q in QUERIES)])
+    assert list(sizes) == [0, 2, 1, 3, 3, *[3] * 10]
+
+
 @pytest.mark.parametrize(("members", "stops"), [(9, [2, 3, 4, 7]), (2, [2, 3, 4, 6, 7])])
 def test_chunks_are_bounded_but_never_cut_a_text(members, stops):
     assert [part.stop for part in portions(np.array([4, 6, 1, 30, 0, 0, 10]), 10, members)] == stops

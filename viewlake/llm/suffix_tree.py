@@ -169,8 +169,9 @@ def fit_suffix_tree(
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. A
     sequence is frequent if it occurs ``min_count`` times and at ``min_share`` of all tokens, so a
-    level has at most about 1 / ``min_share`` of them. A context that does not truly differ from its
-    suffix passes the test with about the probability ``significance``.
+    level has at most about 1 / ``min_share`` of them; a word of over ``terms.MAX_COMMON_BYTES`` is known
+    to the root alone. A context that does not truly differ from its suffix passes the test with about
+    the probability ``significance``.
 
     A null text is just an end, and repeated rows count each time. No rows give a tree that knows no
     word, and so gives every text the probability 1.
