@@ -20,7 +20,6 @@ from viewlake.llm.chunks import lists_per_text, per_text
 from viewlake.llm.documents import document_key, sift, whole_text
 from viewlake.llm.words import Words
 from viewlake.operators.joins import lookup_join
-from viewlake.operators.sieve import KeySieve
 from viewlake.sources.scratch import materialize
 
 _FULL_STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
@@ -87,13 +86,11 @@ def repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     columns = "spans array<struct<high: bigint, low: bigint, start: int, length: int>>"
     found = docs.select(document_key(), per_text(partial(_spans, size=size), columns))
     spans = materialize(found, "spans").select("key", F.inline("spans"))
-
-    # Most spans are unique, so the hashes meet alone first and only the repeated ones bring their places.
-    repeated = materialize(spans.groupBy(*_HASH).count().filter("count > 1").select(*_HASH), "repeated")
-    candidates = materialize(KeySieve(repeated, repeated.count()).passing(spans), "candidates")
     place = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key", "start")
-    firsts = candidates.groupBy(*_HASH).agg(F.min(place).alias("first"))
-    later = lookup_join(candidates, firsts, _HASH).filter(place != F.col("first"))
+    met = spans.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+    # Once stored, this side has no partitioning to preserve, so Spark may split a hot span over many tasks.
+    firsts = materialize(met.filter("occurrences > 1").drop("occurrences"), "repeated")
+    later = spans.join(firsts, _HASH).filter(place != F.col("first"))
     return later.select("key", "start", "length", F.col("first.key.doc_id").alias("first_id"))
 
 
