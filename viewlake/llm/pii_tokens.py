@@ -135,19 +135,23 @@ class Tokens:
         sign, is_ordinary_word = self.sign_before(), self._also_in_lower_case()
 
         numbers = np.arange(len(rough))
+        # The node that opens each node's run of joined tokens, as a given name does for a surname.
         opener = np.maximum.accumulate(numbers * ~np.isin(numbers, self.joined_to_next + 1, kind="table"))
         skips, first = self._repeats(terms, term_of)
-        is_repeat = first != numbers
+        is_repeat, is_repeated = first != numbers, np.isin(numbers, skips[0], kind="table")
         templates = [
-            [is_repeat, np.isin(numbers, skips[0], kind="table"), opener == numbers, is_ordinary_word],
+            [is_repeat, is_repeated, opener == numbers, is_ordinary_word],
+            # The token's form and the signs around it.
             [fine[term_of]],
             [self.labels_of(pattern_spans)],
             [rough_before, rough, rough_after],
             [sign, self.sign_before(2) * (sign != ord("\n")), is_ordinary_word, is_repeat],
             [self._signs(self._words.ends[self._nodes])],
+            # The words here.
             [word],
             [before],
             [two_before, before],
+            # The words before the first mention.
             [before[first], rough[first]],
             [two_before[first], before[first]],
             [before[opener][first], rough[first]],
