@@ -20,6 +20,7 @@ from viewlake.llm.token_counts import count_tokens
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY = [" ", "  ", "\n", " ", " ", "　", "\x85", "\x1f", "'", "'s", "'LL", "́", "Σ", "é", "a", "1"]
+TRICKY += [".", ",", "<|endoftext|>"]
 
 
 @cache
@@ -41,12 +42,12 @@ def assert_as_the_library(texts: list[str], name: str) -> None:
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_every_character_up_to_the_combining_marks_and_every_space_splits_alike(name):
     characters = [chr(code) for code in range(0x3001) if code < 0x400 or chr(code).isspace()]
-    assert_as_the_library([f"a{c}b {c}{c} 1{c}  .{c}\n{c}" for c in characters], name)
+    assert_as_the_library([f"a{c}b {c}{c} 1{c}  .{c}\n{c}, a.{c}" for c in characters], name)
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1))
 def test_any_texts_are_encoded_and_decoded_alike(name, texts):
     assert_as_the_library(texts, name)
 

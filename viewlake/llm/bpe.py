@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -39,7 +40,7 @@ def _check_supported(definition: dict) -> None:
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     options += [token["normalized"] and definition["normalizer"] for token in definition["added_tokens"]]
-    options += [token["content"].split() != [token["content"]] for token in definition["added_tokens"]]
+    options += [not re.fullmatch(r"[<\[][^\s.,]+", token["content"]) for token in definition["added_tokens"]]
     if model["type"] != "BPE" or any(options) or (decoder and decoder["type"] != "ByteLevel"):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 

@@ -1,15 +1,12 @@
 """Cutting texts into the pre-tokens of a byte-level BPE tokenizer, the units that merges never cross."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, decoders
 
-from viewlake.llm.chunks import bounds_of
-from viewlake.llm.words import as_buffer, cut, not_space
+from viewlake.llm.words import as_buffer, byte_class, cut, not_space
 
 # The two split patterns in use: the byte-level default, and that of tokenizers which drop white space.
 _KEEPING_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -18,6 +15,9 @@ _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 
 # From the combining marks on, Unicode versions and normalizers begin to disagree.
 _BEYOND_LATIN = r"[^\x00-\x{2FF}]"
+# Most words are a single pre-token as they stand, and need no splitting or normalizing.
+_PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
+_is_small_letter, _is_stop_or_comma = byte_class(rb"[a-z]"), byte_class(rb"[.,]")
 # The last byte but one of each white space character outside ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -44,6 +44,15 @@ def _split_pattern(definition: dict) -> str:
     return pattern
 
 
+def _word_ends(data: bytes) -> np.ndarray:
+    """Places that no pre-token reaches across: before the space, or the full stop or comma, that ends a word."""
+    values, in_word = np.frombuffer(data, np.uint8), not_space(data)
+    before_mark = _is_small_letter(data)[:-1] & _is_stop_or_comma(data)[1:]
+    ends = np.flatnonzero((in_word[:-1] & ~in_word[1:]) | before_mark) + 1
+    may_be_space = (values[ends - 1] >= 0x80) & np.isin(values[ends - 2], _WIDE_SPACE_BYTES)
+    return ends[~may_be_space]
+
+
 def expand(lists: pa.ListArray, choices: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """For each group of consecutive choices, the chosen lists as one list."""
     chosen = lists.take(choices)
@@ -84,19 +93,24 @@ class Pretokenizer:
             splits[index] = self._split_any(strings[index])
         return splits
 
+    def _split_all(self, words: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = words.filter(is_plain)
+        if self._pattern.pattern == _DROPPING_SPACE:
+            plain = pc.ascii_ltrim_whitespace(plain)
+        others = pa.array(self._split_each(words.filter(~is_plain)), pa.list_(pa.string()))
+        splits = pa.concat_arrays([pa.ListArray.from_arrays(np.arange(len(plain) + 1), plain), others])
+        return splits.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
         """The chunk's distinct pre-tokens, and each text as a list of places among them.
 
         A special token that stands in a text is a pre-token of its own.
         """
         data, offsets = as_buffer(texts)
-        values, in_word = np.frombuffer(data, np.uint8), not_space(data)
-        ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
-        may_be_space = (values[ends - 1] >= 0x80) & np.isin(values[ends - 2], _WIDE_SPACE_BYTES)
-        cuts = np.sort(np.concatenate([ends[~may_be_space], offsets]), kind="stable")
+        cuts = np.sort(np.concatenate([_word_ends(data), offsets]), kind="stable")
         words = cut(data, cuts).dictionary_encode()
-
-        splits = self._split_each(words.dictionary)
-        pretokens = pa.array(chain.from_iterable(splits), pa.string()).dictionary_encode()
-        of_words = pa.ListArray.from_arrays(bounds_of(list(map(len, splits))), pretokens.indices)
+        splits = self._split_all(words.dictionary)
+        pretokens = splits.values.dictionary_encode()
+        of_words = pa.ListArray.from_arrays(splits.offsets, pretokens.indices)
         return pretokens.dictionary, expand(of_words, words.indices, np.searchsorted(cuts, offsets))
