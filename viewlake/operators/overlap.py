@@ -33,10 +33,11 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _narrow_overlaps(narrow: DataFrame) -> DataFrame:
-    """(item, other, shared) over members whose lists are bounded by the width limit."""
+    """(item, other, shared) over members whose lists are bounded by the width limit. A pair is counted one way."""
     lists = narrow.groupBy("member").agg(F.collect_list("item").alias("items"))
     pairs = lists.select(F.explode("items").alias("item"), "items").select("item", F.explode("items").alias("other"))
-    return pairs.filter(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
+    counted = pairs.filter(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
+    return counted.select(F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other"), "shared")
 
 
 def _classes(wide: DataFrame) -> DataFrame:
