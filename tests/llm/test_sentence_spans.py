@@ -3,6 +3,9 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
+
+import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, lower_ascii, prose, sentence, words_of
 from tests.made_up import rows_of
@@ -29,6 +32,17 @@ def spans_of(sentences: list[list[str]]) -> list[tuple[int, int]]:
     return sorted(found - {None})
 
 
+def word_runs_of(sentences: list[list[str]]) -> list[tuple[int, int]]:
+    """The spans in words, and an excerpt for any fifty words that enclose none."""
+    bounds = [0, *accumulate(map(len, sentences))]
+    runs = {(bounds[first], bounds[stop]) for first, stop in spans_of(sentences)}
+    words = [word.encode() for own in sentences for word in own]
+    draws = [int.from_bytes([len(word) % 256, word[0], word[-1]], "big") * 0x9E3779B1 % 2**31 for word in words]
+    bare = set(range(len(words) - 49)).difference(*(range(stop - 49, first) for first, stop in runs))
+    excerpts = {min(range(at, at + 21), key=draws.__getitem__) for at in bare}
+    return sorted(runs | {(first, first + 30) for first in excerpts})
+
+
 def cleaned(spark, texts, size: SpanSize = SpanSize()) -> list[str]:
     return [text for _, text in rows_of(remove_repeated_spans(documents(spark, texts), size).select("doc_id", "text"))]
 
@@ -36,13 +50,13 @@ def cleaned(spark, texts, size: SpanSize = SpanSize()) -> list[str]:
 def test_odd_rows_keep_the_words_that_a_plain_walk_keeps(spark, odd_corpus, either_sieve):
     seen, outcomes = set(), {}
     for doc_id, text in sorted({row[:2] for row in ODD_ROWS}, key=by_id):
-        sentences, removed, repeats = sentences_of(text), set(), 0
-        for first, stop in spans_of(sentences):
-            span = tuple(word for words in sentences[first:stop] for word in words)
+        words, removed, repeats = words_of(text), set(), 0
+        for first, stop in word_runs_of(sentences_of(text)):
+            span = tuple(words[first:stop])
             if span in seen:
                 removed, repeats = removed | set(range(first, stop)), repeats + 1
             seen.add(span)
-        rest = tuple(word for at, words in enumerate(sentences) if at not in removed for word in words)
+        rest = tuple(word for at, word in enumerate(words) if at not in removed)
         outcomes[doc_id, text] = (doc_id, rest if repeats else text, repeats, len((text or "").encode()))
 
     found = Counter(
@@ -71,3 +85,26 @@ def test_a_passage_in_a_third_of_the_corpus_goes_even_from_the_middle_of_a_sente
     own = [(prose(chance, 4) + " Xy", prose(chance, 4)) for _ in range(90)]
     texts = [f"{a}{n} {opening} {passage} {b}" if n % 3 == 0 else f"{a} {b}" for n, (a, b) in enumerate(own)]
     assert cleaned(spark, texts) == [texts[0], *(text.replace(f"{passage} ", "") for text in texts[1:])]
+
+
+def test_fifty_repeated_words_are_found_however_they_are_punctuated_and_nothing_else_goes(spark):
+    chance = random.Random(3)
+
+    def run_on(mark: str, count: int, stops: float) -> list[str]:
+        return [f"{mark * chance.randint(1, 5)}{chance.getrandbits(40):x}" + "." * (chance.random() < stops)
+                for _ in range(count)]
+
+    shapes = [(count, stops) for count in (50, 51, 70, 400) for stops in (0, 0.02, 0.05, 0.2) for _ in range(15)]
+    passages = [run_on("p", *shape) for shape in shapes]
+    texts = [" ".join([*run_on("o", 25, 0.05), *passage, *run_on("o", 25, 0.05)]) for passage in passages * 2]
+    results = cleaned(spark, texts)
+    assert results[: len(passages)] == texts[: len(passages)]
+    for passage, result in zip(passages, results[len(passages) :]):
+        marks = "".join(word[0] for word in result.split())
+        assert marks.count("o") == 50 and marks.count("p") <= len(passage) - 20
+        assert not any(" ".join(passage[at : at + 50]) in result for at in range(len(passage) - 49))
+
+
+def test_sizes_that_leave_no_room_for_an_excerpt_are_refused():
+    with pytest.raises(ValueError, match="sure_words"):
+        SpanSize(enough_words=60)

@@ -3,11 +3,14 @@
 A *span* is a run of consecutive sentences, and spans slide over each text one sentence at a time.
 Their hashes meet across the whole corpus. The first occurrence of a span stays; every sentence
 that a later one covers is removed. Only hashes and the texts that change are ever shuffled.
+
+Where sentences are so long that a passage could hide between their ends, *excerpts* of a fixed
+number of words serve as further spans. So a passage is found however it is punctuated.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.chunks import lists_per_text, per_text
+from viewlake.llm.chunks import lists_per_text, per_text, ranges
 from viewlake.llm.documents import document_key, sift, whole_text
 from viewlake.llm.words import Words
 from viewlake.operators.joins import lookup_join
@@ -25,6 +28,7 @@ from viewlake.sources.scratch import materialize
 _FULL_STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 # Spans are told apart by 128 bits, as 64 would collide in a corpus of billions of sentences.
 _HASH = ["high", "low"]
+_MULTIPLIER, _DRAWS = 0x9E3779B1, 2**31
 
 
 @dataclass(frozen=True)
@@ -32,12 +36,18 @@ class SpanSize:
     """A span is the shortest run that has both ``sentences`` sentences and ``min_words`` words.
 
     The words keep stock phrases and runs of very short sentences from counting as passages. A run
-    that reaches ``enough_words`` is a span however few its sentences are.
+    that reaches ``enough_words`` is a span however few its sentences are. Any ``sure_words`` words in
+    a row hold such a span or else an excerpt of ``enough_words``, so no repeat that long is missed.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    sure_words: int = 50
+
+    def __post_init__(self):
+        if min(self.sentences, self.enough_words) < 1 or self.sure_words < self.enough_words:
+            raise ValueError("a span needs a sentence and a word, and sure_words cannot be below enough_words")
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -56,20 +66,51 @@ def _stops(bounds: np.ndarray, size: SpanSize) -> np.ndarray:
     return np.minimum(np.maximum(np.arange(len(bounds) - 1) + size.sentences, by_words), at_latest)
 
 
-def _spans(texts: pa.Array, size: SpanSize) -> list[pa.Array]:
-    """The span that begins and the span that ends with each sentence, so that both ends of a passage are covered."""
-    words = Words(pc.ascii_lower(texts))
+def _sentence_runs(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray]:
+    """The first and stop words of the spans that begin or end with a sentence, which cover both ends of a passage."""
     bounds = _sentence_bounds(words)
     count = len(bounds) - 1
     firsts = np.concatenate([np.arange(count), count - _stops(-bounds[::-1], size)])
     stops = np.concatenate([_stops(bounds, size), count - np.arange(count)])
     complete = (firsts >= 0) & (stops <= count)
-    runs = np.sort(firsts[complete] * (count + 1) + stops[complete])
-    firsts, stops = np.divmod(runs[np.diff(runs, prepend=-1) > 0], count + 1)
+    firsts, stops = bounds[firsts[complete]], bounds[stops[complete]]
+    in_one_text = stops <= words.bounds[np.searchsorted(words.bounds, firsts, "right")]
+    return firsts[in_one_text], stops[in_one_text]
+
+
+def _bare_stretches(words: Words, firsts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` words of one text begin that enclose none of the given runs.
+
+    A run must have a word of the stretch on either side, as elsewhere its ends may not be sentence ends.
+    """
+    fits = stops - firsts + 2 <= length
+    marks = partial(np.bincount, minlength=len(words))
+    enclosed = np.cumsum(marks(np.maximum(stops[fits] + 1 - length, 0)) - marks(firsts[fits]))
+    stretches = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
+    return stretches[enclosed[stretches] == 0]
+
+
+def _excerpts(words: Words, stretches: np.ndarray, size: SpanSize) -> np.ndarray:
+    """The first word of each stretch's excerpt: of those that leave room for one, the first with the least draw.
+
+    A draw depends on the word alone. So equal stretches pick the same excerpt, and neighbours mostly do.
+    """
+    data = np.frombuffer(words.data, np.uint8)
+    shapes = ((words.ends - words.starts) % 256 * 256 + data[words.starts]) * 256 + data[words.ends - 1]
+    ranked = shapes * _MULTIPLIER % _DRAWS * _DRAWS + np.arange(len(words))
+    choices = (ranked[stretches + skip] for skip in range(size.sure_words - size.enough_words + 1))
+    return reduce(np.minimum, choices) % _DRAWS
+
+
+def _spans(texts: pa.Array, size: SpanSize) -> list[pa.Array]:
+    """The hash and the place of each run of sentences and each excerpt."""
+    words = Words(pc.ascii_lower(texts))
+    firsts, stops = _sentence_runs(words, size)
+    excerpts = _excerpts(words, _bare_stretches(words, firsts, stops, size.sure_words), size)
+    runs = np.sort(np.append(firsts, excerpts) * (len(words) + 1) + np.append(stops, excerpts + size.enough_words))
+    first_words, stop_words = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(words) + 1)
 
-    text_of = np.searchsorted(words.bounds, bounds[firsts], "right") - 1
-    within = bounds[stops] <= words.bounds[text_of + 1]
-    text_of, first_words, stop_words = text_of[within], bounds[firsts[within]], bounds[stops[within]]
+    text_of = np.searchsorted(words.bounds, first_words, "right") - 1
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.runs(first_words, stop_words))), "<i8")
     start, end = words.starts[first_words], words.ends[stop_words - 1]
     where = {"start": start - words.offsets[text_of], "length": end - start}
@@ -81,7 +122,8 @@ def repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
 
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a
     closing quote or bracket. Spans are equal if their words are, whatever the white space and the
-    case of A-Z. The first occurrence is the earliest in the document with the smallest id.
+    case of A-Z. The first occurrence is the earliest in the document with the smallest id. Every later
+    copy of ``size.sure_words`` words with the same line breaks has at least one such span.
     """
     columns = "spans array<struct<high: bigint, low: bigint, start: int, length: int>>"
     found = docs.select(document_key(), per_text(partial(_spans, size=size), columns))
