@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.chunks import lists_per_text, per_text, ranges
 from viewlake.llm.documents import document_key, sift, whole_text
+from viewlake.llm.hot_keys import join_to_groups
 from viewlake.llm.words import Words
 from viewlake.operators.joins import lookup_join
 from viewlake.sources.scratch import materialize
@@ -130,9 +131,8 @@ def repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     spans = materialize(found, "spans").select("key", F.inline("spans"))
     place = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key", "start")
     met = spans.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    # Once stored, this side has no partitioning to preserve, so Spark may split a hot span over many tasks.
-    firsts = materialize(met.filter("occurrences > 1").drop("occurrences"), "repeated")
-    later = spans.join(firsts, _HASH).filter(place != F.col("first"))
+    firsts = materialize(met.filter("occurrences > 1"), "repeated")
+    later = join_to_groups(spans, firsts, _HASH, "occurrences").filter(place != F.col("first"))
     return later.select("key", "start", "length", F.col("first.key.doc_id").alias("first_id"))
 
 

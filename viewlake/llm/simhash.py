@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewlake.llm.chunks import owners, per_text, ranges
 from viewlake.llm.documents import document_key, first_of_each, sift, whole_row
 from viewlake.llm.hamming_tiles import hamming_links
+from viewlake.llm.hot_keys import join_to_groups
 from viewlake.llm.words import Words
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import lookup_join
@@ -46,9 +47,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     links = hamming_links(distinct.select("fingerprint"), max_distance)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    nodes = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    groups = nodes.groupBy("label").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("group_size"))
-    return lookup_join(rows, lookup_join(nodes.select("fingerprint", "label"), groups, "label"), "fingerprint")
+    labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    nodes = materialize(labelled, "labelled-fingerprints")
+    figures = F.min("least_id").alias("component_id"), F.sum("copies").alias("group_size")
+    groups = materialize(nodes.groupBy("label").agg(*figures), "groups")
+    grouped = materialize(join_to_groups(nodes.drop("least_id"), groups, "label", "group_size"), "grouped-fingerprints")
+    return join_to_groups(rows, grouped, "fingerprint", "copies").drop("copies")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
