@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from viewlake.llm.chunks import CHUNK_BYTES, bounds_of, per_text, portions
+from viewlake.llm.chunks import SMALL_CHUNK_BYTES, bounds_of, per_text, portions
 from viewlake.llm.pretokens import Pretokenizer, expand
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -148,7 +148,7 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     gets its id. A null or empty text has no ids. Each row is encoded on its own, whether or not its
     id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    encoded = docs.select("doc_id", per_text(lambda texts: [codec.encode(texts)], "ids array<int>"))
+    encoded = docs.select("doc_id", per_text(lambda texts: [codec.encode(texts)], "ids array<int>", SMALL_CHUNK_BYTES))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -158,7 +158,7 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
             sizes = ids.value_lengths().fill_null(0).to_numpy()
-            yield from (codec.decode(ids[portion]) for portion in portions(sizes, CHUNK_BYTES // 4))
+            yield from (codec.decode(ids[portion]) for portion in portions(sizes, SMALL_CHUNK_BYTES // 4))
 
     return encoded.select("doc_id", F.arrow_udf(texts, "string")("ids").alias("decoded"))
 
@@ -170,4 +170,4 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return docs.select("doc_id", per_text(there_and_back, "ids array<int>, decoded string"))
+    return docs.select("doc_id", per_text(there_and_back, "ids array<int>, decoded string", SMALL_CHUNK_BYTES))

@@ -3,7 +3,7 @@
 A task's memory follows the chunk size, or the longest text if that is larger, not the partition.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from viewlake.llm.documents import whole_text
 
 CHUNK_BYTES, CHUNK_TEXTS = 2**22, 2**12
+# For kernels that have no cost per chunk, such as a search or a table of terms, to spread over many texts.
+SMALL_CHUNK_BYTES = 2**20
 
 # From a chunk of texts, none of them null, to the columns of a result.
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
@@ -58,10 +60,15 @@ def positions_in(known: pa.Array, values: pa.Array | np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def _results(kernel: Kernel, texts: pa.Array, schema: pa.Schema, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    for portion in portions(pc.binary_length(texts).to_numpy(), chunk_bytes):
-        columns = kernel(texts[portion].cast(pa.string()))
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
+def _results(
+    kernel: Kernel, batches: Iterable[pa.Array], schema: pa.Schema, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for texts in batches:
+        for portion in portions(pc.binary_length(texts).to_numpy(), chunk_bytes):
+            columns = kernel(texts[portion].cast(pa.string()))
+            yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
+    # Workers outlive their tasks, and Arrow would hold on to its freed pages through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(kernel: Kernel, columns: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
@@ -73,8 +80,7 @@ def per_text(kernel: Kernel, columns: str, chunk_bytes: int = CHUNK_BYTES) -> Co
     arrow_schema = to_arrow_schema(schema)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (result.to_struct_array() for result in _results(kernel, texts, arrow_schema, chunk_bytes))
+        yield from (result.to_struct_array() for result in _results(kernel, batches, arrow_schema, chunk_bytes))
 
     return F.inline(F.array(F.arrow_udf(compute, schema)(whole_text())))
 
@@ -85,7 +91,6 @@ def per_chunk(docs: DataFrame, kernel: Kernel, columns: str, chunk_bytes: int =
     arrow_schema = to_arrow_schema(schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _results(kernel, batch.column(0), arrow_schema, chunk_bytes)
+        yield from _results(kernel, (batch.column(0) for batch in batches), arrow_schema, chunk_bytes)
 
     return docs.select(whole_text().alias("text")).mapInArrow(compute, schema)

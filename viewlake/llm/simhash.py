@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.chunks import owners, per_text, ranges
+from viewlake.llm.chunks import SMALL_CHUNK_BYTES, owners, per_text, ranges
 from viewlake.llm.documents import document_key, first_of_each, sift, whole_row
 from viewlake.llm.hamming_tiles import hamming_links
 from viewlake.llm.hot_keys import join_to_groups
@@ -40,7 +40,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """(key, fingerprint, label, component_id, group_size) for every row."""
-    fingerprint = per_text(partial(_fingerprints, shingle_words=shingle_words), "fingerprint bigint")
+    fingerprint = per_text(partial(_fingerprints, shingle_words=shingle_words), "fingerprint bigint", SMALL_CHUNK_BYTES)
     rows = materialize(docs.select(document_key(), fingerprint), "fingerprints")
     figures = F.min("key.doc_id").alias("least_id"), F.count("*").alias("copies")
     distinct = materialize(rows.groupBy("fingerprint").agg(*figures), "distinct-fingerprints")
