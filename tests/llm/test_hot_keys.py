@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import tally
 from tests.settings import configured
 from viewlake.llm.hot_keys import join_to_groups
+from viewlake.llm.terms import MAX_COMMON_BYTES, join_to_vocabulary
 from viewlake.sources.scratch import materialize
 
+PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -24,11 +27,21 @@ def test_the_rows_are_those_of_a_plain_join_however_many_keys_count_as_hot(skewe
 
 
 def test_no_task_gets_a_whole_hot_key_even_without_adaptive_execution(spark, skewed):
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, PLAIN_SHUFFLES):
         loads = tally(join_to_groups(*skewed, "key", "count", parts=10).select(F.spark_partition_id()))
     assert max(loads.values()) < 500
 
 
+def test_no_task_gets_all_uses_of_a_term_that_is_too_long_to_be_common(spark, skewed):
+    # Keys of one digit make terms that are just short enough; the hot one is too long.
+    uses = skewed[0].select("id", F.concat(F.lit("x" * (MAX_COMMON_BYTES - 1)), "key").alias("term"))
+    vocabulary = materialize(uses.filter("id % 7 > 0").groupBy("term").count(), "vocabulary")
+    with configured(spark, PLAIN_SHUFFLES):
+        joined = join_to_vocabulary(uses, vocabulary)
+        assert tally(joined) == tally(uses.join(vocabulary, "term").drop("term"))
+        assert max(tally(joined.select(F.spark_partition_id())).values()) < 500
+
+
 def test_no_groups_give_no_rows(skewed):
     rows, groups = skewed
     assert join_to_groups(rows, groups.limit(0), "key", "count").isEmpty()

@@ -2,7 +2,7 @@
 
 A few *common* terms make up most of any text. They are bounded in number and length, travel to the
 tasks and are joined there. What is left of a document is a short list of *rare* terms, which goes
-through an ordinary shuffle join where no common term can be a hot key.
+through a shuffle join. Frequent terms that are too long to be common stay out of that shuffle as well.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.chunks import per_chunk
+from viewlake.llm.hot_keys import join_to_groups
 from viewlake.sources.scratch import materialize
 
 # A longer term is never common, so that a number of common terms also bounds their bytes.
@@ -42,6 +43,17 @@ def frequencies(text_of: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs >> 32, pairs & (2**32 - 1), counts
 
 
+def join_to_vocabulary(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace the ``term`` of each use by the other columns of its entry in a (term, count) vocabulary.
+
+    A long term, such as a link in a footer, may stand in any share of the documents. It goes by its
+    digest, which no short term can equal, so that its entry is small enough to be broadcast if it is hot.
+    """
+    name = F.when(F.octet_length("term") <= MAX_COMMON_BYTES, F.col("term")).otherwise(F.sha2("term", 256))
+    named_uses, entries = (side.withColumn("term", name) for side in (uses, vocabulary))
+    return join_to_groups(named_uses, entries, "term", "count").drop("term")
+
+
 def with_rare_totals(rows: DataFrame, vocabulary: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Replace each row's list ``rare`` by the sums of frequency times each value in the vocabulary.
 
@@ -49,7 +61,7 @@ def with_rare_totals(rows: DataFrame, vocabulary: DataFrame, values: Mapping[str
     the sums find their way back whatever the ids are.
     """
     stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "rare-terms")
-    known = stored.select("serial", F.inline("rare")).join(vocabulary, "term")
+    known = join_to_vocabulary(stored.select("serial", F.inline("rare")), vocabulary)
     sums = [F.sum(F.col("frequency").cast("long") * value).alias(name) for name, value in values.items()]
     totals = stored.drop("rare").join(known.groupBy("serial").agg(*sums), "serial", "left")
     return totals.drop("serial").fillna(0, list(values))
