@@ -126,19 +126,18 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 8000, learner: Ftrl =
         return [pa.ListArray.from_arrays(bounds, part) for part in (buckets, _tf_idf(bounds, buckets, counts, idf))]
 
     vector = per_text(vectors, "buckets array<int>, values array<float>", _CHUNK_BYTES)
-    sample = _balanced_sample(labelled, sample_rows).select("lang", "place", vector).toArrow()
-    return _learn(sample.sort_by([("lang", "ascending"), ("place", "ascending")]), idf, learner)
+    return _learn(_balanced_sample(labelled, sample_rows).select("lang", "place", vector).toArrow(), idf, learner)
 
 
 def _learn(sample: pa.Table, idf: np.ndarray, learner: Ftrl) -> LanguageModel:
-    coded = sample["lang"].combine_chunks().dictionary_encode()
+    # Only the row numbers are sorted, which spares a copy of all vectors.
+    order = pc.sort_indices(sample, [("lang", "ascending"), ("place", "ascending")])
+    coded = sample["lang"].take(order).combine_chunks().dictionary_encode()
     languages, labels = coded.dictionary.to_pylist() or [UNDETERMINED], coded.indices.to_numpy()
     seen = np.sort(pc.unique(pc.list_flatten(sample["buckets"])).to_numpy())
-    examples = [
-        (np.searchsorted(seen, buckets.values.to_numpy()), values.values.to_numpy())
-        for buckets, values in zip(sample["buckets"], sample["values"])
-    ]
-    is_spared = sample["place"].to_numpy() % _CALIBRATE_ONE_IN == 0
+    vectors = ([sample[part][row].values.to_numpy() for part in ("buckets", "values")] for row in order.to_pylist())
+    examples = [(np.searchsorted(seen, buckets).astype(np.int32), values) for buckets, values in vectors]
+    is_spared = sample["place"].take(order).to_numpy() % _CALIBRATE_ONE_IN == 0
     taught, spared = ([examples[index] for index in np.flatnonzero(part)] for part in (~is_spared, is_spared))
     weights = learner.fit(taught, labels[~is_spared], len(seen), len(languages))
     logits = np.array([values @ weights[rows] for rows, values in spared]).reshape(-1, len(languages))
