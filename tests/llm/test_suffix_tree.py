@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, is_held_out, words_of
 from tests.made_up import rows_of
-from viewlake.llm import queries
+from viewlake.llm import queries, sequences
 from viewlake.llm.suffix_tree import fit_suffix_tree, score_texts
 
 START, END, UNKNOWN = "<start> ", "<end> ", "<unknown> "
@@ -91,7 +91,7 @@ def test_contexts_are_as_long_as_they_need_to_be_and_every_state_is_a_distributi
     for state in plain.states:
         assert sum(plain.probability(state, word) for word in [*plain.root, UNKNOWN]) == pytest.approx(1)
     lengths = Counter(map(len, plain.states))
-    assert [level.retained.sum() for level in tree.levels] == [lengths[1], lengths[2], lengths[3]]
+    assert [level.retained.count() for level in tree.levels] == [lengths[1], lengths[2], lengths[3]]
 
     texts = ["a RED x y apple", "a red x y sky", "unseen x y apple rare3", "", *patterned[:3]]
     scores = [score for _, score in rows_of(score_texts(documents(spark, texts), tree).select("doc_id", "score"))]
@@ -99,6 +99,21 @@ def test_contexts_are_as_long_as_they_need_to_be_and_every_state_is_a_distributi
     assert scores[0] > scores[1] + 1
 
 
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(6_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 1_000).alias("text"))
+    tree = fit_suffix_tree(filler.union(documents(spark, ["open sesame"] * 5)))
+    scored = score_texts(documents(spark, ["open sesame"]), tree).first()
+    assert tree.tokens > 6_000_000 and scored.score > scored.base_score + 10
+
+
+def test_a_tiny_head_full_filters_and_long_words_lose_no_state(spark, patterned, monkeypatch):
+    monkeypatch.setattr(sequences, "_MAX_SLOTS", 1)
+    texts = [*patterned, *[f"{'long' * 20} tail"] * 6]
+    plain, docs = PlainTree(texts), documents(spark, texts)
+    scored = score_texts(docs, fit_suffix_tree(docs), head_size=4).sort("doc_id").collect()
+    assert [(row.base_score, row.score) for row in scored] == [pytest.approx(plain.scores(text)) for text in texts]
+
+
 def test_a_tree_that_learned_nothing_gives_every_text_the_probability_one(spark):
     scored = score_texts(documents(spark, ["some words"]), fit_suffix_tree(documents(spark, [])))
     assert rows_of(scored) == [(0, 3, 0, 0.0, 0.0, 1.0)]

@@ -4,9 +4,8 @@ The root holds the add-one distribution over the whole training vocabulary. Each
 context of one more word to the left, retained only if what follows it diverges from what follows
 its suffix. A token is scored by the state of the longest retained suffix of the words before it.
 
-As in Ron, Singer and Tishby's learner, a sequence is a candidate only if it makes up a least share
-of the training text. That bounds the states below the root, so they travel to the tasks. The root
-grows with the corpus and stays a table.
+The root and all levels grow with the corpus and stay tables. Only their most frequent entries, the
+*head*, travel to the tasks; all others reach the texts through a shuffle join.
 """
 
 import math
@@ -20,43 +19,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.chunks import lists_per_text, per_chunk, per_text, positions_in
-from viewlake.llm.terms import RARE_COLUMN, frequencies, is_common, term_counts, with_rare_totals
+from viewlake.llm.chunks import lists_per_text, per_text, positions_in
+from viewlake.llm.sequences import NameFilter, Runs, frequent_sequences, word_names
+from viewlake.llm.terms import RARE_COLUMN, frequencies, is_common, join_to_vocabulary, term_counts
 from viewlake.llm.words import Words
+from viewlake.session import union_all
 from viewlake.sources.scratch import materialize
 
 # Terms that no word can equal. The end is a token; the start is only ever a context.
 _START, _END = " ", ""
-_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class Level:
     """The states whose contexts have the same length, as corrections to the states one word shorter.
 
-    ``sequences`` are the frequent runs of a context and a next word. Each is named by two places in
-    the level above: that of its context in the high half, and that of itself less its first word in
-    the low half. ``gains`` has their log10 ratios of probability to the shorter state's, and
-    ``backoffs`` has each context's ratio for all other words. Both are zero unless it is ``retained``.
+    ``sequences`` are the frequent runs of a ``context`` and a next word, each with its ``probability``
+    there and the one ``expected`` by the shorter state. ``retained`` has each ``context`` that is a
+    state, with its ``backoff``: the log10 ratio of the two probabilities for all other words.
     """
 
-    sequences: pa.Array
-    gains: np.ndarray
-    backoffs: np.ndarray
-    retained: np.ndarray
+    sequences: DataFrame
+    retained: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``vocabulary`` is (term, count) of all ``tokens`` training tokens, of which ``distinct`` differ.
-
-    ``common`` is its frequent part, whose terms are the contexts of the first of the ``levels``.
-    """
+    """``vocabulary`` is (term, count) of all ``tokens`` training tokens, of which ``distinct`` differ."""
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
-    common: pa.Table
     levels: Sequence[Level]
 
 
@@ -68,110 +61,64 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([pa.array([_START, _END]), terms]), framed
 
 
-class _Descent:
-    """Follows all positions of a chunk down the tree, one level at a time.
-
-    ``ends`` are the positions at which a frequent sequence of the current length ends, and
-    ``places`` says where each stands in its level.
-    """
-
-    def __init__(self, uses: np.ndarray, places: np.ndarray):
-        self._is_token = np.append(uses != 0, False)
-        self.ends = np.flatnonzero(places >= 0)
-        self.places = places[self.ends]
-
-    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that follow a frequent sequence, and the places of those sequences."""
-        is_followed = self._is_token[self.ends + 1]
-        return self.ends[is_followed] + 1, self.places[is_followed]
-
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and names of the sequences, one word longer, that are frequent less either end word."""
-        pairs = np.flatnonzero((np.diff(self.ends) == 1) & self._is_token[self.ends[1:]])
-        return self.ends[pairs + 1], self.places[pairs] << 32 | self.places[pairs + 1]
-
-    def enter(self, sequences: pa.Array) -> None:
-        ends, names = self.candidates()
-        places = positions_in(sequences, names)
-        self.ends, self.places = ends[places >= 0], places[places >= 0]
-
-
-def _count_candidates(texts: pa.Array, common: pa.Array, shorter: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(texts: pa.Array, length: int, frequent: NameFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The context and suffix, of ``length`` words each, of every sequence in which both may be frequent."""
     terms, uses = _terms_of(texts)
-    descent = _Descent(uses, positions_in(common, terms)[uses])
-    for sequences in shorter:
-        descent.enter(sequences)
-    return np.unique(descent.candidates()[1], return_counts=True)
+    runs = Runs(word_names(terms)[uses], uses != 0)
+    for _ in range(1, length):
+        runs.lengthen()
+    runs.keep(frequent.passes(runs.names))
+    return runs.longer()[1:]
 
 
-def _frequent_sequences(docs: DataFrame, common: pa.Array, depth: int, min_count: int) -> list[pa.Table]:
-    """(name, count) level by level. A sequence is counted only where both its shorter parts are frequent."""
-    levels = []
-    while len(levels) < depth:
-        count = partial(_count_candidates, common=common, shorter=[level["name"].combine_chunks() for level in levels])
-        counts = per_chunk(docs, count, "name bigint, count bigint").groupBy("name").agg(F.sum("count").alias("count"))
-        frequent = counts.filter(F.col("count") >= min_count).toArrow().sort_by("name")
-        if not frequent.num_rows:
-            break
-        levels.append(frequent)
-    return levels
+def _estimated(frequent: DataFrame, above: DataFrame, prior: float) -> DataFrame:
+    """The sequences with their probabilities: a state's counts, smoothed with ``prior`` draws from the shorter one."""
+    suffixes = above.select("name", "probability").toDF("suffix", "expected")
+    contexts = above.select("name", "count", "suffix").toDF("context", "seen", "shorter")
+    probability = (F.col("count") + prior * F.col("expected")) / (F.col("seen") + prior)
+    return frequent.join(suffixes, "suffix").join(contexts, "context").withColumn("probability", probability)
 
 
-def _chi_square_bound(freedom: np.ndarray, significance: float) -> np.ndarray:
-    """What a chi-square variable exceeds with at most this probability (Laurent and Massart)."""
-    surprise = -math.log(significance)
-    return freedom + 2 * np.sqrt(freedom * surprise) + 2 * surprise
+def _states(sequences: DataFrame, prior: float, significance: float) -> DataFrame:
+    """(context, shorter, seen, backoff, diverges) of each context that has a frequent follower.
 
+    The words that are infrequent after it share their mass in the shorter state's proportions. The
+    divergence test is the G-test: twice the context's count times the Kullback-Leibler divergence of
+    its followers, against Laurent and Massart's bound on what a chi-square variable exceeds so rarely.
+    """
+    count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
+    others, others_expected = seen - F.sum(count), F.greatest(1 - F.sum(expected), F.lit(math.ulp(1.0)))
+    divergence = F.sum(count * F.log(count / (seen * expected)))
+    divergence += others * F.log(F.greatest(others, F.lit(1)) / (seen * others_expected))
+    freedom, surprise = F.count("*"), -math.log(significance)
+    return sequences.groupBy("context", "shorter", "seen").agg(
+        F.log10((others / others_expected + prior) / (seen + prior)).alias("backoff"),
+        (2 * divergence > freedom + 2 * F.sqrt(freedom * surprise) + 2 * surprise).alias("diverges"),
+    )
 
-def _estimate(
-    frequent: pa.Table, seen: np.ndarray, above: np.ndarray, prior: float, significance: float
-) -> tuple[Level, np.ndarray]:
-    """A level and its sequences' probabilities, from the counts ``seen`` and probabilities of the level above.
 
-    A state's counts are smoothed with ``prior`` draws from the shorter state, and the words that are
-    infrequent after it share their mass in that state's proportions. The divergence test is the
-    G-test: twice the context's count times the Kullback-Leibler divergence of its followers.
-    """
-    names, counts = frequent["name"].to_numpy(), frequent["count"].to_numpy()
-    context, expected = names >> 32, above[names & _LOW_HALF]
-    per_context = partial(np.bincount, context, minlength=len(seen))
-    others, others_expected = seen - per_context(counts), np.maximum(1 - per_context(expected), np.finfo(float).eps)
-
-    probabilities = (counts + prior * expected) / (seen[context] + prior)
-    backoffs = (others / others_expected + prior) / (seen + prior)
-    divergence = per_context(counts * np.log(counts / (seen[context] * expected)))
-    divergence += others * np.log(np.maximum(others, 1) / (seen * others_expected))
-    diverges = 2 * divergence > _chi_square_bound(per_context(), significance)
-    return Level(pa.array(names), np.log10(probabilities / expected), np.log10(backoffs), diverges), probabilities
-
-
-def _pruned(levels: Sequence[Level]) -> list[Level]:
-    """Retain the suffixes of retained contexts as well, and silence all other states."""
-    pruned, longer = [], None
-    for level in reversed(levels):
-        names, retained = level.sequences.to_numpy(), level.retained.copy()
-        if longer is not None:
-            retained[names[longer] & _LOW_HALF] = True
-        pruned.append(Level(level.sequences, level.gains * retained[names >> 32], level.backoffs * retained, retained))
-        longer = retained
+def _pruned(levels: Sequence[DataFrame], prior: float, significance: float) -> list[Level]:
+    """Retain the contexts that diverge, and the suffixes of retained contexts as well."""
+    pruned = []
+    for sequences in reversed(levels):
+        states, is_retained = _states(sequences, prior, significance), F.col("diverges")
+        if pruned:
+            needed = pruned[-1].retained.select("shorter", F.lit(True)).toDF("context", "is_needed").distinct()
+            states, is_retained = states.join(needed, "context", "left"), is_retained | F.col("is_needed")
+        retained = states.filter(is_retained).select("context", "shorter", "seen", "backoff")
+        pruned.append(Level(sequences, materialize(retained, "states")))
     return pruned[::-1]
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    depth: int = 3,
-    min_share: float = 1e-6,
-    min_count: int = 5,
-    significance: float = 1e-3,
-    prior: float = 20.0,
+    docs: DataFrame, depth: int = 3, min_count: int = 5, significance: float = 1e-3, prior: float = 20.0
 ) -> SuffixTree:
-    """Learn a tree with contexts of up to ``depth`` words from exact counts over all the texts.
+    """Learn a tree with contexts of up to ``depth`` words from the counts over all the texts.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. A
-    sequence is frequent if it occurs ``min_count`` times and at ``min_share`` of all tokens, so a
-    level has at most about 1 / ``min_share`` of them; a word of over ``terms.MAX_COMMON_BYTES`` is known
-    to the root alone. A context that does not truly differ from its suffix passes the test with about
-    the probability ``significance``.
+    sequence is frequent if it occurs ``min_count`` times, in a corpus of any size. Below the root,
+    sequences are told apart by 64-bit hashes. A context that does not truly differ from its suffix
+    passes the test with about the probability ``significance``.
 
     A null text is just an end, and repeated rows count each time. No rows give a tree that knows no
     word, and so gives every text the probability 1.
@@ -179,19 +126,57 @@ def fit_suffix_tree(
     counts = materialize(term_counts(docs, _terms_of), "vocabulary")
     vocabulary = counts.filter(F.col("term") != _START)
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    min_count = max(min_count, math.ceil(min_share * tokens))
-    common = counts.filter(is_common(min_count)).toArrow().sort_by("term")
+    above = counts.filter(F.col("count") >= min_count).select(
+        F.xxhash64("term").alias("name"),
+        F.lit(None).cast("long").alias("suffix"),
+        "count",
+        ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
+    )
+
+    levels = []
+    for length in range(1, depth + 1):
+        candidates = partial(_candidates, length=length, frequent=NameFilter(above))
+        frequent = materialize(frequent_sequences(docs, candidates, tokens, min_count), "frequent")
+        if frequent.isEmpty():
+            break
+        above = materialize(_estimated(frequent, above, prior), "sequences")
+        levels.append(above)
+    return SuffixTree(vocabulary, tokens, distinct, _pruned(levels, prior, significance))
 
-    levels, seen = [], common["count"].to_numpy()
-    probabilities = (seen + 1) / (tokens + distinct + 1)
-    for frequent in _frequent_sequences(docs, common["term"].combine_chunks(), depth, min_count):
-        level, probabilities = _estimate(frequent, seen, probabilities, prior, significance)
-        levels.append(level)
-        seen = frequent["count"].to_numpy()
-    return SuffixTree(vocabulary, tokens, distinct, common, _pruned(levels))
 
+def _gains(tree: SuffixTree) -> DataFrame:
+    """(name, count, gain): what each occurrence of a sequence adds to a text's score under the root.
 
-def _score_common(texts: pa.Array, common: pa.Array, log_counts: np.ndarray, levels: Sequence[Level]) -> list:
+    A retained context adds its backoff, as some token always follows it. With a frequent follower it
+    adds that word's own ratio less the backoff. Level by level, that turns the root's probability
+    into that of the longest retained suffix.
+    """
+    parts = [tree.vocabulary.select(F.xxhash64("term").alias("name"), "count", F.lit(0.0).alias("gain")).limit(0)]
+    gain = F.log10(F.col("probability") / F.col("expected")) - F.col("backoff")
+    for level in tree.levels:
+        parts.append(level.retained.select("context", "seen", "backoff").toDF("name", "count", "gain"))
+        parts.append(level.sequences.join(level.retained, "context").select("name", "count", gain.alias("gain")))
+    return union_all(parts).groupBy("name").agg(F.max("count").alias("count"), F.sum("gain").alias("gain"))
+
+
+def _head_count(entries: DataFrame, size: int) -> int:
+    """The least count that at most ``size`` of the entries reach."""
+    for count, having in sorted(entries.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        size -= having
+        if size < 0:
+            return count + 1
+    return 0
+
+
+def _score_head(
+    texts: pa.Array,
+    common: pa.Array,
+    log_counts: np.ndarray,
+    head: pa.Array,
+    gains: np.ndarray,
+    scoring: NameFilter,
+    depth: int,
+) -> list:
     terms, uses = _terms_of(texts)
     places, is_token = positions_in(common, terms)[uses], uses != 0
     text_of = np.cumsum(~is_token) - 1
@@ -199,41 +184,68 @@ def _score_common(texts: pa.Array, common: pa.Array, log_counts: np.ndarray, lev
     def per_text_sum(positions: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(text_of[positions], values, len(texts))
 
-    # Each level turns the shorter state's probability into its own, down to the longest retained suffix.
-    descent, gain = _Descent(uses, places), np.zeros(len(texts))
-    for level in levels:
-        followers, contexts = descent.contexts()
-        ratios = np.zeros(len(uses))
-        ratios[followers] = level.backoffs[contexts]
-        descent.enter(level.sequences)
-        ratios[descent.ends] = level.gains[descent.places]
-        gain += per_text_sum(followers, ratios[followers])
+    runs, found = Runs(word_names(terms)[uses], is_token), []
+    for length in range(depth + 1):
+        if length:
+            runs.lengthen()
+        may_score = scoring.passes(runs.names)
+        found.append((runs.ends[may_score], runs.names[may_score]))
+    ends, names = map(np.concatenate, zip(*found))
+    in_head = positions_in(head, names)
+    gain = per_text_sum(ends[in_head >= 0], gains[in_head[in_head >= 0]])
+    others = np.flatnonzero(in_head < 0)
+    others = others[np.argsort(ends[others], kind="stable")]
+    tail = lists_per_text(text_of[ends[others]], len(texts), name=names[others])
 
     known, unknown = np.flatnonzero(is_token & (places >= 0)), np.flatnonzero(is_token & (places < 0))
     text, term, frequency = frequencies(text_of[unknown], uses[unknown])
     rare = lists_per_text(text, len(texts), term=terms.take(term), frequency=frequency)
-    return [per_text_sum(is_token), per_text_sum(known), per_text_sum(known, log_counts[places[known]]), gain, rare]
+    logs = per_text_sum(known, log_counts[places[known]])
+    return [per_text_sum(is_token), per_text_sum(known), logs, gain, rare, tail]
+
+
+def _with_tail_totals(rows: DataFrame, vocabulary: DataFrame, gains: DataFrame) -> DataFrame:
+    """Replace each row's lists ``rare`` and ``tail`` by their sums, which find it again by a serial number."""
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "head-scores")
+    frequency = F.col("frequency").cast("long")
+    words = join_to_vocabulary(stored.select("serial", F.inline("rare")), vocabulary).select(
+        "serial", frequency.alias("rare_known"), (frequency * F.log10(F.col("count") + 1)).alias("rare_logs")
+    )
+    sequences = stored.select("serial", F.inline("tail")).join(gains, "name")
+    parts = union_all([words, sequences.select("serial", F.col("gain").alias("tail_gain"))])
+    sums = ["rare_known", "rare_logs", "tail_gain"]
+    totals = parts.groupBy("serial").agg(*(F.sum(name).alias(name) for name in sums))
+    return stored.drop("rare", "tail").join(totals, "serial", "left").drop("serial").fillna(0, sums)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 2**19) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score, perplexity) for every row.
 
     ``score`` is the log10 probability of the whole text under the tree, and ``base_score`` that under
     its root alone. All unknown words count as one and the same symbol. A null or empty text is a
     single end token. Rows with null or repeated ids are scored separately. Other columns are
     ignored, and no rows give no rows.
+
+    At most ``head_size`` words and as many sequences travel to the tasks. The scores do not depend on it.
     """
-    score_common = partial(
-        _score_common,
-        common=tree.common["term"].combine_chunks(),
-        log_counts=np.log10(tree.common["count"].to_numpy() + 1),
-        levels=tree.levels,
+    gains = materialize(_gains(tree), "gains")
+    in_head = F.col("count") >= _head_count(gains, head_size)
+    head = gains.filter(in_head).select("name", "gain").toArrow()
+    common = tree.vocabulary.filter(is_common(_head_count(tree.vocabulary, head_size))).toArrow()
+    score_head = partial(
+        _score_head,
+        common=common["term"].combine_chunks(),
+        log_counts=np.log10(common["count"].to_numpy() + 1),
+        head=head["name"].combine_chunks(),
+        gains=head["gain"].to_numpy(),
+        scoring=NameFilter(gains),
+        depth=len(tree.levels),
     )
-    columns = f"n_tokens bigint, common_known bigint, common_logs double, gain double, {RARE_COLUMN}"
-    rare_values = {"rare_known": F.lit(1), "rare_logs": F.log10(F.col("count") + 1)}
-    rows = with_rare_totals(docs.select("doc_id", per_text(score_common, columns)), tree.vocabulary, rare_values)
+    sums = "n_tokens bigint, common_known bigint, common_logs double, head_gain double"
+    scored = docs.select("doc_id", per_text(score_head, f"{sums}, {RARE_COLUMN}, tail array<struct<name: bigint>>"))
+    rows = _with_tail_totals(scored, tree.vocabulary, gains.filter(~in_head))
     base = F.col("common_logs") + F.col("rare_logs") - F.col("n_tokens") * math.log10(tree.tokens + tree.distinct + 1)
-    score = base + F.col("gain")
+    score = base + F.col("head_gain") + F.col("tail_gain")
     return rows.select(
         "doc_id",
         "n_tokens",
