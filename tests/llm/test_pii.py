@@ -98,6 +98,24 @@ def test_context_adds_what_no_pattern_matches_and_leaves_look_alikes(tagger):
     assert tagged(text, tagger) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("log in with password: swordfish and wait", [("secret", "swordfish")]),
+        ("hello, my name is anna and we met before", [("name", "anna")]),
+        ("hello, my name is مريم and we met before", [("name", "مريم")]),
+        ("We saw Dr. Hartmann today, and later hartmann left.", [("name", "Hartmann"), ("name", "hartmann")]),
+        ("The secret of a password is that it was signed by nobody.", []),
+    ],
+)
+def test_words_without_a_capital_or_digit_are_tagged_by_their_context(tagger, text, expected):
+    assert tagged(text, tagger) == expected
+
+
+def test_a_cue_does_not_reach_into_the_next_text(tagger):
+    assert pii.tag(pa.array(["my name is", "anna", ""]), tagger).to_pylist() == [[], [], []]
+
+
 def test_unseen_documents_without_personal_data_are_left_alone(tagger, medium_archive):
     texts = pq.read_table(f"{medium_archive}/documents.parquet")["text"].to_pylist()
     found = pii.tag(pa.array([text for text in texts if not re.search("[0-9@]", text)]), tagger)

@@ -17,7 +17,7 @@ from viewlake.llm.pii_patterns import passes_luhn, pattern_spans
 Example = tuple[str, list[tuple[str, int, int]]]
 _Piece = tuple[str, str | None]
 
-_THINGS_PER_EXAMPLE, _WORDS_PER_EXAMPLE = 8, 150
+_THINGS_PER_EXAMPLE, _PLAIN_THINGS_PER_EXAMPLE, _WORDS_PER_EXAMPLE = 8, 3, 150
 
 # Phrases in English, German, French and Spanish that introduce personal data of each kind.
 _TELLING = {
@@ -40,6 +40,25 @@ _HARMLESS = {
     "secret": ("{}", "commit {}", 'checksum = "{}"', "id={}", "sha256: {}"),
     "figure": ("{}", "{}", "version {}", "in {}", "page {}", "card {}", "phone {}", "token {}"),
 }
+# The words that stand before a name or secret, whatever its form.
+CUES = tuple(sorted({
+    tuple(re.findall(r"\w+", phrase.partition("{}")[0].lower())) for phrase in _TELLING["name"] + _TELLING["secret"]
+}))
+# A plain word, without capital or digit, is personal data only after a phrase that leaves no doubt.
+_TELLING_PLAIN = {
+    "name": (
+        "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "my name is {}", "Name: {}", "Author: {}", "ich heiße {}",
+        "je m'appelle {}", "me llamo {}",
+    ),
+    "secret": ('token = "{}"', "token: {}", "password: {}", 'password = "{}"', "api_key={}"),
+}
+_HARMLESS_PLAIN = {
+    "name": (
+        "Dear {},", "signed by {}", "Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Señora {}",
+        "name {}", "author {}",
+    ),
+    "secret": ("token {}", "password {}", "secret {}", "bearer {}"),
+}
 # Lines for a corpus that has few of its own.
 _PLAIN_LINES = (
     "The report was read on Monday, and nobody had a question about it.",
@@ -67,7 +86,7 @@ def _spellings(kind: str, random: Random) -> list[str]:
             parts = [_word(random).capitalize() for _ in range(random.choice([1, 2, 2, 2, 3]))]
             if random.random() < 0.1:
                 parts[0] += "-" + _word(random).capitalize()
-            return [" ".join(parts), parts[0], parts[-1], parts[-1], parts[-1].upper()]
+            return [" ".join(parts), parts[0], parts[-1], parts[-1], parts[-1].upper(), parts[-1].lower()]
         case "phone":
             layouts = "000-000-0000", "(000) 000-0000", "000.000.0000", "0000 000000", "00 00 00 00 00", "0000000000"
             number = _number(random, "", "", "+0 ", "+00 ") + _number(random, *layouts)
@@ -87,12 +106,13 @@ def _spellings(kind: str, random: Random) -> list[str]:
     return [_number(random, "0", "00", "000", "0000", "0.0", "0.00.0", "0000-00-00", "00:00", "000.000.9000.0")]
 
 
-def _mentions(random: Random) -> list[list[_Piece]]:
+def _mentions(random: Random, plain: bool) -> list[list[_Piece]]:
     """The mentions of one invented thing, in their order. Mostly the first is the one that introduces it."""
-    phrases = random.choice([_TELLING, _HARMLESS, _HARMLESS])
+    telling, harmless = (_TELLING_PLAIN, _HARMLESS_PLAIN) if plain else (_TELLING, _HARMLESS)
+    phrases = random.choice([telling, harmless, harmless])
     kind = random.choice(["name", "name", "name", *phrases])
-    spellings = _spellings(kind, random)
-    label = kind if phrases is _TELLING or (kind in _TELLING and pattern_spans(spellings[0])) else None
+    spellings = [_word(random)] if plain else _spellings(kind, random)
+    label = kind if phrases is telling or (kind in _TELLING and pattern_spans(spellings[0])) else None
     mentions = [[(random.choice(spellings), label)] for _ in range(random.choice([0, 0, 1, 1, 2, 3, 6]))]
     before, after = random.choice(phrases[kind]).split("{}")
     introduction = [(before, None), (spellings[0], label), (after, None)]
@@ -106,8 +126,8 @@ def _example(lines: Sequence[str], random: Random) -> Example:
     words = re.findall(r"\S+\s+", style("\n".join(lines)) + "\n")[-_WORDS_PER_EXAMPLE:]
     openings = [0, *(place for place, word in enumerate(words[:-1], 1) if word.endswith((". ", "\n")))]
     planted = defaultdict(list)
-    for _ in range(_THINGS_PER_EXAMPLE):
-        mentions = _mentions(random)
+    for plain in [False] * _THINGS_PER_EXAMPLE + [True] * _PLAIN_THINGS_PER_EXAMPLE:
+        mentions = _mentions(random, plain)
         places = sorted(random.choice(random.choice([openings, range(len(words))])) for _ in mentions)
         for place, pieces in zip(places, mentions):
             planted[place] += [(f"{_word(random)} ", None)] * bool(planted[place]) + pieces

@@ -1,7 +1,8 @@
 """A chunk of texts as the graph that the tagger of personal data works on.
 
-Only tokens with a capital, a digit or an ``@`` can be personal data, so only they become nodes. The
-words around them are fixed as ordinary text, and act on their neighbours through features.
+Every *marked* token, one with a capital, a digit or an ``@``, is a node. So is a token of any form or
+script that follows a cue such as "my name is", and every token that equals one of these in its text
+but for case. The other words are fixed as ordinary text, and act on their neighbours through features.
 """
 
 import re
@@ -12,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from viewlake.llm.chunks import owners, ranges
+from viewlake.llm.chunks import owners, positions_in, ranges
+from viewlake.llm.pii_examples import CUES
 from viewlake.llm.skip_chain import Graph
 from viewlake.llm.words import Words, byte_class
 
@@ -44,12 +46,16 @@ def _combined(parts: Iterable[np.ndarray], seed: int) -> np.ndarray:
     return hashes
 
 
-def _shapes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A rough shape of each token, the sorts of character in it, and a finer one that adds its length."""
+def _shapes(tokens: pa.Array, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rough shape of each token, the sorts of character in it, and a finer one that adds its length.
+
+    All unmarked tokens have the shape 0, so what is learned of lower case holds for scripts without case.
+    """
     sorts = [r"^\p{Lu}", r".\p{Lu}", r"\p{Ll}", "[0-9]", "@", r"\.", "-"]
     rough = sum(np.asarray(pc.match_substring_regex(tokens, sort)) * 2**bit for bit, sort in enumerate(sorts))
     lengths = pc.utf8_length(tokens).to_numpy()
-    return rough, rough + 2 ** len(sorts) * np.searchsorted([1, 2, 3, 4, 6, 9, 13, 19], lengths)
+    fine = rough + 2 ** len(sorts) * np.searchsorted([1, 2, 3, 4, 6, 9, 13, 19], lengths)
+    return rough * is_marked, fine * is_marked
 
 
 class Tokens:
@@ -62,16 +68,21 @@ class Tokens:
         self._words = words = Words(texts, _in_token)
         self._terms, self._uses = words.coded()
         self._lowered = pc.utf8_lower(self._terms)
-        may_be_personal = np.asarray(pc.match_substring_regex(self._terms, r"[\p{Lu}0-9@]"))
-        self._is_node, self._text_of = may_be_personal[self._uses], owners(words.counts)
-        self._nodes = nodes = np.flatnonzero(self._is_node)
-        self.texts = self._text_of[nodes]
+        self._is_marked = np.asarray(pc.match_substring_regex(self._terms, r"[\p{Lu}0-9@]"))
+        is_marked, text_of = self._is_marked[self._uses], owners(words.counts)
+        mentions = text_of << 32 | self._lowered.dictionary_encode().indices.to_numpy()[self._uses]
+        is_cued = self._follows_cue(text_of)
+        suspect_of = positions_in(pa.array(mentions[is_marked | is_cued]), mentions)
+        self._nodes = nodes = np.flatnonzero(suspect_of >= 0)
+        self.texts, self._is_cued = text_of[nodes], is_cued[nodes]
+        # Whether each node's text has the same word in lower case too, as it has for few names.
+        self._also_in_lower_case = np.isin(suspect_of[nodes], suspect_of[nodes[~is_marked[nodes]]], kind="table")
 
         surplus = np.flatnonzero(_continues_character(words.data))
         places = words.starts[nodes], words.ends[nodes], words.offsets
         self.starts, self.ends, self.offsets = (place - np.searchsorted(surplus, place) for place in places)
 
-        lefts = np.flatnonzero(np.diff(nodes) == 1)
+        lefts = np.flatnonzero((np.diff(nodes) == 1) & is_marked[nodes[:-1]] & is_marked[nodes[1:]])
         gaps = words.gaps_after(nodes[lefts])
         joins = np.asarray(pc.match_substring_regex(gaps, _JOINING_GAP)) & (np.diff(self._uses[nodes])[lefts] != 0)
         self.joined_to_next = lefts[joins]
@@ -102,11 +113,17 @@ class Tokens:
         exists = (bounds[self.texts] <= wanted) & (wanted < bounds[self.texts + 1])
         return values[self._uses[wanted * exists]] * exists
 
-    def _also_in_lower_case(self) -> np.ndarray:
-        """Whether each node's text has the same word in lower case too, as it has for few names."""
-        mentions = self._text_of << 32 | self._lowered.dictionary_encode().indices.to_numpy()[self._uses]
-        plain = np.append(np.sort(mentions[~self._is_node]), np.iinfo(np.int64).max)
-        return plain[np.searchsorted(plain, mentions[self._nodes])] == mentions[self._nodes]
+    def _follows_cue(self, text_of: np.ndarray) -> np.ndarray:
+        """Whether each token stands right after the words of a cue in its own text."""
+        known = sorted({word for cue in CUES for word in cue})
+        codes = positions_in(pa.array(known), self._lowered)[self._uses]
+        openings, follows = np.flatnonzero(codes >= 0), np.zeros(len(codes), bool)
+        for cue in CUES:
+            starts = openings[openings + len(cue) < self._words.bounds[text_of[openings] + 1]]
+            for distance, word in enumerate(cue):
+                starts = starts[codes[starts + distance] == known.index(word)]
+            follows[starts + len(cue)] = True
+        return follows
 
     def _repeats(self, terms: np.ndarray, term_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each mention paired with the next in its text, and for each node the first mention.
@@ -128,17 +145,20 @@ class Tokens:
         """
         terms, term_of = np.unique(self._uses[self._nodes], return_inverse=True)
         rough_of_terms = np.zeros(len(self._terms), np.int64)
-        rough_of_terms[terms], fine = _shapes(self._terms.take(terms))
+        rough_of_terms[terms], fine = _shapes(self._terms.take(terms), self._is_marked[terms])
         rough, rough_before, rough_after = (self._neighbours(rough_of_terms, distance) for distance in (0, -1, 1))
         hashes = _hashes(self._lowered)
         word, before, two_before = (self._neighbours(hashes, distance) for distance in (0, -1, -2))
-        sign, is_ordinary_word = self.sign_before(), self._also_in_lower_case()
+        sign, is_marked = self.sign_before(), self._is_marked[terms][term_of]
 
         numbers = np.arange(len(rough))
         # The node that opens each node's run of joined tokens, as a given name does for a surname.
         opener = np.maximum.accumulate(numbers * ~np.isin(numbers, self.joined_to_next + 1, kind="table"))
         skips, first = self._repeats(terms, term_of)
         is_repeat, is_repeated = first != numbers, np.isin(numbers, skips[0], kind="table")
+        # A word in lower case is an ordinary one, unless a cue introduces one of its mentions.
+        is_introduced = np.isin(first, first[self._is_cued[opener]], kind="table")
+        is_ordinary_word = self._also_in_lower_case & ~is_introduced
         templates = [
             [is_repeat, is_repeated, opener == numbers, is_ordinary_word],
             # The token's form and the signs around it.
@@ -151,12 +171,14 @@ class Tokens:
             [word],
             [before],
             [two_before, before],
+            [before, sign, self.sign_before(2) * (sign != ord("\n"))],
             # The words before the first mention.
             [before[first], rough[first]],
             [two_before[first], before[first]],
             [before[opener][first], rough[first]],
         ]
-        features = np.stack([_combined(parts, seed) for seed, parts in enumerate(templates)])
+        # The same context says less of an unmarked token, so those have weights of their own.
+        features = np.stack([_combined([is_marked, *parts], seed) for seed, parts in enumerate(templates)])
         chain = [np.stack([lefts, lefts + 1]) for lefts in (self.joined_to_next, self._parted_from_next)]
         are_equal = term_of[skips[0]] == term_of[skips[1]]
         return Graph(features, self.texts, [*chain, skips[:, are_equal], skips[:, ~are_equal]])
