@@ -86,23 +86,26 @@ def test_compaction_spares_other_partitions_and_frees_the_patches_once_it_is_pub
     assert sorted(Path(folder).name for folder in store.unused_folders(1)) == [f"run={day}" for day in DAYS[1:3]]
 
 
-def test_many_patches_are_folded_without_reviving_removed_keys_and_large_ones_are_compacted(store, things, monkeypatch):
+def test_one_patch_too_many_compacts_the_table_however_small_they_are(store, things, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    expected = dict.fromkeys(map(str, range(60)), 0)
-    store.write(PATCHED, things((key, DAYS[0], value) for key, value in expected.items()))
+    store.write(PATCHED, things((str(key), DAYS[0], 0) for key in range(60)))
     original = set(store.read(PATCHED).inputFiles())
+    for value in (1, 2):
+        store.patch(PATCHED, things([("0", DAYS[1], value)]))
+    assert original < set(store.read(PATCHED).inputFiles()) and store.copies(PATCHED).filter("key = '0'").count() == 3
+    store.patch(PATCHED, things([("0", DAYS[1], 3)]))
+    assert rows_of(store.copies(PATCHED).drop("run")) == sorted((str(key), 0 if key else 3) for key in range(60))
+
 
-    def change(keys, value: int, removed: str) -> None:
-        store.patch(PATCHED, things((key, DAYS[1], value) for key in keys), things([(removed, None, 0)]).select("key"))
+def test_removed_keys_leave_no_row_behind_and_are_never_revived(store, things, either_sieve):
+    expected = dict.fromkeys([None, *map(str, range(60))], 0)
+    store.write(PATCHED, things((key, DAYS[0], value) for key, value in expected.items()))
+    for value, (keys, removed) in enumerate([([], None), (["0", "1"], "1"), (list(map(str, range(20, 60))), "5")], 1):
+        store.patch(PATCHED, things((key, DAYS[1], value) for key in keys))
+        store.compact(PATCHED, without=things([(removed, None, 0)]).select("key"))
         expected.update(dict.fromkeys(keys, value))
         del expected[removed]
-
-    for step in range(1, 5):
-        change(["0"], step, removed=str(step))
-    assert dict(rows_of(store.read(PATCHED).drop("run"))) == expected
-    assert original < set(store.read(PATCHED).inputFiles()) and store.copies(PATCHED).filter("key = '0'").count() == 3
-    change(list(map(str, range(20, 60))), 9, removed="5")
-    assert rows_of(store.copies(PATCHED).drop("run")) == sorted(expected.items())
+        assert rows_of(store.copies(PATCHED).drop("run")) == sorted(expected.items())
 
 
 def test_the_calendar_widens_for_a_far_event_and_narrows_when_that_is_corrected(spark, store):

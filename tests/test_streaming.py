@@ -71,7 +71,7 @@ def test_a_small_batch_writes_few_rows_to_both_table_and_summary(spark, tmp_path
     deliver(job, *((f"e{n}", "m", f"v{n}", APRIL, date(2026, 5, 1 + n % 7)) for n in range(2000)))
     result = deliver(job, *((f"e{n}", "m", f"v{n}", MAY, SECOND_RUN) for n in range(0, 2000, 100)))
     assert len(result) == 2000 and sum(row[4] == instant(MAY) for row in result) == 20
-    assert [rows_on_disk(tmp_path / "job" / name) - 2000 for name in ("events", "visitor_activity")] == [20, 40]
+    assert [rows_on_disk(tmp_path / "job" / name) - 2000 for name in ("events", "visitor_activity")] == [20, 20]
 
 
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):

@@ -46,8 +46,7 @@ def _sizes(lake: Lake) -> dict[str, dict[str, int]]:
 
 def _erase_rows(store: TableStore, table: Table, keys: DataFrame) -> None:
     """Compacting rewrites every partition that has a copy of one of the keys, superseded or not."""
-    store.patch(table, store.read(table, partitions=[]), removed=keys)
-    store.compact(table)
+    store.compact(table, without=keys)
 
 
 def _erase_records(bronze: LandingZone, feed: Feed, key_tables: Sequence[DataFrame]) -> None:

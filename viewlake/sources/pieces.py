@@ -47,7 +47,8 @@ class Pieces:
     With very many pieces, some more are computed than were listed, which changes nothing. If the
     derived table is partitioned, ``day`` must name that column. Only the partitions of the listed
     days are then rewritten, and scans can skip other days by their statistics. A ``patched`` table
-    must have the listed columns as its keys, and only the pieces themselves are written to it.
+    must have the listed columns as its keys, and only the pieces themselves are written to it, unless
+    a stored one disappears: then the table is compacted without it.
     """
 
     def __init__(self, listed: DataFrame, day: str | None = None):
@@ -62,7 +63,11 @@ class Pieces:
     def replace(self, store: TableStore, table: Table, fresh: DataFrame) -> None:
         """A piece that ``fresh`` has no rows for disappears. Without any pieces, nothing is written."""
         if self._days and table.patched:
-            store.patch(table, fresh, removed=self._listed)
+            written = store.patch(table, fresh).select(*table.keys)
+            stored = self.select(store.read(table, self._days)).select(*table.keys)
+            emptied = stored.subtract(written).intersect(self._listed.select(*table.keys))
+            if not emptied.isEmpty():
+                store.compact(table, without=emptied)
         elif self._days:
             kept = self._sieve.held_back(store.read(table, self._days), may_pass=self._on_listed_day)
             store.write(table, fresh, replacing=self._days, carried=kept)

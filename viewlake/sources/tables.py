@@ -26,12 +26,12 @@ from pyspark.sql.types import StructType
 
 from viewlake.operators.joins import measure
 from viewlake.operators.latest import changed_rows
-from viewlake.schemas import FLAG, TEXT, struct
+from viewlake.schemas import TEXT, struct
 from viewlake.session import small_frame, union_all
 from viewlake.sources import files
 from viewlake.sources.patches import LAYER, PatchKeys
 
-# A table with more patches than this has some of them folded together, or all of them into itself.
+# A table with more patches than this is compacted.
 MAX_PATCHES = 16
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -220,48 +220,45 @@ class TableStore:
         partitions = kept | dict.fromkeys(folders, write)
         self._tables[table.name] = {"schema": schema.jsonValue(), "partitions": partitions, "patches": patches}
 
-    def patch(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Let ``rows`` replace all stored rows of their keys, and drop those of the ``removed`` keys.
+    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Let ``rows`` replace all stored rows of their keys, and return them as stored.
 
-        Only these rows and keys are written. When patches grow many, the newest are folded together
-        up to one that is over twice their size, so a row is copied again only as its patch grows by a
-        factor. If they have reached a third of all stored rows, the table is compacted instead.
+        Only these rows are written, unless they make more than ``MAX_PATCHES``: then the table is compacted.
         """
-        removals = [] if removed is None else [removed.withColumn("_removed", F.lit(True))]
-        self._add_patch(table, union_all([self._current(table, []), rows, *removals]), self._patches(table))
-        patches = self._patches(table)
-        sizes = [patch["rows"] for patch in patches]
-        if len(patches) <= MAX_PATCHES:
-            return
-        if 3 * sum(sizes) >= self.copies(table).count():
+        write, folders, schema = self._save(table, union_all([self._current(table, []), rows]), None)
+        self._tables[table.name]["schema"] = schema.jsonValue()
+        written = self._load(table, [(write, folder) for folder in folders]).select(*schema.names)
+        count, key_bytes = measure(written.select(*table.keys))
+        if count:
+            patch = {"write": write, "folders": folders, "rows": count, "key_bytes": key_bytes}
+            self._tables[table.name]["patches"] = [*self._patches(table), patch]
+        if len(self._patches(table)) > MAX_PATCHES:
             self.compact(table)
-            return
-        kept = len(patches) - 2
-        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        newest = self._load(table, _patch_places(patches[kept:]))
-        self._add_patch(table, self._keys(table, patches[kept:]).current(newest).drop(LAYER), patches[:kept])
+        return written
 
     def is_costly_to_read(self, table: Table) -> bool:
         """Whether so many keys are patched that every reader would shuffle much of the table."""
         patches = self._patches(table)
         return bool(patches) and self._keys(table, patches).sieve.is_overfull
 
-    def compact(self, table: Table) -> None:
+    def compact(self, table: Table, without: DataFrame | None = None) -> None:
         """Fold the patches into the table, so that its files hold just the rows that readers see.
 
+        All rows of the keys in ``without`` are left out, by the same anti-join that drops replaced rows.
         Only the partitions that gain or lose rows are rewritten. The patches' rows are gathered into few
-        files. The others are copied straight across, unless the patched keys are too many to broadcast.
+        files. The others are copied straight across, unless the keys are too many to broadcast.
         """
         patches = self._patches(table)
-        if not patches:
+        if not patches and without is None:
             return
         own, added = _places({"partitions": self._writes(table)}), _patch_places(patches)
-        keys, days = self._keys(table, patches), {_day_of(folder) for _, folder in added}
-        if table.partition_by not in (None, *table.keys):
+        keys, days = self._keys(table, patches, without), {_day_of(folder) for _, folder in added}
+        if without is not None or table.partition_by not in (None, *table.keys):
             days.update(table.partition_sizes(keys.superseded(self._load(table, own))))
-        moved, carried = (added, self._current(table, own, days)) if keys.are_few else ([*own, *added], None)
-        self.write(table, table.gathered(self._current(table, moved, days)), days, carried)
+        if not days:
+            return
+        moved, carried = (added, self._current(table, own, days, keys)) if keys.are_few else ([*own, *added], None)
+        self.write(table, table.gathered(self._current(table, moved, days, keys)), days, carried)
         self._tables[table.name]["patches"] = []
 
     def clear(self) -> None:
@@ -316,8 +313,8 @@ class TableStore:
         return self._entry(table).get("patches", [])
 
     def _load(self, table: Table, places: _Places) -> DataFrame:
-        """The rows in some folders, with the layer that they belong to and whether they mark a removed key."""
-        schema, base = struct(*self._schema(table), _removed=FLAG, write=TEXT), f"{self.root}/{table.name}"
+        """The rows in some folders, with the layer that they belong to."""
+        schema, base = struct(*self._schema(table), write=TEXT), f"{self.root}/{table.name}"
         if paths := [f"{base}/{write}/{folder}" for write, folder in places]:
             rows = self.spark.read.load(paths, table.file_format, schema, basePath=base)
         else:
@@ -325,17 +322,23 @@ class TableStore:
         layers = ",".join(patch["write"].removeprefix("write=") for patch in self._patches(table))
         return rows.withColumn(LAYER, F.find_in_set("write", F.lit(layers))).drop("write")
 
-    def _keys(self, table: Table, patches: Sequence[dict]) -> PatchKeys:
+    def _keys(self, table: Table, patches: Sequence[dict], dropped: DataFrame | None = None) -> PatchKeys:
         keys = self._load(table, _patch_places(patches)).select(*table.keys, LAYER)
-        return PatchKeys(keys, *(sum(patch[figure] for patch in patches) for figure in ("rows", "key_bytes")))
-
-    def _current(self, table: Table, places: _Places, partitions: Partitions | None = None) -> DataFrame:
+        sizes = [(patch["rows"], patch["key_bytes"]) for patch in patches]
+        if dropped is not None:
+            keys = keys.unionByName(dropped.withColumn(LAYER, F.lit(len(self._patches(table)) + 1)))
+            sizes.append(measure(dropped))
+        return PatchKeys(keys, *map(sum, zip(*sizes)))
+
+    def _current(
+        self, table: Table, places: _Places, partitions: Partitions | None = None, keys: PatchKeys | None = None
+    ) -> DataFrame:
         if partitions is not None:
             wanted = table.folders(partitions)
             places = [(write, folder) for write, folder in places if folder in wanted]
-        rows = self._load(table, places)
-        if places and (patches := self._patches(table)):
-            rows = self._keys(table, patches).current(rows.filter(F.col("_removed").isNull()))
+        rows, patches = self._load(table, places), self._patches(table)
+        if places and (keys or patches):
+            rows = (keys or self._keys(table, patches)).current(rows)
         return rows.select(*self._schema(table).names)
 
     def _save(self, table: Table, rows: DataFrame, carried: DataFrame | None) -> tuple[str, list[str], StructType]:
@@ -344,13 +347,6 @@ class TableStore:
         schema = table.save(rows, path, carried)
         return write, self._subfolders(path) if table.partition_by else [""], schema
 
-    def _add_patch(self, table: Table, rows: DataFrame, earlier: list[dict]) -> None:
-        write, folders, _ = self._save(table, rows, None)
-        self._tables[table.name]["schema"] = rows.drop("_removed").schema.jsonValue()
-        count, key_bytes = measure(self._load(table, [(write, folder) for folder in folders]).select(*table.keys))
-        patch = {"write": write, "folders": folders, "rows": count, "key_bytes": key_bytes}
-        self._tables[table.name]["patches"] = [*earlier, patch] if count else earlier
-
     def _subfolders(self, path: str) -> list[str]:
         return [name for name in files.list_names(self.spark, path) if "=" in name]
 
