@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_on_disk
 from tests.made_up import frame, instant, rows_of
+from tests.settings import plan_of
 from viewlake.model import silver
+from viewlake.operators.sieve import KeySieve
 from viewlake.sources.tables import TableStore
 from viewlake.streaming import summaries
 from viewlake.streaming.jobs import DefectCountJob, MergeJob
@@ -38,6 +41,23 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def deliver_many(spark, tmp_path, deliver, monkeypatch):
+    """Deliver 70,000 records, given as SQL over ids from ``first`` on, and check that no keys were broadcast."""
+    sieved, passing = [], KeySieve.passing
+    monkeypatch.setattr(KeySieve, "passing", lambda sieve, rows: sieved.append(rows) or passing(sieve, rows))
+
+    def deliver_many(job, first: int, run: date, **fields: str):
+        values = [F.expr(value).alias(name) for name, value in fields.items()]
+        records = spark.range(first, first + 70_000).select(*values, F.lit(run).alias("ingest_date"))
+        records.write.mode("append").parquet(str(tmp_path / "inbox"))
+        result = deliver(job)
+        assert not sieved and "Broadcast" not in plan_of(job.result())
+        return result
+
+    return deliver_many
+
+
 def test_a_corrected_event_leaves_its_day_and_a_stale_copy_does_not_bring_it_back(spark, tmp_path, media, deliver):
     job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.media_day_audience(media))
     first = [("moves", "m", "v", APRIL, FIRST_RUN), ("gains-time", "m", "v", "n/a", FIRST_RUN)]
@@ -74,6 +94,15 @@ def test_a_small_batch_writes_few_rows_to_both_table_and_summary(spark, tmp_path
     assert [rows_on_disk(tmp_path / "job" / name) - 2000 for name in ("events", "visitor_activity")] == [20, 20]
 
 
+def test_a_large_batch_of_corrections_empties_a_day_without_broadcasting_keys(spark, tmp_path, media, deliver_many):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.media_day_audience(media))
+    keys = {"event_key": "string(id)", "media_id": "'m'", "visitor_key": "string(id % 9)"}
+    assert deliver_many(job, 0, FIRST_RUN, received_at=repr(APRIL), **keys) == [("m", date(2026, 4, 30), 70_000, 9)]
+    corrected = ("m", date(2026, 5, 1), 70_000, 9)
+    assert deliver_many(job, 0, SECOND_RUN, received_at=repr(MAY), **keys) == [corrected]
+    assert deliver_many(job, 2, FIRST_RUN, received_at="'n/a'", **keys) == [("m", None, 2, 2), corrected]
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     job, inbox = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS), str(tmp_path / "inbox")
     frame(spark, EVENTS, [(key, "m", "v", MAY, FIRST_RUN) for key in "abc"]).write.save(inbox, maxRecordsPerFile=1)

@@ -12,6 +12,9 @@ from viewlake.operators.latest import changed_rows, latest_per_key, upsert
 from viewlake.operators.sieve import KeySieve
 from viewlake.sources.tables import Table, TableStore
 
+# A batch is large from so many rows on, if it is also at least this share of the stored rows.
+LARGE_BATCH_ROWS, LARGE_BATCH_SHARE = 2**16, 1 / 8
+
 
 class Merge:
     """An upsert into an existing table by its keys, worked out but not yet written.
@@ -45,6 +48,15 @@ class Merge:
             stored = store.read(table, partitions)
             store.write(table, self._upsert(sieve.passing(stored), self._incoming), partitions, sieve.held_back(stored))
 
+    def is_large(self) -> bool:
+        """Whether the batch is so much of the table that broadcasting its keys would spare little work."""
+        rows = sum(self._arriving.values())
+        return rows >= LARGE_BATCH_ROWS and rows >= LARGE_BATCH_SHARE * self._store.copies(self._table).count()
+
+    def rewrite(self) -> None:
+        """Like ``write``, but by one shuffle of table and batch, which needs no sieve and leaves no patch."""
+        self._store.write(self._table, self._upsert(self._store.read(self._table), self._incoming))
+
     def changes(self, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that ``write`` will add or remove. A copy that loses or only repeats has none."""
         rivals = self._sieve.passing(self._store.read(self._table, None if self._keys_can_move else self._arriving))

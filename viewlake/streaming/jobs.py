@@ -4,7 +4,8 @@ The service corrects and restates records for as long as it likes, so no row is
 watermark is set. A streaming aggregation cannot take back what a replaced copy contributed, and
 streaming deduplication keeps the first copy rather than the latest. So each micro-batch is merged
 into a keyed table, and only the parts of a summary that the batch changes are computed again. Both
-are stored as patches, so a batch writes about as many rows as it brings.
+are stored as patches, so a batch writes about as many rows as it brings. A batch that is a large
+share of the table touches most of a summary anyway, and has both written anew.
 
 Table and summary are published together, and merging a batch twice changes nothing. A batch that
 Spark repeats after a stop is therefore harmless.
@@ -74,7 +75,14 @@ class Summary:
         extent.replace(store, self.table, self.compute(extent.select(store.read(source)).select(*self.columns)))
 
     def follow(self, store: TableStore, source: Table, merge: Merge) -> None:
-        """Write a merge of the keyed table, and refresh the pieces that it adds rows to or takes rows from."""
+        """Write a merge of the keyed table, and refresh the pieces that it adds rows to or takes rows from.
+
+        A large batch refreshes all pieces, so that neither its keys nor theirs pass through the driver.
+        """
+        if merge.is_large():
+            merge.rewrite()
+            self.refresh(store, source)
+            return
         changed = merge.changes(self.columns).withColumns(self.scope).select(*self.scope).distinct()
         with short_lived_folder(store.spark, "batch") as folder:
             steps = {"merge": merge.write, "pieces": partial(materialize, changed, "pieces", folder)}
