@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import answers, frame, instant, recording, rows_of
-from tests.settings import configured
+from tests.settings import NO_BROADCAST, configured, plan_of
 from viewlake.cli import main
 from viewlake.ingest.windows import PullOptions
 from viewlake.lake import Lake
 from viewlake.layers import Layers
 from viewlake.model import gold, silver
 from viewlake.operators.sieve import SIZE_SETTING
+from viewlake.plans import erasure
 from viewlake.plans.gold_stage import ReconciliationError, logged_figures, register_gold, run_gold
 from viewlake.plans.incremental import catch_up_media_daily
 from viewlake.plans.ingest_stage import IngestError, run_ingest
@@ -29,7 +30,7 @@ from viewlake.session import union_all
 from viewlake.sources import feeds
 from viewlake.sources.catalog import temporary_database
 from viewlake.sources.merge import merge_into
-from viewlake.sources.tables import MissingTableError, TableStore
+from viewlake.sources.tables import MissingTableError, Table, TableStore
 
 BACKFILL = PullOptions(date(2026, 3, 10), backfill=True)
 OVERLAP = PullOptions(date(2026, 3, 11))
@@ -360,6 +361,34 @@ def test_an_erased_visitor_is_in_no_layer_and_no_rebuild_brings_them_back(spark,
     assert_same_tables(lake.silver(), erased, [silver.EVENTS, silver.VISITORS])
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[tuple[Table, str]]:
+    """Each table that gets written during the test, with the plan of its rows."""
+    plans, save = [], Table.save
+
+    def noting(table, rows, *arguments):
+        plans.append((table, plan_of(rows)))
+        return save(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "save", noting)
+    return plans
+
+
+@pytest.mark.parametrize("edits_fit", [True, False])
+def test_erasure_shuffles_pages_only_if_a_date_has_too_many_edits(
+    spark, after_overlap, tmp_path, monkeypatch, written_plans, edits_fit
+):
+    lake = copy_of(after_overlap, tmp_path)
+    others = lake.bronze().records(feeds.EVENTS).filter("visitor_key IS DISTINCT FROM 'v1'")
+    if not edits_fit:
+        monkeypatch.setattr(erasure, "MAX_BROADCAST_BYTES", 1)
+    with configured(spark, NO_BROADCAST):
+        erasure.erase_visitors(lake, frame(spark, "key string", [("v1",)]), QUIET.run_date)
+    assert {"SortMergeJoin" not in plan for table, plan in written_plans if table.file_format == "json"} == {edits_fit}
+    assert_same_rows(lake.bronze().records(feeds.EVENTS), others)
+    assert lake.log("erasure", QUIET.run_date).summary["rows_after"]["bronze"]["events"] == others.count()
+
+
 def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(IngestError):

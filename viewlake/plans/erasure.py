@@ -1,16 +1,18 @@
 """Erasing visitors from every layer of a lake, so that no rebuild brings them back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions import json_text
+from viewlake.functions.numbers import total
 from viewlake.lake import Lake
 from viewlake.model import gold, silver
-from viewlake.operators.joins import lookup_join
+from viewlake.operators.joins import MAX_BROADCAST_BYTES, lookup_join, measure
 from viewlake.operators.sieve import KeySieve
 from viewlake.plans.gold_stage import run_gold
 from viewlake.plans.silver_stage import write_calendar
@@ -25,6 +27,7 @@ from viewlake.sources.tables import Table, TableStore
 
 STAGE = "erasure"
 
+_FEEDS = (feeds.EVENTS, feeds.VISITORS)
 _KEY_FIELDS = struct(visitor_key=TEXT, event_key=TEXT)
 _KEY_MEMBER = r'"(?:visitor|event)_key"\s*:\s*"[^"]*"'
 
@@ -37,7 +40,7 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _sizes(lake: Lake) -> dict[str, dict[str, int]]:
     bronze = lake.bronze()
     counts = {
-        "bronze": lambda: {feed.name: bronze.records(feed).count() for feed in (feeds.EVENTS, feeds.VISITORS)},
+        "bronze": lambda: {feed.name: bronze.listing([feed]).agg(total("records")).first()[0] for feed in _FEEDS},
         "silver": partial(row_counts, lake.silver(), silver.TABLES),
         "gold": partial(row_counts, lake.gold(), gold.TABLES),
     }
@@ -49,26 +52,55 @@ def _erase_rows(store: TableStore, table: Table, keys: DataFrame) -> None:
     store.compact(table, without=keys)
 
 
-def _erase_records(bronze: LandingZone, feed: Feed, key_tables: Sequence[DataFrame]) -> None:
-    """Take the records with any of these keys off their pages. An unreadable page that names one is blanked."""
-    address = F.struct("ingest_date", "media_id", "page", F.xxhash64("body").alias("content")).alias("address")
-    texts = json_text.object_texts(F.col("body"))
-    scraps = F.transform(F.regexp_extract_all("body", F.lit(_KEY_MEMBER), 0), lambda key: F.format_string("{%s}", key))
-    records = bronze.pages(feed).select(address, F.posexplode(F.coalesce(texts, scraps)).alias("position", "text"))
-    keyed = records.select("address", "position", F.inline(F.array(F.from_json("text", _KEY_FIELDS))))
-    index = materialize(keyed, "landed-keys")
+def _page_address() -> Column:
+    return F.struct("ingest_date", "media_id", "page", F.xxhash64("body").alias("content")).alias("address")
 
+
+def _landed_keys(bronze: LandingZone, feed: Feed) -> DataFrame:
+    """The keys of every landed record, or of the scraps of an unreadable page, with its address and position."""
+    members = F.regexp_extract_all("body", F.lit(_KEY_MEMBER), 0)
+    scraps = F.transform(members, lambda member: F.from_json(F.format_string("{%s}", member), _KEY_FIELDS))
+    keys = F.coalesce(json_text.array_records(F.col("body"), _KEY_FIELDS), scraps).alias("keys")
+    # The address hashes the whole body, so it is worked out before a page is taken apart.
+    pages = bronze.pages(feed).select(_page_address(), keys)
+    records = pages.select("address", F.posexplode_outer("keys").alias("position", "key"))
+    return materialize(records.select("address", "position", "key.*"), "landed-keys", compression="zstd")
+
+
+def _erase_records(bronze: LandingZone, feed: Feed, index: DataFrame, key_tables: Sequence[DataFrame]) -> None:
+    """Take the records with any of these keys off their pages. An unreadable page that names one is blanked.
+
+    The edits are sent to the pages, a few dates at a time, so that no body is shuffled. Only where one
+    date has too many edits for that are its edited pages sent to them.
+    """
     doomed = union_all([_among(index, keys) for keys in key_tables])
     edits = materialize(doomed.groupBy("address").agg(F.collect_set("position").alias("erased")), "edits")
     sizes = dict(edits.groupBy("address.ingest_date").count().collect())
-    if sizes:
-        pages = bronze.pages(feed).filter(F.col("ingest_date").isin(*sizes)).select("*", address)
-        sieve = KeySieve(edits.select("address"), sum(sizes.values()))
-        rest = F.filter(texts, lambda _, position: ~F.array_contains("erased", position))
-        shorter = F.coalesce(F.concat(F.lit("["), F.array_join(rest, ",", "null"), F.lit("]")), F.lit(""))
-        body = F.when(F.col("erased").isNull(), F.col("body")).otherwise(shorter)
-        edited = sieve.passing(pages).join(edits, "address", "left").withColumn("body", body)
-        bronze.land(feed, union_all([sieve.held_back(pages), edited]))
+    count, size = measure(edits)
+    most = count * MAX_BROADCAST_BYTES // max(size, 1)
+
+    rest = F.filter(json_text.object_texts(F.col("body")), lambda _, position: ~F.array_contains("erased", position))
+    shorter = F.coalesce(F.concat(F.lit("["), F.array_join(rest, ",", "null"), F.lit("]")), F.lit(""))
+    body = F.when(F.col("erased").isNull(), F.col("body")).otherwise(shorter)
+    for days in _portions(sizes, most):
+        pages = bronze.pages(feed).filter(F.col("ingest_date").isin(*days)).select("*", _page_address())
+        due = edits.filter(F.col("address.ingest_date").isin(*days))
+        if sum(days.values()) <= most:
+            joined = pages.join(F.broadcast(due), "address", "left")
+        else:
+            sieve = KeySieve(due.select("address"), sum(days.values()))
+            joined = union_all([sieve.held_back(pages), sieve.passing(pages).join(due, "address", "left")])
+        bronze.land(feed, joined.withColumn("body", body))
+
+
+def _portions(sizes: Mapping[date, int], most: int) -> list[dict[date, int]]:
+    """Group the dates so that the sizes in a group add up to at most ``most``; a larger date stands alone."""
+    portions = []
+    for day, size in sorted(sizes.items(), key=itemgetter(1)):
+        if not portions or sum(portions[-1].values()) + size > most:
+            portions.append({})
+        portions[-1][day] = size
+    return portions
 
 
 def erase_visitors(lake: Lake, visitors: DataFrame, run_date: date) -> list[str]:
@@ -85,14 +117,15 @@ def erase_visitors(lake: Lake, visitors: DataFrame, run_date: date) -> list[str]
     with lake.log(STAGE, run_date).recording() as log:
         log.note(rows_before=_sizes(lake))
         people = materialize(visitors.toDF("visitor_key").dropna().distinct(), "visitors")
-        landed, merged = bronze.records(feeds.EVENTS), store.copies(silver.EVENTS)
+        index = concurrently(lake.spark, {feed: partial(_landed_keys, bronze, feed) for feed in _FEEDS})
+        landed, merged = index[feeds.EVENTS], store.copies(silver.EVENTS)
         copies = landed.select(*_KEY_FIELDS.names).union(merged.select(*_KEY_FIELDS.names))
         events = materialize(_among(copies, people).select("event_key").dropna().distinct(), "events")
         steps = {
             "events": partial(_erase_rows, store, silver.EVENTS, events),
             "profiles": partial(_erase_rows, store, silver.VISITORS, people),
-            "event pages": partial(_erase_records, bronze, feeds.EVENTS, [people, events]),
-            "profile pages": partial(_erase_records, bronze, feeds.VISITORS, [people]),
+            "event pages": partial(_erase_records, bronze, feeds.EVENTS, landed, [people, events]),
+            "profile pages": partial(_erase_records, bronze, feeds.VISITORS, index[feeds.VISITORS], [people]),
         }
         concurrently(lake.spark, steps)
         write_calendar(store)
