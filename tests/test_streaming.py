@@ -103,6 +103,28 @@ def test_a_large_batch_of_corrections_empties_a_day_without_broadcasting_keys(sp
     assert deliver_many(job, 2, FIRST_RUN, received_at="'n/a'", **keys) == [("m", None, 2, 2), corrected]
 
 
+def test_a_large_batch_moves_events_to_other_visitors_without_broadcasting_keys(spark, tmp_path, media, deliver_many):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.visitor_activity(media))
+    fields, may = {"event_key": "string(id)", "media_id": "'m'", "received_at": repr(MAY)}, instant(MAY)
+    deliver_many(job, 0, FIRST_RUN, visitor_key="string(id % 2)", **fields)
+    moved = deliver_many(job, 1, SECOND_RUN, visitor_key="''", **fields)
+    assert moved == [("", 70_000, 1, may, may, "m", None), ("0", 1, 1, may, may, "m", None)]
+
+
+def test_visitors_left_without_plays_are_worked_out_once_for_compaction(spark, tmp_path, media, deliver, monkeypatch):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS, summaries.visitor_activity(media))
+    removed, compact = [], TableStore.compact
+
+    def noting(store, table, without):
+        removed.append(("Join" in plan_of(without), rows_of(without)))
+        compact(store, table, without)
+
+    monkeypatch.setattr(TableStore, "compact", noting)
+    deliver(job, ("a", "m", "gone", MAY, FIRST_RUN), ("b", "m", "other", MAY, FIRST_RUN))
+    assert [row[0] for row in deliver(job, ("a", "m", "v", MAY, SECOND_RUN))] == ["other", "v"]
+    assert removed == [(False, [("gone",)])]
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     job, inbox = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS), str(tmp_path / "inbox")
     frame(spark, EVENTS, [(key, "m", "v", MAY, FIRST_RUN) for key in "abc"]).write.save(inbox, maxRecordsPerFile=1)

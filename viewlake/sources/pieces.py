@@ -4,7 +4,7 @@ A job reads its inputs through ``select``, computes as it would for the whole ta
 result to ``replace``. The same code therefore serves for a full build and for an update.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Protocol
 
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.sieve import KeySieve
+from viewlake.session import union_all
+from viewlake.sources.scratch import materialize, short_lived_folder
 from viewlake.sources.tables import Table, TableStore
 
 
@@ -63,11 +65,22 @@ class Pieces:
     def replace(self, store: TableStore, table: Table, fresh: DataFrame) -> None:
         """A piece that ``fresh`` has no rows for disappears. Without any pieces, nothing is written."""
         if self._days and table.patched:
-            written = store.patch(table, fresh).select(*table.keys)
-            stored = self.select(store.read(table, self._days)).select(*table.keys)
-            emptied = stored.subtract(written).intersect(self._listed.select(*table.keys))
-            if not emptied.isEmpty():
-                store.compact(table, without=emptied)
+            stored = self.select(store.copies(table))
+            emptied = self._emptied(table.keys, stored, store.patch(table, fresh))
+            with short_lived_folder(store.spark, "batch") as folder:
+                emptied = materialize(emptied, "emptied", folder)
+                if not emptied.isEmpty():
+                    store.compact(table, without=emptied)
         elif self._days:
             kept = self._sieve.held_back(store.read(table, self._days), may_pass=self._on_listed_day)
             store.write(table, fresh, replacing=self._days, carried=kept)
+
+    def _emptied(self, keys: Sequence[str], stored: DataFrame, written: DataFrame) -> DataFrame:
+        """The listed keys that are stored but were not written again.
+
+        Keys compress so well that a join would take millions of them for a small table and broadcast them.
+        """
+        sides = {"_listed": self._listed, "_stored": stored, "_written": written}
+        marked = union_all([rows.select(*keys, F.lit(True).alias(side)) for side, rows in sides.items()])
+        is_emptied = (F.count("_listed") > 0) & (F.count("_stored") > 0) & (F.count("_written") == 0)
+        return marked.groupBy(*keys).agg(is_emptied.alias("_is_emptied")).filter("_is_emptied").select(*keys)
