@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_on_disk
 from tests.made_up import frame, instant, rows_of
-from tests.settings import plan_of
+from tests.settings import configured, plan_of
 from viewlake.model import silver
-from viewlake.plans.silver_stage import write_calendar
+from viewlake.operators.sieve import SIZE_SETTING
+from viewlake.plans.silver_stage import import_silver, write_calendar
 from viewlake.sources import tables
+from viewlake.sources.archive import Archive
 from viewlake.sources.merge import merge_into
 from viewlake.sources.tables import Table, TableStore
 
@@ -86,6 +88,27 @@ def test_compaction_spares_other_partitions_and_frees_the_patches_once_it_is_pub
     assert sorted(Path(folder).name for folder in store.unused_folders(1)) == [f"run={day}" for day in DAYS[1:3]]
 
 
+def test_compacting_more_keys_than_can_be_broadcast_moves_few_other_rows(spark, store, things, monkeypatch):
+    store.write(PATCHED, things((str(key), DAYS[0], 0) for key in range(5000)))
+    store.patch(PATCHED, things((str(key), DAYS[1], 1) for key in range(200)))
+    before, moved, gathered = store.read(PATCHED), [], Table.gathered
+    monkeypatch.setattr(Table, "gathered", lambda table, rows: moved.append(rows.count()) or gathered(table, rows))
+    with configured(spark, {SIZE_SETTING: "100"}):
+        store.compact(PATCHED)
+    assert 200 <= sum(moved) < 250
+    assert_same_rows(store.copies(PATCHED), before)
+
+
+def test_an_imported_run_is_not_reduced_just_to_learn_its_partitions(spark, lake, awkward_archive, monkeypatch):
+    archive, plans, sizes = Archive(spark, awkward_archive), [], Table.partition_sizes
+    import_silver(lake, archive, {silver.EVENTS: ()})
+    before = lake.silver().read(silver.EVENTS)
+    monkeypatch.setattr(Table, "partition_sizes", lambda table, rows: plans.append(plan_of(rows)) or sizes(table, rows))
+    import_silver(lake, archive, {silver.EVENTS: ()})
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert_same_rows(lake.silver().read(silver.EVENTS), before)
+
+
 def test_one_patch_too_many_compacts_the_table_however_small_they_are(store, things, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
     store.write(PATCHED, things((str(key), DAYS[0], 0) for key in range(60)))

@@ -139,7 +139,8 @@ def import_silver(lake: Lake, archive: Archive, only: Mapping[SilverTable, Seque
 
     def load(table: SilverTable, columns: Sequence[str]) -> None:
         kept = list(dict.fromkeys([*table.keys, *columns, *table.recency])) if columns else []
-        merge_into(store, table, Layers(archive).silver(table, *kept), reduced=True)
+        copies = table.copies(archive.records(table.feed))
+        merge_into(store, table, Layers(archive).silver(table, *kept), reduced=True, copies=copies)
 
     tables = only or dict.fromkeys(silver.FEED_TABLES, ())
     concurrently(lake.spark, {table: partial(load, table, columns) for table, columns in tables.items()})

@@ -25,15 +25,23 @@ class Merge:
     Any other table has the partitions rewritten that get rows or hold one of the batch's keys. Within
     them, only the rows that pass a sieve of those keys are shuffled; the others are copied across.
 
-    ``incoming`` is read more than once, so it should be cheap to compute. See ``upsert`` for which
-    row wins.
+    The batch's keys and partitions are read several times. If ``incoming`` is costly to compute, pass
+    the ``copies`` that it was reduced from, to be read instead. See ``upsert`` for which row wins.
     """
 
-    def __init__(self, store: TableStore, table: Table, incoming: DataFrame, prefer_incoming: bool = True):
+    def __init__(
+        self,
+        store: TableStore,
+        table: Table,
+        incoming: DataFrame,
+        prefer_incoming: bool = True,
+        copies: DataFrame | None = None,
+    ):
         self._store, self._table, self._incoming = store, table, incoming
+        self._copies = incoming if copies is None else copies
         self._upsert = partial(upsert, keys=table.keys, recency=table.recency, prefer_incoming=prefer_incoming)
-        self._arriving = table.partition_sizes(incoming)
-        self._sieve = KeySieve(incoming.select(*table.keys), sum(self._arriving.values()))
+        self._arriving = table.partition_sizes(self._copies)
+        self._sieve = KeySieve(self._copies.select(*table.keys), sum(self._arriving.values()))
         self._keys_can_move = table.partition_by not in (None, *table.keys)
 
     def write(self) -> None:
@@ -75,7 +83,7 @@ class Merge:
         """Where else the keys are stored, if a key can move from one partition to another."""
         if not self._keys_can_move:
             return set()
-        found, keys = self._sieve.passing(self._store.read(self._table)), self._incoming.select(*self._table.keys)
+        found, keys = self._sieve.passing(self._store.read(self._table)), self._copies.select(*self._table.keys)
         if not self._sieve.is_exact:
             # A row that passed by chance must not get its whole partition rewritten.
             hashed = key_hash(keys.schema)
@@ -83,12 +91,14 @@ class Merge:
         return set(self._table.partition_sizes(found))
 
 
-def merge_into(store: TableStore, table: Table, incoming: DataFrame, reduced: bool = False) -> None:
+def merge_into(
+    store: TableStore, table: Table, incoming: DataFrame, reduced: bool = False, copies: DataFrame | None = None
+) -> None:
     """Upsert rows by the table's keys, starting the table if the store does not have it yet.
 
-    Rows that are ``reduced`` to one per key already start a new table as they are.
+    Rows that are ``reduced`` to one per key already start a new table as they are. See ``Merge`` for ``copies``.
     """
     if table in store:
-        Merge(store, table, incoming).write()
+        Merge(store, table, incoming, copies=copies).write()
     else:
         store.write(table, incoming if reduced else latest_per_key(incoming, table.keys, table.recency))

@@ -31,7 +31,11 @@ class PatchKeys:
         """The rows that no higher layer replaces."""
         if self.are_few:
             return rows.join(F.broadcast(self._keys), self._replaces, "left_anti")
-        return self.sieve.held_back(rows).union(self.sieve.passing(rows).join(self._keys, self._replaces, "left_anti"))
+        return self.sieve.held_back(rows).union(self.standing(self.sieve.passing(rows)))
+
+    def standing(self, rows: DataFrame) -> DataFrame:
+        """The same by a shuffle of all the rows, for those that the sieve cannot tell about."""
+        return rows.join(self._keys, self._replaces, "left_anti")
 
     def superseded(self, rows: DataFrame) -> DataFrame:
         """All the other rows."""

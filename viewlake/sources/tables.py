@@ -60,6 +60,10 @@ def _places(entry: dict) -> _Places:
     return [*own, *_patch_places(entry.get("patches", []))]
 
 
+def _within(places: _Places, folders: set[str]) -> _Places:
+    return [(write, folder) for write, folder in places if folder in folders]
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """How a table is keyed and laid out.
@@ -246,7 +250,7 @@ class TableStore:
 
         All rows of the keys in ``without`` are left out, by the same anti-join that drops replaced rows.
         Only the partitions that gain or lose rows are rewritten. The patches' rows are gathered into few
-        files. The others are copied straight across, unless the keys are too many to broadcast.
+        files. The others are copied straight across, except those that pass the sieve of very many keys.
         """
         patches = self._patches(table)
         if not patches and without is None:
@@ -257,9 +261,20 @@ class TableStore:
             days.update(table.partition_sizes(keys.superseded(self._load(table, own))))
         if not days:
             return
-        moved, carried = (added, self._current(table, own, days, keys)) if keys.are_few else ([*own, *added], None)
-        self.write(table, table.gathered(self._current(table, moved, days, keys)), days, carried)
+        stored, patched = self._load(table, _within(own, table.folders(days))), self._load(table, added)
+        if keys.are_few:
+            moved, carried = keys.current(patched), keys.current(stored)
+        else:
+            doubtful = union_all([keys.sieve.passing(stored), patched])
+            moved, carried = keys.standing(doubtful), keys.sieve.held_back(stored)
+        names = self._schema(table).names
+        self.write(table, table.gathered(moved.select(*names)), days, carried.select(*names))
         self._tables[table.name]["patches"] = []
+        if not keys.are_few:
+            # Rows that passed the sieve by chance get files of their own, which must not add to their number.
+            compacted = self.read(table, days)
+            if len(compacted.inputFiles()) > len(stored.inputFiles()) + len(patched.inputFiles()):
+                self.write(table, table.gathered(compacted), days)
 
     def clear(self) -> None:
         """Start the next version without the earlier tables and notes."""
@@ -330,15 +345,12 @@ class TableStore:
             sizes.append(measure(dropped))
         return PatchKeys(keys, *map(sum, zip(*sizes)))
 
-    def _current(
-        self, table: Table, places: _Places, partitions: Partitions | None = None, keys: PatchKeys | None = None
-    ) -> DataFrame:
+    def _current(self, table: Table, places: _Places, partitions: Partitions | None = None) -> DataFrame:
         if partitions is not None:
-            wanted = table.folders(partitions)
-            places = [(write, folder) for write, folder in places if folder in wanted]
+            places = _within(places, table.folders(partitions))
         rows, patches = self._load(table, places), self._patches(table)
-        if places and (keys or patches):
-            rows = (keys or self._keys(table, patches)).current(rows)
+        if places and patches:
+            rows = self._keys(table, patches).current(rows)
         return rows.select(*self._schema(table).names)
 
     def _save(self, table: Table, rows: DataFrame, carried: DataFrame | None) -> tuple[str, list[str], StructType]:
