@@ -1,6 +1,7 @@
 """Stored tables, landed pages, run logs and scratch space."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, rows_of
+from tests.settings import configured
 from viewlake.model import gold
 from viewlake.model import queries as model
 from viewlake.plans.landing import land_archive, land_page_files
@@ -223,6 +225,22 @@ def test_pages_are_full_except_the_last_of_each_media(spark):
     assert sizes == [(None, 1, 100), ("few", 1, 1), ("hot", 1, 100), ("hot", 2, 100), ("hot", 3, 50)]
 
 
+@pytest.mark.parametrize("spread", ["xxhash64(id)", "xxhash64(id % 500)", "0"])
+def test_a_busy_media_is_packed_without_gaps_by_one_shuffle_of_its_texts(spark, capsys, spread):
+    media = F.when(F.col("id") < 5000, "hot").when(F.col("id") < 5004, "few").alias("media_id")
+    text = F.col("id").cast("string").alias("text")
+    records = spark.range(7005).select("id", F.lit(MONDAY).alias("ingest_date"), media, text)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        packed = pack_pages(records, F.expr(spread), page_size=3)
+        packed.explain("formatted")
+        pages = [(media, page, json.loads(body)) for _, media, page, body in rows_of(packed)]
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|page#\w+, buf)#", capsys.readouterr().out)) == 1
+    assert sorted(record for _, _, held in pages for record in held) == list(range(7005))
+    sizes = (None, 2001), ("few", 4), ("hot", 5000)
+    expected = [(media, start // 3 + 1, min(3, size - start)) for media, size in sizes for start in range(0, size, 3)]
+    assert [(media, page, len(held)) for media, page, held in pages] == expected
+
+
 def test_a_rerun_that_brings_nothing_empties_only_its_own_date(spark, lake):
     # A damaged body, made up for the test, which must come back unchanged.
     kept = (MONDAY, "007", 1, '[{"a":\r\n "é\\"\x00')

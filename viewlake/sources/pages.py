@@ -8,13 +8,12 @@ of tiny files a day, and would pin the busiest media to one task.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions import json_text
-from viewlake.operators.sequences import number_rows
 from viewlake.schemas import DATE, INTEGER, TEXT, struct
-from viewlake.session import shuffle_partitions, small_frame, union_all
+from viewlake.session import small_frame, union_all
 from viewlake.sources.feeds import PAGE_SIZE, Feed
 from viewlake.sources.tables import MissingTableError, Table, TableStore
 
@@ -23,6 +22,9 @@ PAGE_SCHEMA = struct(ingest_date=DATE, media_id=TEXT, page=INTEGER, body=TEXT)
 # The size of the files in one micro-batch of a stream, so that a first batch is not all of history.
 BATCH_BYTES = 4 * 2**30
 
+# A date and media with more pages than this is packed in segments of about that size, by several tasks.
+SEGMENT_PAGES = 200
+
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -120,19 +122,49 @@ def inspect_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _segment_layout(segmented: DataFrame, page_size: int) -> DataFrame:
+    """Per address and segment: the spread from which its records fill whole pages, and the first of those pages.
+
+    The few records below that ``cut`` share the pages from ``shared_page`` on with those of the other
+    segments. So does all of a segment that equal spreads keep from being cut at the right place.
+    """
+    segments = segmented.groupBy("address", "segment").agg(F.sort_array(F.collect_list("spread")).alias("spreads"))
+    spare = F.size("spreads") % page_size
+    cut = F.nullif(F.get("spreads", spare), F.get("spreads", spare - 1))
+    pages = F.when(cut.isNotNull(), F.floor(F.size("spreads") / page_size)).otherwise(0)
+    of_address = Window.partitionBy("address")
+    return segments.select("address", "segment", cut.alias("cut"), pages.alias("pages")).select(
+        "address",
+        "segment",
+        "cut",
+        (F.sum("pages").over(of_address.orderBy("segment")) - F.col("pages") + 1).alias("own_page"),
+        (F.sum("pages").over(of_address) + 1).alias("shared_page"),
+    )
+
+
 def pack_pages(texts: DataFrame, spread: Column, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pack JSON records (ingest_date, media_id, text) into numbered arrays of ``page_size``.
 
     Only the last page of a date and media is short. ``spread`` is a deterministic number that
-    differs between rows, such as a hash of a key; it splits a busy media over many tasks.
+    differs between rows, such as a hash of a key; it splits a busy media over many tasks. The splits
+    are worked out from the spreads alone and fall between pages, so the texts are shuffled just once.
     """
     address = ["ingest_date", "media_id"]
-    spread_out = texts.select(*address, "text", spread.alias("spread"))
-    segments = 4 * shuffle_partitions(texts.sparkSession)
-    numbered = number_rows(spread_out, address, F.pmod("spread", F.lit(segments)), ["spread"], "index")
-    page = (F.floor(F.col("index") / page_size) + 1).alias("page")
+    records = texts.select(*address, "text", spread.alias("spread")).withColumn("address", F.struct(*address))
+    segments = F.ceil(F.count("*") / (SEGMENT_PAGES * page_size)).alias("segments")
+    busy = records.groupBy(*address).agg(segments).filter(F.col("segments") > 1)
+    sized = records.join(F.broadcast(busy.select(F.struct(*address).alias("address"), "segments")), "address", "left")
+    segmented = sized.withColumn("segment", F.pmod("spread", "segments"))
+    layout = _segment_layout(segmented.filter(F.col("segments").isNotNull()), page_size)
+
+    first_page = F.when(F.col("spread") >= F.col("cut"), F.col("own_page")).otherwise(F.col("shared_page"))
+    placed = segmented.join(F.broadcast(layout), ["address", "segment"], "left")
+    blocks = placed.select(*address, F.coalesce(first_page, F.lit(1)).alias("first_page"), "text")
+    block = ["media_id", "ingest_date", "first_page"]
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("text")) - 1
+    paged = blocks.withColumn("page", F.col("first_page") + F.floor(place / page_size))
     body = F.concat(F.lit("["), F.array_join(F.collect_list("text"), ","), F.lit("]"))
-    return numbered.groupBy(*address, page).agg(body.alias("body"))
+    return paged.groupBy(*block, "page").agg(body.alias("body")).select(*PAGE_SCHEMA.names)
 
 
 def records_to_pages(records: DataFrame, feed: Feed, spread: Column) -> DataFrame:

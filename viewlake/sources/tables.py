@@ -34,6 +34,8 @@ from viewlake.sources.patches import LAYER, PatchKeys
 # A table with more patches than this is compacted.
 MAX_PATCHES = 16
 
+# Parquet tables take about 30% less room than with Snappy, for little more work.
+_FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Iterable[date | None]
@@ -127,7 +129,8 @@ class Table:
         filed = rows.withColumn(self.folder_column, self._partition()) if self.monthly else rows
         if self.sort_by:
             filed = filed.sortWithinPartitions(*filter(None, [self.folder_column]), *self.sort_by)
-        filed.write.save(path, self.file_format, partitionBy=self.folder_column, **self.write_options)
+        options = {**(_FAST_ZSTD if self.file_format == "parquet" else {}), **self.write_options}
+        filed.write.save(path, self.file_format, partitionBy=self.folder_column, **options)
         return rows.schema
 
 
