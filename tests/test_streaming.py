@@ -125,6 +125,14 @@ def test_visitors_left_without_plays_are_worked_out_once_for_compaction(spark, t
     assert removed == [(False, [("gone",)])]
 
 
+def test_a_large_restatement_replaces_monthly_totals_without_broadcasting_keys(spark, tmp_path, deliver_many):
+    job = MergeJob(spark, str(tmp_path / "job"), silver.DAILY_STATS, summaries.media_months())
+    days = {"media_id": "string(id div 28)", "date": "string(make_date(2026, 2, 1 + int(id % 28)))", "load_count": "4L"}
+    deliver_many(job, 0, FIRST_RUN, play_count="3L", **days)
+    restated = deliver_many(job, 0, SECOND_RUN, play_count="1L", **days)
+    assert [row[1:] for row in restated] == [(date(2026, 2, 1), 28, 112, 28, 0.25, None)] * 2500
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     job, inbox = MergeJob(spark, str(tmp_path / "job"), silver.EVENTS), str(tmp_path / "inbox")
     frame(spark, EVENTS, [(key, "m", "v", MAY, FIRST_RUN) for key in "abc"]).write.save(inbox, maxRecordsPerFile=1)
