@@ -1,6 +1,7 @@
 """The general operators against brute force, on small rows with ties, nulls and hot keys."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 from pathlib import Path
@@ -30,6 +31,15 @@ def test_the_whole_latest_row_wins_and_values_settle_ties(spark):
     assert rows_of(winners) == [(None, 5, "n", 1, 1), ("k", 1, None, 2, 4)]
 
 
+def test_wide_rows_are_ranked_inside_each_task_and_give_the_winners_of_the_aggregation(spark):
+    chance, columns = random.Random(3), ", ".join(f"c{number} double" for number in range(12))
+    copies = [(chance.choice([None, *range(40)]), *chance.choices([None, -1.0, 2.0], k=12)) for _ in range(2000)]
+    rows = frame(spark, f"key int, {columns}", copies * 2).repartition(4)
+    ranked = latest_per_key(rows, ["key"], ["c11"])
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit.*Partial", plan_of(ranked))
+    assert rows_of(ranked) == rows_of(latest_per_key(rows, ["key"], ["c11"], count_as="copies").drop("copies"))
+
+
 def test_upsert_prefers_the_incoming_row_only_between_equally_recent_ones(spark):
     stored = frame(spark, COPIES, [("same", 9, "old", 2), ("newer", 9, "old", 3), ("kept", 9, "old", 1)])
     incoming = frame(spark, COPIES, [("same", 1, "new", 2), ("newer", 1, "new", 2)])
