@@ -389,6 +389,14 @@ def test_erasure_shuffles_pages_only_if_a_date_has_too_many_edits(
     assert lake.log("erasure", QUIET.run_date).summary["rows_after"]["bronze"]["events"] == others.count()
 
 
+def test_curves_reach_gold_one_date_at_a_time_so_that_no_write_sorts_them(after_overlap, tmp_path, written_plans):
+    lake, fact = copy_of(after_overlap, tmp_path), gold.FACT_ENGAGEMENT_CURVE
+    run_gold(lake, OVERLAP.run_date)
+    constants = [re.findall(r"([\d-]{10}) AS snapshot_date", plan) for table, plan in written_plans if table is fact]
+    assert constants == [[str(BACKFILL.run_date)], [str(OVERLAP.run_date)]]
+    assert_same_rows(lake.gold().read(fact), gold.snapshot_fact(lake.silver().read(silver.CURVES)))
+
+
 def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(IngestError):

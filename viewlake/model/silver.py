@@ -150,6 +150,11 @@ class SilverTable(Table):
         """Whether every run adds its own rows, rather than restating those of earlier runs."""
         return "ingest_date" in self.keys
 
+    @property
+    def is_unfolded(self) -> bool:
+        """Whether a record becomes many rows, which then cost far more to sort or shuffle than it does."""
+        return self.unfold is not _unchanged
+
     def record_keys(self, typed: DataFrame) -> list[str]:
         """The keys that identify a conformed record."""
         return [key for key in self.keys if key in typed.columns]

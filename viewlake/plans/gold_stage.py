@@ -94,7 +94,11 @@ def _write_visitors(layers: Layers, plays: DataFrame, extent: Extent) -> None:
 def _copy_snapshots(layers: Layers, fact: Table, only_changed: bool) -> None:
     source, store, table = layers.silver_store, layers.gold_store, gold.SNAPSHOT_SOURCES[fact]
     days = source.rewritten_since(source.as_of(silver_version_of(store, fact)), table) if only_changed else None
-    store.write(fact, gold.snapshot_fact(source.read(table, days)), replacing=days)
+    rows = gold.snapshot_fact(source.read(table, days))
+    if table.is_unfolded:
+        store.write_by_day(fact, rows, source.partitions(table) if days is None else days, replacing=days)
+    else:
+        store.write(fact, rows, replacing=days)
 
 
 def write_play_tables(layers: Layers, media_days: Extent = Everything(), visitors: Extent = Everything()) -> None:

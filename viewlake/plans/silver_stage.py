@@ -59,7 +59,7 @@ def _load_table(store: TableStore, bronze: LandingZone, table: SilverTable, inge
     if replace:
         store.write(table, rows)
     elif table.is_snapshot and not store.has_data(table, [ingest_date]):
-        store.write(table, rows, replacing=[ingest_date])
+        store.write(table, rows.withColumn("ingest_date", F.lit(ingest_date)), replacing=[ingest_date])
     elif table.patched and all(day < ingest_date for day in store.partitions(table)):
         # The newest run wins every key, so no stored row need be read.
         store.patch(table, rows)

@@ -227,6 +227,20 @@ class TableStore:
         partitions = kept | dict.fromkeys(folders, write)
         self._tables[table.name] = {"schema": schema.jsonValue(), "partitions": partitions, "patches": patches}
 
+    def write_by_day(
+        self, table: Table, rows: DataFrame, days: Partitions, replacing: Partitions | None = None
+    ) -> None:
+        """Like ``write``, for a table with a folder per day and rows whose ``days`` are cheap to read one by one.
+
+        Spark sorts all rows of a write by their folder, on disk if need be, unless that is a constant.
+        """
+        for day in sorted(days, key=str) or [None]:
+            constant = F.lit(day).cast("date")
+            of_day = rows.filter(F.col(table.partition_by).eqNullSafe(constant))
+            self.write(table, of_day.withColumn(table.partition_by, constant), replacing)
+            replacing = []
+        self._tables[table.name]["schema"] = rows.schema.jsonValue()
+
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys, and return them as stored.
 
