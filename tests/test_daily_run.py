@@ -24,10 +24,11 @@ from viewlake.plans.gold_stage import ReconciliationError, logged_figures, regis
 from viewlake.plans.incremental import catch_up_media_daily
 from viewlake.plans.ingest_stage import IngestError, run_ingest
 from viewlake.plans.refresh import refresh
-from viewlake.plans.silver_stage import MissingFeedError, run_silver
+from viewlake.plans.silver_stage import MissingFeedError, import_silver, run_silver
 from viewlake.reports import queries as reports
 from viewlake.session import union_all
 from viewlake.sources import feeds
+from viewlake.sources.archive import Archive
 from viewlake.sources.catalog import temporary_database
 from viewlake.sources.merge import merge_into
 from viewlake.sources.tables import MissingTableError, Table, TableStore
@@ -397,6 +398,17 @@ def test_curves_reach_gold_one_date_at_a_time_so_that_no_write_sorts_them(after_
     assert_same_rows(lake.gold().read(fact), gold.snapshot_fact(lake.silver().read(silver.CURVES)))
 
 
+def test_importing_the_curves_of_a_new_run_shuffles_no_positions(spark, lake, awkward_archive, written_plans):
+    archive, curves = Archive(spark, awkward_archive), {silver.CURVES: ()}
+    last_run, expected = archive.last_ingest_date(feeds.ENGAGEMENT), Layers(archive).silver(silver.CURVES)
+    for runs in (archive.without_run(last_run), archive.only_run(last_run)):
+        import_silver(lake, runs, curves)
+    assert written_plans and not any("Exchange" in plan for _, plan in written_plans)
+    assert_same_rows(lake.silver().read(silver.CURVES), expected)
+    import_silver(lake, archive.only_run(last_run), curves)
+    assert_same_rows(lake.silver().read(silver.CURVES), expected)
+
+
 def test_a_failed_rerun_keeps_the_pages_of_the_run_that_succeeded(spark, after_overlap, tmp_path):
     lake = copy_of(after_overlap, tmp_path)
     with pytest.raises(IngestError):

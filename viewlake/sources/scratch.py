@@ -33,12 +33,15 @@ def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManage
     return files.short_lived_folder(spark, _shared_root(spark), f"viewlake-{label}")
 
 
-def materialize(rows: DataFrame, label: str, folder: str | None = None, **write_options: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, folder: str | None = None, partition_by: str | None = None, **write_options: str
+) -> DataFrame:
     """Compute a frame once into Parquet, by default in a new scratch folder, and continue from there.
 
-    This cuts the lineage durably, and later steps get column pruning and a measured size.
+    This cuts the lineage durably, and later steps get column pruning and a measured size. The
+    values of a column ``partition_by`` can be read one by one; that column then comes last.
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, label)}/{label}"
-    rows.write.options(**write_options).parquet(path)
+    rows.write.options(**write_options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
