@@ -6,6 +6,8 @@ import pytest
 
 from tests.settings import NO_BROADCAST, configured, plan_of
 from viewlake.ingest import queries as ingest
+from viewlake.layers import Layers
+from viewlake.model import gold
 from viewlake.model import queries as model
 from viewlake.quality import queries as quality
 from viewlake.reports import queries as reports
@@ -49,6 +51,12 @@ def test_wide_event_rows_are_sieved_before_any_exchange(query, spark, small_arch
     assert re.search("BroadcastHashJoin .*_word.*LeftSemi", above_scan.rpartition("Exchange hashpartitioning")[2])
 
 
+def test_a_visitors_newest_play_is_not_carried_through_the_count_of_their_media(spark, small_archive):
+    plan = plan_of(Layers.open(spark, small_archive).gold(gold.DIM_VISITOR))
+    per_media = re.findall(r"Aggregate\(keys?=\[visitor_key#\d+, media_id.*", plan)
+    assert per_media and not any("struct(" in step for step in per_media)
+
+
 def test_a_title_lookup_reads_no_other_metadata(spark, small_archive):
     plan = plan_of(reports.overall_engagement(spark, small_archive))
     (scanned,) = re.findall(r"FileScan parquet \[(hashed_id[^\]]*)\]", plan)
