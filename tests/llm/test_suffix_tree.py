@@ -2,9 +2,12 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, is_held_out, words_of
 from tests.made_up import rows_of
-from viewlake.llm import queries, sequences
+from viewlake.llm import queries, sequence_join, sequences
+from viewlake.llm.packing import MAX_CODED_WORDS, WordCodes
 from viewlake.llm.suffix_tree import fit_suffix_tree, score_texts
+from viewlake.sources.scratch import SHUFFLE_CLEANUP_SETTING
 
 START, END, UNKNOWN = "<start> ", "<end> ", "<unknown> "
 
@@ -114,6 +119,48 @@ def test_a_tiny_head_full_filters_and_long_words_lose_no_state(spark, patterned,
     assert [(row.base_score, row.score) for row in scored] == [pytest.approx(plain.scores(text)) for text in texts]
 
 
+def test_one_lookup_per_word_finds_sequences_of_every_length_in_several_passes(spark, patterned, monkeypatch):
+    docs, asked = documents(spark, patterned), []
+    plain, tree, map_in_arrow = PlainTree(patterned), fit_suffix_tree(docs), type(docs).mapInArrow
+    monkeypatch.setattr(sequence_join, "_PASS_WORDS", 5_000)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: asked.append(map_in_arrow(*given)) or asked[-1])
+    scored = score_texts(docs, tree, head_size=20).sort("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([plain.scores(text)[1] for text in patterned])
+    lookups = sum(len(row.lengths) for one_pass in asked for row in one_pass.collect())
+    assert len(asked) == 2 and 0 < lookups <= sum(row.n_tokens for row in scored)
+
+
+def test_frequent_words_are_packed_into_few_bytes_and_all_come_back():
+    words = np.random.default_rng(1).integers(-(2**63), 2**63, MAX_CODED_WORDS + 1_000)
+    for ranked, most_bytes in ((words, 2_100), (words[:0], 10_000)):
+        codes = WordCodes(ranked)
+        columns = codes.pack(words, np.array([0, 1_000, 1_000, 100_000, len(words)]))
+        rows = pa.table(columns, ["codes", "low_bytes", "other_words"])
+        assert np.array_equal(codes.unpack(rows), words) and np.array_equal(codes.unpack(rows[3:]), words[100_000:])
+        assert sum(len(column[0].as_py()) for column in columns) <= most_bytes
+
+
+def test_an_index_finds_every_term_and_no_other_even_under_the_same_name():
+    terms = pa.array([f"word{number}" for number in range(2_000)])
+    index, names = sequences.TermIndex(terms[:1_000]), sequences.word_names(terms)
+    assert index(terms, names).tolist() == [*range(1_000), *[-1] * 1_000]
+    assert index(terms[1_000:], names[:1_000]).tolist() == [-1] * 1_000
+
+
+def test_fitting_frees_its_shuffle_files_and_restores_the_session(spark, patterned):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    fit_suffix_tree(documents(spark, patterned), depth=1)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_a_tree_that_learned_nothing_gives_every_text_the_probability_one(spark):
     scored = score_texts(documents(spark, ["some words"]), fit_suffix_tree(documents(spark, [])))
     assert rows_of(scored) == [(0, 3, 0, 0.0, 0.0, 1.0)]

@@ -4,23 +4,28 @@ A sequence goes by a 64-bit *name*. That of a word is its hash. That of a longer
 the names of its *context*, which is itself less the last word, and its *suffix*, itself less the first.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from viewlake.llm.chunks import per_chunk
+from viewlake.llm.chunks import bounds_of, portions, positions_in
+from viewlake.llm.packing import WORD_COLUMNS, WordCodes, packed, unpacked, word_counts
 from viewlake.session import shuffle_partitions
 
 _SPARK_HASH_SEED = 42
-# A task sums the counts of about so many occurrences at a time.
-_BUCKET_USES = 2**20
+# A task works on about so many occurrences at a time.
+BUCKET_USES = 2**20
 # A filter has a slot of 64 bits for every few names, and each name sets one bit per shift in its slot.
-_MAX_SLOTS, _NAMES_PER_SLOT, _BIT_SHIFTS, _SLOT_SHIFT = 2**21, 3, (0, 6, 12, 18, 24), 30
+_MAX_SLOTS, _NAMES_PER_SLOT, _BIT_SHIFTS = 2**21, 3, (0, 6, 12, 18, 24)
+# Arithmetic runs on so many names at a time, whose intermediate results fit into the processor's cache.
+_BLOCK = 2**13
 
 
 def word_names(terms: pa.Array) -> np.ndarray:
@@ -30,38 +35,53 @@ def word_names(terms: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(terms)).view(np.int64)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The finalizer of SplitMix64."""
+def _blocks(size: int) -> Iterator[slice]:
+    return (slice(start, start + _BLOCK) for start in range(0, size, _BLOCK))
+
+
+def _mix(values: np.ndarray) -> None:
+    """Apply the finalizer of SplitMix64 in place."""
     bits = values.view(np.uint64)
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return (bits ^ bits >> 31).view(np.int64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
 
 
 def _names(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return _mixed(_mixed(contexts) + suffixes)
+    names = contexts.copy()
+    for block in _blocks(len(names)):
+        _mix(names[block])
+        names[block] += suffixes[block]
+        _mix(names[block])
+    return names
 
 
 class Runs:
-    """The sequences of one length in a chunk, at first its words: the positions of their ``ends``, and their ``names``.
+    """The sequences of one length in a chunk, at first its ``words``: the positions of their ``ends``, and ``names``.
 
     A position that is no token begins a text, and no sequence reaches back beyond it.
     """
 
-    def __init__(self, names: np.ndarray, is_token: np.ndarray):
-        self.ends, self.names, self._is_token = np.arange(len(names)), names, is_token
+    def __init__(self, words: np.ndarray, is_token: np.ndarray):
+        self.words, self._is_token = words, is_token
+        self.ends, self.names = np.arange(len(words)), words
 
     def keep(self, wanted: np.ndarray) -> None:
-        self.ends, self.names = self.ends[wanted], self.names[wanted]
-
-    def longer(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ends, contexts and suffixes of the sequences, one word longer, whose two parts are both here."""
-        pairs = np.flatnonzero((np.diff(self.ends) == 1) & self._is_token[self.ends[1:]])
-        return self.ends[pairs + 1], self.names[pairs], self.names[pairs + 1]
+        kept = np.flatnonzero(wanted)
+        self.ends, self.names = self.ends[kept], self.names[kept]
 
     def lengthen(self) -> None:
-        self.ends, contexts, suffixes = self.longer()
-        self.names = _names(contexts, suffixes)
+        """Go on to the sequences, one word longer, whose context and suffix are both here."""
+        is_pair = (np.diff(self.ends) == 1) & self._is_token[self.ends[1:]]
+        self.ends, self.names = self.ends[1:][is_pair], _names(self.names[:-1], self.names[1:])[is_pair]
+
+
+def runs_within(words: np.ndarray, sizes: np.ndarray) -> Runs:
+    """The words of consecutive stretches, none empty, that no sequence reaches across."""
+    continues = np.ones(len(words), bool)
+    continues[bounds_of(sizes)[:-1]] = False
+    return Runs(words, continues)
 
 
 class NameFilter:
@@ -72,57 +92,101 @@ class NameFilter:
 
     def __init__(self, table: DataFrame):
         self._slots = np.zeros(min(table.count() // _NAMES_PER_SLOT + 1, _MAX_SLOTS), np.int64)
-        slot = F.pmod(F.shiftright("name", _SLOT_SHIFT), F.lit(len(self._slots))).alias("slot")
+        slot = F.shiftright(F.shiftrightunsigned("name", 32) * len(self._slots), 32).alias("slot")
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(name, {shift}) & 63))" for shift in _BIT_SHIFTS))
         filled = table.groupBy(slot).agg(F.bit_or(bits).alias("bits")).toArrow()
         self._slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
 
     def passes(self, names: np.ndarray) -> np.ndarray:
-        slots, found = self._slots[(names >> _SLOT_SHIFT) % len(self._slots)], np.ones(len(names), np.int64)
-        for shift in _BIT_SHIFTS:
-            found &= slots >> (names >> shift & 63)
-        return found.astype(bool)
+        found, slots = np.empty(len(names), bool), self._slots.view(np.uint64)
+        for block in _blocks(len(names)):
+            hashes = names[block].view(np.uint64)
+            bits, all_set = slots[((hashes >> 32) * len(slots) >> 32).view(np.int64)], 1
+            for shift in _BIT_SHIFTS:
+                all_set &= bits >> (hashes >> shift & 63)
+            found[block] = all_set
+        return found
+
+
+class TermIndex:
+    """Like ``positions_in`` for a long list of terms, without hashing them all again for every chunk."""
+
+    def __init__(self, terms: pa.Array):
+        names = word_names(terms)
+        self._terms, self._codes = terms, WordCodes(names)
+        self._uncoded = np.flatnonzero(self._codes.ranks(names) != np.arange(len(terms)))
+
+    def __call__(self, terms: pa.Array, names: np.ndarray) -> np.ndarray:
+        """Where each of these terms, given with its name, stands in the list, or -1."""
+        places = np.append(self._uncoded, -1)[positions_in(self._terms.take(self._uncoded), terms)]
+        ranks = self._codes.ranks(names)
+        coded = np.flatnonzero(ranks >= 0)
+        coded = coded[pc.equal(self._terms.take(ranks[coded]), terms.take(coded)).to_numpy(zero_copy_only=False)]
+        places[coded] = ranks[coded]
+        return places
+
+
+def bucket_count(spark: SparkSession, uses: int) -> int:
+    """Into how many buckets so many occurrences are dealt."""
+    return max(uses // BUCKET_USES + 1, shuffle_partitions(spark))
+
+
+def group_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal keys begins, and where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
 
 
 def _totals(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct name, and the sum of its counts."""
-    order = np.argsort(names)
-    ordered = names[order]
-    firsts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    """One place of each distinct name, in the order of the names, and the sum of its counts."""
+    # Sorting values is far faster than argsort. So places ride in the low bits, and a cheap second sort mends the rest.
+    low_bits = 2 ** len(names).bit_length() - 1
+    order = np.sort(names & ~low_bits | np.arange(len(names))) & low_bits
+    nearly_sorted = names[order]
+    mended = np.argsort(nearly_sorted, kind="stable")
+    order, firsts = order[mended], group_bounds(nearly_sorted[mended])[:-1]
     return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
 def frequent_sequences(
-    docs: DataFrame, parts_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], uses: int, min_count: int
+    texts: DataFrame, codes: WordCodes, length: int, shorter: NameFilter, uses: int, min_count: int
 ) -> DataFrame:
-    """(name, context, suffix, count) of all sequences that occur at least ``min_count`` times.
+    """(name, context, suffix, count) of all sequences of ``length`` words that occur at least ``min_count`` times.
 
-    ``parts_of`` gives the context and suffix of each occurrence in a chunk, and the corpus has at most
-    ``uses`` of those. Most sequences occur once, so a row for each would be costly to shuffle. A chunk's
-    counts travel as one row of arrays per bucket of names, and a larger corpus has more buckets.
+    ``texts`` has about ``uses`` words in all, packed by ``codes``, and the frequent sequences of one word
+    less pass the filter ``shorter``. Most sequences occur once, so a row for each would be costly to
+    shuffle. A chunk's counts travel as one packed row per bucket of names, and a larger corpus has more buckets.
     """
-    buckets = max(uses // _BUCKET_USES + 1, shuffle_partitions(docs.sparkSession))
-
-    def partial_counts(texts: pa.Array) -> list:
-        contexts, suffixes = parts_of(texts)
-        names = _names(contexts, suffixes)
-        places, counts = _totals(names, np.ones(len(names), np.int32))
-        bucket_of = names[places] % buckets
-        # Equal contexts compress well side by side.
-        order = np.argsort(bucket_of << 32 | contexts[places] & (2**32 - 1))
-        filled, firsts = np.unique(bucket_of[order], return_index=True)
-        columns = contexts[places[order]], suffixes[places[order]], counts[order].astype(np.int32)
-        return [filled, *(pa.ListArray.from_arrays(np.append(firsts, len(order)), column) for column in columns)]
+    buckets = bucket_count(texts.sparkSession, uses)
+    schema = StructType.fromDDL(f"bucket bigint, counts binary, {WORD_COLUMNS}")
+
+    def partial_counts(chunk: pa.RecordBatch) -> list:
+        runs = runs_within(codes.unpack(chunk), word_counts(chunk))
+        for _ in range(2, length):
+            runs.lengthen()
+        runs.keep(shorter.passes(runs.names))
+        runs.lengthen()
+        places, counts = _totals(runs.names, np.ones(len(runs.names), np.int32))
+        # Buckets are ranges of names, so they are in order too.
+        bucket_of = (runs.names[places] >> 32) * buckets >> 32
+        bounds = group_bounds(bucket_of)
+        words = runs.words[runs.ends[places, None] + np.arange(1 - length, 1)].ravel()
+        return [bucket_of[bounds[:-1]], packed(counts.astype(np.int32), bounds), *codes.pack(words, bounds * length)]
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(word_counts(batch), BUCKET_USES):
+                yield pa.record_batch(partial_counts(batch[portion]), schema.names)
+        pa.default_memory_pool().release_unused()
 
     def frequent(bucket: pa.Table) -> pa.Table:
-        contexts, suffixes, counts = (
-            bucket[column].combine_chunks().flatten().to_numpy() for column in ("contexts", "suffixes", "counts")
-        )
+        parts = list(codes.unpack(bucket).reshape(-1, length).T)
+        while len(parts) > 2:
+            parts = list(map(_names, parts, parts[1:]))
+        contexts, suffixes = parts
         names = _names(contexts, suffixes)
-        places, counts = _totals(names, counts)
+        places, counts = _totals(names, unpacked(bucket["counts"], np.int32))
         kept, counts = places[counts >= min_count], counts[counts >= min_count]
         return pa.table({"name": names[kept], "context": contexts[kept], "suffix": suffixes[kept], "count": counts})
 
-    columns = "bucket bigint, contexts array<bigint>, suffixes array<bigint>, counts array<int>"
-    by_bucket = per_chunk(docs, partial_counts, columns).groupBy("bucket")
+    by_bucket = texts.mapInArrow(count_chunks, schema).groupBy("bucket")
     return by_bucket.applyInArrow(frequent, "name bigint, context bigint, suffix bigint, count bigint")

@@ -5,7 +5,7 @@ context of one more word to the left, retained only if what follows it diverges
 its suffix. A token is scored by the state of the longest retained suffix of the words before it.
 
 The root and all levels grow with the corpus and stay tables. Only their most frequent entries, the
-*head*, travel to the tasks; all others reach the texts through a shuffle join.
+*head*, travel to the tasks; all others reach the texts through a shuffle of at most one lookup per word.
 """
 
 import math
@@ -19,15 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.chunks import lists_per_text, per_text, positions_in
-from viewlake.llm.sequences import NameFilter, Runs, frequent_sequences, word_names
+from viewlake.llm.chunks import lists_per_text, per_chunk, per_text, positions_in
+from viewlake.llm.packing import MAX_CODED_WORDS, WORD_COLUMNS, WordCodes
+from viewlake.llm.sequence_join import summed_gains
+from viewlake.llm.sequences import NameFilter, Runs, TermIndex, frequent_sequences, word_names
 from viewlake.llm.terms import RARE_COLUMN, frequencies, is_common, join_to_vocabulary, term_counts
 from viewlake.llm.words import Words
 from viewlake.session import union_all
-from viewlake.sources.scratch import materialize
+from viewlake.sources.scratch import materialize, short_lived_folder, short_lived_shuffles
 
 # Terms that no word can equal. The end is a token; the start is only ever a context.
 _START, _END = " ", ""
+# A sequence is hot, and belongs in the head, if it ends at more than one in so many training tokens.
+_HOT_PARTS = 2**14
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,9 @@ class Level:
     """The states whose contexts have the same length, as corrections to the states one word shorter.
 
     ``sequences`` are the frequent runs of a ``context`` and a next word, each with its ``probability``
-    there and the one ``expected`` by the shorter state. ``retained`` has each ``context`` that is a
-    state, with its ``backoff``: the log10 ratio of the two probabilities for all other words.
+    there, the one ``expected`` by the shorter state, and the name and count of its shorter ``endings``.
+    ``retained`` has each ``context`` that is a state, with its ``backoff``: the log10 ratio of the two
+    probabilities for all other words.
     """
 
     sequences: DataFrame
@@ -51,6 +56,7 @@ class SuffixTree:
     tokens: int
     distinct: int
     levels: Sequence[Level]
+    codes: WordCodes
 
 
 def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -61,22 +67,18 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([pa.array([_START, _END]), terms]), framed
 
 
-def _candidates(texts: pa.Array, length: int, frequent: NameFilter) -> tuple[np.ndarray, np.ndarray]:
-    """The context and suffix, of ``length`` words each, of every sequence in which both may be frequent."""
+def _packed_texts(texts: pa.Array, codes: WordCodes) -> list:
     terms, uses = _terms_of(texts)
-    runs = Runs(word_names(terms)[uses], uses != 0)
-    for _ in range(1, length):
-        runs.lengthen()
-    runs.keep(frequent.passes(runs.names))
-    return runs.longer()[1:]
+    return codes.pack(word_names(terms).take(uses), np.append(np.flatnonzero(uses == 0), len(uses)))
 
 
 def _estimated(frequent: DataFrame, above: DataFrame, prior: float) -> DataFrame:
     """The sequences with their probabilities: a state's counts, smoothed with ``prior`` draws from the shorter one."""
-    suffixes = above.select("name", "probability").toDF("suffix", "expected")
+    endings = F.array_append("endings", F.struct("name", "count"))
+    suffixes = above.select("name", "probability", endings).toDF("suffix", "expected", "endings")
     contexts = above.select("name", "count", "suffix").toDF("context", "seen", "shorter")
     probability = (F.col("count") + prior * F.col("expected")) / (F.col("seen") + prior)
-    return frequent.join(suffixes, "suffix").join(contexts, "context").withColumn("probability", probability)
+    return frequent.join(contexts, "context").join(suffixes, "suffix").withColumn("probability", probability)
 
 
 def _states(sequences: DataFrame, prior: float, significance: float) -> DataFrame:
@@ -123,40 +125,56 @@ def fit_suffix_tree(
     A null text is just an end, and repeated rows count each time. No rows give a tree that knows no
     word, and so gives every text the probability 1.
     """
-    counts = materialize(term_counts(docs, _terms_of), "vocabulary")
-    vocabulary = counts.filter(F.col("term") != _START)
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    above = counts.filter(F.col("count") >= min_count).select(
-        F.xxhash64("term").alias("name"),
-        F.lit(None).cast("long").alias("suffix"),
-        "count",
-        ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
-    )
-
-    levels = []
-    for length in range(1, depth + 1):
-        candidates = partial(_candidates, length=length, frequent=NameFilter(above))
-        frequent = materialize(frequent_sequences(docs, candidates, tokens, min_count), "frequent")
-        if frequent.isEmpty():
-            break
-        above = materialize(_estimated(frequent, above, prior), "sequences")
-        levels.append(above)
-    return SuffixTree(vocabulary, tokens, distinct, _pruned(levels, prior, significance))
-
-
-def _gains(tree: SuffixTree) -> DataFrame:
-    """(name, count, gain): what each occurrence of a sequence adds to a text's score under the root.
+    with short_lived_shuffles(docs.sparkSession):
+        counts = materialize(term_counts(docs, _terms_of), "vocabulary")
+        vocabulary = counts.filter(F.col("term") != _START)
+        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        above = counts.filter(F.col("count") >= min_count).select(
+            F.xxhash64("term").alias("name"),
+            F.lit(None).cast("long").alias("suffix"),
+            F.array().cast("array<struct<name: bigint, count: bigint>>").alias("endings"),
+            "count",
+            ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
+        )
+        coded = above.filter(F.col("count") >= _head_count(above, MAX_CODED_WORDS)).select("name", "count").toArrow()
+        codes = WordCodes(coded.sort_by([("count", "descending")])["name"].to_numpy())
+
+        levels = []
+        with short_lived_folder(docs.sparkSession, "counting") as folder:
+            texts = materialize(per_chunk(docs, partial(_packed_texts, codes=codes), WORD_COLUMNS), "texts", folder)
+            for length in range(2, depth + 2):
+                frequent = frequent_sequences(texts, codes, length, NameFilter(above), tokens, min_count)
+                frequent = materialize(frequent, f"frequent-{length}", folder)
+                if frequent.isEmpty():
+                    break
+                above = materialize(_estimated(frequent, above, prior), "sequences")
+                levels.append(above)
+        return SuffixTree(vocabulary, tokens, distinct, _pruned(levels, prior, significance), codes)
+
+
+def _gains(tree: SuffixTree, head_count: int) -> DataFrame:
+    """(name, in_head, anchor, gain): what each occurrence of a sequence adds to a text's score under the root.
 
     A retained context adds its backoff, as some token always follows it. With a frequent follower it
     adds that word's own ratio less the backoff. Level by level, that turns the root's probability
     into that of the longest retained suffix.
+
+    The head has all sequences that occur ``head_count`` times, even those that add nothing, as it decides the anchors.
     """
-    parts = [tree.vocabulary.select(F.xxhash64("term").alias("name"), "count", F.lit(0.0).alias("gain")).limit(0)]
+    hot_words = tree.vocabulary.filter(F.col("count") >= head_count).withColumn("name", F.xxhash64("term"))
+    parts = [hot_words.select("name", "count", F.col("name").alias("anchor"), F.lit(0.0).alias("gain"))]
+    anchor = F.get(F.filter("endings", lambda ending: ending["count"] < head_count), 0)["name"]
     gain = F.log10(F.col("probability") / F.col("expected")) - F.col("backoff")
     for level in tree.levels:
+        followers = level.sequences.withColumn("anchor", anchor).join(level.retained, "context", "left")
         parts.append(level.retained.select("context", "seen", "backoff").toDF("name", "count", "gain"))
-        parts.append(level.sequences.join(level.retained, "context").select("name", "count", gain.alias("gain")))
-    return union_all(parts).groupBy("name").agg(F.max("count").alias("count"), F.sum("gain").alias("gain"))
+        parts.append(followers.select("name", "count", "anchor", gain.alias("gain")))
+    gains = union_all(parts).groupBy("name").agg(
+        (F.max("count") >= head_count).alias("in_head"),
+        F.coalesce(F.max("anchor"), F.col("name")).alias("anchor"),
+        F.sum("gain").alias("gain"),
+    )
+    return gains.filter(F.col("in_head") | F.col("gain").isNotNull()).fillna(0.0, "gain")
 
 
 def _head_count(entries: DataFrame, size: int) -> int:
@@ -168,54 +186,60 @@ def _head_count(entries: DataFrame, size: int) -> int:
     return 0
 
 
+def _hot_count(tree: SuffixTree, size: int) -> int:
+    """The least count of a hot word or sequence, or more if over ``size`` of them reach that."""
+    least = tree.tokens // _HOT_PARTS + 1
+    tables = [tree.vocabulary, *(level.sequences for level in tree.levels)]
+    counts = union_all([table.select("count") for table in tables])
+    return max(least, _head_count(counts.filter(F.col("count") >= least), size))
+
+
 def _score_head(
     texts: pa.Array,
-    common: pa.Array,
+    places_of: TermIndex,
     log_counts: np.ndarray,
     head: pa.Array,
     gains: np.ndarray,
-    scoring: NameFilter,
+    codes: WordCodes,
     depth: int,
 ) -> list:
     terms, uses = _terms_of(texts)
-    places, is_token = positions_in(common, terms)[uses], uses != 0
+    names = word_names(terms)
+    places, is_token = places_of(terms, names).take(uses), uses != 0
     text_of = np.cumsum(~is_token) - 1
 
     def per_text_sum(positions: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(text_of[positions], values, len(texts))
 
-    runs, found = Runs(word_names(terms)[uses], is_token), []
+    runs, gain = Runs(names.take(uses), is_token), np.zeros(len(texts))
     for length in range(depth + 1):
         if length:
             runs.lengthen()
-        may_score = scoring.passes(runs.names)
-        found.append((runs.ends[may_score], runs.names[may_score]))
-    ends, names = map(np.concatenate, zip(*found))
-    in_head = positions_in(head, names)
-    gain = per_text_sum(ends[in_head >= 0], gains[in_head[in_head >= 0]])
-    others = np.flatnonzero(in_head < 0)
-    others = others[np.argsort(ends[others], kind="stable")]
-    tail = lists_per_text(text_of[ends[others]], len(texts), name=names[others])
+        in_head = positions_in(head, runs.names)
+        gain += per_text_sum(runs.ends[in_head >= 0], gains[in_head[in_head >= 0]])
+        # Every part of a sequence in the head is there too, except perhaps the start.
+        runs.keep((in_head >= 0) | ~is_token[runs.ends])
+    words = codes.pack(runs.words, np.append(np.flatnonzero(~is_token), len(uses)))
 
     known, unknown = np.flatnonzero(is_token & (places >= 0)), np.flatnonzero(is_token & (places < 0))
     text, term, frequency = frequencies(text_of[unknown], uses[unknown])
     rare = lists_per_text(text, len(texts), term=terms.take(term), frequency=frequency)
     logs = per_text_sum(known, log_counts[places[known]])
-    return [per_text_sum(is_token), per_text_sum(known), logs, gain, rare, tail]
+    return [per_text_sum(is_token), per_text_sum(known), logs, gain, rare, np.arange(len(texts)), *words]
 
 
-def _with_tail_totals(rows: DataFrame, vocabulary: DataFrame, gains: DataFrame) -> DataFrame:
-    """Replace each row's lists ``rare`` and ``tail`` by their sums, which find it again by a serial number."""
+def _with_tail_totals(rows: DataFrame, tree: SuffixTree, head: pa.Array, tail: DataFrame) -> DataFrame:
+    """Add the sums over each row's rare words and its sequences in ``tail``, which find it again by a serial number."""
     stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "head-scores")
     frequency = F.col("frequency").cast("long")
-    words = join_to_vocabulary(stored.select("serial", F.inline("rare")), vocabulary).select(
+    words = join_to_vocabulary(stored.select("serial", F.inline("rare")), tree.vocabulary).select(
         "serial", frequency.alias("rare_known"), (frequency * F.log10(F.col("count") + 1)).alias("rare_logs")
     )
-    sequences = stored.select("serial", F.inline("tail")).join(gains, "name")
+    sequences = summed_gains(stored, tail, tree.codes, head, len(tree.levels) + 1)
     parts = union_all([words, sequences.select("serial", F.col("gain").alias("tail_gain"))])
     sums = ["rare_known", "rare_logs", "tail_gain"]
     totals = parts.groupBy("serial").agg(*(F.sum(name).alias(name) for name in sums))
-    return stored.drop("rare", "tail").join(totals, "serial", "left").drop("serial").fillna(0, sums)
+    return stored.join(totals, "serial", "left").fillna(0, sums)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 2**19) -> DataFrame:
@@ -226,24 +250,26 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 2**19) -> Da
     single end token. Rows with null or repeated ids are scored separately. Other columns are
     ignored, and no rows give no rows.
 
-    At most ``head_size`` words and as many sequences travel to the tasks. The scores do not depend on it.
+    The figures of at most ``head_size`` words and as many sequences travel to the tasks. The scores do
+    not depend on it.
     """
-    gains = materialize(_gains(tree), "gains")
-    in_head = F.col("count") >= _head_count(gains, head_size)
-    head = gains.filter(in_head).select("name", "gain").toArrow()
-    common = tree.vocabulary.filter(is_common(_head_count(tree.vocabulary, head_size))).toArrow()
-    score_head = partial(
-        _score_head,
-        common=common["term"].combine_chunks(),
-        log_counts=np.log10(common["count"].to_numpy() + 1),
-        head=head["name"].combine_chunks(),
-        gains=head["gain"].to_numpy(),
-        scoring=NameFilter(gains),
-        depth=len(tree.levels),
-    )
-    sums = "n_tokens bigint, common_known bigint, common_logs double, head_gain double"
-    scored = docs.select("doc_id", per_text(score_head, f"{sums}, {RARE_COLUMN}, tail array<struct<name: bigint>>"))
-    rows = _with_tail_totals(scored, tree.vocabulary, gains.filter(~in_head))
+    with short_lived_shuffles(docs.sparkSession):
+        gains = materialize(_gains(tree, _hot_count(tree, head_size)), "gains")
+        head = gains.filter("in_head").select("name", "gain").toArrow()
+        head_names = head["name"].combine_chunks()
+        common = tree.vocabulary.filter(is_common(_head_count(tree.vocabulary, head_size))).toArrow()
+        score_head = partial(
+            _score_head,
+            places_of=TermIndex(common["term"].combine_chunks()),
+            log_counts=np.log10(common["count"].to_numpy() + 1),
+            head=head_names,
+            gains=head["gain"].to_numpy(),
+            codes=tree.codes,
+            depth=len(tree.levels),
+        )
+        sums = "n_tokens bigint, common_known bigint, common_logs double, head_gain double"
+        scored = docs.select("doc_id", per_text(score_head, f"{sums}, {RARE_COLUMN}, place int, {WORD_COLUMNS}"))
+        rows = _with_tail_totals(scored, tree, head_names, gains.filter(~F.col("in_head")))
     base = F.col("common_logs") + F.col("rare_logs") - F.col("n_tokens") * math.log10(tree.tokens + tree.distinct + 1)
     score = base + F.col("head_gain") + F.col("tail_gain")
     return rows.select(

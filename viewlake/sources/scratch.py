@@ -1,13 +1,15 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,6 +35,20 @@ def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManage
     return files.short_lived_folder(spark, _shared_root(spark), f"viewlake-{label}")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free each query's shuffle files when that query ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, and those of many steps add up.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def materialize(
     rows: DataFrame, label: str, folder: str | None = None, partition_by: str | None = None, **write_options: str
 ) -> DataFrame:
